@@ -111,7 +111,8 @@ def spoof_flags(
     less that just before its placing, so orders and fills are never paired.
     """
     life = micros_between("placed_at", "cancelled_at")
-    probes = orders.where((F.col("n_fills") == 0) & life.between(0, max_life_seconds * 1e6)).selectExpr(
+    pulled = orders.where((F.col("n_fills") == 0) & life.between(0, max_life_seconds * 1e6))
+    probes = pulled.selectExpr(
         *ACCOUNT_MARKET,
         "IF(side = 'buy', 'sell', 'buy') AS side",
         "event_id",

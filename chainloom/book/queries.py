@@ -26,7 +26,7 @@ def book_market_makers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_quote_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that hold quotes through drift and resize in tranches, to keep their priority."""
+    """Who holds quotes through drift and resizes in tranches, to keep queue priority."""
     events = _events(spark, data_dir)
     return patterns.quote_hysteresis(orders.resting_spans(events), orders.executions(events))
 

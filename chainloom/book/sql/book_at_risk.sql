@@ -1,7 +1,8 @@
 -- uses: book_executions
 WITH days AS (
-    SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY))::DATE
-        AS event_date
+    SELECT unnest(generate_series(
+        min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY
+    ))::DATE AS event_date
     FROM unique_book_events
 ), funded AS (
     SELECT address, event_date, ifnull(sum(

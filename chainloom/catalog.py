@@ -12,7 +12,7 @@ SUBJECTS = """
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the subjects' ``queries`` modules; each takes a session and folder."""
+    """Every public function of the subjects' ``queries`` modules, by name."""
     modules = [import_module(f"chainloom.{subject}.queries") for subject in SUBJECTS]
     return {
         name: function

@@ -21,6 +21,7 @@ from chainloom.session import build_session
 from chainloom.settings import FLOOR, LOOKBACK_DAYS
 from chainloom.sources.extract import Extract
 from chainloom.sources.scratch import scratch_scope
+from chainloom.sources.window import DateWindow
 from chainloom.streaming.job import read_feed
 from chainloom.streaming.landing import LogLanding
 from chainloom.streaming.swaps import MinuteBarStream, SwapStream, logs_and_transactions
@@ -58,7 +59,8 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
 
 def _freshness(spark: SparkSession, args: Namespace) -> bool:
     """Tell whether the sources have recent blocks."""
-    results = dq_freshness(spark, args.source, [args.at], args.warn_after, args.error_after).collect()
+    report = dq_freshness(spark, args.source, [args.at], args.warn_after, args.error_after)
+    results = report.collect()
     for result in results:
         print(result.status, result.source_name, result.age_seconds)
     return all(result.status != "error" for result in results)
@@ -148,7 +150,9 @@ def build_parser() -> ArgumentParser:
     add("--end", type=date.fromisoformat, help="day after the last one to rebuild")
     add("--run-at", type=_instant, default=now, help="ISO time of the run, UTC unless it says")
     add("--lookback-days", type=int, default=LOOKBACK_DAYS)
-    add("--signers", action="store_true", help="label signers, with hourly flows and carried prices")
+    add(
+        "--signers", action="store_true", help="label signers, with hourly flows and carried prices"
+    )
     add("--serving", help="folder that the labels are exported to if all tests pass")
 
     command(_check, "--store")

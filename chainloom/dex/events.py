@@ -20,6 +20,7 @@ from chainloom.functions.chain import LOG_KEY, is_live
 from chainloom.session import map_concurrently
 from chainloom.sources.scratch import materialize
 from chainloom.sources.tables import DayTable
+from chainloom.sources.window import DAY_COLUMN
 
 DECODERS = {
     "address": words.address,
@@ -36,6 +37,7 @@ VALUE_COLUMNS = {
 }
 
 LOG_COLUMNS = [*LOG_KEY, "block_number", "block_timestamp"]
+RESERVED_NAMES = {*LOG_COLUMNS, "emitter", "event_name", DAY_COLUMN}
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class EventLayout:
 
     def __post_init__(self) -> None:
         for field, kind in self.fields.items():
-            if not field.isidentifier() or kind not in DECODERS:
+            if not field.isidentifier() or field in RESERVED_NAMES or kind not in DECODERS:
                 raise ValueError(f"{self.name}: cannot decode field {field!r} of kind {kind!r}")
 
     @property

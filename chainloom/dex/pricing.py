@@ -79,23 +79,25 @@ def two_hop_prices(
     )
 
 
+def in_usd(venue_prices: DataFrame, price: str, quote: str = QUOTE_SYMBOL) -> DataFrame:
+    """The rows with a positive ``price`` against ``quote``, which is then a price in USD.
+
+    ``price`` is in token1 per token0. The added ``token_address`` and ``price_usd`` are those of
+    whichever token is not the quote.
+    """
+    rate, prices_token0 = F.col(price), F.col("token1_symbol") == quote
+    token = F.when(prices_token0, F.col("token0_address")).otherwise(F.col("token1_address"))
+    usd = F.when(prices_token0, rate).otherwise(F.try_divide(F.lit(1), rate))
+    quoted = venue_prices.where((rate > 0) & (prices_token0 | (F.col("token0_symbol") == quote)))
+    return quoted.withColumns({"token_address": token, "price_usd": usd})
+
+
 def usd_observations(
     venue_prices: DataFrame, venue: str = "pool_address", quote: str = QUOTE_SYMBOL
 ) -> DataFrame:
-    """The positive prices of venues that trade against ``quote``, as the other token's in USD."""
-    price = F.col("token1_per_token0")
-    priced = F.when(
-        F.col("token1_symbol") == quote,
-        F.struct(F.col("token0_address").alias("token_address"), price.alias("price_usd")),
-    ).when(
-        F.col("token0_symbol") == quote,
-        F.struct(F.col("token1_address").alias("token_address"), (1 / price).alias("price_usd")),
-    )
-    is_quoted = F.lit(quote).isin(F.col("token0_symbol"), F.col("token1_symbol"))
-    return (
-        venue_prices.where((price > 0) & is_quoted)
-        .withColumn("priced", priced)
-        .select(F.col(venue).alias("venue"), *CHAIN_ORDER, "priced.*")
+    """Every USD price of a token that a ``venue`` has shown, with its place in chain order."""
+    return in_usd(venue_prices, "token1_per_token0", quote).select(
+        F.col(venue).alias("venue"), *CHAIN_ORDER, "token_address", "price_usd"
     )
 
 

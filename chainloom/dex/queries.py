@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.dex import events, liquidity, pairs, pricing, reach, swaps, vendor_parity
+from chainloom.dex import events, liquidity, pairs, pricing, reach, vendor_parity
 from chainloom.dex import trades as trading
 from chainloom.dex.registry import PoolRegistry
 from chainloom.plans.models import Models
@@ -21,7 +21,7 @@ def decode_event_table(spark: SparkSession, data_dir: str, store: str | None = N
 
 def resolve_signers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signer and the called address of each transaction from the floor on."""
-    return swaps.resolve_signers(Models.open(spark, data_dir).since_floor("chain_transactions"))
+    return Models.open(spark, data_dir).signers
 
 
 def decode_swaps(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -81,9 +81,8 @@ def robust_token_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's hourly median price over all its pools and pairs."""
     models = Models.open(spark, data_dir)
     mids = pairs.mid_prices(models.since_floor("chain_logs"), models.pairs)
-    in_pools = pricing.usd_observations(models.prices)
     in_pairs = pricing.usd_observations(mids, venue="pair_address")
-    return pricing.robust_prices(in_pools.unionByName(in_pairs))
+    return pricing.robust_prices(models.observations.unionByName(in_pairs))
 
 
 def unified_trades(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -126,14 +125,16 @@ def distinct_traders_approx(
 def lp_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquidity positions in the listed pools."""
     read = Extract(spark, data_dir).read
-    return liquidity.positions(read("chain_logs"), read("chain_transactions"), read("pool_whitelist"))
+    return liquidity.positions(
+        read("chain_logs"), read("chain_transactions"), read("pool_whitelist")
+    )
 
 
 def lp_position_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value, side and impermanent loss of each open liquidity position."""
     models = Models.open(spark, data_dir)
     return liquidity.position_values(
-        lp_positions(spark, data_dir), models.swaps, models.pools, models.token_prices
+        lp_positions(spark, data_dir), models.swaps_with_copies, models.pools, models.token_prices
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chainloom.functions.times import utc_date
 from chainloom.operators.ordered import up_to_row
 
-# 2^14 HyperLogLog registers: at most 16 kB per sketch, with a standard error of 0.8%.
+# 2^14 HyperLogLog registers of one byte each, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
 

@@ -21,8 +21,6 @@ SWAP_SIGNATURE = "Swap(address,address,int256,int256,uint160,uint128,int24)"
 POOL_PARTIES = ("sender", "recipient")
 SIGNERS = ("initiator",)
 
-SIGNER_COLUMNS = ["initiator", "tx_to", "is_routed"]
-
 SWAP_COLUMNS = """
     swap_id block_number block_timestamp block_hash transaction_hash transaction_index log_index
     pool_address initiator tx_to sender recipient amount0 amount1 price_raw liquidity tick_raw tick
@@ -35,8 +33,8 @@ def swap_id() -> Column:
     return F.concat_ws("-", *LOG_KEY)
 
 
-def decode_swap_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
-    """One row per live Swap log of ``pools``, copies counted once, still without its signer.
+def parse_swap_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
+    """The fields of each live Swap log of ``pools``. Copies stay, so nothing is shuffled.
 
     Amounts are raw units, positive into the pool. An unreadable field is null and the swap stays,
     with its raw payload kept for inspection.
@@ -44,7 +42,7 @@ def decode_swap_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
     undecoded = of_listed_pools(logs_of(logs, [SWAP]), pools).withColumns(
         {field: SWAP.word(field) for field in SWAP.data}
     )
-    decoded = undecoded.select(
+    return undecoded.select(
         *LOG_KEY,
         "block_number",
         "block_timestamp",
@@ -62,9 +60,6 @@ def decode_swap_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
         F.col("data").alias("raw_data"),
         F.col("topics").alias("raw_topics"),
     )
-    return decoded.dropDuplicates(LOG_KEY).withColumns(
-        {"swap_id": swap_id(), "event_signature": F.lit(SWAP_SIGNATURE)}
-    )
 
 
 def _party(position: int) -> Column:
@@ -78,20 +73,25 @@ def resolve_signers(transactions: DataFrame) -> DataFrame:
     ).dropDuplicates(["transaction_hash"])
 
 
-def attach_signers(swaps: DataFrame, signers: DataFrame) -> DataFrame:
-    """Add the signer's columns, and ``is_routed``: whether someone else called the pool for them.
+def sign_swaps(parsed: DataFrame, signers: DataFrame) -> DataFrame:
+    """Complete parsed swaps with their id, their signer and whether they were routed.
 
-    A swap whose transaction is missing stays, without a signer and not routed.
+    A swap is routed if someone other than its signer called the pool. One whose transaction is
+    missing stays, without a signer and not routed.
     """
-    return swaps.join(signers, "transaction_hash", "left").withColumn(
-        "is_routed", F.expr("initiator IS NOT NULL AND initiator <> sender")
+    return parsed.join(signers, "transaction_hash", "left").withColumns(
+        {
+            "swap_id": swap_id(),
+            "is_routed": F.expr("initiator IS NOT NULL AND initiator <> sender"),
+            "event_signature": F.lit(SWAP_SIGNATURE),
+        }
     )
 
 
 def decode_swaps(logs: DataFrame, transactions: DataFrame, pools: DataFrame) -> DataFrame:
     """The decoded swaps of ``pools`` with their signers, one row per ``swap_id``."""
-    swaps = attach_signers(decode_swap_logs(logs, pools), resolve_signers(transactions))
-    return swaps.select(SWAP_COLUMNS)
+    unique = parse_swap_logs(logs, pools).dropDuplicates(LOG_KEY)
+    return sign_swaps(unique, resolve_signers(transactions)).select(SWAP_COLUMNS)
 
 
 def watchlist(swaps: DataFrame, roles: Sequence[str] = POOL_PARTIES) -> DataFrame:

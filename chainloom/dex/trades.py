@@ -42,7 +42,7 @@ def orient(swaps: DataFrame) -> DataFrame:
         **{f"token_in_{fact}": f"IF(token0_in, token0_{fact}, token1_{fact})" for fact in facts},
         **{f"token_out_{fact}": f"IF(token0_in, token1_{fact}, token0_{fact})" for fact in facts},
     }
-    notional = "CASE WHEN token_in_is_stable THEN amount_in WHEN token_out_is_stable THEN amount_out END"
+    notional = "IF(token_in_is_stable, amount_in, IF(token_out_is_stable, amount_out, NULL))"
     return (
         swaps.withColumn("token0_in", F.expr("amount0 > 0 AND token0_decimals IS NOT NULL"))
         .withColumns({name: F.expr(choice) for name, choice in sides.items()})

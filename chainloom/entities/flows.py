@@ -75,7 +75,12 @@ def deposit_addresses(legs: DataFrame, labels: DataFrame) -> DataFrame:
         forwarders.join(labels, "address", "left_anti")
         .join(broadcast_if_small(wallets), "exchange_address")
         .select(
-            "address", "exchange_address", "entity_name", "n_depositors", "n_sweeps", "timestamp_from"
+            "address",
+            "exchange_address",
+            "entity_name",
+            "n_depositors",
+            "n_sweeps",
+            "timestamp_from",
         )
     )
 

@@ -72,7 +72,8 @@ class TagHistory:
         """
         delivered = materialize(polls)
         if self._polls.exists:
-            rivals = self._polls.read_partitions_of(delivered).join(delivered, POLL_KEY, "left_semi")
+            stored = self._polls.read_partitions_of(delivered)
+            rivals = stored.join(delivered, POLL_KEY, "left_semi")
             self._polls.upsert(one_per_poll(delivered.unionByName(rivals)), POLL_KEY)
         else:
             self._polls.replace(delivered)

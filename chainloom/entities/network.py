@@ -10,7 +10,9 @@ from chainloom.operators.placement import lookup
 from chainloom.sources.scratch import materialize
 
 
-def wallet_moves(listed_transfers: DataFrame, transactions: DataFrame, labels: DataFrame) -> DataFrame:
+def wallet_moves(
+    listed_transfers: DataFrame, transactions: DataFrame, labels: DataFrame
+) -> DataFrame:
     """The transfers of a positive quantity from one wallet, ``source``, to another, ``target``.
 
     A wallet has signed a transaction, which contracts cannot. Exchanges are left out too: like
@@ -22,7 +24,9 @@ def wallet_moves(listed_transfers: DataFrame, transactions: DataFrame, labels: D
         .join(addresses_in(labels, EXCHANGE), "address", "left_anti")
     )
     moves = listed_transfers.where("quantity > 0 AND sender <> receiver").select(
-        F.col("sender").alias("source"), F.col("receiver").alias("target"), chain_position().alias("at")
+        F.col("sender").alias("source"),
+        F.col("receiver").alias("target"),
+        chain_position().alias("at"),
     )
     for end in ("source", "target"):
         moves = moves.join(wallets.toDF(end), end, "left_semi")

@@ -9,7 +9,9 @@ from chainloom.session import map_concurrently
 from chainloom.sources.scratch import materialize
 
 
-def entity_tags_normalize(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def entity_tags_normalize(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The stored tags of all providers in one spelling, one row per poll."""
     polls = Models.open(spark, data_dir).polls
     return Warehouse(spark, store).save_by_day("entity_polls", polls, ["address"], "polled_at")
@@ -36,7 +38,8 @@ def holders_to_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transfers into exchanges, by how long their senders had held the token."""
     models = Models.open(spark, data_dir)
     legs = models.legs.drop("transaction_hash", "log_index", "block_number")
-    return flows.exchange_inflows_by_age(*map_concurrently(spark, materialize, [legs, models.labels]))
+    legs, labels = map_concurrently(spark, materialize, [legs, models.labels])
+    return flows.exchange_inflows_by_age(legs, labels)
 
 
 def _wallet_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,8 @@
 -- uses: entity_tags_normalize
 WITH votes AS (
     FROM entity_tags_normalize
-    QUALIFY polled_at = max(polled_at) OVER (PARTITION BY provider, address) AND category IS NOT NULL
+    QUALIFY polled_at = max(polled_at) OVER (PARTITION BY provider, address)
+        AND category IS NOT NULL
 )
 SELECT address, category, min(entity_name) AS entity_name, avg(confidence) AS confidence,
     count(*) AS n_votes, (sum(count(*)) OVER (PARTITION BY address))::BIGINT AS n_providers

@@ -5,39 +5,40 @@ fits, and whether it does depends on row order. A *wide* integer avoids that. It
 ``struct<high: bigint, low: decimal(38, 0)>`` worth ``high * 10^27 + low``, whose two limbs are
 summed separately. That leaves room for 10^11 rows per sum and for totals of 45 digits.
 
-Arguments are column names or SQL expressions.
+Arguments are column names or SQL expressions. Beware that Spark's ``abs`` and unary minus round
+decimals to 34 digits; negate an amount as ``0 - amount``.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_BASE = f"{10**27}BD"
+_DIGITS = 27
+_BASE = f"{10**_DIGITS}BD"
 
 
-def _high(value: str) -> str:
-    return f"IF(abs({value}) < {_BASE}, 0L, ({value}) DIV {_BASE})"
-
-
-def _low(value: str) -> str:
-    return f"CAST(IF(abs({value}) < {_BASE}, {value}, ({value}) % {_BASE}) AS DECIMAL(38, 0))"
+def _limbs(value: str) -> tuple[str, str]:
+    """The limbs of an integer. Most amounts are small enough to be spared the slow division."""
+    is_small = f"{value} > -{_BASE} AND {value} < {_BASE}"
+    return (
+        f"IF({is_small}, 0L, ({value}) DIV {_BASE})",
+        f"CAST(IF({is_small}, {value}, ({value}) % {_BASE}) AS DECIMAL(38, 0))",
+    )
 
 
 def _wide(high: str, low: str) -> Column:
     return F.expr(f"named_struct('high', {high}, 'low', {low})")
 
 
-def _decimal(high: str, low: str) -> str:
-    # One unit of the high limb moves down, so that both terms have the sign of the total and
-    # neither overflows unless the total does.
-    carried = f"({high} + {low} DIV {_BASE})"
-    unit = f"CAST(signum({carried}) AS INT)"
-    total = f"try_add(try_multiply({carried} - {unit}, {_BASE}), {low} % {_BASE} + {unit} * {_BASE})"
-    return f"IF({high} = 0, {low}, {total})"
+def _narrow(high: str, low: str) -> Column:
+    # The high limb is added in two halves, so that no step overflows unless the total does.
+    halfway = f"try_add({low}, try_multiply({high} DIV 2, {_BASE}))"
+    total = f"try_add({halfway}, try_multiply({high} - {high} DIV 2, {_BASE}))"
+    return F.expr(f"IF({high} = 0, {low}, {total})")
 
 
 def exact_sum(value: str) -> Column:
     """Aggregate: the sum as ``decimal(38, 0)``; null without values or beyond 38 digits."""
-    return F.expr(_decimal(f"sum({_high(value)})", f"sum({_low(value)})"))
+    return _narrow(*(f"sum({limb})" for limb in _limbs(value)))
 
 
 def exact_sum_or_zero(value: str) -> Column:
@@ -47,12 +48,12 @@ def exact_sum_or_zero(value: str) -> Column:
 
 def widen(value: str) -> Column:
     """An integer as a wide integer; null becomes 0."""
-    return _wide(f"coalesce({_high(value)}, 0)", f"coalesce({_low(value)}, 0)")
+    return _wide(*(f"coalesce({limb}, 0)" for limb in _limbs(value)))
 
 
 def widened_sum(value: str) -> Column:
     """Aggregate: the sum of integers as a wide integer, 0 without values."""
-    return _wide(f"coalesce(sum({_high(value)}), 0)", f"coalesce(sum({_low(value)}), 0)")
+    return _wide(*(f"coalesce(sum({limb}), 0)" for limb in _limbs(value)))
 
 
 def wide_sum(wide: str, over: WindowSpec | None = None) -> Column:
@@ -67,12 +68,8 @@ def wide_sum(wide: str, over: WindowSpec | None = None) -> Column:
 
 
 def _normal(high: str, low: str) -> Column:
-    rest = f"pmod({low}, {_BASE})"
-    in_range = f"{low} >= 0 AND {low} < {_BASE}"
-    return _wide(
-        f"{high} + IF({in_range}, 0L, ({low} - {rest}) DIV {_BASE})",
-        f"IF({in_range}, {low}, {rest})",
-    )
+    carry = f"floor({low}, -{_DIGITS})"
+    return _wide(f"{high} + bigint({carry} * 1e-{_DIGITS}BD)", f"{low} - {carry}")
 
 
 def add(left: str, right: str) -> Column:
@@ -80,27 +77,25 @@ def add(left: str, right: str) -> Column:
 
     The result is in normal form, ``0 <= low < 10^27``, in which structs compare like numbers.
     """
-    return _normal(
-        f"({left}.high + coalesce({right}.high, 0))", f"({left}.low + coalesce({right}.low, 0))"
-    )
+    return _normal(*(f"{left}.{limb} + coalesce({right}.{limb}, 0)" for limb in ("high", "low")))
 
 
 def subtract(left: str, right: str) -> Column:
     """The difference of two wide integers, in the normal form that :func:`add` describes."""
-    return _normal(f"({left}.high - {right}.high)", f"({left}.low - {right}.low)")
+    return _normal(f"{left}.high - {right}.high", f"{left}.low - {right}.low")
 
 
 def narrow(wide: str) -> Column:
     """A wide integer as ``decimal(38, 0)``, null beyond 38 digits."""
-    return F.expr(_decimal(f"{wide}.high", f"{wide}.low"))
+    return _narrow(f"{wide}.high", f"{wide}.low")
 
 
 def to_double(wide: str) -> Column:
     """A wide integer as a double, whatever its size."""
-    exact = _decimal(f"{wide}.high", f"{wide}.low")
-    return F.expr(f"coalesce(double({exact}), {wide}.high * double({_BASE}) + double({wide}.low))")
+    exact = f"try_add({wide}.low, try_multiply({wide}.high, {_BASE}))"
+    return F.expr(f"coalesce(double({exact}), {wide}.high * 1e{_DIGITS} + {wide}.low)")
 
 
 def is_zero(wide: str) -> Column:
     """Whether a wide integer is exactly 0."""
-    return narrow(wide).eqNullSafe(0)
+    return F.expr(f"try_multiply(-{wide}.high, {_BASE}) <=> {wide}.low")

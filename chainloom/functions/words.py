@@ -29,7 +29,8 @@ def data_word(position: int) -> Column:
 
 
 def _if_readable(word: str, value: str) -> Column:
-    return F.expr(f"CASE WHEN {word} RLIKE r'^[0-9a-fA-F]{{64}}\\z' THEN {value} END")
+    is_readable = f"octet_length({word}) = {WORD_DIGITS} AND unhex({word}) IS NOT NULL"
+    return F.expr(f"IF({is_readable}, {value}, NULL)")
 
 
 def _digits(word: str, start: int, length: int, sql_type: str = "DECIMAL(20, 0)") -> str:

@@ -83,8 +83,8 @@ class DailyBalances:
 
     def _changes(self, transfers: DataFrame, window: DateWindow) -> DataFrame:
         legs = transfer_legs(listed_transfers(window.apply(transfers), self._tokens))
-        changes = daily_changes(legs.where(F.isnotnull("delta_raw")))
-        return changes.join(self._watchlist, "address", "left_semi").select(*HOLDING, "day", "delta")
+        changes = daily_changes(legs.dropna(subset="delta_raw")).select(*HOLDING, "day", "delta")
+        return changes.join(self._watchlist, "address", "left_semi")
 
     def _closing_before(self, start: date) -> tuple[date, DataFrame]:
         """The latest stored day before ``start`` and its rows, else the opening balances."""

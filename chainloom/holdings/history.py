@@ -55,7 +55,10 @@ def closing_balances(daily_changes: DataFrame) -> DataFrame:
     """Add each day's wide ``closing`` balance and ``last_moved_at``; partitioned by address."""
     so_far = up_to_row(Window.partitionBy(HOLDING).orderBy("day"))
     return spread(daily_changes, "address").withColumns(
-        {"closing": exact.wide_sum("delta", so_far), "last_moved_at": F.max("moved_at").over(so_far)}
+        {
+            "closing": exact.wide_sum("delta", so_far),
+            "last_moved_at": F.max("moved_at").over(so_far),
+        }
     )
 
 

@@ -83,7 +83,8 @@ def address_activity(legs: DataFrame) -> DataFrame:
     counts = materialize(
         once_per_transfer.groupBy("address", DAY.floor("block_timestamp").alias("day")).count()
     )
-    days = fill_forward(spread(counts, "address"), ["address"], "day", DAY, table_max(counts, "day"))
+    last_day = table_max(counts, "day")
+    days = fill_forward(spread(counts, "address"), ["address"], "day", DAY, last_day)
     by_day = Window.partitionBy("address").orderBy("day")
     recent = F.sum(if_fresh("count")).over(by_day.rowsBetween(-2, Window.currentRow))
     status = F.when(F.row_number().over(by_day) == 1, "new").when(recent > 0, "active")

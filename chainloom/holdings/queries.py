@@ -53,9 +53,8 @@ def balances_carry_forward(
     models = Models.open(spark, data_dir)
     warehouse = Warehouse(spark, store)
     transfers = models.extract.read("token_transfers")
-    daily = DailyBalances(
-        spark, warehouse.path("daily_balances"), models.tokens, lookup(models.watchlist), warehouse.floor
-    )
+    folder, watchlist = warehouse.path("daily_balances"), lookup(models.watchlist)
+    daily = DailyBalances(spark, folder, models.tokens, watchlist, warehouse.floor)
     handover = warehouse.floor + timedelta(days=first_run_days)
     daily.seed(transfers)
     daily.advance(transfers, DateWindow(warehouse.floor, handover))

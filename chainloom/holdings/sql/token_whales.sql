@@ -2,7 +2,8 @@
 WITH holders AS (
     SELECT token_address, address, decimals, sum(delta_raw) AS balance_raw
     FROM transfer_legs NATURAL JOIN listed_tokens
-    WHERE address <> '0x' || repeat('0', 40) AND address NOT IN (SELECT pool_address FROM listed_pools)
+    WHERE address <> '0x' || repeat('0', 40)
+        AND address NOT IN (SELECT pool_address FROM listed_pools)
     GROUP BY ALL HAVING balance_raw > 0
 )
 SELECT token_address, address,

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chainloom.dex.trades import real_trades
@@ -33,6 +33,21 @@ def router_labels(swaps: DataFrame, min_signers: int = 2) -> DataFrame:
     )
 
 
+def _flow_so_far(direction: Column, so_far: WindowSpec) -> Column:
+    """The number and USD size of the trades in one direction, as totals that can be subtracted.
+
+    Sizes are summed as decimals, with absurd ones apart, so that one giant trade can't round away
+    the small ones after it.
+    """
+    usd = F.when(direction, F.expr("coalesce(notional_usd, 0)")).otherwise(0)
+    ordinary = usd.try_cast("decimal(27, 10)")
+    return F.struct(
+        F.count_if(direction).over(so_far).alias("trades"),
+        F.sum(F.coalesce(ordinary, F.lit(0))).over(so_far).alias("usd"),
+        F.sum(F.when(ordinary.isNull(), usd).otherwise(0)).over(so_far).alias("absurd"),
+    )
+
+
 def sandwich_bots(trades: DataFrame) -> DataFrame:
     """One row per trader who has traded both ways around other traders within one block.
 
@@ -43,11 +58,8 @@ def sandwich_bots(trades: DataFrame) -> DataFrame:
     so_far = up_to_row(Window.partitionBy(block).orderBy(CHAIN_ORDER))
     sells_token0 = F.expr("token_in_address = token0_address")
     flows = {
-        name: F.struct(
-            F.count_if(direction).over(so_far).alias("trades"),
-            F.sum(F.when(direction, F.col("notional_usd"))).over(so_far).alias("usd"),
-        )
-        for name, direction in (("selling", sells_token0), ("buying", ~sells_token0))
+        "selling": _flow_so_far(sells_token0, so_far),
+        "buying": _flow_so_far(~sells_token0, so_far),
     }
     own_trades = Window.partitionBy(*block, "trader").orderBy(CHAIN_ORDER)
     back = F.lead(F.struct("sells_token0", "transaction_hash", *flows)).over(own_trades)
@@ -64,10 +76,11 @@ def sandwich_bots(trades: DataFrame) -> DataFrame:
         )
         .where("at_back.trades > at_front.trades")
     )
+    victim_usd = F.expr("(at_back.usd - at_front.usd) + (at_back.absurd - at_front.absurd)")
     return sandwiches.groupBy("trader").agg(
         F.count("*").alias("n_sandwiches"),
         F.expr("sum(at_back.trades - at_front.trades) AS n_victim_trades"),
-        sum_or_zero(F.expr("at_back.usd - coalesce(at_front.usd, 0)")).alias("victim_usd"),
+        F.sum(victim_usd).alias("victim_usd"),
         F.min("block_timestamp").alias("first_seen_at"),
         F.max("block_timestamp").alias("last_seen_at"),
     )

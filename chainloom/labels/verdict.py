@@ -20,7 +20,7 @@ LABEL_FLAGS = {"whale": "is_whale", "active": "is_active", "smart": "is_smart"}
 
 @dataclass(frozen=True)
 class SmartTraderRule:
-    """A smart trader is active, beats the benchmark without merely riding it, and does so calmly."""
+    """A smart trader is active, and steadily beats the benchmark without merely riding it."""
 
     min_observations: int = 12
     min_value_usd: float = 1

@@ -12,8 +12,9 @@ from chainloom.learning.features import FEATURES, Scaling
 from chainloom.learning.store import ModelStore
 from chainloom.operators.ordered import OrderedRows, group_sum, running_sum
 
-# Added to every variance, so that features which move in lockstep can't make the fit singular.
-RIDGE = 0.05
+# Added to every variance. Some features move almost in lockstep, and without it the slightest
+# departure from that line would outweigh the most extreme values.
+RIDGE = 0.2
 
 SCORE_DECIMALS = 6
 

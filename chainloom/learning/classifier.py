@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ TRADING_CATEGORIES = ["retail", "fund", "bot", "market_maker"]
 TEST_ENDINGS = ["0", "1", "2", "3"]
 
 # Some tags are wrong; a little shrinkage keeps the model from trusting them.
-REGULARIZATION = 0.003
+REGULARIZATION = 0.01
+TOLERANCE = 1e-4
 
 PROBABILITY_DECIMALS = 6
 
@@ -47,9 +49,17 @@ def accuracy_by_category(predictions: DataFrame) -> dict[str, dict[str, float]]:
     return {category: {"n_test": n, "accuracy": share} for category, n, share in scores.collect()}
 
 
+def _with_inputs(features: DataFrame, scaling: Scaling) -> DataFrame:
+    products = PolynomialExpansion(degree=2, inputCol="vector", outputCol="features")
+    return products.transform(features.withColumn("vector", array_to_vector(scaling.vector())))
+
+
 @dataclass(frozen=True)
 class CategoryClassifier:
-    """Multinomial logistic regression. With fewer than two categories there is nothing to fit."""
+    """Multinomial logistic regression on the features and their pairwise products.
+
+    With fewer than two categories there is nothing to tell apart, and so no model.
+    """
 
     scaling: Scaling
     categories: list[str]
@@ -63,18 +73,17 @@ class CategoryClassifier:
         categories = sorted(name for (name,) in train.select("known_category").distinct().collect())
         if len(categories) < 2:
             return cls(scaling, categories, None)
-        examples = train.select(
-            array_to_vector(scaling.vector()).alias("features"),
-            (F.array_position(F.lit(categories), F.col("known_category")) - 1).alias("label"),
+        label = F.array_position(F.lit(categories), F.col("known_category")) - 1
+        examples = _with_inputs(train, scaling).select("features", label.alias("label"))
+        regression = LogisticRegression(
+            family="multinomial", regParam=REGULARIZATION, tol=TOLERANCE
         )
-        regression = LogisticRegression(family="multinomial", regParam=REGULARIZATION)
         return cls(scaling, categories, regression.fit(examples))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and the model's ``probability`` for it."""
         if self.model:
-            vectors = features.withColumn("features", array_to_vector(self.scaling.vector()))
-            scored = self.model.transform(vectors)
+            scored = self.model.transform(_with_inputs(features, self.scaling))
             category = F.get(F.lit(self.categories), F.col("prediction").cast("int"))
             probability = F.round(F.array_max(vector_to_array("probability")), PROBABILITY_DECIMALS)
         else:
@@ -82,12 +91,16 @@ class CategoryClassifier:
             category = F.lit(self.categories[0] if self.categories else None).cast("string")
             probability = F.when(category.isNotNull(), 1.0)
         return scored.select(
-            *features.columns, category.alias("predicted_category"), probability.alias("probability")
+            *features.columns,
+            category.alias("predicted_category"),
+            probability.alias("probability"),
         )
 
     def save(self, store: ModelStore, accuracy: dict[str, dict[str, float]]) -> None:
         """Store the model together with how well it did on the test rows."""
-        facts = {"scaling": asdict(self.scaling), "categories": self.categories, "accuracy": accuracy}
+        facts = {
+            "scaling": asdict(self.scaling), "categories": self.categories, "accuracy": accuracy
+        }
         store.save(facts, self.model)
 
     @classmethod

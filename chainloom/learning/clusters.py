@@ -30,7 +30,10 @@ class TraderClusters:
         if not scaling.n_traders:
             return cls(scaling, None)
         ordered = in_training_order(features, scaling.n_traders, ["trader"])
-        k_means = KMeans(predictionCol="cluster", k=n_clusters, maxIter=MAX_ITERATIONS, seed=SEED)
+        # The block solver fails when there are fewer distinct traders than clusters.
+        k_means = KMeans(
+            predictionCol="cluster", k=n_clusters, maxIter=MAX_ITERATIONS, seed=SEED, solver="row"
+        )
         points = ordered.select(array_to_vector(scaling.vector()).alias("features"))
         return cls(scaling, k_means.fit(points))
 
@@ -38,7 +41,8 @@ class TraderClusters:
         """Each trader's cluster, its size, and the trader's distance from its members' mean."""
         vectors = features.select("trader", self.scaling.vector().alias("vector"))
         if self.model:
-            members = self.model.transform(vectors.withColumn("features", array_to_vector("vector")))
+            points = vectors.withColumn("features", array_to_vector("vector"))
+            members = self.model.transform(points)
         else:
             members = vectors.withColumn("cluster", F.lit(0))
         axes = range(len(FEATURES))

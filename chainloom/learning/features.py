@@ -26,15 +26,14 @@ TRAINING_ROWS_PER_TASK = 250_000
 
 def trader_features(trades: DataFrame) -> DataFrame:
     """One row per trader: how much, how widely and how often they trade, and how often they buy."""
+    pays_in_stable = "IF(token_in_address = token0_address, token0_is_stable, token1_is_stable)"
     facts = materialize(
         trades.where(F.isnotnull("trader")).select(
             "trader",
             "pool_address",
             HOUR.number("block_timestamp").alias("hour"),
             F.expr("IF(notional_usd > 0, notional_usd, NULL) AS usd"),
-            F.expr(
-                "IF(token_in_address = token0_address, token0_is_stable, token1_is_stable) AS is_buy"
-            ),
+            F.expr(pays_in_stable).alias("is_buy"),
         )
     )
     totals = facts.groupBy("trader").agg(
@@ -108,4 +107,5 @@ def in_training_order(rows: DataFrame, n_rows: int, order: Sequence[str]) -> Dat
 
     Spark's random draws go by partition and row order, which otherwise follow the input files.
     """
-    return rows.repartition(1 + n_rows // TRAINING_ROWS_PER_TASK, *order).sortWithinPartitions(*order)
+    partitions = 1 + n_rows // TRAINING_ROWS_PER_TASK
+    return rows.repartition(partitions, *order).sortWithinPartitions(*order)

@@ -56,10 +56,14 @@ def entity_classifier(spark: SparkSession, data_dir: str, store: str | None = No
     accuracy = classifier.accuracy_by_category(predictions)
     log.info("accuracy on held-out traders: %s", accuracy)
     model.save(_model_store(spark, store, "categories"), accuracy)
-    return predictions.select("trader", "split", "known_category", "predicted_category", "probability")
+    return predictions.select(
+        "trader", "split", "known_category", "predicted_category", "probability"
+    )
 
 
-def trader_anomaly_scores(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def trader_anomaly_scores(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """How unusual each trader is; the model is stored."""
     traders = materialize(_features(spark, data_dir))
     model = AnomalyModel.fit(traders)

@@ -16,7 +16,7 @@ class ModelStore:
         self._fits = Journal(spark, f"{folder}/fits")
 
     def save(self, facts: Record, model: Transformer | None = None) -> None:
-        """Store plain ``facts``, such as a scaling or a report, and a Spark model if there is one."""
+        """Store plain ``facts``, such as a scaling or a report, and any Spark model."""
         name = model and f"model-{uuid4().hex}"
         if model:
             PipelineModel([model]).save(f"{self._folder}/{name}")

@@ -22,7 +22,10 @@ def native_balance_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded coin balance follows from the one before it."""
     read = Extract(spark, data_dir).read
     movements = validation.coin_movements(
-        read("chain_traces"), read("chain_receipts"), read("chain_transactions"), read("chain_blocks")
+        read("chain_traces"),
+        read("chain_receipts"),
+        read("chain_transactions"),
+        read("chain_blocks"),
     )
     return validation.validate_balances(read("accounts_state"), movements)
 
@@ -35,4 +38,6 @@ def staker_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_deployers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who deploys contracts, and how much those are used."""
     read = Extract(spark, data_dir).read
-    return traces.contract_deployers(read("chain_traces"), read("chain_receipts"), read("chain_logs"))
+    return traces.contract_deployers(
+        read("chain_traces"), read("chain_receipts"), read("chain_logs")
+    )

@@ -83,7 +83,9 @@ def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
     only from nodes that were just reached earlier than known, until there are none.
     """
     no_time = F.lit(None).cast(moves.schema["at"].dataType)
-    reached = materialize(origins.select("node", no_time.alias("since"), F.lit(True).alias("is_new")))
+    reached = materialize(
+        origins.select("node", no_time.alias("since"), F.lit(True).alias("is_new"))
+    )
     while not (frontier := reached.where("is_new")).isEmpty():
         arrivals = moves_after(moves, frontier).selectExpr(
             "target AS node", "at AS since", "true AS is_new"

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chainloom.functions import exact
 from chainloom.sources.scratch import materialize
 
 _SLICE = "_slice"
+_FIRST = "_is_first"
+
+# Spark's increasing ids count a partition's rows in their low 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 
 def up_to_row(window: WindowSpec) -> WindowSpec:
@@ -149,8 +151,8 @@ class OrderedRows:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None
-    """The first sort key of each slice; None if all rows fit into one."""
+    cuts: Sequence[Row]
+    """For each cut, the hashes of the first 0, 1, 2, ... sort columns of the row behind it."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -159,13 +161,17 @@ class OrderedRows:
         The cuts come from a sample. Writing the rows pins them, so that every later reader, and
         every retried task, agrees on which slice a row is in.
         """
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        cuts = None
+        sort = [*keys, *order]
+        ranged = rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
+        is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        sliced = materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _FIRST: is_first}))
+        cuts = []
         if len(sliced.inputFiles()) > 1:
-            firsts = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys, *order)).alias("first"))
-            cuts = firsts.select("first.*")
-        return cls(sliced, tuple(keys), tuple(order), cuts)
+            hashes = [_hash(sort[:length]) for length in range(len(sort))]
+            cuts = sliced.where(f"{_FIRST} AND {_SLICE} > 0").select(*hashes, _SLICE).collect()
+            # One task per slice. Hashing would let several slices of a hot key meet again.
+            sliced = sliced.repartitionById(max(cut[_SLICE] for cut in cuts) + 1, F.col(_SLICE))
+        return cls(sliced.drop(_FIRST), tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -193,31 +199,28 @@ class OrderedRows:
         return replace(self, sliced=rows.withColumns(merged).drop(*helpers))
 
     def _with_received(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        if self.cuts is None:
+        """Add what each row's slice receives from the other slices of its key, or a typed null."""
+        if not self.cuts:
             return rows.withColumns(
                 {f"_received_{name}": F.expr(f"IF(false, _own_{name}, NULL)") for name in measures}
             )
-        part = [*self.keys, _SLICE]
         place = F.struct(*self.order)
         summaries = (
-            _join_bounded(self.sliced, self.cuts.select(*self.keys), self.keys, "left_semi")
-            .groupBy(*part)
+            self.sliced.withColumn("_key", _hash(self.keys))
+            .where(f"_key IN ({', '.join(str(cut[len(self.keys)]) for cut in self.cuts)})")
+            .groupBy("_key", *self.keys, _SLICE)
             .agg(*(measure.summary(place).alias(name) for name, measure in measures.items()))
         )
-        # The constant leaves the window a partitioning when there are no keys.
-        slices = Window.partitionBy(F.isnull(_SLICE), *self.keys).orderBy(_SLICE)
+        slices = Window.partitionBy("_key", *self.keys).orderBy(_SLICE)
+        part = F.struct(*self.keys, _SLICE).alias("_part")
         received = [
             measure.across(name, slices).alias(f"_received_{name}")
             for name, measure in measures.items()
         ]
-        return _join_bounded(rows, summaries.select(*part, *received), part, "left")
+        # Written out, these few rows don't repeat this whole plan inside every later measure.
+        per_part = F.broadcast(materialize(summaries.select(part, *received)))
+        return rows.select("*", part).join(per_part, "_part", "left").drop("_part")
 
 
-def _join_bounded(rows: DataFrame, per_slice: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Null-safe broadcast join to a table that has at most two rows per slice."""
-    if not on:
-        return rows
-    renamed = {column: f"_on_{column}" for column in on}
-    same = reduce(and_, (F.expr(f"{column} <=> {other}") for column, other in renamed.items()))
-    joined = rows.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same, how)
-    return joined.drop(*renamed.values())
+def _hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *columns)

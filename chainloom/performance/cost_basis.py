@@ -7,7 +7,7 @@ greatest amount by which sales have ever been ahead of purchases. All of that is
 maxima in exact raw units, so even one bot's fills spread over the cluster.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.dex.trades import real_trades
@@ -26,6 +26,8 @@ from chainloom.operators.placement import lookup
 
 POSITION = ["trader", "token_address"]
 
+_SALE_FACTS = ["swap_id", "block_timestamp", "decimals", "quantity", "matched", "money"]
+
 
 def fills(oriented_swaps: DataFrame) -> DataFrame:
     """The trades of a listed token against a stable one: raw ``quantity`` for ``money`` in USD."""
@@ -73,43 +75,52 @@ def _inventory(fills: DataFrame) -> OrderedRows:
     )
 
 
-def realized_fifo(fills: DataFrame) -> DataFrame:
-    """One row per sale, matched to the oldest purchases that were still unsold.
+def _overlaps(fills: DataFrame) -> DataFrame:
+    """One row per sale and purchase that it uses, and one for each sale that uses none.
 
     Each purchase and each matched sale is a stretch of the line. Going through their starts in
-    order, every start opens exactly one overlap: that of the current purchase and current sale.
+    order, every start opens at most one overlap: that of the current ``lot`` and current ``sale``.
     """
+    extent = {"stop": F.expr("IF(is_buy, bought, used)"), "length": exact.widen("matched")}
     stretches = (
         _inventory(fills)
-        .rows.withColumns({"stop": F.expr("IF(is_buy, bought, used)"), "span": exact.widen("matched")})
-        .select(
-            *POSITION,
-            *("swap_id", "block_timestamp", "decimals", "quantity", "matched", "money", "stop"),
-            exact.subtract("stop", "span").alias("start"),
-            F.expr("NOT is_buy AS is_sale"),
-        )
+        .with_columns(**extent)
+        .with_columns(start=exact.subtract("stop", "length"), is_sale=~F.col("is_buy"))
+        .rows.select(*POSITION, *_SALE_FACTS, "start", "stop", "is_sale")
     )
-    current = OrderedRows.of(stretches, POSITION, ["start", "is_sale", "swap_id"]).measure(
-        lot=latest(F.expr("IF(is_sale, NULL, struct(stop, money / double(quantity) AS unit_cost))")),
-        sale=latest(F.expr("IF(is_sale AND matched > 0, struct(stop, swap_id), NULL)")),
-    )
-    overlaps = (
-        current.rows.withColumn("overlaps", F.expr("matched > 0 AND sale.stop > start"))
+    lot = F.expr("IF(is_sale, NULL, struct(stop, money / double(quantity) AS unit_cost))")
+    sale = F.expr("IF(is_sale AND matched > 0, struct(stop, swap_id), NULL)")
+    return (
+        OrderedRows.of(stretches, POSITION, ["start", "is_sale", "swap_id"])
+        .measure(lot=latest(lot), sale=latest(sale))
+        .rows.withColumn("overlaps", F.expr("matched > 0 AND sale.stop > start"))
         .where("is_sale OR overlaps")
         .withColumn("overlap_stop", F.least("lot.stop", "sale.stop"))
         .withColumn("overlap", exact.subtract("overlap_stop", "start"))
+        .withColumn("swap_id", F.expr("IF(is_sale, swap_id, sale.swap_id)"))
     )
-    of_sale = F.col("is_sale")
+
+
+def realized_fifo(fills: DataFrame) -> DataFrame:
+    """One row per sale, matched to the oldest purchases that were still unsold."""
+
+    def of_sale(value: Column) -> Column:
+        return F.max(F.when(F.col("is_sale"), value))
+
     cost = F.when(F.col("overlaps"), exact.to_double("overlap") * F.col("lot.unit_cost"))
-    sales = overlaps.groupBy(F.expr("IF(is_sale, swap_id, sale.swap_id) AS swap_id"), *POSITION).agg(
-        F.max(F.when(of_sale, F.col("block_timestamp"))).alias("block_timestamp"),
-        F.max(F.when(of_sale, whole_tokens("quantity"))).alias("sold_quantity"),
-        F.max(F.when(of_sale, whole_tokens("matched"))).alias("matched_quantity"),
-        F.count_if("overlaps").alias("n_lots"),
-        F.expr("max(IF(is_sale, double(matched) / double(quantity) * money, NULL)) AS proceeds_usd"),
-        sum_or_zero(cost).alias("cost_usd"),
+    return (
+        _overlaps(fills)
+        .groupBy("swap_id", *POSITION)
+        .agg(
+            of_sale(F.col("block_timestamp")).alias("block_timestamp"),
+            of_sale(whole_tokens("quantity")).alias("sold_quantity"),
+            of_sale(whole_tokens("matched")).alias("matched_quantity"),
+            F.count_if("overlaps").alias("n_lots"),
+            of_sale(F.expr("double(matched) / double(quantity) * money")).alias("proceeds_usd"),
+            sum_or_zero(cost).alias("cost_usd"),
+        )
+        .withColumn("realized_pnl_usd", F.expr("proceeds_usd - cost_usd"))
     )
-    return sales.withColumn("realized_pnl_usd", F.expr("proceeds_usd - cost_usd"))
 
 
 def unrealized_fifo(fills: DataFrame, final_marks: DataFrame) -> DataFrame:
@@ -145,7 +156,7 @@ def realized_average_cost(fills: DataFrame) -> DataFrame:
     # Each form of the logarithm is accurate where the other would round the share to 0 or 1.
     log_kept = F.expr(
         """CASE WHEN is_buy OR held = 0 THEN 0
-                WHEN matched < held THEN log1p(-matched / (held + matched))
+                WHEN matched < held THEN log1p(-(matched / (held + matched)))
                 ELSE ln(held / (held + matched)) END"""
     )
     history = (
@@ -162,7 +173,8 @@ def realized_average_cost(fills: DataFrame) -> DataFrame:
     )
     shares = history.rows.selectExpr(
         "*",
-        "IF(is_buy AND sellouts_so_far = sellouts_in_all, exp(kept_in_all - kept_so_far), 0) AS kept",
+        "is_buy AND sellouts_so_far = sellouts_in_all AS survives",
+        "IF(survives, exp(kept_in_all - kept_so_far), 0) AS kept",
         "IF(is_buy, kept - 1, double(matched) / double(quantity)) AS realized_share",
     )
     return shares.groupBy(POSITION).agg(

@@ -1,7 +1,7 @@
 """Daily profit and return that separate trading from deposits and withdrawals.
 
-Every function takes the transfer legs of the tracked addresses and the tokens' ``marks``. A stable
-token is always worth 1, and a token has no value before its first mark.
+Every function takes the transfer legs of the tracked addresses and a stored table of the tokens'
+``marks``. A stable token is always worth 1, and a token has no value before its first mark.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +24,14 @@ from chainloom.operators.ordered import (
 from chainloom.operators.placement import lookup, spread
 from chainloom.sources.scratch import materialize
 
-FLOW_COLUMNS = [*LEG_KEY, "block_timestamp", *HOLDING, "amount", "price_usd", "priced_at", "flow_usd"]
+FLOW_COLUMNS = """
+    transaction_hash log_index direction block_timestamp address token_address amount price_usd
+    priced_at flow_usd
+""".split()
 
-PNL_COLUMNS = "address block_date start_value_usd end_value_usd net_flow_usd n_unpriced pnl_usd".split()
+PNL_COLUMNS = """
+    address block_date start_value_usd end_value_usd net_flow_usd n_unpriced pnl_usd
+""".split()
 
 # A return on less capital than this is dust divided by dust.
 MIN_CAPITAL_USD = 1
@@ -118,59 +123,79 @@ def modified_dietz(daily_pnl: DataFrame) -> DataFrame:
     )
 
 
-def _valuation_points(changes: DataFrame) -> DataFrame:
-    """Each holding at each midnight, and at each instant when its address has any leg.
-
-    A holding takes part from the day of its first leg, so an instant has at most one row per
-    listed token.
-    """
-    held = lookup(
-        changes.groupBy(*HOLDING, "decimals", "is_stable").agg(
-            DAY.floor(F.min("block_timestamp")).alias("since")
-        )
-    )
-    first_days = changes.groupBy("address").agg(
-        DAY.floor(F.min("block_timestamp")).alias("block_timestamp")
+def _pieces(changes: DataFrame) -> DataFrame:
+    """Each address's days since its first leg, cut at every instant in which it has a leg."""
+    first_days = changes.groupBy("address").agg(DAY.floor(F.min("starts_at")).alias("starts_at"))
+    last_day = table_max(changes, "starts_at")
+    midnights = fill_forward(first_days, ["address"], "starts_at", DAY, last_day).drop("age")
+    cuts = midnights.union(changes.select(midnights.columns)).distinct()
+    ordered = OrderedRows.of(cuts, ["address"], ["starts_at"])
+    pieces = ordered.measure(ends_at=following("starts_at"))
+    return pieces.rows.withColumn("ends_at", F.coalesce("ends_at", DAY.shift("starts_at", 1)))
+
+
+def _held_in_pieces(changes: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The non-zero ``amount`` of each token in each piece: at most one row per listed token."""
+    token = [*HOLDING, "decimals", "is_stable"]
+    tokens = lookup(changes.groupBy(token).agg(F.min("starts_at").alias("since")))
+    probes = pieces.join(tokens, "address").where("starts_at >= since").drop("since")
+    # A change has no end, so it sorts before the piece that it starts.
+    timeline = OrderedRows.of(
+        probes.unionByName(changes, allowMissingColumns=True), HOLDING, ["starts_at", "ends_at"]
     )
-    end = DAY.shift(table_max(changes, "block_timestamp"), 1)
-    midnights = fill_forward(first_days, ["address"], "block_timestamp", DAY, end)
-    instant = ["address", "block_timestamp"]
-    cuts = midnights.select(instant).union(changes.select(instant)).distinct()
     return (
-        cuts.join(held, "address")
-        .where("block_timestamp >= since")
-        .join(changes.select(*instant, "token_address", "delta"), [*instant, "token_address"], "left")
-        .drop("since")
+        timeline.measure(held=running_wide_sum("delta"))
+        .rows.where(F.isnotnull("ends_at") & ~exact.is_zero("held"))
+        .withColumn("amount", whole_tokens(exact.to_double("held")))
     )
 
 
+def _marks_at_cuts(pieces: DataFrame, marks: DataFrame) -> DataFrame:
+    """The mark of each token at each instant at which any piece starts or ends.
+
+    Addresses share instants, so this is far smaller than the holdings that it is joined to.
+    """
+    instants = pieces.select(F.explode(F.array("starts_at", "ends_at")).alias("block_timestamp"))
+    marked_tokens = marks.agg(F.collect_set("token_address")).scalar()
+    probes = (
+        instants.distinct()
+        .withColumn("tokens", marked_tokens)
+        .select("block_timestamp", F.explode_outer("tokens").alias("token_address"))
+    )
+    return asof_join(probes, marks, ["token_address"], "block_timestamp")
+
+
 def time_weighted_returns(legs: DataFrame, marks: DataFrame) -> DataFrame:
     """Each address's daily return with flows taken out exactly.
 
     The day is cut at every flow. Holdings are constant in each piece, so its growth is all price
     movement, and the day's return chains the pieces in which there was something to value.
     """
+    instant = F.col("block_timestamp").alias("starts_at")
     changes = materialize(
-        legs.groupBy(*HOLDING, "decimals", "is_stable", "block_timestamp").agg(
+        legs.groupBy(*HOLDING, "decimals", "is_stable", instant).agg(
             exact.widened_sum("delta_raw").alias("delta")
         )
     )
-    points = _with_marks(_valuation_points(changes), marks, ["address"]).drop("priced_at")
-    starts = OrderedRows.of(points, HOLDING, ["block_timestamp"]).measure(
-        held=running_wide_sum("delta"),
-        end_price_usd=following("price_usd"),
-        ends_at=following("block_timestamp"),
-    )
-    amount = F.when(F.isnotnull("price_usd"), whole_tokens(exact.to_double("held")))
-    pieces = (
-        starts.rows.where(F.isnotnull("ends_at"))
-        .withColumn("amount", amount)
-        .groupBy("address", "block_timestamp")
-        .agg(F.expr("sum(amount * price_usd) AS start"), F.expr("sum(amount * end_price_usd) AS end"))
+    pieces = materialize(_pieces(changes))
+    prices = lookup(_marks_at_cuts(pieces, marks))
+    at_start = prices.toDF("starts_at", "token_address", "opening")
+    at_end = prices.toDF("ends_at", "token_address", "closing")
+    values = (
+        _held_in_pieces(changes, pieces)
+        .join(at_start, ["starts_at", "token_address"], "left")
+        .join(at_end, ["ends_at", "token_address"], "left")
+        .where(_mark("opening").isNotNull())
+        .groupBy("address", "starts_at")
+        .agg(*(F.sum(F.col("amount") * _mark(end)).alias(end) for end in ("opening", "closing")))
     )
-    growth = F.expr(f"IF(start > {MIN_CAPITAL_USD} AND end > {MIN_CAPITAL_USD}, end / start, NULL)")
-    return pieces.groupBy("address", utc_date("block_timestamp").alias("block_date")).agg(
-        F.count("*").alias("n_periods"),
-        F.count(growth).alias("n_valued"),
-        (F.product(growth) - 1).alias("twr"),
+    growth = F.expr(f"IF(least(opening, closing) > {MIN_CAPITAL_USD}, closing / opening, NULL)")
+    return (
+        pieces.join(values, ["address", "starts_at"], "left")
+        .groupBy("address", utc_date("starts_at").alias("block_date"))
+        .agg(
+            F.count("*").alias("n_periods"),
+            F.count(growth).alias("n_valued"),
+            (F.product(growth) - 1).alias("twr"),
+        )
     )

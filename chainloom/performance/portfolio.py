@@ -16,7 +16,8 @@ def hours_of_address() -> WindowSpec:
 
 def log_ratio(numerator: str, denominator: str) -> Column:
     """``ln(numerator / denominator)``, null unless both are above zero."""
-    return F.expr(f"IF({numerator} > 0 AND {denominator} > 0, ln({numerator} / {denominator}), NULL)")
+    is_defined = f"{numerator} > 0 AND {denominator} > 0"
+    return F.expr(f"IF({is_defined}, ln({numerator} / {denominator}), NULL)")
 
 
 def benchmark_prices(token_prices: DataFrame, symbol: str = BENCHMARK_SYMBOL) -> DataFrame:

@@ -40,7 +40,8 @@ def diversification(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_weighted_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's alpha and beta against a size-weighted basket of all tokens."""
     models = Models.open(spark, data_dir)
-    return basket.market_alpha(models.returns, basket.basket_returns(models.balances, models.tokens))
+    market = basket.basket_returns(models.balances, models.tokens)
+    return basket.market_alpha(models.returns, market)
 
 
 def flows_valued_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def modified_dietz_return(spark: SparkSession, data_dir: str) -> DataFrame:
 def true_time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's daily return, chained over the periods between its flows."""
     models = Models.open(spark, data_dir)
-    return flows.time_weighted_returns(models.watched_legs, models.marks)
+    return flows.time_weighted_returns(models.watched_legs, materialize(models.marks))
 
 
 def pnl_1min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,7 @@ def realized_pnl_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrealized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's unsold purchases at the latest price."""
     models = Models.open(spark, data_dir)
-    marks = pricing.final_marks(pricing.usd_observations(models.prices))
-    return cost_basis.unrealized_fifo(_fills(models), marks)
+    return cost_basis.unrealized_fifo(_fills(models), pricing.final_marks(models.observations))
 
 
 def _stored_members(models: Models, store: str | None, size: int) -> DataFrame:
@@ -115,7 +115,8 @@ def trader_index(
 ) -> DataFrame:
     """The hourly level of an index of the ``size`` best signers; its members are stored."""
     models = Models.open(spark, data_dir, SIGNER_OPTIONS)
-    return index.index_levels(models.returns, _stored_members(models, store, size), models.first_hour)
+    members = _stored_members(models, store, size)
+    return index.index_levels(models.returns, members, models.first_hour)
 
 
 def index_rebalance(spark: SparkSession, data_dir: str, size: int = index.INDEX_SIZE) -> DataFrame:

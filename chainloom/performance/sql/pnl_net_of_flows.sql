@@ -7,7 +7,8 @@ WITH midnights AS (
 ), holdings AS (
     SELECT m.address, midnight, token_address, is_stable,
         sum(delta_raw)::DOUBLE / pow(10, any_value(decimals)) AS held
-    FROM midnights m LEFT JOIN watched_legs l ON l.address = m.address AND block_timestamp < midnight
+    FROM midnights m LEFT JOIN watched_legs l
+        ON l.address = m.address AND block_timestamp < midnight
     GROUP BY ALL
 ), worth AS (
     SELECT address, midnight::DATE AS block_date,

@@ -3,7 +3,8 @@ WITH hours AS (
     SELECT DISTINCT block_timestamp FROM smart_signers_hourly
 ), periods AS (
     SELECT h.block_timestamp, max(r.block_timestamp) AS rebalanced_at
-    FROM hours h JOIN hours r ON r.block_timestamp < h.block_timestamp AND hour(r.block_timestamp) = 0
+    FROM hours h JOIN hours r
+        ON r.block_timestamp < h.block_timestamp AND hour(r.block_timestamp) = 0
     GROUP BY ALL
 ), gains AS (
     SELECT block_timestamp, rebalanced_at, count(rank) AS n_members,

@@ -1,6 +1,7 @@
 -- uses: inventory_steps, marks
 WITH lots AS (
-    SELECT *, least(quantity, bought - max(used) OVER (PARTITION BY trader, token_address)) AS unsold
+    SELECT *, least(quantity, bought - max(used) OVER (PARTITION BY trader, token_address))
+        AS unsold
     FROM inventory_steps
 ), positions AS (
     SELECT trader, token_address, sum(unsold / pow(10, decimals)) AS open_quantity,

@@ -159,7 +159,9 @@ def run_labels(
     publish: Callable[[RunReport], None] | None = None,
 ) -> RunReport:
     """Build, test and, only if every test passes, ``publish``. Failed tests leave the tables."""
-    report = RunReport(build_tables(extract, warehouse, request, options), warehouse.check().collect())
+    windows = build_tables(extract, warehouse, request, options)
+    with scratch_scope(warehouse.spark):
+        report = RunReport(windows, warehouse.check().collect())
     for check in report.failures:
         log.error("%s.%s fails %s: %d failures", *check[:4])
     if report.ok and publish:

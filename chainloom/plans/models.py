@@ -85,21 +85,26 @@ class Models:
     def tokens(self) -> DataFrame:
         return listings.listed_tokens(self.extract.read("token_whitelist"))
 
+    @cached_property
+    def _pool_whitelist(self) -> DataFrame:
+        return self.extract.read("pool_whitelist")
+
     @cached_property
     def pools(self) -> DataFrame:
-        return listings.listed_pools(self.extract.read("pool_whitelist"), self.tokens)
+        return listings.listed_pools(self._pool_whitelist, self.tokens)
 
     @cached_property
     def pairs(self) -> DataFrame:
         return pairs.listed_pairs(self.extract.read("chain_logs"), self.tokens)
 
+    @cached_property
+    def signers(self) -> DataFrame:
+        return swaps.resolve_signers(self.since_floor("chain_transactions"))
+
     @cached_property
     def swaps(self) -> DataFrame:
-        return swaps.decode_swaps(
-            self.since_floor("chain_logs"),
-            self.since_floor("chain_transactions"),
-            self.extract.read("pool_whitelist"),
-        )
+        logs, transactions = self.since_floor("chain_logs"), self.since_floor("chain_transactions")
+        return swaps.decode_swaps(logs, transactions, self._pool_whitelist)
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -117,13 +122,28 @@ class Models:
     def hourly_bars(self) -> DataFrame:
         return bars.hourly_bars(self.prices)
 
+    @cached_property
+    def swaps_with_copies(self) -> DataFrame:
+        """For what copies can't change, such as last prices: saves shuffling every swap."""
+        parsed = swaps.parse_swap_logs(self.since_floor("chain_logs"), self._pool_whitelist)
+        return swaps.sign_swaps(parsed, self.signers)
+
+    @cached_property
+    def _prices_with_copies(self) -> DataFrame:
+        return trades.prices(trades.trades(self.swaps_with_copies, self.pools))
+
     @cached_property
     def token_prices(self) -> DataFrame:
-        return pricing.hourly_token_prices(self.hourly_bars, self.tokens)
+        return pricing.hourly_token_prices(bars.hourly_bars(self._prices_with_copies), self.tokens)
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        """The USD prices seen in pools, possibly more than once each."""
+        return pricing.usd_observations(self._prices_with_copies)
 
     @cached_property
     def marks(self) -> DataFrame:
-        return pricing.marks(pricing.usd_observations(self.prices))
+        return pricing.marks(self.observations)
 
     @cached_property
     def transfers(self) -> DataFrame:
@@ -142,7 +162,7 @@ class Models:
 
     @cached_property
     def watchlist(self) -> DataFrame:
-        return swaps.watchlist(self.swaps, self.options.roles)
+        return swaps.watchlist(self.swaps_with_copies, self.options.roles)
 
     @cached_property
     def watched_legs(self) -> DataFrame:
@@ -197,7 +217,7 @@ class Models:
     def tables(self) -> dict[str, DataFrame]:
         """The nine models under the names of their stored tables, from swaps decoded only once."""
         shared = Models(self.extract, self.options)
-        shared.swaps = materialize(self.swaps)
+        shared.swaps = shared.swaps_with_copies = materialize(self.swaps)
         deltas, _ = shared._grid_inputs
         return {
             "decode_swaps": shared.swaps,

@@ -16,7 +16,9 @@ from chainloom.sources.window import DateWindow
 INITIAL_LOAD = DateWindow(FLOOR, date(2026, 10, 1))
 
 
-def label_run_full_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def label_run_full_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Rebuild and test all nine tables; returns the hourly labels and whether all tests passed."""
     warehouse = Warehouse(spark, store)
     report = run_labels(Extract(spark, data_dir), warehouse, RunRequest(full_refresh=True))

@@ -9,19 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.dex.swaps import (
-    SIGNER_COLUMNS,
-    SWAP_COLUMNS,
-    attach_signers,
-    decode_swap_logs,
-    resolve_signers,
-)
+from chainloom.dex.swaps import SWAP_COLUMNS, parse_swap_logs, resolve_signers, sign_swaps
+from chainloom.functions.chain import LOG_KEY
 from chainloom.operators.placement import broadcast_if_small
 from chainloom.settings import FLOOR
 from chainloom.sources.scratch import materialize, scratch_scope
 from chainloom.sources.tables import DayTable
 from chainloom.sources.window import DateWindow
 
+MERGED_COLUMNS = [*SWAP_COLUMNS, "inserted_in", "updated_in"]
 TRANSACTION_COLUMNS = ["transaction_hash", "block_timestamp", "from_address", "to_address"]
 
 
@@ -57,26 +53,27 @@ class MergedSwaps:
         with scratch_scope(self.table.spark):
             changed = materialize(self._changed(self._window.apply(logs), transactions, delivery))
             theirs = self._search(self._transactions, changed).join(
-                broadcast_if_small(changed.select("transaction_hash")), "transaction_hash", "left_semi"
+                broadcast_if_small(changed.select("transaction_hash")),
+                "transaction_hash",
+                "left_semi",
             )
-            signed = attach_signers(changed, resolve_signers(theirs))
-            self.table.upsert(signed.select(*SWAP_COLUMNS, "inserted_in", "updated_in"), ["swap_id"])
+            signed = sign_swaps(changed, resolve_signers(theirs))
+            self.table.upsert(signed.select(MERGED_COLUMNS), ["swap_id"])
 
     def _changed(self, logs: DataFrame, transactions: DataFrame, delivery: int) -> DataFrame:
         """The swaps to insert or update, without their signer's columns."""
-        new = decode_swap_logs(logs, self._pools).withColumns(
-            {"inserted_in": F.lit(delivery), "updated_in": F.lit(None).cast("int")}
-        )
+        stamps = {"inserted_in": F.lit(delivery), "updated_in": F.lit(None).cast("int")}
+        new = parse_swap_logs(logs, self._pools).dropDuplicates(LOG_KEY).withColumns(stamps)
         if not self.table.exists:
             return new
         now_signed = (
             self._search(self.table, transactions)
             .where(F.isnull("initiator"))
             .join(transactions, "transaction_hash", "left_semi")
-            .drop(*SIGNER_COLUMNS)
+            .select(new.columns)
             .withColumn("updated_in", F.lit(delivery))
         )
-        unknown = new.join(self.table.read_partitions_of(logs), "swap_id", "left_anti")
+        unknown = new.join(self.table.read_partitions_of(logs), LOG_KEY, "left_anti")
         return unknown.unionByName(now_signed)
 
     def _search(self, table: DayTable, partners: DataFrame) -> DataFrame:

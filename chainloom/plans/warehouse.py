@@ -65,7 +65,9 @@ MODEL_TABLES = {
         "silver", ["pool_address"], _checks("pool_address", "n_swaps", row_id="bar_id")
     ),
     "bars_1h": ModelTable("silver", ["pool_address"], _checks("pool_address", row_id="bar_id")),
-    "token_prices_1h": ModelTable("silver", ["token_address"], _checks("token_address", "price_usd")),
+    "token_prices_1h": ModelTable(
+        "silver", ["token_address"], _checks("token_address", "price_usd")
+    ),
     "balances": ModelTable(
         "silver",
         ["address"],
@@ -94,7 +96,9 @@ class Warehouse:
 
     def table(self, name: str) -> DayTable:
         """One of the model tables."""
-        return DayTable(self.spark, self.path(name), MODEL_TABLES[name].cluster_by, floor=self.floor)
+        return DayTable(
+            self.spark, self.path(name), MODEL_TABLES[name].cluster_by, floor=self.floor
+        )
 
     def read(self, name: str, window: DateWindow | None = None) -> DataFrame:
         """A model's stored rows, without the audit column."""
@@ -104,7 +108,7 @@ class Warehouse:
     def write(
         self, name: str, rows: DataFrame, window: DateWindow | None, run_at: datetime | None = None
     ) -> None:
-        """Replace the days of ``window``, or the whole table without one, stamped with ``run_at``."""
+        """Replace the window's days, or without one the whole table, stamped with ``run_at``."""
         stamped = rows.withColumn(AUDIT_COLUMN, F.lit(run_at or datetime.now(UTC)))
         rebalance = not MODEL_TABLES[name].is_grid
         if window:

@@ -1,13 +1,14 @@
-"""Declared data tests, all evaluated in one scan of each table."""
+"""Declared data tests for the columns of tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECK_KEY = ["table_name", "column_name", "check_name"]
+from chainloom.session import map_concurrently
+from chainloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -25,50 +26,42 @@ class TableChecks:
     relationships: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
 
-def _entry(column: str, check: str, value: Column) -> Column:
-    return F.struct(
+def _count(offenders: DataFrame, column: str, check: str) -> DataFrame:
+    return offenders.select(
         F.lit(column).alias("column_name"),
         F.lit(check).alias("check_name"),
-        value.cast("string").alias("value"),
+        F.count(column).alias("n_failures"),
     )
 
 
-def _evidence(name: str, tables: Mapping[str, DataFrame], checks: TableChecks) -> DataFrame:
-    """Each check's suspect values in one table, plus a null so that no check goes unreported."""
-    rows = tables[name]
-    suspects = {(column, "not_null"): F.when(F.isnull(column), "") for column in checks.not_null}
-    suspects |= {(column, "unique"): F.col(column) for column in checks.unique}
+def _failures(
+    rows: DataFrame, checks: TableChecks, tables: Mapping[str, DataFrame]
+) -> Iterator[DataFrame]:
+    """The results of one table's checks. The nulls of all columns are counted in one scan."""
+    if checks.not_null:
+        nulls = rows.select([F.count_if(F.isnull(name)).alias(name) for name in checks.not_null])
+        per_column = nulls.unpivot([], None, "column_name", "n_failures")
+        yield per_column.withColumn("check_name", F.lit("not_null"))
+    for column in checks.unique:
+        repeated = rows.groupBy(column).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        yield _count(repeated, column, "unique")
     for column, accepted in checks.accepted_values.items():
-        suspects[column, "accepted_values"] = F.when(~F.col(column).isin(*accepted), F.col(column))
+        others = rows.select(column).where(~F.col(column).isin(*accepted)).distinct()
+        yield _count(others, column, "accepted_values")
     for column, (parent, parent_column) in checks.relationships.items():
-        known = f"_known_{column}"
-        parents = tables[parent].select(F.lower(parent_column).alias(known)).distinct()
-        rows = rows.join(parents, F.lower(column) == F.col(known), "left")
-        suspects[column, "relationships"] = F.when(F.isnull(known), F.lower(column))
-
-    found = F.inline(F.array(*(_entry(*check, value) for check, value in suspects.items())))
-    declared = F.inline(F.array(*(_entry(*check, F.lit(None)) for check in suspects)))
-    return (
-        rows.select(found)
-        .where(F.isnotnull("value"))
-        .union(rows.sparkSession.range(1, numPartitions=1).select(declared))
-        .withColumn("table_name", F.lit(name))
-    )
+        known = tables[parent].select(F.lower(parent_column).alias(column))
+        used = rows.select(F.lower(column).alias(column)).distinct()
+        yield _count(used.join(known, column, "left_anti"), column, "relationships")
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, TableChecks]) -> DataFrame:
-    """One row per declared check, with its ``n_failures`` and whether it ``passed``."""
-    evidence = reduce(DataFrame.union, (_evidence(name, tables, checks[name]) for name in checks))
-    failures = F.expr(
-        """CASE WHEN value IS NULL THEN 0
-                WHEN check_name = 'not_null' THEN count
-                WHEN check_name = 'unique' THEN int(count > 1)
-                ELSE 1 END"""
-    )
-    return (
-        evidence.groupBy(*CHECK_KEY, "value")
-        .count()
-        .groupBy(CHECK_KEY)
-        .agg(F.sum(failures).alias("n_failures"))
-        .withColumn("passed", F.col("n_failures") == 0)
+    """Test all tables side by side: one row per check, with ``n_failures`` and ``passed``."""
+
+    def check_table(name: str) -> DataFrame:
+        results = reduce(DataFrame.unionByName, _failures(tables[name], checks[name], tables))
+        return materialize(results.withColumn("table_name", F.lit(name)))
+
+    spark = next(iter(tables.values())).sparkSession
+    return reduce(DataFrame.unionByName, map_concurrently(spark, check_table, checks)).selectExpr(
+        "table_name", "column_name", "check_name", "n_failures", "n_failures = 0 AS passed"
     )

@@ -8,13 +8,15 @@ from pyspark.sql.types import AtomicType
 
 from chainloom.functions.times import utc_date
 
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def _fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row. Spark's hash skips nulls, so where they stand is hashed as well."""
     parts = []
     for column in columns:
         is_flat = isinstance(rows.schema[column].dataType, AtomicType)
-        parts += [F.isnull(column), F.col(column) if is_flat else F.col(column).cast("string")]
+        parts += [F.isnull(column), F.col(column) if is_flat else F.to_json(column, _EXACT_JSON)]
     return F.xxhash64(*parts).cast("decimal(19, 0)")
 
 

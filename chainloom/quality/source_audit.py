@@ -50,10 +50,11 @@ def _audit_logs(extract: Extract, pools: DataFrame) -> DataFrame:
         )
         .count()
     )
+    blocks = extract.read("chain_blocks").select("block_number", "block_hash")
     hashes = extract.read("chain_transactions").select("transaction_hash").distinct()
     logs = _flag(logs, "listed_swap", broadcast_if_small(pools.select("pool_address")))
     logs = _flag(logs, "has_transaction", hashes)
-    logs = _flag(logs, "has_block", extract.read("chain_blocks").select("block_number", "block_hash"))
+    logs = _flag(logs, "has_block", blocks)
     return _report(
         logs,
         log_repeats=_REPEATS,

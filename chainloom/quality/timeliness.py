@@ -19,7 +19,9 @@ LAG_ACCURACY = 10_000
 
 
 def _stack(sources: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("source_name"), *columns) for name, rows in sources.items())
+    named = (
+        rows.select(F.lit(name).alias("source_name"), *columns) for name, rows in sources.items()
+    )
     return reduce(DataFrame.union, named)
 
 

@@ -48,7 +48,8 @@ class WatermarkExport:
         rows = self._source.read_window(window).select(*self._columns)
         self._served.replace_window(rows.withColumn("sync_number", F.lit(number)), window)
 
-        (newest,) = self._served.read_window(window).select(utc_date(F.max("block_timestamp"))).first()
+        sent = self._served.read_window(window)
+        (newest,) = sent.select(utc_date(F.max("block_timestamp"))).first()
         watermark = newest or watermark
         self._syncs.append(
             {

@@ -17,7 +17,8 @@ class ParityError(RuntimeError):
     """A version differs from its source and must not go live."""
 
     def __init__(self, version: int, days: list[date]) -> None:
-        super().__init__(f"version {version} differs from its source on {', '.join(map(str, days))}")
+        listed = ", ".join(map(str, days))
+        super().__init__(f"version {version} differs from its source on {listed}")
         self.days = days
 
 

@@ -25,7 +25,8 @@ class LogLanding(StreamJob):
         self._land(archived_logs, "archive")
 
     def _land(self, logs: DataFrame, origin: str) -> None:
-        self._logs.insert_missing(logs.drop(DAY_COLUMN).withColumn("origin", F.lit(origin)), LOG_KEY)
+        marked = logs.drop(DAY_COLUMN).withColumn("origin", F.lit(origin))
+        self._logs.insert_missing(marked, LOG_KEY)
 
     def read(self) -> DataFrame:
         return self._logs.read()

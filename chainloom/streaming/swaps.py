@@ -23,7 +23,7 @@ def logs_and_transactions(logs: DataFrame, transactions: DataFrame) -> DataFrame
 
 
 class SwapStream(StreamJob):
-    """Swaps that are stored as soon as their log arrives, and signed when their transaction does."""
+    """Swaps stored as soon as their log arrives, and signed when their transaction does."""
 
     def __init__(
         self,

@@ -70,7 +70,9 @@ class TotalsStream(StreamJob):
 class BalanceStream(TotalsStream):
     """The current balance of every address in every listed token, from a stream of transfers."""
 
-    def __init__(self, spark: SparkSession, folder: str, tokens: DataFrame, shards: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tokens: DataFrame, shards: int = 16
+    ) -> None:
         transfers = DayTable(spark, f"{folder}/transfers")
         balances = KeyedTable(spark, f"{folder}/balances", ["address"], shards)
         super().__init__(folder, transfers, LOG_KEY, balances, HOLDING)
