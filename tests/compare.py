@@ -1,10 +1,11 @@
 """Comparing Spark results with DuckDB's, or with each other, whatever their row order."""
 
-from datetime import datetime
-from math import isclose
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,35 +19,67 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for table in SOURCE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
-def _plain(value: object) -> object:
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    """The rows in the order of their exact columns, with instants as naive UTC."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    order = [
+        (field.name, "ascending")
+        for field in table.schema
+        if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)
+    ]
+    table = pa.table(columns, names=table.column_names)
+    return table.sort_by(order) if order else table
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
-    """The rows as dictionaries, sorted by their exact values; instants become naive UTC."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    plain = [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
-    return sorted(plain, key=lambda row: [(row[name] is None, row[name]) for name in exact])
+    """The rows as dictionaries, sorted, with instants as naive UTC."""
+    return _sorted(rows).to_pylist()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples, with instants as naive UTC."""
+    return [tuple(row.values()) for row in records(rows.select(*columns) if columns else rows)]
 
 
-def _is_close(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return isclose(actual, expected, rel_tol=RELATIVE_ERROR, abs_tol=ABSOLUTE_ERROR)
-    return actual == expected and type(actual) is type(expected)
+def _differences(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> list[int]:
+    if pa.types.is_floating(actual.type) and pa.types.is_floating(expected.type):
+        close = np.isclose(actual.to_numpy(), expected.to_numpy(), RELATIVE_ERROR, ABSOLUTE_ERROR)
+        both_null = actual.is_null().to_numpy() & expected.is_null().to_numpy()
+        return np.flatnonzero(~(close | both_null)).tolist()
+    if actual.equals(expected):
+        return []
+    pairs = enumerate(zip(actual.to_pylist(), expected.to_pylist()))
+    return [row for row, (got, wanted) in pairs if got != wanted or type(got) is not type(wanted)]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and rows; doubles may differ by rounding."""
-    actual_rows, expected_rows = records(actual), records(expected)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
-    for got, wanted in zip(actual_rows, expected_rows):
-        assert list(got) == list(wanted), f"columns {list(got)} != {list(wanted)}"
-        wrong = {name: value for name, value in got.items() if not _is_close(value, wanted[name])}
-        assert not wrong, f"{wrong} in place of {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert actual.column_names == expected.column_names, f"wanted {expected.column_names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    for name in actual.column_names:
+        wrong = _differences(actual[name], expected[name])
+        assert not wrong, (
+            f"{name} differs in {len(wrong)} rows; it is {actual[name][wrong[0]]}"
+            f" in {expected.slice(wrong[0], 1).to_pylist()[0]}"
+        )
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Spark never reuses a name, so a rewrite shows here."""
+    return {file for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
