@@ -1,13 +1,17 @@
 """Margin accounts: their equity and leverage, and where liquidations happen."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.book.orders import HAS_TERMS, executions, unique_events
-from chainloom.functions.times import DAY, HOUR, utc_date
+from chainloom.functions.times import DAY, HOUR, Grain, utc_date
 from chainloom.operators.grid import fill_forward, table_max
 from chainloom.operators.ordered import up_to_row
 from chainloom.operators.placement import lookup, spread
+from chainloom.sources.scratch import materialize
+
+# An account is liquidated once its equity is under this share of its gross exposure.
+MAINTENANCE_MARGIN = 0.05
 
 MICROS = 1_000_000
 
@@ -17,65 +21,146 @@ def _micros(value: str) -> str:
     return f"CAST({value} * {MICROS} AS DECIMAL(18, 0))"
 
 
-def _daily_movements(events: DataFrame) -> DataFrame:
-    """Each account's daily change in position (millionths) and cash (millionths of those).
+def _usd(money: str) -> Column:
+    """Money in millionths of millionths, which is what size times price comes to, as dollars."""
+    return F.expr(f"double({money}) / {MICROS**2}")
+
+
+def _movements(events: DataFrame, grain: Grain) -> DataFrame:
+    """What each account bought, paid and was paid in each market and time bucket, exactly.
 
-    Events other than executions are booked under a null market.
+    Deposits, withdrawals and all other events that aren't executions go under a null market.
     """
     booked = unique_events(events).selectExpr(
         "address",
         "event_time",
         f"kind IN ('fill', 'liquidation') AND {HAS_TERMS} AS executed",
         "IF(executed, market, NULL) AS book",
-        f"IF(executed, IF(side = 'buy', 1, -1), 0) * coalesce({_micros('size')}, 0) AS bought",
-        "CASE kind WHEN 'deposit' THEN amount_usd WHEN 'withdraw' THEN -amount_usd END AS paid_in",
-        f"coalesce({_micros('paid_in')} * {MICROS}, -bought * {_micros('price')}, 0) AS cash",
+        f"IF(executed, IF(side = 'buy', 1, -1) * {_micros('size')}, 0) AS bought",
+        f"IF(executed, bought * {_micros('price')}, 0) AS spent",
+        "CASE kind WHEN 'deposit' THEN amount_usd WHEN 'withdraw' THEN -amount_usd END AS moved",
+        f"coalesce({_micros('moved')} * {MICROS}, 0) AS paid_in",
     )
-    day = DAY.floor("event_time").alias("day")
-    return booked.groupBy("address", F.col("book").alias("market"), day).agg(
-        F.sum("bought").alias("position"), F.sum("cash").alias("cash")
+    bucket = grain.floor("event_time").alias("bucket")
+    return booked.groupBy("address", F.col("book").alias("market"), bucket).agg(
+        F.sum("bought").alias("position"),
+        F.expr("sum(paid_in - spent) AS cash"),
+        F.sum("paid_in").alias("paid_in"),
+        F.expr("sum(abs(spent)) AS traded"),
     )
 
 
-def accounts_at_risk(events: DataFrame, maintenance_margin: float = 0.05) -> DataFrame:
-    """Each account at the end of each day since its first event, marked to the last executions.
+def _marked_positions(events: DataFrame, grain: Grain) -> DataFrame:
+    """Each account's ``position``, ``cash`` and ``exposure`` per market at the end of each bucket.
 
-    It is at risk when its equity is under ``maintenance_margin`` of its gross exposure. Sums are
-    exact until the last step, so an equity of zero is never mistaken for a tiny positive one.
+    A market's ``mark`` is the price of anyone's last execution. Rows are partitioned by address.
     """
-    last_day = table_max(events, "event_time")
+    end_of_feed = table_max(events, "event_time")
     closes = (
         executions(events)
-        .groupBy("market", DAY.floor("event_time").alias("day"))
+        .groupBy("market", grain.floor("event_time").alias("bucket"))
         .agg(F.expr(f"max_by({_micros('price')}, struct(event_time, event_id)) AS mark"))
     )
-    marks = fill_forward(closes, ["market"], "day", DAY, last_day).drop("age")
+    marks = fill_forward(closes, ["market"], "bucket", grain, end_of_feed).drop("age")
 
     book = ["address", "market"]
-    so_far = up_to_row(Window.partitionBy(book).orderBy("day"))
-    states = spread(_daily_movements(events), "address").withColumns(
+    so_far = up_to_row(Window.partitionBy(book).orderBy("bucket"))
+    states = spread(_movements(events, grain), "address").withColumns(
         {total: F.sum(total).over(so_far) for total in ("position", "cash")}
     )
-    totals = (
-        fill_forward(states, book, "day", DAY, last_day)
-        .join(lookup(marks), ["market", "day"], "left")
+    return (
+        fill_forward(states, book, "bucket", grain, end_of_feed)
+        .join(lookup(marks), ["market", "bucket"], "left")
         .withColumn("exposure", F.expr("coalesce(position * mark, 0)"))
-        .groupBy("address", utc_date("day").alias("event_date"))
-        .agg(
-            F.expr(f"double(sum(cash + exposure)) / {MICROS**2} AS equity_usd"),
-            F.expr(f"double(sum(abs(exposure))) / {MICROS**2} AS gross_usd"),
-            F.expr(f"double(sum(exposure)) / {MICROS**2} AS net_usd"),
-        )
     )
+
+
+def _account_totals(positions: DataFrame) -> DataFrame:
+    """Sums are exact until here, so an equity of zero is never taken for a tiny positive one."""
+    return positions.groupBy("address", utc_date("bucket").alias("event_date")).agg(
+        _usd("sum(cash + exposure)").alias("equity_usd"),
+        _usd("sum(abs(exposure))").alias("gross_usd"),
+        _usd("sum(exposure)").alias("net_usd"),
+    )
+
+
+def accounts_at_risk(events: DataFrame, margin: float = MAINTENANCE_MARGIN) -> DataFrame:
+    """Each account at the end of each day since its first event, and whether it is under margin."""
     equity, gross = F.col("equity_usd"), F.col("gross_usd")
-    return totals.withColumns(
+    return _account_totals(_marked_positions(events, DAY)).withColumns(
         {
             "leverage": F.when(equity > 0, gross / equity),
-            "at_risk": (gross > 0) & (equity < gross * maintenance_margin),
+            "at_risk": (gross > 0) & (equity < gross * margin),
         }
     )
 
 
+def account_styles(
+    accounts: DataFrame,
+    min_fund_equity_usd: float = 100_000,
+    max_fund_leverage: float = 2,
+    max_hedged_tilt: float = 0.2,
+) -> DataFrame:
+    """Labels for the days on which an account has positions.
+
+    A fund has much equity and little leverage. ``tilt`` is net over gross exposure, from -1 for all
+    short to 1 for all long; near 0, positions in different markets hedge each other.
+    """
+    tilt = F.expr("net_usd / gross_usd")
+    is_large = F.col("equity_usd") >= min_fund_equity_usd
+    return accounts.where("gross_usd > 0").select(
+        "address",
+        "event_date",
+        tilt.alias("tilt"),
+        (is_large & (F.col("leverage") <= max_fund_leverage)).alias("is_fund"),
+        (F.abs(tilt) <= max_hedged_tilt).alias("is_hedged"),
+        (tilt < -max_hedged_tilt).alias("is_short"),
+    )
+
+
+def liquidation_map(events: DataFrame, margin: float = MAINTENANCE_MARGIN) -> DataFrame:
+    """The open positions of each market, by how far its price may go against them.
+
+    ``move_percent`` is the whole percent by which that market alone can move before the account is
+    under margin; 0 also holds those that already are. Long positions that would survive a price of
+    zero are left out. Where much is bunched, forced trades will push the price on.
+    """
+    last_day = DAY.floor(table_max(events, "event_time"))
+    positions = materialize(_marked_positions(events, DAY).where(F.col("bucket") == last_day))
+    cushion = F.greatest(F.col("equity_usd") - F.col("gross_usd") * margin, F.lit(0))
+    # A fall also lowers the margin that a long needs, while a rise raises that of a short.
+    lost_per_move = F.col("notional") * (1 - F.signum("position") * margin)
+    return (
+        positions.where("position <> 0")
+        .join(_account_totals(positions), "address")
+        .withColumn("notional", _usd("abs(exposure)"))
+        .withColumn("move", F.try_divide(cushion, lost_per_move))
+        .where("position < 0 OR move < 1")
+        .groupBy(
+            "market",
+            F.expr("IF(position > 0, 'long', 'short') AS position_side"),
+            F.expr("floor(100 * move) AS move_percent"),
+        )
+        .agg(F.count("*").alias("n_accounts"), F.sum("notional").alias("notional_usd"))
+    )
+
+
+def hourly_equity(events: DataFrame) -> DataFrame:
+    """Each account's equity by hour, shaped like token balances so that the same metrics apply.
+
+    Deposits and withdrawals are the flows, and what was traded is the turnover.
+    """
+    return (
+        _marked_positions(events, HOUR)
+        .groupBy("address", F.col("bucket").alias("block_timestamp"))
+        .agg(
+            _usd("sum(cash + exposure)").alias("balance_usd"),
+            _usd("sum(IF(age = 0, paid_in, 0))").alias("flow_usd"),
+            _usd("sum(IF(age = 0, traded, 0))").alias("turnover_usd"),
+        )
+    )
+
+
 def liquidation_levels(events: DataFrame, significant_digits: int = 3) -> DataFrame:
     """Liquidations per market, hour, side and price level.
 

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.book import margin, orders, patterns
+from chainloom.performance.portfolio import portfolio_returns
+from chainloom.performance.trailing import trader_metrics
+from chainloom.plans.models import Models
 from chainloom.sources.extract import Extract
+from chainloom.sources.scratch import materialize
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +46,24 @@ def book_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin.accounts_at_risk(_events(spark, data_dir))
 
 
+def book_account_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which margin accounts look like funds, which are hedged and which are short, day by day."""
+    return margin.account_styles(book_at_risk(spark, data_dir))
+
+
+def book_liquidation_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each market would be liquidated by each further percent of price movement."""
+    return margin.liquidation_map(_events(spark, data_dir))
+
+
+def book_smart_traders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly trader metrics of margin accounts, which unlike swappers can also be short."""
+    balances = margin.hourly_equity(_events(spark, data_dir))
+    token_prices = materialize(Models.open(spark, data_dir).token_prices)
+    metrics = trader_metrics(portfolio_returns(balances, token_prices), pairwise_beta=True)
+    return metrics.drop("n_tokens").withColumnRenamed("block_timestamp", "hour_start")
+
+
 def liquidations_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liquidations by market, hour and price level."""
     return margin.liquidation_levels(_events(spark, data_dir))

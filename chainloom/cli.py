@@ -116,6 +116,16 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _first_day(text: str) -> date:
+    return _instant(text).astimezone(UTC).date()
+
+
+def _end_day(text: str) -> date:
+    """Whole days are replaced, so a bound within a day takes in all of that day."""
+    last_moment = _instant(text).astimezone(UTC) - timedelta.resolution
+    return last_moment.date() + timedelta(days=1)
+
+
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
@@ -146,8 +156,8 @@ def build_parser() -> ArgumentParser:
     add = command(_run, "--source", "--store", "--seeds", "--floor")
     add("--stages", nargs="+", choices=STAGES, default=STAGES)
     add("--full-refresh", action="store_true", help="replace the tables as a whole")
-    add("--start", type=date.fromisoformat, help="first day to rebuild, instead of the lookback")
-    add("--end", type=date.fromisoformat, help="day after the last one to rebuild")
+    add("--start", type=_first_day, help="first day to rebuild, instead of the lookback")
+    add("--end", type=_end_day, help="day after the last one to rebuild")
     add("--run-at", type=_instant, default=now, help="ISO time of the run, UTC unless it says")
     add("--lookback-days", type=int, default=LOOKBACK_DAYS)
     add(
@@ -163,8 +173,8 @@ def build_parser() -> ArgumentParser:
     add("--error-after", type=_hours, default=timeliness.ERROR_AFTER, metavar="HOURS")
 
     add = command(_backfill, "--source", "--store", "--seeds", "--floor")
-    add("--start", type=date.fromisoformat, required=True)
-    add("--end", type=date.fromisoformat, required=True)
+    add("--start", type=_first_day, required=True)
+    add("--end", type=_end_day, required=True)
     add("--days-per-batch", type=int, default=3)
     add("--max-batches", type=int, help="stop after this many batches")
     add("--name", default="prices", help="name under which progress is recorded")

@@ -3,12 +3,13 @@
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.dex.events import LAYOUTS, EventLayout, decode_events
 from chainloom.dex.listings import of_listed_pools
 from chainloom.dex.swaps import resolve_signers
+from chainloom.functions import exact
 from chainloom.functions.chain import (
     CHAIN_ORDER,
     LOG_KEY,
@@ -17,8 +18,8 @@ from chainloom.functions.chain import (
     is_live,
     whole_tokens,
 )
-from chainloom.functions.exact import exact_sum
 from chainloom.operators.asof import asof_join
+from chainloom.operators.ordered import up_to_row
 from chainloom.operators.placement import lookup
 
 # A tick t stands for the price TICK_BASE^t, and pools accept none beyond MAX_TICK either way.
@@ -26,6 +27,7 @@ TICK_BASE = 1.0001
 MAX_TICK = 887272
 
 POSITION_KEY = ["pool_address", "provider", "tick_lower", "tick_upper"]
+HOLDING_COLUMNS = ["amount0", "amount1", "side", "value_usd"]
 
 # The events that change a position, and what their token amounts are called in it.
 MOVEMENTS = {"Mint": "deposited", "Burn": "withdrawn", "Collect": "collected"}
@@ -65,7 +67,7 @@ def positions(logs: DataFrame, transactions: DataFrame, pools: DataFrame) -> Dat
         *(f"{amount} AS {total}" for total, amount in amounts.items()),
     )
     totals = changes.groupBy(POSITION_KEY).agg(
-        *(exact_sum(total).alias(total) for total in ("liquidity", *amounts)),
+        *(exact.exact_sum(total).alias(total) for total in ("liquidity", *amounts)),
         F.count("*").alias("n_events"),
         F.min("block_timestamp").alias("first_event_at"),
         F.max("block_timestamp").alias("last_event_at"),
@@ -73,7 +75,7 @@ def positions(logs: DataFrame, transactions: DataFrame, pools: DataFrame) -> Dat
     return totals.withColumn("is_open", F.col("liquidity") > 0)
 
 
-def _pool_state(swaps: DataFrame, pools: DataFrame, token_prices: DataFrame) -> DataFrame:
+def pool_states(swaps: DataFrame, pools: DataFrame, token_prices: DataFrame) -> DataFrame:
     """Each fully listed pool's last raw price, and the latest USD prices of its tokens."""
     state = (
         swaps.where("price_raw > 0")
@@ -87,38 +89,96 @@ def _pool_state(swaps: DataFrame, pools: DataFrame, token_prices: DataFrame) ->
     return state
 
 
-def position_values(
-    positions: DataFrame, swaps: DataFrame, pools: DataFrame, token_prices: DataFrame
-) -> DataFrame:
-    """Open positions marked to their pool's last price.
+def _open(positions: DataFrame) -> DataFrame:
+    return positions.where("is_open AND tick_lower < tick_upper")
+
 
-    Below its range a position is all token0, above it all token1. ``impermanent_loss`` compares
-    what it holds and has paid out with simply having kept the deposits, fees left aside.
+def _with_holdings(ranges: DataFrame, pool_states: DataFrame) -> DataFrame:
+    """Add what the ``liquidity`` in each range of ticks holds at its pool's last price.
+
+    Below the range it is all token0 and above it all token1, which ``side`` tells.
     """
-    open_positions = positions.where("is_open AND tick_lower < tick_upper")
-    held = open_positions.join(
-        lookup(_pool_state(swaps, pools, token_prices)), "pool_address"
-    ).selectExpr(
+    held = ranges.join(lookup(pool_states), "pool_address").selectExpr(
         "*",
         f"pow({TICK_BASE}D, tick_lower / 2) AS root_lower",
         f"pow({TICK_BASE}D, tick_upper / 2) AS root_upper",
         "least(greatest(sqrt(price), root_lower), root_upper) AS root",
         "double(liquidity) * (1 / root - 1 / root_upper) AS raw0",
         "double(liquidity) * (root - root_lower) AS raw1",
+        """CASE root WHEN root_lower THEN 'token0' WHEN root_upper THEN 'token1' ELSE 'both' END
+            AS side""",
     )
     amounts = {f"amount{n}": whole_tokens(f"raw{n}", f"token{n}_decimals") for n in (0, 1)}
-    return held.withColumns(amounts).selectExpr(
+    value = F.expr("amount0 * token0_usd + amount1 * token1_usd")
+    return held.withColumns(amounts).withColumn("value_usd", value)
+
+
+def position_values(positions: DataFrame, pool_states: DataFrame) -> DataFrame:
+    """Open positions marked to their pool's last price.
+
+    ``impermanent_loss`` compares what one holds and has paid out with simply having kept its
+    deposits, fees left aside.
+    """
+    return _with_holdings(_open(positions), pool_states).selectExpr(
         *POSITION_KEY,
-        *amounts,
-        """CASE root WHEN root_lower THEN 'token0' WHEN root_upper THEN 'token1' ELSE 'both' END
-            AS side""",
-        "amount0 * token0_usd + amount1 * token1_usd AS value_usd",
+        *HOLDING_COLUMNS,
         """try_divide(
             (raw0 + withdrawn0) * price + raw1 + withdrawn1, deposited0 * price + deposited1
         ) - 1 AS impermanent_loss""",
     )
 
 
+def liquidity_depth(positions: DataFrame, pool_states: DataFrame) -> DataFrame:
+    """Each pool's equivalent of an order book: what stands between any two position edges.
+
+    A position steps liquidity up at its lower tick and down at its upper one. After summing, a pool
+    has at most one row per tick, however many positions it has.
+    """
+    steps = (
+        _open(positions)
+        .selectExpr("*", "stack(2, tick_lower, 1, tick_upper, -1) AS (tick, step)")
+        .groupBy("pool_address", F.col("tick").alias("tick_lower"))
+        .agg(F.sum("step").alias("step"), exact.widened_sum("step * liquidity").alias("added"))
+    )
+    ticks = Window.partitionBy("pool_address").orderBy("tick_lower")
+    levels = steps.withColumns(
+        {
+            "tick_upper": F.lead("tick_lower").over(ticks),
+            "n_positions": F.sum("step").over(up_to_row(ticks)),
+            "total": exact.wide_sum("added", up_to_row(ticks)),
+        }
+    )
+    ranges = levels.where("n_positions > 0").withColumn("liquidity", exact.narrow("total"))
+    return _with_holdings(ranges, pool_states).select(
+        "pool_address", "tick_lower", "tick_upper", "n_positions", "liquidity", *HOLDING_COLUMNS
+    )
+
+
+def provider_stances(positions: DataFrame, pool_states: DataFrame) -> DataFrame:
+    """How each provider's open positions lean.
+
+    In a pool with one stable token, a position that holds only that token is a bid: it buys the
+    other as it falls, and so supports its price. One that holds only the other is an ask. A
+    provider with more bids than asks is a ``bull``, with fewer a ``bear``, else ``neutral``.
+    """
+    one_sided = "side <> 'both' AND token0_is_stable <> token1_is_stable"
+    holds_stable = "IF(side = 'token0', token0_is_stable, token1_is_stable)"
+    providers = (
+        _with_holdings(_open(positions), pool_states)
+        .groupBy("provider")
+        .agg(
+            F.count("*").alias("n_positions"),
+            F.count_distinct("pool_address").alias("n_pools"),
+            F.expr("count_if(side = 'both') AS n_two_sided"),
+            F.expr(f"count_if({one_sided} AND {holds_stable}) AS n_bids"),
+            F.expr(f"count_if({one_sided} AND NOT {holds_stable}) AS n_asks"),
+            F.sum("value_usd").alias("value_usd"),
+        )
+    )
+    stance = "IF(n_bids = n_asks, 'neutral', IF(n_bids > n_asks, 'bull', 'bear'))"
+    return providers.withColumn("stance", F.expr(stance))
+
+
 def position_owners(transfers: DataFrame, logs: DataFrame) -> DataFrame:
     """Who owns each position token now, and the pool and range that it stands for.
 

@@ -130,12 +130,24 @@ def lp_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pool_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = Models.open(spark, data_dir)
+    return liquidity.pool_states(models.swaps_with_copies, models.pools, models.token_prices)
+
+
 def lp_position_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value, side and impermanent loss of each open liquidity position."""
-    models = Models.open(spark, data_dir)
-    return liquidity.position_values(
-        lp_positions(spark, data_dir), models.swaps_with_copies, models.pools, models.token_prices
-    )
+    return liquidity.position_values(lp_positions(spark, data_dir), _pool_states(spark, data_dir))
+
+
+def lp_liquidity_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much liquidity stands in each price range of each pool, and in which token."""
+    return liquidity.liquidity_depth(lp_positions(spark, data_dir), _pool_states(spark, data_dir))
+
+
+def lp_provider_stances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each liquidity provider is positioned as a bull, as a bear or on both sides."""
+    return liquidity.provider_stances(lp_positions(spark, data_dir), _pool_states(spark, data_dir))
 
 
 def lp_position_owners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,15 @@
--- uses: lp_positions, token_prices_1h
-WITH last_prices AS (
-    SELECT pool_address,
-        last(price_raw ORDER BY block_timestamp, block_number, log_index, transaction_hash) AS p
-    FROM decode_swaps WHERE price_raw > 0 GROUP BY ALL
-), usd AS (
-    SELECT token_address, arg_max(price_usd, block_timestamp) AS usd
-    FROM token_prices_1h GROUP BY ALL
-), held AS (
+-- uses: lp_positions, pool_states
+WITH held AS (
     SELECT *, pow(1.0001, tick_lower / 2) AS a, pow(1.0001, tick_upper / 2) AS b,
         greatest(a, least(b, sqrt(p))) AS s,
         liquidity::DOUBLE * (1 / s - 1 / b) AS x, liquidity::DOUBLE * (s - a) AS y
-    FROM lp_positions JOIN last_prices USING (pool_address) JOIN listed_pools USING (pool_address)
-    WHERE is_open AND tick_lower < tick_upper AND token0_decimals + token1_decimals IS NOT NULL
+    FROM lp_positions JOIN pool_states USING (pool_address)
+    WHERE is_open AND tick_lower < tick_upper
 )
 SELECT pool_address, provider, tick_lower, tick_upper, x / pow(10, token0_decimals) AS amount0,
     y / pow(10, token1_decimals) AS amount1,
     CASE WHEN s = a THEN 'token0' WHEN s = b THEN 'token1' ELSE 'both' END AS side,
-    amount0 * u0.usd + amount1 * u1.usd AS value_usd,
+    amount0 * usd0 + amount1 * usd1 AS value_usd,
     ((x + withdrawn0) * p + y + withdrawn1) / nullif(deposited0 * p + deposited1, 0) - 1
         AS impermanent_loss
 FROM held
-LEFT JOIN usd u0 ON u0.token_address = token0_address
-LEFT JOIN usd u1 ON u1.token_address = token1_address

@@ -21,6 +21,8 @@ SWAP_SIGNATURE = "Swap(address,address,int256,int256,uint160,uint128,int24)"
 POOL_PARTIES = ("sender", "recipient")
 SIGNERS = ("initiator",)
 
+RAW_PAYLOAD = ("raw_data", "raw_topics")
+
 SWAP_COLUMNS = """
     swap_id block_number block_timestamp block_hash transaction_hash transaction_index log_index
     pool_address initiator tx_to sender recipient amount0 amount1 price_raw liquidity tick_raw tick

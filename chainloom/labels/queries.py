@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.labels import conduct, quantiles, verdict
+from chainloom.labels import conduct, quantiles, roles, verdict
 from chainloom.labels.verdict import SmartTraderRule
 from chainloom.plans.models import Models
 from chainloom.sources.scratch import materialize
@@ -59,3 +59,8 @@ def sandwich_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 def wash_trade_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traders who reverse their own trades within minutes."""
     return conduct.wash_trade_flags(Models.open(spark, data_dir).trades)
+
+
+def address_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table of who each address is and what it does on chain, for lookups by address."""
+    return roles.address_roles(Models.open(spark, data_dir))

@@ -54,8 +54,8 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
     neighbours' scores. ``hops`` is the step in which a label first arrived. ``edges`` is as in
     :func:`connected_components`.
     """
-    seeds = materialize(seeds.join(edges, "node", "left_semi"))
     degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")))
+    seeds = materialize(seeds.join(degrees, "node", "left_semi"))
     inlets = materialize(
         edges.join(broadcast_if_small(seeds), "node", "left_anti").join(
             broadcast_if_small(degrees), "node"

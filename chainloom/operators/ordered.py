@@ -205,9 +205,10 @@ class OrderedRows:
                 {f"_received_{name}": F.expr(f"IF(false, _own_{name}, NULL)") for name in measures}
             )
         place = F.struct(*self.order)
+        keys_on_cuts = sorted({cut[len(self.keys)] for cut in self.cuts})
         summaries = (
             self.sliced.withColumn("_key", _hash(self.keys))
-            .where(f"_key IN ({', '.join(str(cut[len(self.keys)]) for cut in self.cuts)})")
+            .where(f"_key IN ({', '.join(map(str, keys_on_cuts))})")
             .groupBy("_key", *self.keys, _SLICE)
             .agg(*(measure.summary(place).alias(name) for name, measure in measures.items()))
         )

@@ -8,22 +8,27 @@ from pyspark.sql import functions as F
 from chainloom.sources.files import RemotePath
 from chainloom.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def _has_small_files(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether ``rows`` come from files, and those add up to at most ``max_bytes``."""
+    total = 0
+    for file in rows.inputFiles():
+        total += RemotePath(rows.sparkSession, unquote(file)).size()
+        if total > max_bytes:
+            return False
+    return total > 0
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     """Mark ``rows`` for broadcast if all the files behind them add up to at most ``max_bytes``.
 
     Use it on stored tables and on what filters, projections, aggregates and key lookups make of
     them, since those never have more rows than their files. Anything larger is returned unmarked
     and joins by shuffle, where adaptive execution splits hot keys.
     """
-    total = 0
-    for file in rows.inputFiles():
-        total += RemotePath(rows.sparkSession, unquote(file)).size()
-        if total > max_bytes:
-            return rows
-    return F.broadcast(rows) if total else rows
+    return F.broadcast(rows) if _has_small_files(rows, max_bytes) else rows
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -37,10 +42,14 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` into the full number of shuffle partitions.
+    """Partition by ``keys`` into all shuffle partitions, or one per core if the input is small.
 
     Use it before rows are multiplied, where adaptive execution would size the tasks by the few
     rows that go in. Later aggregates and windows on these keys need no further shuffle.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    if partitions > cores and _has_small_files(rows, SMALL_TABLE_BYTES):
+        partitions = cores
     return rows.repartition(partitions, *keys)

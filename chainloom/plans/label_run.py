@@ -142,7 +142,7 @@ def build_tables(
             continue
         # A running balance depends on every earlier day, so it is always rebuilt whole.
         is_cumulative = name == "balances"
-        window = request.window(warehouse.floor, is_first_build=not warehouse.table(name).exists)
+        window = request.window(warehouse.floor, is_first_build=not warehouse.table(name).days())
         windows[name] = DateWindow(warehouse.floor) if is_cumulative else window
         log.info("building %s for %s", name, windows[name])
         replaced = None if is_cumulative or request.full_refresh else window

@@ -214,10 +214,15 @@ class Models:
     def labels(self) -> DataFrame:
         return tags.current_labels(self.polls)
 
+    def with_stored_swaps(self) -> Models:
+        """These models with the swaps decoded once and kept, for work that branches from them."""
+        models = Models(self.extract, self.options)
+        models.swaps = models.swaps_with_copies = materialize(self.swaps.drop(*swaps.RAW_PAYLOAD))
+        return models
+
     def tables(self) -> dict[str, DataFrame]:
-        """The nine models under the names of their stored tables, from swaps decoded only once."""
-        shared = Models(self.extract, self.options)
-        shared.swaps = shared.swaps_with_copies = materialize(self.swaps)
+        """The nine models under the names of their stored tables, without the raw payloads."""
+        shared = self.with_stored_swaps()
         deltas, _ = shared._grid_inputs
         return {
             "decode_swaps": shared.swaps,

@@ -66,10 +66,11 @@ class MergedSwaps:
         new = parse_swap_logs(logs, self._pools).dropDuplicates(LOG_KEY).withColumns(stamps)
         if not self.table.exists:
             return new
+        delivered = transactions.select("transaction_hash").distinct()
         now_signed = (
             self._search(self.table, transactions)
             .where(F.isnull("initiator"))
-            .join(transactions, "transaction_hash", "left_semi")
+            .join(delivered, "transaction_hash", "left_semi")
             .select(new.columns)
             .withColumn("updated_in", F.lit(delivery))
         )

@@ -74,7 +74,7 @@ def reconcile(table: PartitionedTable, desired: StructType) -> SchemaChanges:
     Only the recorded schema changes. Old files are read under the wider types, with nulls in the
     new columns, so this takes no longer on a large table than on a small one.
     """
-    changes = compare_schemas(table.schema or desired, desired)
+    changes = compare_schemas(table.read().schema, desired)
     if changes.destructive:
         raise DestructiveChangeError(changes.destructive)
     table.set_schema(desired)

@@ -1,9 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session, whose executors share this machine's disk, may go without the setting.
-    It gets a temporary folder.
+    It gets a temporary folder that lasts as long as this process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -27,10 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chainloom-"))
+    context.setCheckpointDir(_temporary_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _temporary_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="chainloom-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, among this application's files in the shared folder."""
     application = spark.sparkContext.applicationId

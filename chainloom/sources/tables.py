@@ -1,8 +1,8 @@
 """Partitioned Parquet tables whose partitions can be replaced or merged into, repeatably.
 
 All changes go through Spark's own writer in append or dynamic overwrite mode. New files are staged
-and swapped in when the job commits, so a failed job leaves the stored rows as they were, and
-nothing outside a table's own partitions is touched. A table has one writer at a time.
+and swapped in when the job commits, so a failed job leaves the stored rows as they were. A folder
+that holds anything else is never taken over. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ from chainloom.sources.journal import Journal
 from chainloom.sources.scratch import materialize
 from chainloom.sources.window import DAY_COLUMN, DateWindow
 
+_SCHEMA_FOLDER = "_schema"
+
 
 class PartitionedTable:
     """A Parquet folder with one partition column, rows sorted by ``cluster_by`` in each file.
@@ -39,7 +41,7 @@ class PartitionedTable:
         self._partition = partition
         self._partition_value = partition_value
         self._cluster_by = list(cluster_by)
-        self._schemas = Journal(spark, f"{path}/_schema")
+        self._schemas = Journal(spark, f"{path}/{_SCHEMA_FOLDER}")
 
     @property
     def schema(self) -> StructType | None:
@@ -72,6 +74,8 @@ class PartitionedTable:
 
         Rows that are already spread evenly over tasks can skip the shuffle of ``rebalance``.
         """
+        if not self.exists:
+            self._create(rows.schema)
         self._overwrite(rows, self._partition_folders(), rebalance)
         self.set_schema(rows.schema)
 
@@ -114,10 +118,15 @@ class PartitionedTable:
     def _without_partition(self, schema: StructType) -> list[StructField]:
         return [field for field in schema if field.name != self._partition.name]
 
+    def _create(self, schema: StructType) -> None:
+        if any(name != _SCHEMA_FOLDER for name in RemotePath(self.spark, self.path).children()):
+            raise FileExistsError(f"{self.path} holds files that are not a table of this library")
+        self.set_schema(schema)
+
     def _require_schema(self, schema: StructType) -> None:
         stored = self.schema
         if stored is None:
-            self.set_schema(schema)
+            self._create(schema)
         elif _column_types(stored) != _column_types(schema):
             raise ValueError(
                 f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}"

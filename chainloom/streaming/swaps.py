@@ -67,9 +67,8 @@ class MinuteBarStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         logs = self._window.apply(batch)
-        transactions = self._transactions.join(
-            broadcast_if_small(logs.select("transaction_hash")), "transaction_hash", "left_semi"
-        )
+        hashes = broadcast_if_small(logs.select("transaction_hash").distinct())
+        transactions = self._transactions.join(hashes, "transaction_hash", "left_semi")
         decoded = swaps.decode_swaps(logs, transactions, self._pools)
         prices = materialize(trades.prices(trades.trades(decoded, self._pools)))
         self._prices.insert_missing(prices, ["swap_id"])

@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from chainloom.cli import main
+from chainloom.cli import build_parser, main
 from tests.made_up import (
     ALICE,
     BOB,
@@ -58,6 +58,12 @@ def test_a_backfill_stops_where_it_is_told_to(source, tmp_path):
     assert len(list(tmp_path.glob("token_prices_1h/block_date=*"))) == 2
 
 
+def test_bounds_within_a_day_are_widened_to_whole_days():
+    bounds = "--start 2026-09-24T05:00 --end 2026-09-24T06:00".split()
+    args = build_parser().parse_args(["run", "--source", "a", "--store", "b", *bounds])
+    assert (args.start, args.end) == (at(1).date(), at(2).date())
+
+
 def test_queries_can_be_listed_and_written(spark, source, tmp_path, capsys):
     assert run("list") == 0 and "router_labels " in capsys.readouterr().out
     assert run("query", "trades", "--source", source, "--output", tmp_path / "out") == 0

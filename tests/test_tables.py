@@ -69,6 +69,14 @@ def test_a_table_without_rows_can_be_read_and_foreign_files_are_left_alone(spark
     assert note.exists()
 
 
+def test_a_folder_with_other_data_is_never_taken_over(spark, tmp_path):
+    rows(spark, (1, "theirs")).write.parquet(str(tmp_path / "block_date=2026-09-24"))
+    before = data_files(tmp_path)
+    with pytest.raises(FileExistsError, match="not a table"):
+        DayTable(spark, str(tmp_path)).replace(rows(spark, (1, "ours")))
+    assert data_files(tmp_path) == before
+
+
 def test_upsert_rewrites_only_the_days_that_change(spark, table):
     before = data_files(table.path)
     table.upsert(rows(spark, (1, "changed"), (12, "added")), ["id"])
