@@ -15,33 +15,37 @@ PRICE_MEASURES = ["n_swaps", "n_traders", "open", "high", "low", "close", "avg_p
 LEG_VOLUMES = ["volume_leg_in", "volume_leg_out"]
 
 
+def bar_measures() -> list[Column]:
+    """The aggregates of a bar's prices that need only a fixed amount of state.
+
+    Open and close follow chain order, because the swaps of a block share a timestamp. The leg
+    volumes add up amounts of both tokens, so they have no unit.
+    """
+    price, position = "token1_per_token0", chain_position()
+    token0_in = "token_in_symbol = token0_symbol"
+    return [
+        F.count("*").alias("n_swaps"),
+        F.min_by(price, position).alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by(price, position).alias("close"),
+        F.avg(price).alias("avg_price"),
+        F.expr(f"sum(IF({token0_in}, amount_in, amount_out)) AS volume_token0"),
+        F.expr(f"sum(IF({token0_in}, amount_out, amount_in)) AS volume_token1"),
+        F.sum("amount_in").alias("volume_leg_in"),
+        F.sum("amount_out").alias("volume_leg_out"),
+    ]
+
+
 def ohlc_bars(prices: DataFrame, grain: Grain) -> DataFrame:
     """One bar per pool and time bucket with swaps.
 
-    Open and close follow chain order, because the swaps of a block share a timestamp. Every grain
-    is built from the swaps themselves: means and distinct traders can't be rolled up from finer
-    bars. The leg volumes add up amounts of both tokens, so they have no unit.
+    Every grain is built from the swaps themselves, since means and distinct traders can't be rolled
+    up from finer bars.
     """
-    price = "token1_per_token0"
-    token0_in = "token_in_symbol = token0_symbol"
     bucket = grain.floor("block_timestamp").alias("block_timestamp")
-    return (
-        prices.withColumn("position", chain_position())
-        .groupBy(bucket, *POOL_COLUMNS)
-        .agg(
-            F.count("*").alias("n_swaps"),
-            F.count_distinct("trader").alias("n_traders"),
-            F.min_by(price, "position").alias("open"),
-            F.max(price).alias("high"),
-            F.min(price).alias("low"),
-            F.max_by(price, "position").alias("close"),
-            F.avg(price).alias("avg_price"),
-            F.expr(f"sum(IF({token0_in}, amount_in, amount_out)) AS volume_token0"),
-            F.expr(f"sum(IF({token0_in}, amount_out, amount_in)) AS volume_token1"),
-            F.sum("amount_in").alias("volume_leg_in"),
-            F.sum("amount_out").alias("volume_leg_out"),
-        )
-    )
+    traders = F.count_distinct("trader").alias("n_traders")
+    return prices.groupBy(bucket, *POOL_COLUMNS).agg(*bar_measures(), traders)
 
 
 def _bar_id(time_label: Column) -> Column:

@@ -75,13 +75,9 @@ def resolve_signers(transactions: DataFrame) -> DataFrame:
     ).dropDuplicates(["transaction_hash"])
 
 
-def sign_swaps(parsed: DataFrame, signers: DataFrame) -> DataFrame:
-    """Complete parsed swaps with their id, their signer and whether they were routed.
-
-    A swap is routed if someone other than its signer called the pool. One whose transaction is
-    missing stays, without a signer and not routed.
-    """
-    return parsed.join(signers, "transaction_hash", "left").withColumns(
+def _complete(swaps: DataFrame) -> DataFrame:
+    """Add the derived columns. A swap is routed if its signer didn't call the pool directly."""
+    return swaps.withColumns(
         {
             "swap_id": swap_id(),
             "is_routed": F.expr("initiator IS NOT NULL AND initiator <> sender"),
@@ -90,6 +86,20 @@ def sign_swaps(parsed: DataFrame, signers: DataFrame) -> DataFrame:
     )
 
 
+def sign_swaps(parsed: DataFrame, signers: DataFrame) -> DataFrame:
+    """Parsed swaps with their signers. One whose transaction is missing stays, not routed.
+
+    The join has no hot key, since the gas limit bounds how many logs one transaction can emit.
+    """
+    return _complete(parsed.join(signers, "transaction_hash", "left"))
+
+
+def unsigned_swaps(parsed: DataFrame) -> DataFrame:
+    """Parsed swaps as if all their transactions were missing, for work that needs no signer."""
+    nobody = F.lit(None).cast("string")
+    return _complete(parsed.withColumns({"initiator": nobody, "tx_to": nobody}))
+
+
 def decode_swaps(logs: DataFrame, transactions: DataFrame, pools: DataFrame) -> DataFrame:
     """The decoded swaps of ``pools`` with their signers, one row per ``swap_id``."""
     unique = parse_swap_logs(logs, pools).dropDuplicates(LOG_KEY)

@@ -61,9 +61,10 @@ def signed(word: str) -> Column:
     2^128 itself has 39 digits, so it is taken from the two 64-bit limbs separately. Both then
     have the sign of the result, which overflows only if the true value does.
     """
-    high, low = _digits(word, 33, 16), _digits(word, 49, 16)
-    negative = _from_limbs(f"{high} - {_LIMB - 1}BD", f"{low} - {_LIMB}BD")
-    return _if_readable(word, f"IF({word} >= '8', {negative}, {_from_limbs(high, low)})")
+    is_negative = f"{word} >= '8'"
+    high = f"{_digits(word, 33, 16)} - IF({is_negative}, {_LIMB - 1}BD, 0)"
+    low = f"{_digits(word, 49, 16)} - IF({is_negative}, {_LIMB}BD, 0)"
+    return _if_readable(word, _from_limbs(high, low))
 
 
 def squared_q96(word: str) -> Column:

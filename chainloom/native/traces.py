@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.chain import LOG_KEY, is_live, sum_or_zero
+from chainloom.operators.placement import lookup
 
 
 def effective_traces(traces: DataFrame, receipts: DataFrame, wanted: Column) -> DataFrame:
@@ -35,7 +36,7 @@ def effective_traces(traces: DataFrame, receipts: DataFrame, wanted: Column) ->
     return (
         calls.withColumn("level", F.expr("explode(sequence(0, depth))"))
         .withColumn("path", F.expr("slice(trace_address, 1, level)"))
-        .join(failures, ["transaction_hash", "path"], "left")
+        .join(lookup(failures), ["transaction_hash", "path"], "left")
         .groupBy(calls.drop("trace_address").columns)
         .agg(F.count("failed").alias("n_failed"))
         .where("n_failed = 0")

@@ -1,25 +1,11 @@
 """Deciding where rows go: size-checked broadcasts, and even spreads before a fan-out."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.sources.files import RemotePath
+from chainloom.sources.files import SMALL_TABLE_BYTES, has_small_files
 from chainloom.sources.scratch import materialize
 
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
-
-
-def _has_small_files(rows: DataFrame, max_bytes: int) -> bool:
-    """Whether ``rows`` come from files, and those add up to at most ``max_bytes``."""
-    total = 0
-    for file in rows.inputFiles():
-        total += RemotePath(rows.sparkSession, unquote(file)).size()
-        if total > max_bytes:
-            return False
-    return total > 0
-
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     """Mark ``rows`` for broadcast if all the files behind them add up to at most ``max_bytes``.
@@ -28,7 +14,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> D
     them, since those never have more rows than their files. Anything larger is returned unmarked
     and joins by shuffle, where adaptive execution splits hot keys.
     """
-    return F.broadcast(rows) if _has_small_files(rows, max_bytes) else rows
+    return F.broadcast(rows) if has_small_files(rows, max_bytes) else rows
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -50,6 +36,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    if partitions > cores and _has_small_files(rows, SMALL_TABLE_BYTES):
+    if partitions > cores and has_small_files(rows):
         partitions = cores
     return rows.repartition(partitions, *keys)

@@ -11,16 +11,10 @@ from chainloom.functions import exact
 from chainloom.functions.chain import sum_or_zero, whole_tokens
 from chainloom.functions.times import DAY, micros_between, utc_date
 from chainloom.holdings.history import daily_changes
-from chainloom.holdings.transfers import HOLDING, LEG_KEY
+from chainloom.holdings.transfers import HOLDING
 from chainloom.operators.asof import asof_join
 from chainloom.operators.grid import fill_forward, if_fresh, table_max
-from chainloom.operators.ordered import (
-    OrderedRows,
-    before_row,
-    following,
-    running_wide_sum,
-    up_to_row,
-)
+from chainloom.operators.ordered import before_row, up_to_row
 from chainloom.operators.placement import lookup, spread
 from chainloom.sources.scratch import materialize
 
@@ -37,24 +31,21 @@ PNL_COLUMNS = """
 MIN_CAPITAL_USD = 1
 
 
-def _mark(price: str) -> Column:
+def usd_mark(price: str) -> Column:
+    """A token's mark in the column ``price``, or 1 if the token is stable."""
     return F.expr(f"IF(is_stable, 1D, {price})")
 
 
-def _with_marks(rows: DataFrame, marks: DataFrame, tiebreak: list[str]) -> DataFrame:
-    """Add the ``price_usd`` in force at each row's timestamp, and when it was set."""
-    offers = marks.withColumn("priced_at", F.col("block_timestamp"))
-    priced = asof_join(rows, offers, ["token_address"], "block_timestamp", tiebreak)
-    return priced.withColumns(
-        {"price_usd": _mark("price_usd"), "priced_at": F.expr("IF(is_stable, NULL, priced_at)")}
-    )
-
-
 def valued_flows(legs: DataFrame, marks: DataFrame) -> DataFrame:
     """Each leg with its worth at the price in force when it happened, never a later one."""
-    needed = [*LEG_KEY, "block_timestamp", *HOLDING, "decimals", "is_stable", "delta_raw", "amount"]
-    priced = _with_marks(legs.select(needed), marks, ["log_index"])
-    return priced.withColumn("flow_usd", F.expr("amount * price_usd"))
+    offers = marks.withColumn("priced_at", F.col("block_timestamp"))
+    return asof_join(legs, offers, ["token_address"], "block_timestamp", ["log_index"]).withColumns(
+        {
+            "price_usd": usd_mark("price_usd"),
+            "priced_at": F.expr("IF(is_stable, NULL, priced_at)"),
+            "flow_usd": F.col("amount") * usd_mark("price_usd"),
+        }
+    )
 
 
 def _daily_marks(marks: DataFrame, last_day: Column) -> DataFrame:
@@ -81,7 +72,7 @@ def daily_pnl(legs: DataFrame, marks: DataFrame) -> DataFrame:
     rest_of_day = micros_between("block_timestamp", DAY.shift("block_timestamp", 1))
     changes = materialize(
         daily_changes(
-            valued_flows(legs, marks),
+            valued_flows(legs.drop("transaction_hash"), marks),
             F.sum("flow_usd").alias("flow"),
             F.sum(F.col("flow_usd") * (rest_of_day / (DAY.value * 1e6))).alias("weighted_flow"),
             F.count_if(F.isnull("flow_usd")).alias("unpriced"),
@@ -101,8 +92,8 @@ def daily_pnl(legs: DataFrame, marks: DataFrame) -> DataFrame:
         .withColumn("opening", F.expr("IF(age = 0, opening, closing)"))
         .groupBy("address", utc_date("day").alias("block_date"))
         .agg(
-            sum_or_zero(F.col("opening") * _mark("start_mark")).alias("start_value_usd"),
-            sum_or_zero(F.col("closing") * _mark("end_mark")).alias("end_value_usd"),
+            sum_or_zero(F.col("opening") * usd_mark("start_mark")).alias("start_value_usd"),
+            sum_or_zero(F.col("closing") * usd_mark("end_mark")).alias("end_value_usd"),
             sum_or_zero(if_fresh("flow")).alias("net_flow_usd"),
             sum_or_zero(if_fresh("weighted_flow")).alias("weighted_flow_usd"),
             F.sum(if_fresh("unpriced")).alias("n_unpriced"),
@@ -121,81 +112,3 @@ def modified_dietz(daily_pnl: DataFrame) -> DataFrame:
         "start_value_usd + weighted_flow_usd AS capital_usd",
         f"IF(capital_usd > {MIN_CAPITAL_USD}, pnl_usd / capital_usd, NULL) AS dietz_return",
     )
-
-
-def _pieces(changes: DataFrame) -> DataFrame:
-    """Each address's days since its first leg, cut at every instant in which it has a leg."""
-    first_days = changes.groupBy("address").agg(DAY.floor(F.min("starts_at")).alias("starts_at"))
-    last_day = table_max(changes, "starts_at")
-    midnights = fill_forward(first_days, ["address"], "starts_at", DAY, last_day).drop("age")
-    cuts = midnights.union(changes.select(midnights.columns)).distinct()
-    ordered = OrderedRows.of(cuts, ["address"], ["starts_at"])
-    pieces = ordered.measure(ends_at=following("starts_at"))
-    return pieces.rows.withColumn("ends_at", F.coalesce("ends_at", DAY.shift("starts_at", 1)))
-
-
-def _held_in_pieces(changes: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The non-zero ``amount`` of each token in each piece: at most one row per listed token."""
-    token = [*HOLDING, "decimals", "is_stable"]
-    tokens = lookup(changes.groupBy(token).agg(F.min("starts_at").alias("since")))
-    probes = pieces.join(tokens, "address").where("starts_at >= since").drop("since")
-    # A change has no end, so it sorts before the piece that it starts.
-    timeline = OrderedRows.of(
-        probes.unionByName(changes, allowMissingColumns=True), HOLDING, ["starts_at", "ends_at"]
-    )
-    return (
-        timeline.measure(held=running_wide_sum("delta"))
-        .rows.where(F.isnotnull("ends_at") & ~exact.is_zero("held"))
-        .withColumn("amount", whole_tokens(exact.to_double("held")))
-    )
-
-
-def _marks_at_cuts(pieces: DataFrame, marks: DataFrame) -> DataFrame:
-    """The mark of each token at each instant at which any piece starts or ends.
-
-    Addresses share instants, so this is far smaller than the holdings that it is joined to.
-    """
-    instants = pieces.select(F.explode(F.array("starts_at", "ends_at")).alias("block_timestamp"))
-    marked_tokens = marks.agg(F.collect_set("token_address")).scalar()
-    probes = (
-        instants.distinct()
-        .withColumn("tokens", marked_tokens)
-        .select("block_timestamp", F.explode_outer("tokens").alias("token_address"))
-    )
-    return asof_join(probes, marks, ["token_address"], "block_timestamp")
-
-
-def time_weighted_returns(legs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each address's daily return with flows taken out exactly.
-
-    The day is cut at every flow. Holdings are constant in each piece, so its growth is all price
-    movement, and the day's return chains the pieces in which there was something to value.
-    """
-    instant = F.col("block_timestamp").alias("starts_at")
-    changes = materialize(
-        legs.groupBy(*HOLDING, "decimals", "is_stable", instant).agg(
-            exact.widened_sum("delta_raw").alias("delta")
-        )
-    )
-    pieces = materialize(_pieces(changes))
-    prices = lookup(_marks_at_cuts(pieces, marks))
-    at_start = prices.toDF("starts_at", "token_address", "opening")
-    at_end = prices.toDF("ends_at", "token_address", "closing")
-    values = (
-        _held_in_pieces(changes, pieces)
-        .join(at_start, ["starts_at", "token_address"], "left")
-        .join(at_end, ["ends_at", "token_address"], "left")
-        .where(_mark("opening").isNotNull())
-        .groupBy("address", "starts_at")
-        .agg(*(F.sum(F.col("amount") * _mark(end)).alias(end) for end in ("opening", "closing")))
-    )
-    growth = F.expr(f"IF(least(opening, closing) > {MIN_CAPITAL_USD}, closing / opening, NULL)")
-    return (
-        pieces.join(values, ["address", "starts_at"], "left")
-        .groupBy("address", utc_date("starts_at").alias("block_date"))
-        .agg(
-            F.count("*").alias("n_periods"),
-            F.count(growth).alias("n_valued"),
-            (F.product(growth) - 1).alias("twr"),
-        )
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.dex import pricing, trades
 from chainloom.performance import basket, cost_basis, flows, index, intraday, portfolio, trailing
+from chainloom.performance.time_weighted import time_weighted_returns
 from chainloom.plans.models import SIGNER_OPTIONS, ModelOptions, Models
 from chainloom.plans.warehouse import Warehouse
 from chainloom.sources.scratch import materialize
@@ -44,31 +45,29 @@ def market_weighted_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.market_alpha(models.returns, market)
 
 
-def flows_valued_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every deposit and withdrawal of a swapping address at the price of its moment."""
+def _legs_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     models = Models.open(spark, data_dir)
-    return flows.valued_flows(models.watched_legs, models.marks).select(flows.FLOW_COLUMNS)
+    return models.watched_legs.drop("counterparty"), materialize(models.marks)
 
 
-def _daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = Models.open(spark, data_dir)
-    return flows.daily_pnl(models.watched_legs, materialize(models.marks))
+def flows_valued_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deposit and withdrawal of a swapping address at the price of its moment."""
+    return flows.valued_flows(*_legs_and_marks(spark, data_dir)).select(flows.FLOW_COLUMNS)
 
 
 def pnl_net_of_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's daily change in value less its deposits and withdrawals."""
-    return _daily_pnl(spark, data_dir).select(flows.PNL_COLUMNS)
+    return flows.daily_pnl(*_legs_and_marks(spark, data_dir)).select(flows.PNL_COLUMNS)
 
 
 def modified_dietz_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's daily return with flows weighted by how long they were held."""
-    return flows.modified_dietz(_daily_pnl(spark, data_dir))
+    return flows.modified_dietz(flows.daily_pnl(*_legs_and_marks(spark, data_dir)))
 
 
 def true_time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's daily return, chained over the periods between its flows."""
-    models = Models.open(spark, data_dir)
-    return flows.time_weighted_returns(models.watched_legs, materialize(models.marks))
+    return time_weighted_returns(*_legs_and_marks(spark, data_dir))
 
 
 def pnl_1min(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,7 @@ class Models:
 
     @cached_property
     def tokens(self) -> DataFrame:
+        """The listed tokens."""
         return listings.listed_tokens(self.extract.read("token_whitelist"))
 
     @cached_property
@@ -91,58 +92,71 @@ class Models:
 
     @cached_property
     def pools(self) -> DataFrame:
+        """The listed pools with both their tokens."""
         return listings.listed_pools(self._pool_whitelist, self.tokens)
 
     @cached_property
     def pairs(self) -> DataFrame:
+        """The constant-product pairs of two listed tokens."""
         return pairs.listed_pairs(self.extract.read("chain_logs"), self.tokens)
 
     @cached_property
     def signers(self) -> DataFrame:
+        """Who signed each transaction from the floor on."""
         return swaps.resolve_signers(self.since_floor("chain_transactions"))
 
     @cached_property
     def swaps(self) -> DataFrame:
+        """Each swap of a listed pool from the floor on, with its signer."""
         logs, transactions = self.since_floor("chain_logs"), self.since_floor("chain_transactions")
         return swaps.decode_swaps(logs, transactions, self._pool_whitelist)
 
     @cached_property
     def trades(self) -> DataFrame:
+        """One trade per swap."""
         return trades.trades(self.swaps, self.pools)
 
     @cached_property
     def prices(self) -> DataFrame:
+        """One pool price per swap."""
         return trades.prices(self.trades)
 
     @cached_property
     def minute_bars(self) -> DataFrame:
+        """One bar per pool and minute."""
         return bars.minute_bars(self.prices)
 
     @cached_property
     def hourly_bars(self) -> DataFrame:
+        """One bar per pool and hour."""
         return bars.hourly_bars(self.prices)
 
     @cached_property
-    def swaps_with_copies(self) -> DataFrame:
-        """For what copies can't change, such as last prices: saves shuffling every swap."""
+    def swap_logs(self) -> DataFrame:
+        """The swaps without signers and with their copies, which takes no shuffle.
+
+        Enough for all that neither can change, such as last prices.
+        """
         parsed = swaps.parse_swap_logs(self.since_floor("chain_logs"), self._pool_whitelist)
-        return swaps.sign_swaps(parsed, self.signers)
+        return swaps.unsigned_swaps(parsed)
 
     @cached_property
-    def _prices_with_copies(self) -> DataFrame:
-        return trades.prices(trades.trades(self.swaps_with_copies, self.pools))
+    def _logged_prices(self) -> DataFrame:
+        return trades.prices(trades.trades(self.swap_logs, self.pools))
 
     @cached_property
     def token_prices(self) -> DataFrame:
-        return pricing.hourly_token_prices(bars.hourly_bars(self._prices_with_copies), self.tokens)
+        """One USD price per token and hour."""
+        return pricing.hourly_token_prices(bars.hourly_bars(self._logged_prices), self.tokens)
 
     @cached_property
     def observations(self) -> DataFrame:
         """The USD prices seen in pools, possibly more than once each."""
-        return pricing.usd_observations(self._prices_with_copies)
+        return pricing.usd_observations(self._logged_prices)
 
     @cached_property
     def marks(self) -> DataFrame:
+        """Each token's USD price from each instant on."""
         return pricing.marks(self.observations)
 
     @cached_property
@@ -162,7 +176,10 @@ class Models:
 
     @cached_property
     def watchlist(self) -> DataFrame:
-        return swaps.watchlist(self.swaps_with_copies, self.options.roles)
+        """The addresses whose balances are tracked."""
+        roles = self.options.roles
+        needs_signers = not set(roles) <= set(swaps.POOL_PARTIES)
+        return swaps.watchlist(self.swaps if needs_signers else self.swap_logs, roles)
 
     @cached_property
     def watched_legs(self) -> DataFrame:
@@ -172,6 +189,7 @@ class Models:
 
     @cached_property
     def deltas(self) -> DataFrame:
+        """The net changes of the watchlist's holdings."""
         grain = self.options.delta_grain
         return transfers.balance_deltas(self._legs_since_floor, self.watchlist, grain)
 
@@ -194,30 +212,35 @@ class Models:
 
     @cached_property
     def balances(self) -> DataFrame:
+        """The watchlist's holdings in every hour."""
         deltas, prices = self._grid_inputs
         return balances.hourly_balances(deltas, self.tokens, prices)
 
     @cached_property
     def returns(self) -> DataFrame:
+        """The value and return of each watched address in every hour."""
         _, prices = self._grid_inputs
         return portfolio.portfolio_returns(self.balances, prices, self.options.benchmark)
 
     @cached_property
     def metrics(self) -> DataFrame:
+        """The trailing metrics of each watched address in every hour."""
         return trailing.trader_metrics(self.returns, self.options.pairwise_beta)
 
     @cached_property
     def polls(self) -> DataFrame:
+        """What each provider said about each address at each poll."""
         return tags.normalize_tags(self.extract.read("entity_tags"))
 
     @cached_property
     def labels(self) -> DataFrame:
+        """The current category of each tagged address."""
         return tags.current_labels(self.polls)
 
     def with_stored_swaps(self) -> Models:
         """These models with the swaps decoded once and kept, for work that branches from them."""
         models = Models(self.extract, self.options)
-        models.swaps = models.swaps_with_copies = materialize(self.swaps.drop(*swaps.RAW_PAYLOAD))
+        models.swaps = models.swap_logs = materialize(self.swaps.drop(*swaps.RAW_PAYLOAD))
         return models
 
     def tables(self) -> dict[str, DataFrame]:

@@ -1,7 +1,12 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Up to this size on disk, a table may be copied to every executor.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -20,12 +25,21 @@ class RemotePath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._fs.exists(self._path)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def any_child(self) -> str | None:
+        """The name of one entry of this folder, without listing all of them."""
+        entries = self._fs.listStatusIterator(self._path)
+        return entries.next().getPath().getName() if entries.hasNext() else None
+
     def size(self) -> int:
         """The length of this file in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
@@ -48,5 +62,16 @@ class RemotePath:
 
     def rename(self, target: "RemotePath") -> None:
         """Give this file a name that is still free."""
-        if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
+        if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self} to {target}")
+
+
+def has_small_files(rows: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> bool:
+    """Whether ``rows`` come from files, and those add up to at most ``max_bytes``."""
+    total = 0
+    # The JVM's own array, so that a huge table's file names are not all fetched to Python.
+    for file in rows._jdf.inputFiles():
+        total += RemotePath(rows.sparkSession, unquote(file)).size()
+        if total > max_bytes:
+            return False
+    return total > 0

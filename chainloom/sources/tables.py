@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
 from chainloom.functions.times import utc_date
-from chainloom.sources.files import RemotePath
+from chainloom.sources.files import RemotePath, has_small_files
 from chainloom.sources.journal import Journal
 from chainloom.sources.scratch import materialize
 from chainloom.sources.window import DAY_COLUMN, DateWindow
@@ -93,7 +93,11 @@ class PartitionedTable:
         """Add each key that isn't stored yet, once. A key always lies in the same partition."""
         fresh = rows.dropDuplicates(list(key))
         if self.exists:
-            fresh = fresh.join(self.read_partitions_of(rows), list(key), "left_anti")
+            known = self.read_partitions_of(rows)
+            if has_small_files(rows):
+                # A small batch then only scans the stored keys instead of shuffling them all.
+                known = known.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
+            fresh = fresh.join(known, list(key), "left_anti")
         self.append(fresh.select(rows.columns))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -138,13 +142,13 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, folders: Sequence[str], rebalance: bool) -> None:
         """Write ``rows`` over their partitions, and no rows over the rest of ``folders``."""
-        paths = [RemotePath(self.spark, f"{self.path}/{folder}") for folder in folders]
-        files_before = [path.children() for path in paths]
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        witnesses = {path: RemotePath(self.spark, path).any_child() for path in paths}
         self._write(rows, "overwrite", rebalance)
-        for path, files in zip(paths, files_before):
-            if path.children() == files:
-                nothing = rows.drop(self._partition.name).limit(0)
-                nothing.write.mode("overwrite").parquet(str(path))
+        for path, witness in witnesses.items():
+            # An old file that outlived the write shows that its partition got no rows.
+            if witness and RemotePath(self.spark, f"{path}/{witness}").exists():
+                rows.drop(self._partition.name).limit(0).write.mode("overwrite").parquet(path)
 
     def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
         name = self._partition.name
@@ -203,6 +207,10 @@ class DayTable(PartitionedTable):
         folders = [name for name in self._partition_folders() if _day_of(name) in window]
         self._overwrite(rows.where(guard.isNull()), folders, rebalance)
 
+    def compact(self, window: DateWindow) -> None:
+        """Rewrite the window's days into few, sorted files, after many small appends."""
+        self.replace_partitions(self.read_window(window))
+
 
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.partition("=")[2])

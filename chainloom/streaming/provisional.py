@@ -1,0 +1,29 @@
+"""Minute bars for live displays, where seconds matter more than the last late swap."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainloom.dex import bars, swaps, trades
+from chainloom.functions.chain import LOG_KEY
+
+
+def provisional_bars(logs: DataFrame, pools: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """A stream of minute bars from a stream of raw logs, for any sink, in update or append mode.
+
+    It touches no table, and its state covers only the last ``lateness`` of chain time. The price of
+    that is that later swaps are left out and traders aren't counted; the stored bars of
+    :class:`~chainloom.streaming.swaps.MinuteBarStream` have both.
+    """
+    unique = (
+        swaps.parse_swap_logs(logs, pools)
+        .withWatermark("block_timestamp", lateness)
+        .drop(*swaps.RAW_PAYLOAD)
+        .dropDuplicatesWithinWatermark(LOG_KEY)
+    )
+    prices = trades.prices(trades.trades(swaps.unsigned_swaps(unique), pools))
+    return (
+        prices.groupBy(F.window("block_timestamp", "1 minute"), *bars.POOL_COLUMNS)
+        .agg(*bars.bar_measures())
+        .withColumn("block_timestamp", F.col("window.start"))
+        .drop("window")
+    )

@@ -90,6 +90,15 @@ def test_insert_missing_adds_each_new_key_once(spark, table):
     assert tuples(table.read(), "id", "v") == [(0, "a"), (1, "b"), (2, "c"), (3, "d"), (11, "new")]
 
 
+def test_compacting_merges_files_and_keeps_rows(spark, table):
+    table.append(rows(spark, (10, "e"), (11, "f"), (12, "g")))
+    before = content(table)
+    table.compact(SECOND_AND_THIRD_DAY)
+    assert content(table) == before
+    days = sorted(file.parent.name[-2:] for file in data_files(table.path))
+    assert days == ["23", "23", "24", "25", "26"]
+
+
 def test_reading_a_window_prunes_partitions_and_files_are_clustered(spark, table):
     table.replace(rows(spark, (1, "m"), (11, "z"), (21, "a"), (3, "b")))
     window = table.read_window(SECOND_AND_THIRD_DAY)
