@@ -132,7 +132,7 @@ def lp_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pool_states(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.open(spark, data_dir)
-    return liquidity.pool_states(models.swap_logs, models.pools, models.token_prices)
+    return liquidity.pool_states(models.logged_swaps, models.pools, models.token_prices)
 
 
 def lp_position_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,15 +35,18 @@ def swap_id() -> Column:
     return F.concat_ws("-", *LOG_KEY)
 
 
-def parse_swap_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
-    """The fields of each live Swap log of ``pools``. Copies stay, so nothing is shuffled.
+def swap_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
+    """The live raw Swap logs of ``pools``, copies included."""
+    return of_listed_pools(logs_of(logs, [SWAP]), pools)
+
+
+def parse_swaps(swap_logs: DataFrame) -> DataFrame:
+    """The fields of each raw Swap log.
 
     Amounts are raw units, positive into the pool. An unreadable field is null and the swap stays,
     with its raw payload kept for inspection.
     """
-    undecoded = of_listed_pools(logs_of(logs, [SWAP]), pools).withColumns(
-        {field: SWAP.word(field) for field in SWAP.data}
-    )
+    undecoded = swap_logs.withColumns({field: SWAP.word(field) for field in SWAP.data})
     return undecoded.select(
         *LOG_KEY,
         "block_number",
@@ -102,7 +105,7 @@ def unsigned_swaps(parsed: DataFrame) -> DataFrame:
 
 def decode_swaps(logs: DataFrame, transactions: DataFrame, pools: DataFrame) -> DataFrame:
     """The decoded swaps of ``pools`` with their signers, one row per ``swap_id``."""
-    unique = parse_swap_logs(logs, pools).dropDuplicates(LOG_KEY)
+    unique = parse_swaps(swap_logs(logs, pools).dropDuplicates(LOG_KEY))
     return sign_swaps(unique, resolve_signers(transactions)).select(SWAP_COLUMNS)
 
 

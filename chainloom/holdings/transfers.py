@@ -29,7 +29,7 @@ def listed_transfers(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
 
     ``sender`` and ``receiver`` are lower case and may be null; an unreadable ``quantity`` is null.
     """
-    tokens = broadcast_if_small(tokens)
+    facts = broadcast_if_small(tokens.select("token_address", "decimals", "is_stable"))
     parsed = transfers.where(is_live()).select(
         *CHAIN_ORDER,
         F.lower("address").alias("token_address"),
@@ -37,7 +37,7 @@ def listed_transfers(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
         F.lower("to_address").alias("receiver"),
         F.when(has_readable_quantity(), F.col("quantity").cast("decimal(38, 0)")).alias("quantity"),
     )
-    return parsed.join(tokens, "token_address").dropDuplicates(LOG_KEY)
+    return parsed.join(facts, "token_address").distinct()
 
 
 def transfer_legs(listed_transfers: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from chainloom.holdings import balances, transfers
 from chainloom.performance import portfolio, trailing
 from chainloom.plans.models import ModelOptions
 from chainloom.plans.warehouse import MODEL_TABLES, STAGES, Warehouse
+from chainloom.session import map_concurrently
 from chainloom.settings import LOOKBACK_DAYS
 from chainloom.sources.extract import Extract
 from chainloom.sources.scratch import scratch_scope
@@ -24,6 +25,18 @@ from chainloom.sources.window import DateWindow
 
 log = logging.getLogger(__name__)
 
+# Each step needs the ones before it. The tables of one step are built side by side.
+BUILD_STEPS = [
+    ["decode_swaps"],
+    ["balance_deltas"],
+    ["trades"],
+    ["prices"],
+    ["bars_1min", "bars_1h"],
+    ["token_prices_1h"],
+    ["balances"],
+    ["smart_traders"],
+]
+
 # The 23 earlier hours of a trailing window, and the hour before those, lie within one day.
 LEAD_IN_DAYS = 1
 
@@ -134,20 +147,24 @@ def build_tables(
     Only the bronze stage reads the extract. An error stops the run with all earlier tables stored.
     """
     builder = TableBuilder(extract, warehouse, options)
-    if "bronze" in request.stages:
-        warehouse.load_whitelists(extract)
-    windows = {}
-    for name, model in MODEL_TABLES.items():
-        if model.stage not in request.stages:
-            continue
+
+    def build(name: str) -> tuple[str, DateWindow]:
         # A running balance depends on every earlier day, so it is always rebuilt whole.
         is_cumulative = name == "balances"
-        window = request.window(warehouse.floor, is_first_build=not warehouse.table(name).days())
-        windows[name] = DateWindow(warehouse.floor) if is_cumulative else window
-        log.info("building %s for %s", name, windows[name])
+        asked = request.window(warehouse.floor, is_first_build=not warehouse.table(name).days())
+        window = DateWindow(warehouse.floor) if is_cumulative else asked
+        log.info("building %s for %s", name, window)
         replaced = None if is_cumulative or request.full_refresh else window
         with scratch_scope(warehouse.spark):
             warehouse.write(name, builder.rows(name, window), replaced, request.run_at)
+        return name, window
+
+    if "bronze" in request.stages:
+        warehouse.load_whitelists(extract)
+    windows: dict[str, DateWindow] = {}
+    for step in BUILD_STEPS:
+        wanted = [name for name in step if MODEL_TABLES[name].stage in request.stages]
+        windows.update(map_concurrently(warehouse.spark, build, wanted))
     return windows
 
 

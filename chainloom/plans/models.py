@@ -132,17 +132,17 @@ class Models:
         return bars.hourly_bars(self.prices)
 
     @cached_property
-    def swap_logs(self) -> DataFrame:
+    def logged_swaps(self) -> DataFrame:
         """The swaps without signers and with their copies, which takes no shuffle.
 
         Enough for all that neither can change, such as last prices.
         """
-        parsed = swaps.parse_swap_logs(self.since_floor("chain_logs"), self._pool_whitelist)
-        return swaps.unsigned_swaps(parsed)
+        logs = swaps.swap_logs(self.since_floor("chain_logs"), self._pool_whitelist)
+        return swaps.unsigned_swaps(swaps.parse_swaps(logs))
 
     @cached_property
     def _logged_prices(self) -> DataFrame:
-        return trades.prices(trades.trades(self.swap_logs, self.pools))
+        return trades.prices(trades.trades(self.logged_swaps, self.pools))
 
     @cached_property
     def token_prices(self) -> DataFrame:
@@ -179,7 +179,7 @@ class Models:
         """The addresses whose balances are tracked."""
         roles = self.options.roles
         needs_signers = not set(roles) <= set(swaps.POOL_PARTIES)
-        return swaps.watchlist(self.swaps if needs_signers else self.swap_logs, roles)
+        return swaps.watchlist(self.swaps if needs_signers else self.logged_swaps, roles)
 
     @cached_property
     def watched_legs(self) -> DataFrame:
@@ -240,7 +240,7 @@ class Models:
     def with_stored_swaps(self) -> Models:
         """These models with the swaps decoded once and kept, for work that branches from them."""
         models = Models(self.extract, self.options)
-        models.swaps = models.swap_logs = materialize(self.swaps.drop(*swaps.RAW_PAYLOAD))
+        models.swaps = models.logged_swaps = materialize(self.swaps.drop(*swaps.RAW_PAYLOAD))
         return models
 
     def tables(self) -> dict[str, DataFrame]:

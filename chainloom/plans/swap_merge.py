@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.dex.swaps import SWAP_COLUMNS, parse_swap_logs, resolve_signers, sign_swaps
+from chainloom.dex.swaps import SWAP_COLUMNS, parse_swaps, resolve_signers, sign_swaps, swap_logs
 from chainloom.functions.chain import LOG_KEY
 from chainloom.operators.placement import broadcast_if_small
 from chainloom.settings import FLOOR
@@ -52,18 +52,16 @@ class MergedSwaps:
         self._transactions.insert_missing(transactions, ["transaction_hash"])
         with scratch_scope(self.table.spark):
             changed = materialize(self._changed(self._window.apply(logs), transactions, delivery))
-            theirs = self._search(self._transactions, changed).join(
-                broadcast_if_small(changed.select("transaction_hash")),
-                "transaction_hash",
-                "left_semi",
-            )
-            signed = sign_swaps(changed, resolve_signers(theirs))
-            self.table.upsert(signed.select(MERGED_COLUMNS), ["swap_id"])
+            hashes = broadcast_if_small(changed.select("transaction_hash"))
+            stored = self._search(self._transactions, changed)
+            signers = resolve_signers(stored.join(hashes, "transaction_hash", "left_semi"))
+            self.table.upsert(sign_swaps(changed, signers).select(MERGED_COLUMNS), ["swap_id"])
 
     def _changed(self, logs: DataFrame, transactions: DataFrame, delivery: int) -> DataFrame:
         """The swaps to insert or update, without their signer's columns."""
-        stamps = {"inserted_in": F.lit(delivery), "updated_in": F.lit(None).cast("int")}
-        new = parse_swap_logs(logs, self._pools).dropDuplicates(LOG_KEY).withColumns(stamps)
+        new = parse_swaps(self.table.missing(swap_logs(logs, self._pools), LOG_KEY)).withColumns(
+            {"inserted_in": F.lit(delivery), "updated_in": F.lit(None).cast("int")}
+        )
         if not self.table.exists:
             return new
         delivered = transactions.select("transaction_hash").distinct()
@@ -71,11 +69,9 @@ class MergedSwaps:
             self._search(self.table, transactions)
             .where(F.isnull("initiator"))
             .join(delivered, "transaction_hash", "left_semi")
-            .select(new.columns)
             .withColumn("updated_in", F.lit(delivery))
         )
-        unknown = new.join(self.table.read_partitions_of(logs), LOG_KEY, "left_anti")
-        return unknown.unionByName(now_signed)
+        return new.unionByName(now_signed.select(new.columns))
 
     def _search(self, table: DayTable, partners: DataFrame) -> DataFrame:
         return table.read_partitions_of(partners) if self._same_day else table.read()

@@ -44,7 +44,6 @@ def _checks(*not_null: str, row_id: str | None = None, **accepted: list[str]) ->
     return TableChecks([*ids, "block_timestamp", *not_null], ids, accepted)
 
 
-# In the order in which they are built.
 MODEL_TABLES = {
     "decode_swaps": ModelTable(
         "bronze", ["pool_address"], _checks("pool_address", "initiator", "sender", row_id="swap_id")

@@ -89,16 +89,20 @@ class PartitionedTable:
         self._require_schema(rows.schema)
         self._write(rows, "append")
 
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row for each key that isn't stored yet. A key always lies in the same partition."""
+        unique = rows.dropDuplicates(list(key))
+        if not self.exists:
+            return unique
+        known = self.read_partitions_of(rows)
+        if has_small_files(rows):
+            # A small batch then only scans the stored keys instead of shuffling them all.
+            known = known.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
+        return unique.join(known, list(key), "left_anti").select(rows.columns)
+
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add each key that isn't stored yet, once. A key always lies in the same partition."""
-        fresh = rows.dropDuplicates(list(key))
-        if self.exists:
-            known = self.read_partitions_of(rows)
-            if has_small_files(rows):
-                # A small batch then only scans the stored keys instead of shuffling them all.
-                known = known.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
-            fresh = fresh.join(known, list(key), "left_anti")
-        self.append(fresh.select(rows.columns))
+        """Add the :meth:`missing` rows."""
+        self.append(self.missing(rows, key))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of all stored rows with their keys.

@@ -15,12 +15,11 @@ def provisional_bars(logs: DataFrame, pools: DataFrame, lateness: str = "10 minu
     :class:`~chainloom.streaming.swaps.MinuteBarStream` have both.
     """
     unique = (
-        swaps.parse_swap_logs(logs, pools)
+        swaps.swap_logs(logs, pools)
         .withWatermark("block_timestamp", lateness)
-        .drop(*swaps.RAW_PAYLOAD)
         .dropDuplicatesWithinWatermark(LOG_KEY)
     )
-    prices = trades.prices(trades.trades(swaps.unsigned_swaps(unique), pools))
+    prices = trades.prices(trades.trades(swaps.unsigned_swaps(swaps.parse_swaps(unique)), pools))
     return (
         prices.groupBy(F.window("block_timestamp", "1 minute"), *bars.POOL_COLUMNS)
         .agg(*bars.bar_measures())

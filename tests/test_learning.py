@@ -1,6 +1,7 @@
-"""Learned labels, judged on made-up populations whose structure is known."""
+"""Learned labels, judged on a made-up population of known structure and on the sample."""
 
 from math import floor
+from statistics import mode
 
 import numpy as np
 import pytest
@@ -57,10 +58,9 @@ def labelled(traders, categories):
     return classifier.labelled_traders(traders, tags)
 
 
-def test_deciles_follow_rank_even_with_ties(traders, store):
-    store.save(features.fit_deciles(traders))
-    rows = records(features.assign_deciles(traders, store.load()[0]))
-    assert len(rows) == len(TRADERS) * len(features.FEATURES)
+def assert_deciles_follow_rank(deciles_table, n_traders):
+    rows = records(deciles_table)
+    assert len(rows) == n_traders * len(features.FEATURES)
     for feature in features.FEATURES:
         pairs = sorted((r["feature_value"], r["decile"]) for r in rows if r["feature"] == feature)
         values, deciles = map(np.array, zip(*pairs))
@@ -70,12 +70,9 @@ def test_deciles_follow_rank_even_with_ties(traders, store):
             assert floor(10 * (below - 0.01)) <= decile <= floor(10 * (through + 0.01))
 
 
-def test_clusters_are_tight_repeatable_and_can_be_stored(traders, store):
-    TraderClusters.fit(traders).save(store)
-    assigned = TraderClusters.load(store).assign(traders)
+def assert_tight_clusters(assigned, traders):
     _, clusters, sizes, distances = map(np.array, zip(*tuples(assigned)))
-
-    vectors = standardised(TRADERS)
+    vectors = standardised(traders)
     centres = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(5)])
     to_centres = np.linalg.norm(vectors[:, None] - centres, axis=2)
     assert distances == pytest.approx(to_centres[range(len(vectors)), clusters], abs=1e-6)
@@ -83,6 +80,16 @@ def test_clusters_are_tight_repeatable_and_can_be_stored(traders, store):
     assert np.mean(to_centres.argmin(axis=1) == clusters) >= 0.95
     assert (distances**2).sum() <= 0.6 * (vectors**2).sum()
 
+
+def test_stored_cut_points_give_deciles_that_follow_rank_even_with_ties(traders, store):
+    store.save(features.fit_deciles(traders))
+    assert_deciles_follow_rank(features.assign_deciles(traders, store.load()[0]), len(TRADERS))
+
+
+def test_clusters_are_tight_repeatable_and_can_be_stored(traders, store):
+    TraderClusters.fit(traders).save(store)
+    assigned = TraderClusters.load(store).assign(traders)
+    assert_tight_clusters(assigned, TRADERS)
     reordered = traders.orderBy(F.desc("trader")).repartition(3)
     assert_same_rows(TraderClusters.fit(reordered).assign(reordered), assigned)
 
@@ -138,17 +145,40 @@ def test_identical_or_missing_traders_break_no_model(spark, size):
     assert tuples(deciles, "decile") == [(0,)] * 6 * size
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.feature_quantiles,
-        queries.trader_clusters,
-        queries.entity_classifier,
-        queries.trader_anomaly_scores,
-    ],
-)
-def test_each_query_labels_every_trader_and_stores_its_fit(spark, sample_dir, tmp_path, query):
-    labelled_traders = {row.trader for row in query(spark, sample_dir, str(tmp_path)).collect()}
-    all_traders = run_sql(sample_dir, statement("trader_features"))["trader"]
-    assert labelled_traders == set(all_traders.to_pylist())
-    assert len(list(tmp_path.glob("models/*/fits/*.json"))) == 1
+@pytest.fixture(scope="module")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def sample_traders(large_dir):
+    return [
+        tuple(row.values()) for row in records(run_sql(large_dir, statement("trader_features")))
+    ]
+
+
+def test_deciles_of_the_sample_traders(spark, large_dir, sample_traders):
+    assert_deciles_follow_rank(queries.feature_quantiles(spark, large_dir), len(sample_traders))
+
+
+def test_clusters_of_the_sample_traders(spark, cluster_like, large_dir, sample_traders):
+    assigned = queries.trader_clusters(spark, large_dir)
+    assert_tight_clusters(assigned, sample_traders)
+    assert_same_rows(queries.trader_clusters(cluster_like, large_dir), assigned)
+
+
+def test_the_classifier_beats_the_commonest_category_of_the_sample(spark, large_dir, tmp_path):
+    rows = records(queries.entity_classifier(spark, large_dir, str(tmp_path)))
+    commonest = mode(row["known_category"] for row in rows if row["split"] == "train")
+    held_out = [row for row in rows if row["split"] == "test"]
+    accuracy = np.mean([row["known_category"] == row["predicted_category"] for row in held_out])
+    assert accuracy >= np.mean([row["known_category"] == commonest for row in held_out]) + 0.1
+    report = ModelStore(spark, str(tmp_path / "models" / "categories")).load()[0]["accuracy"]
+    assert sum(category["n_test"] for category in report.values()) == len(held_out) >= 100
+
+
+def test_anomalies_of_the_sample_lie_far_out(spark, large_dir, sample_traders):
+    scored = tuples(queries.trader_anomaly_scores(spark, large_dir), "trader", "is_anomaly")
+    squared_lengths = (standardised(sample_traders) ** 2).sum(axis=1)
+    flagged = [is_anomaly for _, is_anomaly in scored]
+    assert squared_lengths[flagged].mean() >= 2 * squared_lengths.mean()
