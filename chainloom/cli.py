@@ -101,7 +101,9 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
             stream = logs_and_transactions(feed("chain_logs"), feed("chain_transactions"))
         case "bars":
             transactions = models.extract.read("chain_transactions")
-            job = MinuteBarStream(spark, args.store, transactions, models.pools, args.floor)
+            job = MinuteBarStream(
+                spark, args.store, transactions, models.pools, args.floor, args.same_day
+            )
             stream = feed("chain_logs")
         case "balances":
             job, stream = BalanceStream(spark, args.store, models.tokens), feed("token_transfers")

@@ -75,6 +75,41 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
     return scores
 
 
+def _extend_back(routes: DataFrame, relay_routes: DataFrame) -> DataFrame:
+    """Let each route that leaves a relay begin where the route into that relay begins.
+
+    If it leaves before the relay was fed, nothing can travel along it, and its source becomes null.
+    """
+    feeds = relay_routes.selectExpr("target AS source", "struct(source, departs, at) AS feed")
+    return routes.join(broadcast_if_small(feeds), "source", "left").selectExpr(
+        "CASE WHEN feed IS NULL THEN source WHEN feed.at < departs THEN feed.source END AS source",
+        "coalesce(feed.departs, departs) AS departs",
+        "target",
+        "at",
+        "feed IS NOT NULL AS was_extended",
+    )
+
+
+def _skip_relays(moves: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each move as a route that ``departs`` from the last node before it that isn't a relay.
+
+    A relay has a single incoming move, like the fresh wallets that funds are laundered through.
+    Routes double in length in each step, so a chain of relays takes logarithmically many.
+    """
+    routes = moves.withColumn("departs", F.col("at"))
+    relay_routes = materialize(
+        routes.groupBy("target")
+        .agg(F.count("*").alias("n"), F.expr("min(struct(source, departs, at)) AS route"))
+        .where("n = 1")
+        .join(origins.toDF("target"), "target", "left_anti")
+        .select("target", "route.*")
+    )
+    while True:
+        relay_routes = materialize(_extend_back(relay_routes, relay_routes))
+        if relay_routes.where("was_extended").isEmpty():
+            return materialize(_extend_back(routes, relay_routes).dropna(subset="source"))
+
+
 def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``origins`` forward in time, and ``since`` when.
 
@@ -83,11 +118,10 @@ def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
     only from nodes that were just reached earlier than known, until there are none.
     """
     no_time = F.lit(None).cast(moves.schema["at"].dataType)
-    reached = materialize(
-        origins.select("node", no_time.alias("since"), F.lit(True).alias("is_new"))
-    )
+    reached = materialize(origins.withColumns({"since": no_time, "is_new": F.lit(True)}))
+    routes = _skip_relays(moves, reached.select("node"))
     while not (frontier := reached.where("is_new")).isEmpty():
-        arrivals = moves_after(moves, frontier).selectExpr(
+        arrivals = moves_after(routes, frontier, "departs").selectExpr(
             "target AS node", "at AS since", "true AS is_new"
         )
         # Null sorts first, so origins stay origins, and on a tie the known arrival wins.
@@ -101,7 +135,7 @@ def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
     return reached.drop("is_new")
 
 
-def moves_after(moves: DataFrame, reached: DataFrame) -> DataFrame:
-    """The moves whose source had been reached before them."""
+def moves_after(moves: DataFrame, reached: DataFrame, time: str = "at") -> DataFrame:
+    """The moves whose source had been reached before their ``time``."""
     sources = broadcast_if_small(reached.selectExpr("node AS source", "since"))
-    return moves.join(sources, "source").where("since IS NULL OR at > since").drop("since")
+    return moves.join(sources, "source").where(f"since IS NULL OR {time} > since").drop("since")

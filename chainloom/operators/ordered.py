@@ -169,6 +169,7 @@ class OrderedRows:
         if len(sliced.inputFiles()) > 1:
             hashes = [_hash(sort[:length]) for length in range(len(sort))]
             cuts = sliced.where(f"{_FIRST} AND {_SLICE} > 0").select(*hashes, _SLICE).collect()
+        if cuts:
             # One task per slice. Hashing would let several slices of a hot key meet again.
             sliced = sliced.repartitionById(max(cut[_SLICE] for cut in cuts) + 1, F.col(_SLICE))
         return cls(sliced.drop(_FIRST), tuple(keys), tuple(order), cuts)

@@ -39,45 +39,61 @@ class ModelTable:
     """A grid is large and already spread evenly by address, so it needs no shuffle to write."""
 
 
-def _checks(*not_null: str, row_id: str | None = None, **accepted: list[str]) -> TableChecks:
-    ids = [row_id] if row_id else []
-    return TableChecks([*ids, "block_timestamp", *not_null], ids, accepted)
+def _checks(not_null: str, unique: str = "", **accepted_values: list[str]) -> TableChecks:
+    return TableChecks(["block_timestamp", *not_null.split()], unique.split(), accepted_values)
 
 
 MODEL_TABLES = {
     "decode_swaps": ModelTable(
-        "bronze", ["pool_address"], _checks("pool_address", "initiator", "sender", row_id="swap_id")
+        stage="bronze",
+        cluster_by=["pool_address"],
+        checks=_checks(not_null="swap_id pool_address initiator sender", unique="swap_id"),
     ),
     "balance_deltas": ModelTable(
-        "bronze", ["address", "token_address"], _checks("address", "token_address", "n_transfers")
+        stage="bronze",
+        cluster_by=["address", "token_address"],
+        checks=_checks(not_null="address token_address n_transfers"),
     ),
     "trades": ModelTable(
-        "silver",
-        ["pool_address"],
-        _checks(
-            *("dex", "pool_address", "fee_tier", "trader", "amount_in", "amount_out"),
-            row_id="swap_id",
+        stage="silver",
+        cluster_by=["pool_address"],
+        checks=_checks(
+            not_null="swap_id dex pool_address fee_tier trader amount_in amount_out",
+            unique="swap_id",
             dex=[POOL_DEX],
         ),
     ),
     "prices": ModelTable(
-        "silver", ["pool_address"], _checks("pool_address", "token1_per_token0", row_id="swap_id")
+        stage="silver",
+        cluster_by=["pool_address"],
+        checks=_checks(not_null="swap_id pool_address token1_per_token0", unique="swap_id"),
     ),
     "bars_1min": ModelTable(
-        "silver", ["pool_address"], _checks("pool_address", "n_swaps", row_id="bar_id")
+        stage="silver",
+        cluster_by=["pool_address"],
+        checks=_checks(not_null="bar_id pool_address n_swaps", unique="bar_id"),
+    ),
+    "bars_1h": ModelTable(
+        stage="silver",
+        cluster_by=["pool_address"],
+        checks=_checks(not_null="bar_id pool_address", unique="bar_id"),
     ),
-    "bars_1h": ModelTable("silver", ["pool_address"], _checks("pool_address", row_id="bar_id")),
     "token_prices_1h": ModelTable(
-        "silver", ["token_address"], _checks("token_address", "price_usd")
+        stage="silver",
+        cluster_by=["token_address"],
+        checks=_checks(not_null="token_address price_usd"),
     ),
     "balances": ModelTable(
-        "silver",
-        ["address"],
-        _checks("address", "token_address", row_id="balance_id"),
+        stage="silver",
+        cluster_by=["address"],
+        checks=_checks(not_null="balance_id address token_address", unique="balance_id"),
         is_grid=True,
     ),
     "smart_traders": ModelTable(
-        "gold", ["address"], _checks("address", "n_obs", row_id="trader_hour_id"), is_grid=True
+        stage="gold",
+        cluster_by=["address"],
+        checks=_checks(not_null="trader_hour_id address n_obs", unique="trader_hour_id"),
+        is_grid=True,
     ),
 }
 

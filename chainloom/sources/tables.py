@@ -5,7 +5,7 @@ and swapped in when the job commits, so a failed job leaves the stored rows as t
 that holds anything else is never taken over. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,12 +62,13 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._read_where(F.lit(True))
+        return self._read_folders([self.path])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that ``rows`` fall into."""
-        touched = [value for (value,) in rows.select(self._partition_value).distinct().collect()]
-        return self._read_where(F.col(self._partition.name).isin(touched))
+        values = rows.select(self._partition_value).distinct().collect()
+        touched = {str(value) for (value,) in values}
+        return self._read_folders(self._folders(lambda value: value in touched))
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the table's whole content and schema.
@@ -76,18 +77,18 @@ class PartitionedTable:
         """
         if not self.exists:
             self._create(rows.schema)
-        self._overwrite(rows, self._partition_folders(), rebalance)
+        self._overwrite(self._partitioned(rows), self._folders(lambda value: True), rebalance)
         self.set_schema(rows.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into."""
         self._require_schema(rows.schema)
-        self._write(rows, "overwrite")
+        self._write(self._partitioned(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever is stored."""
         self._require_schema(rows.schema)
-        self._write(rows, "append")
+        self._write(self._partitioned(rows), "append")
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row for each key that isn't stored yet. A key always lies in the same partition."""
@@ -115,16 +116,17 @@ class PartitionedTable:
             rows = rows.unionByName(kept)
         self.replace_partitions(rows)
 
-    def _read_where(self, partition_filter: Column) -> DataFrame:
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """Naming the folders, unlike filtering on their column, also spares listing all others."""
         schema = self.schema
         if schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        stored = StructType([*self._without_partition(schema), self._partition])
-        rows = self.spark.read.schema(stored).parquet(self.path)
-        return rows.where(partition_filter).select(schema.names)
-
-    def _without_partition(self, schema: StructType) -> list[StructField]:
-        return [field for field in schema if field.name != self._partition.name]
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        in_files = [field for field in schema if field.name != self._partition.name]
+        reader = self.spark.read.schema(StructType([*in_files, self._partition]))
+        return reader.option("basePath", self.path).parquet(*folders).select(schema.names)
 
     def _create(self, schema: StructType) -> None:
         if any(name != _SCHEMA_FOLDER for name in RemotePath(self.spark, self.path).children()):
@@ -140,27 +142,34 @@ class PartitionedTable:
                 f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}"
             )
 
-    def _partition_folders(self) -> list[str]:
+    def _partition_values(self) -> list[str]:
+        prefix = f"{self._partition.name}="
         names = RemotePath(self.spark, self.path).children()
-        return [name for name in names if name.startswith(f"{self._partition.name}=")]
-
-    def _overwrite(self, rows: DataFrame, folders: Sequence[str], rebalance: bool) -> None:
-        """Write ``rows`` over their partitions, and no rows over the rest of ``folders``."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        witnesses = {path: RemotePath(self.spark, path).any_child() for path in paths}
-        self._write(rows, "overwrite", rebalance)
-        for path, witness in witnesses.items():
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _folders(self, is_wanted: Callable[[str], bool]) -> list[str]:
+        values = filter(is_wanted, self._partition_values())
+        return [f"{self.path}/{self._partition.name}={value}" for value in values]
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._partition.name, self._partition_value)
+
+    def _overwrite(self, partitioned: DataFrame, folders: Sequence[str], rebalance: bool) -> None:
+        """Write the rows over their partitions, and no rows over the rest of ``folders``."""
+        witnesses = {folder: RemotePath(self.spark, folder).any_child() for folder in folders}
+        self._write(partitioned, "overwrite", rebalance)
+        for folder, witness in witnesses.items():
             # An old file that outlived the write shows that its partition got no rows.
-            if witness and RemotePath(self.spark, f"{path}/{witness}").exists():
-                rows.drop(self._partition.name).limit(0).write.mode("overwrite").parquet(path)
+            if witness and RemotePath(self.spark, f"{folder}/{witness}").exists():
+                nothing = partitioned.drop(self._partition.name).limit(0)
+                nothing.write.mode("overwrite").parquet(folder)
 
-    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
+    def _write(self, partitioned: DataFrame, mode: str, rebalance: bool = True) -> None:
         name = self._partition.name
-        rows = rows.withColumn(name, self._partition_value)
         if rebalance:
             # Unlike a repartition, this splits a large partition over as many tasks as it needs.
-            rows = rows.hint("rebalance", name)
-        writer = rows.sortWithinPartitions(name, *self._cluster_by).write.partitionBy(name)
+            partitioned = partitioned.hint("rebalance", name)
+        writer = partitioned.sortWithinPartitions(name, *self._cluster_by).write.partitionBy(name)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
@@ -191,11 +200,11 @@ class DayTable(PartitionedTable):
 
     def read_window(self, window: DateWindow) -> DataFrame:
         """The stored rows of the window's days. No other partition is opened."""
-        return self._read_where(window.holds_day(F.col(self._partition.name)))
+        return self._read_folders(self._folders_in(window))
 
     def days(self) -> list[date]:
         """The days that have a partition, in order. A replaced day may hold no rows."""
-        return [_day_of(folder) for folder in self._partition_folders()]
+        return [date.fromisoformat(value) for value in self._partition_values()]
 
     def replace_window(self, rows: DataFrame, window: DateWindow, rebalance: bool = True) -> None:
         """Make ``rows`` the content of the window's days, also of those that get no rows.
@@ -205,19 +214,18 @@ class DayTable(PartitionedTable):
         if window.start < self._floor:
             raise ValueError(f"{self.path}: window {window} starts before the floor {self._floor}")
         self._require_schema(rows.schema)
-        guard = F.assert_true(
-            window.holds_day(self._partition_value), f"row outside the window {window}"
-        )
-        folders = [name for name in self._partition_folders() if _day_of(name) in window]
-        self._overwrite(rows.where(guard.isNull()), folders, rebalance)
+        day = self._partition_value
+        complaint = F.raise_error(f"row outside the window {window}")
+        checked_day = F.when(window.holds_day(day), day).otherwise(complaint)
+        partitioned = rows.withColumn(self._partition.name, checked_day)
+        self._overwrite(partitioned, self._folders_in(window), rebalance)
 
     def compact(self, window: DateWindow) -> None:
         """Rewrite the window's days into few, sorted files, after many small appends."""
         self.replace_partitions(self.read_window(window))
 
-
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.partition("=")[2])
+    def _folders_in(self, window: DateWindow) -> list[str]:
+        return self._folders(lambda value: date.fromisoformat(value) in window)
 
 
 class KeyedTable(PartitionedTable):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.dex import bars, swaps, trades
-from chainloom.functions.times import MINUTE
+from chainloom.functions.times import MINUTE, utc_date
 from chainloom.operators.placement import broadcast_if_small
 from chainloom.plans.swap_merge import TRANSACTION_COLUMNS, MergedSwaps
 from chainloom.settings import FLOOR
@@ -48,6 +48,7 @@ class MinuteBarStream(StreamJob):
 
     Distinct traders can't be added up, so the price observations are kept, and each bar that a
     batch touches is built again from all of its own. That also puts a late swap in its right place.
+    With ``same_day``, a batch reads only the transactions of the days that its logs span.
     """
 
     def __init__(
@@ -57,19 +58,19 @@ class MinuteBarStream(StreamJob):
         transactions: DataFrame,
         pools: DataFrame,
         floor: date = FLOOR,
+        same_day: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         self._window = DateWindow(floor)
-        self._transactions = self._window.apply(transactions)
+        self._same_day = same_day
+        self._transactions = transactions
         self._pools = pools
         self._prices = DayTable(spark, f"{folder}/prices", ["block_timestamp"])
         self._bars = DayTable(spark, f"{folder}/bars", ["pool_address"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         logs = self._window.apply(batch)
-        hashes = broadcast_if_small(logs.select("transaction_hash").distinct())
-        transactions = self._transactions.join(hashes, "transaction_hash", "left_semi")
-        decoded = swaps.decode_swaps(logs, transactions, self._pools)
+        decoded = swaps.decode_swaps(logs, self._transactions_of(logs), self._pools)
         prices = materialize(trades.prices(trades.trades(decoded, self._pools)))
         self._prices.insert_missing(prices, ["swap_id"])
 
@@ -82,5 +83,14 @@ class MinuteBarStream(StreamJob):
         )
         self._bars.upsert(bars.minute_bars(of_touched_bars), ["bar_id"])
 
+    def _transactions_of(self, logs: DataFrame) -> DataFrame:
+        window = self._window
+        if self._same_day:
+            day = utc_date("block_timestamp")
+            start, end = logs.select(F.min(day), F.max(day) + 1).first()
+            window = DateWindow(start or window.start, end or window.start)
+        hashes = broadcast_if_small(logs.select("transaction_hash").distinct())
+        return window.apply(self._transactions).join(hashes, "transaction_hash", "left_semi")
+
     def read(self) -> DataFrame:
         return self._bars.read()

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -74,3 +75,14 @@ def test_arrivals_follow_time_and_prefer_an_early_detour(spark):
     reached = dict(tuples(graph.earliest_arrivals(table, frame(spark, "node INT", [(0,)]))))
     assert reached == expected
     assert reached[5] == 10 and 6 not in reached
+
+
+def test_a_long_chain_of_relays_is_crossed_in_few_steps_and_ends_where_time_turns(spark):
+    chain = [(n, n + 1, 10 + n) for n in range(1000)]
+    stale_tail = [(1000, 1001, 5), (1001, 1002, 2000)]
+    ring = [(2000, 2001, 1), (2001, 2002, 2), (2002, 2000, 3)]
+    table = materialize(frame(spark, "source INT, target INT, at INT", chain + stale_tail + ring))
+    with patch.object(graph, "materialize", wraps=materialize) as writes:
+        reached = graph.earliest_arrivals(table, frame(spark, "node INT", [(0,), (500,)]))
+    assert dict(tuples(reached)) == {n: 9 + n for n in range(1001)} | {0: None, 500: None}
+    assert writes.call_count < 20

@@ -67,7 +67,7 @@ def test_swaps_get_their_signer_whichever_side_comes_first(
 
 def test_late_swaps_correct_their_bars(spark, models, feed, tmp_path, unruly_dir):
     transactions = models.extract.read("chain_transactions")
-    job = MinuteBarStream(spark, str(tmp_path / "job"), transactions, models.pools)
+    job = MinuteBarStream(spark, str(tmp_path / "job"), transactions, models.pools, same_day=True)
     stored = run_with_a_crash(job, feed("chain_logs"))
     assert_same_rows(stored, run_sql(unruly_dir, statement("bars_1min")))
 

@@ -102,7 +102,11 @@ def test_compacting_merges_files_and_keeps_rows(spark, table):
 def test_reading_a_window_prunes_partitions_and_files_are_clustered(spark, table):
     table.replace(rows(spark, (1, "m"), (11, "z"), (21, "a"), (3, "b")))
     window = table.read_window(SECOND_AND_THIRD_DAY)
-    assert "PartitionFilters: [isnotnull(block_date" in plan_of(window)
+    assert {Path(file).parent.name for file in window.inputFiles()} == {
+        "block_date=2026-09-24",
+        "block_date=2026-09-25",
+    }
+    assert table.read_window(DateWindow(date(2030, 1, 1))).schema == window.schema
     assert [row.v for row in window.collect()] == ["a", "m", "z"]
 
 
