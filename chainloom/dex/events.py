@@ -88,35 +88,42 @@ def logs_of(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
     return logs.where(is_live() & words.topic(0).isin([layout.topic0 for layout in layouts]))
 
 
-def decode_events(logs: DataFrame, *layouts: EventLayout) -> DataFrame:
-    """One typed row per live log of these events, copies counted once, in a single scan.
-
-    Besides the log's place, ``emitter`` and ``event_name``, there is one column per field. A field
-    is null if its word is missing or unreadable, or if the row's event has no such field.
-    """
+def _field_kinds(layouts: Sequence[EventLayout]) -> dict[str, str]:
     kinds: dict[str, str] = {}
     for layout in layouts:
         for field, kind in layout.fields.items():
             if kinds.setdefault(field, kind) != kind:
                 raise ValueError(f"the layouts disagree on the kind of field {field!r}")
+    return kinds
+
 
-    def per_event(values: Sequence[tuple[EventLayout, Column]]) -> Column:
-        if len(layouts) == 1:
-            return values[0][1]
-        return F.coalesce(*(F.when(layout.matches(), value) for layout, value in values))
+def _word_by_event(field: str, layouts: Sequence[EventLayout]) -> Column:
+    """The word that holds ``field`` in whichever event the row's ``event_name`` says."""
+    event = F.col("event_name")
+    having = [layout for layout in layouts if field in layout.fields]
+    return F.coalesce(*(F.when(event == layout.name, layout.word(field)) for layout in having))
 
-    def word_of(field: str) -> Column:
-        return per_event([(each, each.word(field)) for each in layouts if field in each.fields])
 
-    undecoded = logs_of(logs, layouts).select(
-        *LOG_COLUMNS,
-        F.lower("address").alias("emitter"),
-        per_event([(layout, F.lit(layout.name)) for layout in layouts]).alias("event_name"),
-        *(word_of(field).alias(field) for field in kinds),
+def decode_events(logs: DataFrame, *layouts: EventLayout) -> DataFrame:
+    """One typed row per live log of these events, copies counted once, in a single scan.
+
+    Besides the log's place, ``emitter`` and ``event_name``, there is one column per field. A field
+    is null if its word is missing or unreadable, or if the row's event has no such field.
+    """
+    kinds = _field_kinds(layouts)
+    name = F.coalesce(*(F.when(layout.matches(), layout.name) for layout in layouts))
+    undecoded = (
+        logs_of(logs, layouts)
+        .withColumns({"emitter": F.lower("address"), "event_name": name})
+        .select(
+            *LOG_COLUMNS,
+            "emitter",
+            "event_name",
+            *(_word_by_event(field, layouts).alias(field) for field in kinds),
+        )
     )
-    # Decoding first lets numbers, rather than their hex text, go through the shuffle.
     typed = {field: DECODERS[kind](f"`{field}`") for field, kind in kinds.items()}
-    return undecoded.withColumns(typed).dropDuplicates(LOG_KEY)
+    return undecoded.dropDuplicates(LOG_KEY).withColumns(typed)
 
 
 def write_event_tables(

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.sources.files import SMALL_TABLE_BYTES, has_small_files
+from chainloom.sources.files import SMALL_TABLE_ROWS, has_small_files, is_small
 from chainloom.sources.scratch import materialize
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if all the files behind them add up to at most ``max_bytes``.
+def broadcast_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Mark ``rows`` for broadcast if both they and the files behind them are found to be small.
 
     Use it on stored tables and on what filters, projections, aggregates and key lookups make of
     them, since those never have more rows than their files. Anything larger is returned unmarked
     and joins by shuffle, where adaptive execution splits hot keys.
     """
-    return F.broadcast(rows) if has_small_files(rows, max_bytes) else rows
+    return F.broadcast(rows) if is_small(rows, max_rows) else rows
 
 
 def lookup(rows: DataFrame) -> DataFrame:

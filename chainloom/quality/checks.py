@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ def _failures(
 ) -> Iterator[DataFrame]:
     """The results of one table's checks. The nulls of all columns are counted in one scan."""
     if checks.not_null:
-        nulls = rows.select([F.count_if(F.isnull(name)).alias(name) for name in checks.not_null])
+        # The filter lets the reader skip all row groups whose statistics show no null.
+        gaps = rows.where(reduce(or_, map(F.isnull, checks.not_null)))
+        nulls = gaps.select([F.count_if(F.isnull(name)).alias(name) for name in checks.not_null])
         per_column = nulls.unpivot([], None, "column_name", "n_failures")
         yield per_column.withColumn("check_name", F.lit("not_null"))
     for column in checks.unique:

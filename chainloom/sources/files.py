@@ -5,8 +5,12 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this size on disk, a table may be copied to every executor.
+# Within both of these limits, a table may be copied to every executor.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
+SMALL_TABLE_ROWS = 2_000_000
+
+# A table no larger than this, such as a whitelist, isn't worth a job to count its rows.
+TINY_TABLE_BYTES = 128 * 1024
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -75,3 +79,10 @@ def has_small_files(rows: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> bool
         if total > max_bytes:
             return False
     return total > 0
+
+
+def is_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> bool:
+    """Whether ``rows`` are safe to broadcast. Files can compress very well, so rows count too."""
+    if has_small_files(rows, TINY_TABLE_BYTES):
+        return True
+    return has_small_files(rows) and rows.count() <= max_rows

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from chainloom.sources.files import hadoop_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_temporary_folder_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(_temporary_folder().name)
-    return context.getCheckpointDir()
+    with _temporary_folder_lock:
+        return f"file:{_temporary_folder().name}"
 
 
 @cache

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
 from chainloom.functions.times import utc_date
-from chainloom.sources.files import RemotePath, has_small_files
+from chainloom.sources.files import RemotePath, is_small
 from chainloom.sources.journal import Journal
 from chainloom.sources.scratch import materialize
 from chainloom.sources.window import DAY_COLUMN, DateWindow
@@ -96,7 +96,7 @@ class PartitionedTable:
         if not self.exists:
             return unique
         known = self.read_partitions_of(rows)
-        if has_small_files(rows):
+        if is_small(rows):
             # A small batch then only scans the stored keys instead of shuffling them all.
             known = known.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
         return unique.join(known, list(key), "left_anti").select(rows.columns)

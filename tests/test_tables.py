@@ -146,10 +146,14 @@ def test_only_tables_of_a_known_small_size_are_broadcast(cluster_like):
     def is_broadcast(side):
         return "BroadcastHashJoin" in plan_of(cluster_like.range(9).join(side, "id"))
 
-    stored = materialize(cluster_like.range(1000))
-    assert is_broadcast(broadcast_if_small(stored))
-    assert not is_broadcast(broadcast_if_small(stored, max_bytes=100))
-    assert not is_broadcast(broadcast_if_small(cluster_like.range(1000)))
+    def stored(n_rows):
+        return materialize(cluster_like.range(n_rows).selectExpr("xxhash64(id) AS id"))
+
+    assert is_broadcast(broadcast_if_small(stored(100)))
+    assert is_broadcast(broadcast_if_small(stored(50_000)))
+    assert not is_broadcast(broadcast_if_small(stored(50_000), max_rows=49_999))
+    assert not is_broadcast(broadcast_if_small(stored(1_200_000)))
+    assert not is_broadcast(broadcast_if_small(cluster_like.range(100)))
 
 
 def test_whitelists_load_from_csv_unchanged_and_replace_the_old_ones(spark, tmp_path):
