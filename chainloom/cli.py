@@ -205,5 +205,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chainloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
+    with scratch_scope():
         return 0 if args.action(spark, args) else 1

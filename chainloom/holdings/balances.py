@@ -19,8 +19,8 @@ def hourly_balances(deltas: DataFrame, tokens: DataFrame, token_prices: DataFram
     negative. A holding is valued only in hours in which its token has a price.
 
     The running sum and all exact arithmetic happen on the sparse changes, which are then repeated
-    over their hours in place: the grid is never shuffled, and stays partitioned by address. Both
-    ``deltas`` and ``token_prices`` should be stored tables, as they are read more than once.
+    over their hours in place. As long as the prices can be broadcast, the grid is never shuffled
+    and stays partitioned by address. ``deltas`` and ``token_prices`` should be stored tables.
     """
     # A change of zero in the first hour starts every holding's grid there.
     origins = deltas.select(HOLDING).withColumn(

@@ -86,22 +86,17 @@ def sandwich_bots(trades: DataFrame) -> DataFrame:
     )
 
 
-def reversed_trades(trades: DataFrame, within_seconds: int, tolerance: float) -> DataFrame:
-    """Each real trade with ``is_reversed``: whether its trader soon put about its output back in.
+def _cell_entries(trades: DataFrame, within_seconds: int, tolerance: float) -> DataFrame:
+    """Each trade as an ``offer`` of what went in, and as searches for what came out.
 
-    Comparing trades pairwise would be quadratic for exactly the bots that this looks for. Instead,
-    amounts are put into cells no wider than the tolerance band, and time into spans of
-    ``within_seconds``. A band that touches a cell covers one of its ends, so the cell has a match
-    exactly if its least or its greatest amount is one. A trade thus only needs those two from the
-    rest of its own span and from the beginning of the next, in each of the few cells it touches.
+    The offer lies in one time ``span`` and one ``cell`` of amounts. The searches go to the same and
+    the next span, and in each to every cell that the tolerance band around the amount touches.
     """
-    if not 0 < tolerance < 1:
-        raise ValueError(f"tolerance must lie between 0 and 1, not {tolerance}")
     reach = within_seconds * 1_000_000
     down, up = math.log1p(-tolerance), math.log1p(tolerance)
     # The cells are a little narrow and the band a little wide, to be safe from rounding.
     width, margin = 0.99 * (up - down), 1e-9
-    timed = real_trades(trades).selectExpr(
+    timed = trades.selectExpr(
         "*", "unix_micros(block_timestamp) AS micros", f"micros DIV {reach} AS own_span"
     )
     roles = timed.selectExpr(
@@ -115,7 +110,7 @@ def reversed_trades(trades: DataFrame, within_seconds: int, tolerance: float) ->
             'next_span', token_out_address, amount_out, own_span + 1, micros + {reach}
         ) AS (role, token, amount, span, at)""",
     )
-    entries = roles.selectExpr(
+    return roles.selectExpr(
         "*",
         "IF(role = 'offer', amount, NULL) AS offered",
         f"""explode(sequence(
@@ -123,6 +118,19 @@ def reversed_trades(trades: DataFrame, within_seconds: int, tolerance: float) ->
             floor((ln(amount) + IF(role = 'offer', 0, {up + margin}D)) / {width}D)
         )) AS cell""",
     )
+
+
+def reversed_trades(trades: DataFrame, within_seconds: int, tolerance: float) -> DataFrame:
+    """Each real trade with ``is_reversed``: whether its trader soon put about its output back in.
+
+    Comparing trades pairwise would be quadratic for exactly the bots that this looks for. Instead,
+    amounts are put into cells no wider than the tolerance band, and time into spans of
+    ``within_seconds``. A band that touches a cell covers one of its ends, so the cell has a match
+    exactly if its least or its greatest amount is one. A trade thus only needs those two from the
+    rest of its own span and from the beginning of the next, in each of the few cells it touches.
+    """
+    if not 0 < tolerance < 1:
+        raise ValueError(f"tolerance must lie between 0 and 1, not {tolerance}")
     cell = Window.partitionBy("span", "cell", "trader", "pool_address", "token")
     frames = {
         "same_span": before_row(cell.orderBy(*map(F.desc, CHAIN_ORDER))),
@@ -135,7 +143,8 @@ def reversed_trades(trades: DataFrame, within_seconds: int, tolerance: float) ->
         for extreme in (F.min, F.max)
     ]
     return (
-        entries.withColumn("has_match", F.least(*gaps) <= amount * tolerance)
+        _cell_entries(real_trades(trades), within_seconds, tolerance)
+        .withColumn("has_match", F.least(*gaps) <= amount * tolerance)
         .groupBy(*LOG_KEY, "trader", "notional_usd")
         .agg((F.count_if("has_match") > 0).alias("is_reversed"))
     )

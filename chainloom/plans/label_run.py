@@ -155,7 +155,7 @@ def build_tables(
         window = DateWindow(warehouse.floor) if is_cumulative else asked
         log.info("building %s for %s", name, window)
         replaced = None if is_cumulative or request.full_refresh else window
-        with scratch_scope(warehouse.spark):
+        with scratch_scope():
             warehouse.write(name, builder.rows(name, window), replaced, request.run_at)
         return name, window
 
@@ -177,7 +177,7 @@ def run_labels(
 ) -> RunReport:
     """Build, test and, only if every test passes, ``publish``. Failed tests leave the tables."""
     windows = build_tables(extract, warehouse, request, options)
-    with scratch_scope(warehouse.spark):
+    with scratch_scope():
         report = RunReport(windows, warehouse.check().collect())
     for check in report.failures:
         log.error("%s.%s fails %s: %d failures", *check[:4])

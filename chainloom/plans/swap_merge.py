@@ -50,7 +50,7 @@ class MergedSwaps:
         """
         transactions = self._window.apply(transactions).select(TRANSACTION_COLUMNS)
         self._transactions.insert_missing(transactions, ["transaction_hash"])
-        with scratch_scope(self.table.spark):
+        with scratch_scope():
             changed = materialize(self._changed(self._window.apply(logs), transactions, delivery))
             hashes = broadcast_if_small(changed.select("transaction_hash"))
             stored = self._search(self._transactions, changed)

@@ -1,20 +1,27 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+import atexit
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from threading import Lock
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+# The file system and path of each table that this process has materialized.
+_Tables = list[tuple[JavaObject, JavaObject]]
+
+_made_outside_scopes: _Tables = []
+_made: ContextVar[_Tables] = ContextVar("made", default=_made_outside_scopes)
 _temporary_folder_lock = Lock()
 
 
@@ -50,28 +57,37 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
     This cuts lineage in a way that survives the loss of any executor. Unlike a cache, the table
     also has a known size and lets each of its readers prune columns. It is opened in the session
-    ``reader`` if one is given.
+    ``reader`` if one is given, and lasts until its :func:`scratch_scope` or this process ends.
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
+    _made.get().append(hadoop_path(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the tables that :func:`materialize` made inside, and nothing else.
 
     Wrap work whose results are written out, such as a command or one batch of an endless stream.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
+    made: _Tables = []
+    token = _made.set(made)
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            file_system, located = hadoop_path(spark, path)
-            file_system.delete(located, True)
+        _made.reset(token)
+        _remove(made)
+
+
+def _remove(made: _Tables) -> None:
+    for file_system, path in made:
+        file_system.delete(path, True)
+
+
+@atexit.register
+def _remove_remaining() -> None:
+    # The JVM may be gone already, and then there is no way left to reach the files.
+    with suppress(Py4JError, ConnectionError):
+        _remove(_made_outside_scopes)

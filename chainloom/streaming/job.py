@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """Continue from saved progress: endlessly at intervals of ``every``, or until caught up."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope():
                 self.apply(materialize(batch, reader=self.spark), batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

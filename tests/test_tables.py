@@ -130,16 +130,20 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
         return [Path(urlparse(file).path) for file in rows.inputFiles()]
 
     outside = files(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = files(materialize(spark.range(3)))
     assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in inside)
     assert all(map(Path.exists, outside)) and not any(map(Path.exists, inside))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert Path(urlparse(shared_folder(session("local[2]"))).path).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn"))
 
 
 def test_only_tables_of_a_known_small_size_are_broadcast(cluster_like):
