@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.placement import broadcast_if_small
-from chainloom.sources.scratch import materialize
+from chainloom.sources.scratch import materialize, release
 
 STEPS_BETWEEN_WRITES = 5
+STEPS_BY_NAME = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,24 +21,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node joins whichever of
     itself and its neighbours has the smallest hash, with a new hash in each step. The graph shrinks
-    by a constant factor each time, so even a long chain takes logarithmically many steps.
+    by a constant factor each time, so even a long chain takes logarithmically many steps. The
+    first steps go by the smallest name instead, which finishes most stars and cliques at once.
     """
     contractions = []
     while not edges.isEmpty():
         step = len(contractions)
         ends = (F.expr(f"struct(xxhash64({step}, {end}), {end} AS id)") for end in edges.columns)
-        merged = materialize(
-            edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component"))
-        )
+        by_hash, by_name = F.min(F.least(*ends))["id"], F.min(F.least(*edges.columns))
+        choice = by_name if step < STEPS_BY_NAME else by_hash
+        merged = materialize(edges.groupBy("node").agg(choice.alias("component")))
         contractions.append(merged)
         renaming = broadcast_if_small(merged)
-        edges = materialize(
+        contracted = materialize(
             edges.join(renaming.toDF("node", "new_node"), "node")
             .join(renaming.toDF("neighbour", "new_neighbour"), "neighbour")
             .where("new_node <> new_neighbour")
             .selectExpr("new_node AS node", "new_neighbour AS neighbour")
             .distinct()
         )
+        if step:
+            release(edges)
+        edges = contracted
 
     components = edges.toDF("node", "component")
     for merged in reversed(contractions):

@@ -58,9 +58,13 @@ class RemotePath:
 
     def create_text(self, text: str) -> None:
         """Write a new UTF-8 file; fails if it exists."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Write a new file; fails if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

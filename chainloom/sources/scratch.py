@@ -8,6 +8,7 @@ from functools import cache
 from tempfile import TemporaryDirectory
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -22,6 +23,7 @@ _Tables = list[tuple[JavaObject, JavaObject]]
 
 _made_outside_scopes: _Tables = []
 _made: ContextVar[_Tables] = ContextVar("made", default=_made_outside_scopes)
+_locations: WeakKeyDictionary[DataFrame, tuple[JavaObject, JavaObject]] = WeakKeyDictionary()
 _temporary_folder_lock = Lock()
 
 
@@ -62,8 +64,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    _made.get().append(hadoop_path(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _locations[table] = hadoop_path(spark, path)
+    _made.get().append(_locations[table])
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again; ignore other tables."""
+    _remove([_locations.pop(table) for table in tables if table in _locations])
 
 
 @contextmanager
