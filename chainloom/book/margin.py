@@ -123,7 +123,7 @@ def liquidation_map(events: DataFrame, margin: float = MAINTENANCE_MARGIN) -> Da
 
     ``move_percent`` is the whole percent by which that market alone can move before the account is
     under margin; 0 also holds those that already are. Long positions that would survive a price of
-    zero are left out. Where much is bunched, forced trades will push the price on.
+    zero have null. Where much is bunched, forced trades will push the price on.
     """
     last_day = DAY.floor(table_max(events, "event_time"))
     positions = materialize(_marked_positions(events, DAY).where(F.col("bucket") == last_day))
@@ -135,11 +135,10 @@ def liquidation_map(events: DataFrame, margin: float = MAINTENANCE_MARGIN) -> Da
         .join(_account_totals(positions), "address")
         .withColumn("notional", _usd("abs(exposure)"))
         .withColumn("move", F.try_divide(cushion, lost_per_move))
-        .where("position < 0 OR move < 1")
         .groupBy(
             "market",
             F.expr("IF(position > 0, 'long', 'short') AS position_side"),
-            F.expr("floor(100 * move) AS move_percent"),
+            F.expr("IF(position < 0 OR move < 1, floor(100 * move), NULL) AS move_percent"),
         )
         .agg(F.count("*").alias("n_accounts"), F.sum("notional").alias("notional_usd"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainloom.book import margin, orders, patterns
 from chainloom.performance.portfolio import portfolio_returns
 from chainloom.performance.trailing import trader_metrics
-from chainloom.plans.models import Models
+from chainloom.plans.models import ALL_HISTORY, Models
 from chainloom.sources.extract import Extract
 from chainloom.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def book_liquidation_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_smart_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly trader metrics of margin accounts, which unlike swappers can also be short."""
     balances = margin.hourly_equity(_events(spark, data_dir))
-    token_prices = materialize(Models.open(spark, data_dir).token_prices)
+    token_prices = materialize(Models.open(spark, data_dir, ALL_HISTORY).token_prices)
     metrics = trader_metrics(portfolio_returns(balances, token_prices), pairwise_beta=True)
     return metrics.drop("n_tokens").withColumnRenamed("block_timestamp", "hour_start")
 

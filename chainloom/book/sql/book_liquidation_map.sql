@@ -14,8 +14,7 @@ WITH accounts AS (
     FROM positions JOIN accounts USING (address)
 )
 SELECT market, if(worth > 0, 'long', 'short') AS position_side,
-    floor(100 * move)::BIGINT AS move_percent, count(*) AS n_accounts,
+    if(worth < 0 OR move < 1, floor(100 * move), NULL)::BIGINT AS move_percent, count(*) AS n_accounts,
     sum(abs(worth)) AS notional_usd
 FROM room
-WHERE worth < 0 OR move < 1
 GROUP BY ALL

@@ -1,4 +1,4 @@
--- uses: typed_events, unique_transactions, listed_pools
+-- uses: typed_events, unique_transactions, listed_pools, first_day
 SELECT e.transaction_hash || '-' || e.log_index AS swap_id, e.block_number, e.block_timestamp,
     l.block_hash, e.transaction_hash, l.transaction_index, e.log_index, emitter AS pool_address,
     lower(t.from_address) AS initiator, lower(t.to_address) AS tx_to,
@@ -14,6 +14,6 @@ SELECT e.transaction_hash || '-' || e.log_index AS swap_id, e.block_number, e.bl
 FROM typed_events e
 JOIN unique_logs l USING (transaction_hash, log_index)
 LEFT JOIN unique_transactions t
-    ON t.transaction_hash = e.transaction_hash AND t.block_timestamp >= '2026-09-23'
-WHERE event_name = 'Swap' AND e.block_timestamp >= '2026-09-23'
+    ON t.transaction_hash = e.transaction_hash AND t.block_timestamp >= (FROM first_day)
+WHERE event_name = 'Swap' AND e.block_timestamp >= (FROM first_day)
     AND emitter IN (SELECT pool_address FROM listed_pools)

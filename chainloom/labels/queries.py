@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.labels import conduct, quantiles, roles, verdict
 from chainloom.labels.verdict import SmartTraderRule
-from chainloom.plans.models import Models
+from chainloom.plans.models import ALL_HISTORY, Models
 from chainloom.sources.scratch import materialize
 
 
@@ -62,5 +62,5 @@ def wash_trade_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table of who each address is and what it does on chain, for lookups by address."""
-    return roles.address_roles(Models.open(spark, data_dir))
+    """One table of who each address is and what it has done on chain, also before the floor."""
+    return roles.address_roles(Models.open(spark, data_dir, ALL_HISTORY))

@@ -1,3 +1,4 @@
+-- uses: earliest_day as first_day
 -- uses: deposit_address_labels, router_labels, sandwich_bots, wash_trade_flags, lp_positions
 -- uses: staker_withdrawals, contract_deployers
 SELECT address, 'tagged_' || category AS role, n_votes AS n_evidence FROM entity_labels_current

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from chainloom.learning.features import FEATURES, Scaling, in_training_order
 from chainloom.learning.store import ModelStore
 
+log = logging.getLogger(__name__)
+
 SEED = 7
 MAX_ITERATIONS = 50
 
@@ -22,9 +25,13 @@ class TraderClusters:
 
     scaling: Scaling
     model: KMeansModel | None
+    converged: bool = True
+    """Whether the centres came to rest before the limit on iterations."""
 
     @classmethod
-    def fit(cls, features: DataFrame, n_clusters: int = 5) -> TraderClusters:
+    def fit(
+        cls, features: DataFrame, n_clusters: int = 5, max_iterations: int = MAX_ITERATIONS
+    ) -> TraderClusters:
         """Fit at most ``n_clusters`` clusters. The same traders always give the same ones."""
         scaling = Scaling.fit(features)
         if not scaling.n_traders:
@@ -32,10 +39,14 @@ class TraderClusters:
         ordered = in_training_order(features, scaling.n_traders, ["trader"])
         # The block solver fails when there are fewer distinct traders than clusters.
         k_means = KMeans(
-            predictionCol="cluster", k=n_clusters, maxIter=MAX_ITERATIONS, seed=SEED, solver="row"
+            predictionCol="cluster", k=n_clusters, maxIter=max_iterations, seed=SEED, solver="row"
         )
         points = ordered.select(array_to_vector(scaling.vector()).alias("features"))
-        return cls(scaling, k_means.fit(points))
+        model = k_means.fit(points)
+        converged = model.summary.numIter < max_iterations
+        if not converged:
+            log.warning("k-means was stopped after %d iterations", max_iterations)
+        return cls(scaling, model, converged)
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Each trader's cluster, its size, and the trader's distance from its members' mean."""
@@ -57,11 +68,11 @@ class TraderClusters:
         )
 
     def save(self, store: ModelStore) -> None:
-        """Store the scaling and the model."""
-        store.save(asdict(self.scaling), self.model)
+        """Store the scaling, the model, and whether it converged."""
+        store.save({"scaling": asdict(self.scaling), "converged": self.converged}, self.model)
 
     @classmethod
     def load(cls, store: ModelStore) -> TraderClusters:
         """The newest stored fit."""
-        scaling, model = store.load()
-        return cls(Scaling(**scaling), model)
+        facts, model = store.load()
+        return cls(Scaling(**facts["scaling"]), model, facts["converged"])

@@ -27,7 +27,7 @@ def _model_store(spark: SparkSession, store: str | None, name: str) -> ModelStor
 def trader_features(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored behavioural features of each trader."""
     table = KeyedTable(spark, Warehouse(spark, store).path("trader_features"), ["trader"], shards=1)
-    table.replace(_features(spark, data_dir))
+    table.replace(_features(spark, data_dir), rebalance=False)
     return table.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.sources.files import SMALL_TABLE_ROWS, has_small_files, is_small
+from chainloom.sources.files import SMALL_TABLE_ROWS, is_small
 from chainloom.sources.scratch import materialize
 
 
@@ -28,14 +28,10 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` into all shuffle partitions, or one per core if the input is small.
+    """Partition by ``keys`` into all shuffle partitions.
 
     Use it before rows are multiplied, where adaptive execution would size the tasks by the few
     rows that go in. Later aggregates and windows on these keys need no further shuffle.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    if partitions > cores and has_small_files(rows):
-        partitions = cores
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys)

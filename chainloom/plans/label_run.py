@@ -151,7 +151,7 @@ def build_tables(
     def build(name: str) -> tuple[str, DateWindow]:
         # A running balance depends on every earlier day, so it is always rebuilt whole.
         is_cumulative = name == "balances"
-        asked = request.window(warehouse.floor, is_first_build=not warehouse.table(name).days())
+        asked = request.window(warehouse.floor, is_first_build=not warehouse.table(name).exists)
         window = DateWindow(warehouse.floor) if is_cumulative else asked
         log.info("building %s for %s", name, window)
         replaced = None if is_cumulative or request.full_refresh else window

@@ -21,7 +21,7 @@ from chainloom.session import map_concurrently
 from chainloom.settings import BENCHMARK_SYMBOL, FLOOR
 from chainloom.sources.extract import Extract
 from chainloom.sources.scratch import materialize
-from chainloom.sources.window import DateWindow
+from chainloom.sources.window import EARLIEST_DAY, DateWindow
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,9 @@ SIGNER_OPTIONS = ModelOptions(
     roles=swaps.SIGNERS, delta_grain=HOUR, carry_prices=True, pairwise_beta=True
 )
 
+# For results that must agree with tables that know no floor.
+ALL_HISTORY = ModelOptions(floor=EARLIEST_DAY)
+
 
 class Models:
     """The models of one extract, each built on first use.

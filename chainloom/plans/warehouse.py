@@ -24,9 +24,6 @@ AUDIT_COLUMN = "inserted_at"
 
 STAGES = ("bronze", "silver", "gold")
 
-# Without a shuffle each task writes a file per day. Beyond this many, the files get too small.
-MAX_DAYS_PER_TASK = 31
-
 
 @dataclass(frozen=True)
 class ModelTable:
@@ -35,8 +32,6 @@ class ModelTable:
     stage: str
     cluster_by: list[str]
     checks: TableChecks
-    is_grid: bool = False
-    """A grid is large and already spread evenly by address, so it needs no shuffle to write."""
 
 
 def _checks(not_null: str, unique: str = "", **accepted_values: list[str]) -> TableChecks:
@@ -87,13 +82,11 @@ MODEL_TABLES = {
         stage="silver",
         cluster_by=["address"],
         checks=_checks(not_null="balance_id address token_address", unique="balance_id"),
-        is_grid=True,
     ),
     "smart_traders": ModelTable(
         stage="gold",
         cluster_by=["address"],
         checks=_checks(not_null="trader_hour_id address n_obs", unique="trader_hour_id"),
-        is_grid=True,
     ),
 }
 
@@ -128,14 +121,10 @@ class Warehouse:
     ) -> None:
         """Replace the window's days, or without one the whole table, stamped with ``run_at``."""
         stamped = rows.withColumn(AUDIT_COLUMN, F.lit(run_at or datetime.now(UTC)))
-        rebalance = not MODEL_TABLES[name].is_grid or self._grid_days(window) > MAX_DAYS_PER_TASK
         if window:
-            self.table(name).replace_window(stamped, window, rebalance)
+            self.table(name).replace_window(stamped, window)
         else:
-            self.table(name).replace(stamped, rebalance)
-
-    def _grid_days(self, window: DateWindow | None) -> int:
-        return sum(window is None or day in window for day in self.table("balance_deltas").days())
+            self.table(name).replace(stamped)
 
     def refresh(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all of a model's days from the floor on, and return what is stored."""

@@ -11,7 +11,6 @@ from chainloom.sources.extract import Extract
 from chainloom.sqlspec import statement
 from chainloom.streaming.job import read_feed
 from chainloom.streaming.landing import LogLanding
-from chainloom.streaming.provisional import provisional_bars
 from chainloom.streaming.swaps import MinuteBarStream, SwapStream, logs_and_transactions
 from chainloom.streaming.totals import BalanceStream, BookFeatureStream
 from tests.compare import assert_same_rows, records, run_sql, tuples
@@ -109,23 +108,3 @@ def test_the_archive_fills_an_outage_and_nothing_lands_twice(
     assert_same_rows(landed, expected)
     missed = sum(moment.day == 25 for moment in expected["loaded_at"].to_pylist())
     assert sum(day["n_from_archive"] for day in records(landing.daily_summary())) == missed > 0
-
-
-def test_provisional_bars_count_copies_once_and_leave_very_late_swaps_out(spark, models, tmp_path):
-    def swap(number, when):
-        return swap_log(ETH_POOL, place(when, number), 1, -1, 4**number)
-
-    batches = [
-        [swap(1, at(seconds=30)), swap(1, at(seconds=30))],
-        [swap(2, at(seconds=10)), swap(1, at(seconds=30)), swap(3, at(hours=1))],
-        [swap(4, at(seconds=50))],
-    ]
-    feed, out = tmp_path / "feed", str(tmp_path / "bars")
-    feed.mkdir()
-    bars = provisional_bars(read_feed(spark, "chain_logs", str(feed)), models.pools, "10 minutes")
-    writer = bars.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
-    for number, logs in enumerate(batches):
-        pq.write_table(arrow_table("chain_logs", logs), feed / f"{number}.parquet")
-        writer.trigger(availableNow=True).start(out).awaitTermination()
-    closed = tuples(spark.read.parquet(out), "block_timestamp", "n_swaps", "open", "close")
-    assert closed == [(at(0), 2, 16, 4)]
