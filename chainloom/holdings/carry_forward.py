@@ -11,7 +11,7 @@ from chainloom.holdings.history import daily_changes
 from chainloom.holdings.transfers import HOLDING, listed_transfers, transfer_legs
 from chainloom.operators.grid import fill_forward, if_fresh, table_max
 from chainloom.operators.ordered import before_row, up_to_row
-from chainloom.operators.placement import spread
+from chainloom.operators.placement import lookup, spread
 from chainloom.sources.scratch import materialize
 from chainloom.sources.tables import DayTable
 from chainloom.sources.window import DAY_COLUMN, EARLIEST_DAY, DateWindow
@@ -25,6 +25,9 @@ class DailyBalances:
     History before the floor is replayed once. After that a run reads only its own days' transfers
     and the closing balances of the day before them. Those are kept as wide integers, so the rows
     never depend on where the runs were split.
+
+    The opening balances and a sparse ledger of daily changes are kept for all addresses. One that
+    joins the watchlist later gets its balance from these, and has rows from that run's days on.
     """
 
     def __init__(
@@ -39,6 +42,7 @@ class DailyBalances:
         self._watchlist = watchlist
         self._floor = floor
         self._opening = DayTable(spark, f"{folder}/opening", HOLDING, date_column=DAY_COLUMN)
+        self._ledger = DayTable(spark, f"{folder}/ledger", HOLDING, time_column="day", floor=floor)
         self._days = DayTable(spark, f"{folder}/days", HOLDING, date_column=DAY_COLUMN, floor=floor)
 
     def seed(self, transfers: DataFrame) -> None:
@@ -52,12 +56,17 @@ class DailyBalances:
     def advance(self, transfers: DataFrame, window: DateWindow) -> None:
         """Replace the days of ``window``. Without an end, it runs to the last day with a leg."""
         window = window.not_before(self._floor)
+        self._ledger.replace_window(self._changes(transfers, window), window)
         carried_day, carried = self._closing_before(window.start)
         # Days without any leg may have been left unwritten; they are filled in now.
         window = DateWindow(carried_day + timedelta(days=1), window.end)
-        changes = materialize(self._changes(transfers, window))
-        brought_forward = carried.select(
-            *HOLDING, F.lit(midnight(carried_day)).alias("day"), F.col("closing").alias("delta")
+        changes = materialize(
+            self._ledger.read_window(window).join(self._watchlist, "address", "left_semi")
+        )
+        brought_forward = (
+            carried.select(*HOLDING, F.col("closing").alias("delta"))
+            .unionByName(self._newcomers(carried, window.start))
+            .withColumn("day", F.lit(midnight(carried_day)))
         )
         by_day = Window.partitionBy(HOLDING).orderBy("day")
         states = (
@@ -67,6 +76,8 @@ class DailyBalances:
             .withColumns({f"{w}_raw": exact.narrow(w) for w in ("opening", "delta", "closing")})
         )
         last_day = F.coalesce(table_max(changes, "day"), F.lit(midnight(carried_day)))
+        if window.end and any(day >= window.end for day in self._days.days()):
+            last_day = F.lit(midnight(_day_before(window.end)))
         days = window.apply(fill_forward(states, HOLDING, "day", DAY, last_day), "day").select(
             utc_date("day").alias(DAY_COLUMN),
             *HOLDING,
@@ -75,7 +86,7 @@ class DailyBalances:
             "closing_raw",
             "closing",
         )
-        self._days.replace_window(days, window, rebalance=False)
+        self._days.replace_window(days, window)
 
     def read(self) -> DataFrame:
         """One row per holding and day, from the floor or the holding's first leg."""
@@ -83,8 +94,15 @@ class DailyBalances:
 
     def _changes(self, transfers: DataFrame, window: DateWindow) -> DataFrame:
         legs = transfer_legs(listed_transfers(window.apply(transfers), self._tokens))
-        changes = daily_changes(legs.dropna(subset="delta_raw")).select(*HOLDING, "day", "delta")
-        return changes.join(self._watchlist, "address", "left_semi")
+        return daily_changes(legs.dropna(subset="delta_raw")).select(*HOLDING, "day", "delta")
+
+    def _newcomers(self, carried: DataFrame, start: date) -> DataFrame:
+        """As ``delta``, what the watched addresses that aren't ``carried`` held before ``start``."""
+        opening = self._opening.read().select(*HOLDING, F.col("closing").alias("delta"))
+        earlier = self._ledger.read_window(DateWindow(self._floor, start)).drop("day")
+        newcomers = lookup(self._watchlist.join(carried, "address", "left_anti"))
+        theirs = opening.unionByName(earlier).join(newcomers, "address", "left_semi")
+        return theirs.groupBy(HOLDING).agg(exact.wide_sum("delta").alias("delta"))
 
     def _closing_before(self, start: date) -> tuple[date, DataFrame]:
         """The latest stored day before ``start`` and its rows, else the opening balances."""

@@ -98,7 +98,7 @@ def test_carried_balances_do_not_depend_on_where_runs_are_split(spark, models, t
     daily.seed(transfers)
     days = [at(cut).date() for cut in cuts]
     windows = [DateWindow(start, end) for start, end in zip([FLOOR, *days], [*days, None])]
-    for window in [*windows, windows[-1]]:
+    for window in [*windows, *reversed(windows)]:
         daily.advance(window.apply(transfers), window)
     assert [row[3:] for row in tuples(daily.read())] == [
         (5, LARGEST - 5, LARGEST),
@@ -109,6 +109,23 @@ def test_carried_balances_do_not_depend_on_where_runs_are_split(spark, models, t
     ]
 
 
+def test_an_address_that_joins_the_watchlist_opens_with_all_its_history(spark, models, tmp_path):
+    built = models([(-30, 10), (1, 20), (49, 5)])
+    transfers, handover = built.extract.read("token_transfers"), at(2).date()
+    runs = {DateWindow(FLOOR, handover): [(BOB,)], DateWindow(handover): [(BOB,), (ALICE,)]}
+    for window, watched in runs.items():
+        watchlist = frame(spark, "address STRING", watched)
+        daily = DailyBalances(spark, str(tmp_path / "daily"), built.tokens, watchlist, FLOOR)
+        daily.seed(transfers)
+        daily.advance(window.apply(transfers), window)
+    assert tuples(daily.read(), "address", "block_date", "opening_raw", "closing_raw") == [
+        (BOB, FLOOR, -10, -30),
+        (BOB, at(1).date(), -30, -30),
+        (BOB, handover, -30, -35),
+        (ALICE, handover, 30, 35),
+    ]
+
+
 def hourly_returns(spark, own, benchmark):
     schema = """address STRING, block_timestamp TIMESTAMP, value_usd DOUBLE, net_flow_usd DOUBLE,
         turnover_usd DOUBLE, n_tokens BIGINT, btc_usd DOUBLE, logret DOUBLE, btc_logret DOUBLE"""
