@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainloom.dex.events import LAYOUTS, EventLayout, decode_events
 from chainloom.dex.listings import of_listed_pools
-from chainloom.dex.swaps import resolve_signers
+from chainloom.dex.swaps import signers_of
 from chainloom.functions import exact
 from chainloom.functions.chain import (
     CHAIN_ORDER,
@@ -21,6 +21,7 @@ from chainloom.functions.chain import (
 from chainloom.operators.asof import asof_join
 from chainloom.operators.ordered import up_to_row
 from chainloom.operators.placement import lookup
+from chainloom.sources.scratch import materialize
 
 # A tick t stands for the price TICK_BASE^t, and pools accept none beyond MAX_TICK either way.
 TICK_BASE = 1.0001
@@ -45,19 +46,19 @@ def positions(logs: DataFrame, transactions: DataFrame, pools: DataFrame) -> Dat
     can be negative when a position's history starts before the data does.
     """
     layouts = [LAYOUTS[event] for event in MOVEMENTS]
-    events = (
+    events = materialize(
         decode_events(of_listed_pools(logs, pools), *layouts)
         .where(reduce(or_, map(_is_complete, layouts)))
         .where(F.col("tick_lower").between(-MAX_TICK, MAX_TICK))
         .where(F.col("tick_upper").between(-MAX_TICK, MAX_TICK))
-        .join(resolve_signers(transactions), "transaction_hash", "left")
     )
+    signed = events.join(signers_of(events, transactions), "transaction_hash", "left")
     amounts = {
         f"{total}{token}": f"IF(event_name = '{event}', amount{token}, 0)"
         for event, total in MOVEMENTS.items()
         for token in (0, 1)
     }
-    changes = events.selectExpr(
+    changes = signed.selectExpr(
         "emitter AS pool_address",
         "coalesce(initiator, owner) AS provider",
         "int(tick_lower) AS tick_lower",

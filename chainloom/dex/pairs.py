@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.dex.events import LAYOUTS, LOG_COLUMNS, decode_events
+from chainloom.dex.events import LAYOUTS, LOG_COLUMNS, decode_events, logs_of
 from chainloom.dex.listings import describe_tokens
-from chainloom.dex.swaps import resolve_signers, swap_id
+from chainloom.dex.swaps import signers_of, swap_id
 from chainloom.dex.trades import orient, price_in_whole_tokens
 from chainloom.functions.chain import chain_position
 from chainloom.operators.placement import lookup
@@ -60,8 +60,8 @@ def pair_trades(logs: DataFrame, transactions: DataFrame, pairs: DataFrame) -> D
             "amount1": F.expr("amount1_in - amount1_out"),
         }
     )
-    signed = swaps.join(resolve_signers(transactions), "transaction_hash", "left")
-    return orient(signed).select(UNIFIED_TRADE_COLUMNS)
+    signers = signers_of(logs_of(logs, [LAYOUTS["PairSwap"]]), transactions)
+    return orient(swaps.join(signers, "transaction_hash", "left")).select(UNIFIED_TRADE_COLUMNS)
 
 
 def unified_trades(pool_trades: DataFrame, pair_trades: DataFrame) -> DataFrame:

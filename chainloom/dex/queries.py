@@ -131,7 +131,7 @@ def lp_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pool_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, data_dir).with_closing_swaps()
     return liquidity.pool_states(models.logged_swaps, models.pools, models.token_prices)
 
 

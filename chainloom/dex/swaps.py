@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from chainloom.dex.events import LAYOUTS, logs_of
 from chainloom.dex.listings import of_listed_pools
 from chainloom.functions import words
-from chainloom.functions.chain import LOG_KEY
+from chainloom.functions.chain import LOG_KEY, chain_position
+from chainloom.functions.times import HOUR
+from chainloom.operators.placement import likely_partners
 
 SWAP = LAYOUTS["Swap"]
 SWAP_SIGNATURE = "Swap(address,address,int256,int256,uint160,uint128,int24)"
@@ -78,6 +80,11 @@ def resolve_signers(transactions: DataFrame) -> DataFrame:
     ).dropDuplicates(["transaction_hash"])
 
 
+def signers_of(events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The :func:`resolve_signers` that ``events`` need. Few other transactions are shuffled."""
+    return resolve_signers(likely_partners(transactions, events, "transaction_hash"))
+
+
 def _complete(swaps: DataFrame) -> DataFrame:
     """Add the derived columns. A swap is routed if its signer didn't call the pool directly."""
     return swaps.withColumns(
@@ -105,8 +112,17 @@ def unsigned_swaps(parsed: DataFrame) -> DataFrame:
 
 def decode_swaps(logs: DataFrame, transactions: DataFrame, pools: DataFrame) -> DataFrame:
     """The decoded swaps of ``pools`` with their signers, one row per ``swap_id``."""
-    unique = parse_swaps(swap_logs(logs, pools).dropDuplicates(LOG_KEY))
-    return sign_swaps(unique, resolve_signers(transactions)).select(SWAP_COLUMNS)
+    raw = swap_logs(logs, pools)
+    # One shuffle serves both the removal of copies and the join.
+    unique = parse_swaps(raw.repartition("transaction_hash").dropDuplicates(LOG_KEY))
+    return sign_swaps(unique, signers_of(raw, transactions)).select(SWAP_COLUMNS)
+
+
+def closing_swaps(swaps: DataFrame) -> DataFrame:
+    """The few swaps that decide last prices: per pool and hour, the last with and without one."""
+    hours = swaps.groupBy("pool_address", HOUR.number("block_timestamp"), F.col("price_raw") > 0)
+    swap = F.struct(*swaps.drop(*RAW_PAYLOAD).columns)
+    return hours.agg(F.max_by(swap, chain_position()).alias("last")).select("last.*")
 
 
 def watchlist(swaps: DataFrame, roles: Sequence[str] = POOL_PARTIES) -> DataFrame:

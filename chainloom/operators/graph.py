@@ -4,15 +4,20 @@ No step gathers a node's neighbours, so a hub costs no more memory than any othe
 write their state to the shared scratch folder, which keeps plans short and survives lost executors.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.operators.placement import broadcast_if_small
+from chainloom.operators.placement import broadcast_if_small, lookup
 from chainloom.sources.scratch import materialize, release
 
 STEPS_BETWEEN_WRITES = 5
 STEPS_BY_NAME = 2
 
+# A node fed by one source in up to so many moves is skipped over; any other takes a step.
+MAX_RELAY_MOVES = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of its members.
@@ -83,36 +88,50 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
 def _extend_back(routes: DataFrame, relay_routes: DataFrame) -> DataFrame:
     """Let each route that leaves a relay begin where the route into that relay begins.
 
-    If it leaves before the relay was fed, nothing can travel along it, and its source becomes null.
+    A route has ``trips``. Each now departs with the last trip that feeds the relay in time, and is
+    dropped if there is none. A route without trips loses its source.
     """
-    feeds = relay_routes.selectExpr("target AS source", "struct(source, departs, at) AS feed")
-    return routes.join(broadcast_if_small(feeds), "source", "left").selectExpr(
-        "CASE WHEN feed IS NULL THEN source WHEN feed.at < departs THEN feed.source END AS source",
-        "coalesce(feed.departs, departs) AS departs",
-        "target",
-        "at",
-        "feed IS NOT NULL AS was_extended",
+    feeds = relay_routes.selectExpr("target AS source", "struct(source, trips) AS feed")
+    extended = """filter(
+        transform(trips, trip -> struct(
+            array_max(filter(feed.trips, earlier -> earlier.at < trip.departs).departs) AS departs,
+            trip.at AS at
+        )),
+        trip -> trip.departs IS NOT NULL
+    )"""
+    return (
+        routes.join(broadcast_if_small(feeds), "source", "left")
+        .withColumn("trips", F.expr(f"IF(feed IS NULL, trips, {extended})"))
+        .selectExpr(
+            "IF(feed IS NULL, source, IF(size(trips) > 0, feed.source, NULL)) AS source",
+            "target",
+            "trips",
+            "feed IS NOT NULL AS was_extended",
+        )
     )
 
 
 def _skip_relays(moves: DataFrame, origins: DataFrame) -> DataFrame:
     """Each move as a route that ``departs`` from the last node before it that isn't a relay.
 
-    A relay has a single incoming move, like the fresh wallets that funds are laundered through.
+    A relay is fed by a single node, like the fresh wallets that funds are laundered through.
     Routes double in length in each step, so a chain of relays takes logarithmically many.
     """
-    routes = moves.withColumn("departs", F.col("at"))
-    relay_routes = materialize(
-        routes.groupBy("target")
-        .agg(F.count("*").alias("n"), F.expr("min(struct(source, departs, at)) AS route"))
-        .where("n = 1")
+    trip = F.expr("struct(at AS departs, at)")
+    relays = (
+        moves.groupBy("target")
+        .agg(F.expr(f"count(*) <= {MAX_RELAY_MOVES} AND min(source) = max(source) AS is_relay"))
+        .where("is_relay")
         .join(origins.toDF("target"), "target", "left_anti")
-        .select("target", "route.*")
     )
+    feeding = moves.join(lookup(relays), "target", "left_semi").groupBy("source", "target")
+    relay_routes = materialize(feeding.agg(F.collect_list(trip).alias("trips")))
     while True:
-        relay_routes = materialize(_extend_back(relay_routes, relay_routes))
+        shorter, relay_routes = relay_routes, materialize(_extend_back(relay_routes, relay_routes))
+        release(shorter)
         if relay_routes.where("was_extended").isEmpty():
-            return materialize(_extend_back(routes, relay_routes).dropna(subset="source"))
+            routes = _extend_back(moves.withColumn("trips", F.array(trip)), relay_routes)
+            return materialize(routes.select("source", "target", F.inline("trips")))
 
 
 def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
@@ -120,24 +139,30 @@ def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``moves`` is a stored table of ``source``, ``target`` and a non-null time ``at``; a path may
     only continue with a strictly later move. ``since`` is null for the origins. Each step goes on
-    only from nodes that were just reached earlier than known, until there are none.
+    only from nodes that were just reached earlier than known, and writes only those.
     """
     no_time = F.lit(None).cast(moves.schema["at"].dataType)
-    reached = materialize(origins.withColumns({"since": no_time, "is_new": F.lit(True)}))
-    routes = _skip_relays(moves, reached.select("node"))
-    while not (frontier := reached.where("is_new")).isEmpty():
-        arrivals = moves_after(routes, frontier, "departs").selectExpr(
-            "target AS node", "at AS since", "true AS is_new"
+    frontier = materialize(origins.withColumn("since", no_time))
+    routes, frontiers = _skip_relays(moves, frontier.select("node")), [frontier]
+    while not frontier.isEmpty():
+        arrivals = moves_after(routes, frontier, "departs").groupBy("target")
+        is_known = F.expr("target = node AND (since IS NULL OR since <= at)")
+        frontier = materialize(
+            arrivals.agg(F.min("at").alias("at"))
+            .join(reduce(DataFrame.union, frontiers), is_known, "left_anti")
+            .toDF("node", "since")
         )
-        # Null sorts first, so origins stay origins, and on a tie the known arrival wins.
-        reached = materialize(
-            reached.withColumn("is_new", F.lit(False))
-            .unionByName(arrivals)
-            .groupBy("node")
-            .agg(F.min(F.struct("since", "is_new")).alias("best"))
-            .select("node", "best.*")
-        )
-    return reached.drop("is_new")
+        if len(frontiers) > STEPS_BETWEEN_WRITES:
+            superseded, frontiers = frontiers, [materialize(_earliest(frontiers))]
+            release(*superseded)
+        frontiers.append(frontier)
+    return _earliest(frontiers)
+
+
+def _earliest(arrivals: list[DataFrame]) -> DataFrame:
+    # Inside a struct null sorts first, so origins stay origins.
+    earliest = F.min(F.struct("since"))["since"].alias("since")
+    return reduce(DataFrame.union, arrivals).groupBy("node").agg(earliest)
 
 
 def moves_after(moves: DataFrame, reached: DataFrame, time: str = "at") -> DataFrame:

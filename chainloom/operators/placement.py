@@ -1,4 +1,4 @@
-"""Deciding where rows go: size-checked broadcasts, and even spreads before a fan-out."""
+"""Deciding where rows go: size-checked broadcasts, Bloom filters, and even spreads."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from chainloom.sources.files import SMALL_TABLE_ROWS, is_small
 from chainloom.sources.scratch import materialize
 
+# A Bloom filter of so many 64-bit words lets about 1% of other keys pass at ten million keys.
+FILTER_WORDS = 1 << 21
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark ``rows`` for broadcast if both they and the files behind them are found to be small.
@@ -27,6 +30,20 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def likely_partners(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is among ``others``, and few more, without shuffling them.
+
+    Use it before a join that most of ``rows`` would take no part in. The keys are broadcast as a
+    Bloom filter, which never outgrows ``FILTER_WORDS`` rows but only gets less selective.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    places = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in (40, 46, 52))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = others.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (mask.bitwiseAND(F.col("filter_bits")) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` into all shuffle partitions.
 

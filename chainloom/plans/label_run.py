@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 
 from chainloom.dex import bars, pricing, swaps, trades
 from chainloom.holdings import balances, transfers
+from chainloom.operators.placement import spread
 from chainloom.performance import portfolio, trailing
 from chainloom.plans.models import ModelOptions
 from chainloom.plans.warehouse import MODEL_TABLES, STAGES, Warehouse
@@ -121,7 +122,7 @@ class TableBuilder:
                 deltas = read("balance_deltas")
                 return balances.hourly_balances(deltas, self._tokens, self._valuation_prices())
             case "smart_traders":
-                held = read("balances", window.with_lead_in(LEAD_IN_DAYS))
+                held = spread(read("balances", window.with_lead_in(LEAD_IN_DAYS)), "address")
                 prices = self._valuation_prices()
                 returns = portfolio.portfolio_returns(held, prices, self._options.benchmark)
                 return window.apply(trailing.trader_metrics(returns, self._options.pairwise_beta))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -242,10 +243,16 @@ class Models:
 
     def with_stored_swaps(self) -> Models:
         """These models with the swaps decoded once and kept, for work that branches from them."""
-        models = Models(self.extract, self.options)
+        models = copy(self)
         models.swaps = models.logged_swaps = materialize(self.swaps.drop(*swaps.RAW_PAYLOAD))
         return models
 
+    def with_closing_swaps(self) -> Models:
+        """These models cut down, in one scan, to the swaps that last and hourly prices rest on."""
+        models = copy(self)
+        models.logged_swaps = materialize(swaps.closing_swaps(self.logged_swaps))
+        return models
+
     def tables(self) -> dict[str, DataFrame]:
         """The nine models under the names of their stored tables, without the raw payloads."""
         shared = self.with_stored_swaps()

@@ -79,6 +79,7 @@ def test_arrivals_follow_time_and_prefer_an_early_detour(spark):
 
 def test_a_long_chain_of_relays_is_crossed_in_few_steps_and_ends_where_time_turns(spark):
     chain = [(n, n + 1, 10 + n) for n in range(1000)]
+    chain += [(source, target, when + 3) for source, target, when in chain]
     stale_tail = [(1000, 1001, 5), (1001, 1002, 2000)]
     ring = [(2000, 2001, 1), (2001, 2002, 2), (2002, 2000, 3)]
     table = materialize(frame(spark, "source INT, target INT, at INT", chain + stale_tail + ring))
@@ -86,3 +87,21 @@ def test_a_long_chain_of_relays_is_crossed_in_few_steps_and_ends_where_time_turn
         reached = graph.earliest_arrivals(table, frame(spark, "node INT", [(0,), (500,)]))
     assert dict(tuples(reached)) == {n: 9 + n for n in range(1001)} | {0: None, 500: None}
     assert writes.call_count < 20
+
+
+def test_relays_with_several_moves_pass_on_only_what_came_in_time(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_RELAY_MOVES", 3)
+    monkeypatch.setattr(graph, "STEPS_BETWEEN_WRITES", 1)
+    random = Random(8)
+    moves = [
+        (node // 2, node, 4 * node.bit_length() + random.randrange(12))
+        for node in range(2, 200)
+        for _ in range(random.randint(1, 4))
+    ]
+    expected = {1: None}
+    for source, target, when in sorted(moves, key=lambda move: move[2]):
+        if source in expected and when > (expected[source] or 0):
+            expected.setdefault(target, when)
+    table = materialize(frame(spark, "source INT, target INT, at INT", moves))
+    assert dict(tuples(graph.earliest_arrivals(table, frame(spark, "node INT", [(1,)])))) == expected
+    assert 50 < len(expected) < 199

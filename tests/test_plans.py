@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from chainloom.dex.queries import lp_position_value
 from chainloom.labels import conduct
+from chainloom.performance import intraday
 from chainloom.plans.models import Models
-from tests.compare import plan_of
+from chainloom.sqlspec import statement
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -20,9 +24,9 @@ def shuffles(plan):
     ]
 
 
-def test_the_floor_reaches_both_scans_and_large_unused_columns_are_not_read(models):
+def test_the_floor_reaches_all_scans_and_large_unused_columns_are_not_read(models):
     plan = plan_of(models.swaps)
-    assert plan.count("GreaterThanOrEqual(block_timestamp") == 2
+    assert plan.count("GreaterThanOrEqual(block_timestamp") == plan.count("ReadSchema")
     assert not any("input:" in schema for schema in re.findall("ReadSchema: .*", plan))
 
 
@@ -41,3 +45,32 @@ def test_token_prices_read_no_transactions_and_shuffle_no_swaps(models):
 
 def test_one_shuffle_of_the_sparse_changes_leads_all_the_way_to_the_metrics(models):
     assert shuffles(plan_of(models.metrics)) == ["address"]
+
+
+def test_swap_logs_are_shuffled_once_and_transactions_only_after_they_are_thinned(models):
+    plan = plan_of(models.swaps)
+    assert sorted(shuffles(plan)) == ["filter_word", "transaction_hash", "transaction_hash"]
+    after_scan = plan[plan.index("chain_transactions") :]
+    assert after_scan.index("LeftSemi") < after_scan.index("SortAggregate")
+
+
+def test_valuing_liquidity_scans_the_logs_twice(cluster_like, tiny_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans.append(plan_of(lp_position_value(cluster_like, tiny_dir)))
+    assert "".join(plans).count("chain_logs.parquet") == 2
+
+
+@pytest.mark.parametrize("max_rows", [160, 12], ids=["periods", "days too large to broadcast"])
+def test_minute_profits_are_the_same_in_any_periods(cluster_like, unruly_dir, max_rows):
+    built = Models.open(cluster_like, unruly_dir)
+    moves = intraday.minute_moves(built.minute_bars)
+    profits = intraday.minute_pnl(built.watched_legs, moves, max_rows)
+    plan = plan_of(profits)
+    assert "Union" in plan and ("token_address, hour" in shuffles(plan)) == (max_rows == 12)
+    assert_same_rows(profits, run_sql(unruly_dir, statement("pnl_1min")))
