@@ -97,13 +97,11 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
         case "logs":
             job, stream = LogLanding(spark, args.store), feed("chain_logs")
         case "swaps":
-            job = SwapStream(spark, args.store, models.pools, args.floor, args.same_day)
+            job = SwapStream(spark, args.store, models.pools, args.floor)
             stream = logs_and_transactions(feed("chain_logs"), feed("chain_transactions"))
         case "bars":
             transactions = models.extract.read("chain_transactions")
-            job = MinuteBarStream(
-                spark, args.store, transactions, models.pools, args.floor, args.same_day
-            )
+            job = MinuteBarStream(spark, args.store, transactions, models.pools, args.floor)
             stream = feed("chain_logs")
         case "balances":
             job, stream = BalanceStream(spark, args.store, models.tokens), feed("token_transfers")
@@ -191,7 +189,6 @@ def build_parser() -> ArgumentParser:
     add("--feed", required=True, help="folder with one subfolder per streamed table")
     add("--every", help="interval, such as '30 seconds'; without it, stop when caught up")
     add("--files-per-batch", type=int)
-    add("--same-day", action="store_true", help="look for a swap's transaction on its day only")
     return parser
 
 

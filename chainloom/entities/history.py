@@ -1,13 +1,18 @@
 """Each provider's tags as a slowly changing table: one row per version, with when it held."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.entities.tags import POLL_KEY, SUBJECT, one_per_poll
+from chainloom.entities.tags import SUBJECT, one_per_poll
+from chainloom.functions.times import utc_date
 from chainloom.operators.ordered import OrderedRows, following, previous, running_max
 from chainloom.operators.placement import lookup
-from chainloom.sources.scratch import materialize
-from chainloom.sources.tables import KeyedTable
+from chainloom.sources.layers import LayeredTable
+from chainloom.sources.scratch import materialize, scratch_scope
+from chainloom.sources.tables import DayTable
+from chainloom.sources.window import DateWindow
 
 HISTORY_COLUMNS = [*SUBJECT, "timestamp_from", "timestamp_to", "category", "entity_name", "n_polls"]
 
@@ -57,45 +62,45 @@ def tag_history(polls: DataFrame) -> DataFrame:
     return _without_withdrawals(_join_runs(_as_runs(polls)))
 
 
+def _newest_revision(versions: DataFrame) -> DataFrame:
+    """Each subject's versions as the last merge that touched it left them."""
+    newest = versions.groupBy(SUBJECT).agg(F.max("revision").alias("revision"))
+    return versions.join(newest, newest.columns, "left_semi")
+
+
 class TagHistory:
     """The stored :func:`tag_history`, kept current by merging polls as they are delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 16) -> None:
-        self._polls = KeyedTable(spark, f"{folder}/polls", ["address"], shards)
-        self._versions = KeyedTable(spark, f"{folder}/versions", ["address"], shards)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._polls = DayTable(spark, f"{folder}/polls", ["address"], time_column="polled_at")
+        self._versions = LayeredTable(spark, f"{folder}/versions", _newest_revision, ["address"])
 
     def merge(self, polls: DataFrame) -> None:
         """Extend or close open versions and insert new ones. Polls may come late, or again.
 
+        Only the polls and the versions of their subjects are written; no stored file changes.
+        """
+        with scratch_scope():
+            delivered, revision = materialize(polls), self._versions.revision + 1
+            self._polls.insert_missing(delivered, ["record_id"])
+            runs = self._touched_runs(delivered) if revision else _as_runs(delivered)
+            self._versions.add(_join_runs(runs).withColumn("revision", F.lit(revision)))
+
+    def _touched_runs(self, delivered: DataFrame) -> DataFrame:
+        """The whole history of the delivery's subjects, in runs of polls.
+
         A stored version that ends before the delivery begins is reused as it is. Only from there
         on are single polls read, so a late poll can still split the version that it falls into.
         """
-        delivered = materialize(polls)
-        if self._polls.exists:
-            stored = self._polls.read_partitions_of(delivered)
-            rivals = stored.join(delivered, POLL_KEY, "left_semi")
-            self._polls.upsert(one_per_poll(delivered.unionByName(rivals)), POLL_KEY)
-        else:
-            self._polls.replace(delivered)
-        if not self._versions.exists:
-            self._versions.replace(_join_runs(_as_runs(self._polls.read())))
-            return
-
         touched = lookup(delivered.groupBy(SUBJECT).agg(F.min("polled_at").alias("delivered_from")))
-        settled = (
-            self._versions.read_partitions_of(delivered)
-            .join(touched, SUBJECT)
-            .where("last_polled_at < delivered_from")
-            .select(_RUN_COLUMNS)
-        )
-        settled_until = settled.groupBy(SUBJECT).agg(F.max("last_polled_at").alias("settled_until"))
-        unsettled = (
-            self._polls.read_partitions_of(delivered)
-            .join(touched, SUBJECT, "left_semi")
-            .join(lookup(settled_until), SUBJECT, "left")
-            .where("settled_until IS NULL OR polled_at > settled_until")
-        )
-        self._versions.upsert(_join_runs(settled.unionByName(_as_runs(unsettled))), SUBJECT)
+        versions = materialize(_newest_revision(self._versions.layers().join(touched, SUBJECT)))
+        is_settled = F.col("last_polled_at") < F.col("delivered_from")
+        starts = versions.where(~is_settled).select(*SUBJECT, "timestamp_from").union(touched)
+        reopened = lookup(starts.groupBy(SUBJECT).agg(F.min("timestamp_from").alias("since")))
+        (first_day,) = reopened.select(utc_date(F.min("since"))).first()
+        polls = self._polls.read_window(DateWindow(first_day or date.max)).join(reopened, SUBJECT)
+        unsettled = one_per_poll(polls.where("polled_at >= since").select(delivered.columns))
+        return versions.where(is_settled).select(_RUN_COLUMNS).unionByName(_as_runs(unsettled))
 
     def read(self) -> DataFrame:
         """The history of everything merged so far."""

@@ -1,7 +1,7 @@
 """A swap table kept current by merging, for logs and transactions that arrive apart.
 
 Replacing a lookback window misses a transaction that comes later than that. Merging on ``swap_id``
-has no such limit, and rewrites only the days that change.
+has no such limit. New swaps are appended, and a day is rewritten only to sign some of its swaps.
 """
 
 from datetime import date
@@ -9,39 +9,41 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.dex.signer_search import INDEX_KEY, index_entries, search_signers
 from chainloom.dex.swaps import SWAP_COLUMNS, parse_swaps, resolve_signers, sign_swaps, swap_logs
 from chainloom.functions.chain import LOG_KEY
-from chainloom.operators.placement import broadcast_if_small
 from chainloom.settings import FLOOR
+from chainloom.sources.layers import LayeredTable
 from chainloom.sources.scratch import materialize, scratch_scope
 from chainloom.sources.tables import DayTable
-from chainloom.sources.window import DateWindow
+from chainloom.sources.window import DateWindow, days_of
 
 MERGED_COLUMNS = [*SWAP_COLUMNS, "inserted_in", "updated_in"]
 TRANSACTION_COLUMNS = ["transaction_hash", "block_timestamp", "from_address", "to_address"]
 
 
+def _waiting(swaps: DataFrame) -> DataFrame:
+    return swaps.where(F.isnull("initiator")).select("transaction_hash", "block_timestamp")
+
+
 class MergedSwaps:
     """The decoded swaps of everything delivered so far.
 
-    A swap and its transaction are matched by hash alone, which reads a narrow column of all stored
-    days. If the source is known to give both the same block time, ``same_day`` confines the search
-    to the days of each delivery, so that its cost no longer grows with history.
+    A swap and its transaction are matched by hash alone, yet a delivery opens only the days that
+    it concerns. An index tells where earlier transactions are, and a small table which swaps still
+    wait for theirs.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        pools: DataFrame,
-        floor: date = FLOOR,
-        same_day: bool = False,
+        self, spark: SparkSession, folder: str, pools: DataFrame, floor: date = FLOOR
     ) -> None:
         self.table = DayTable(spark, f"{folder}/swaps", ["pool_address"])
         self._transactions = DayTable(spark, f"{folder}/transactions", ["transaction_hash"])
+        self._index = LayeredTable(spark, f"{folder}/index", DataFrame.distinct, [INDEX_KEY])
+        self._unsigned = DayTable(spark, f"{folder}/unsigned")
+        self.appended_tables = [self.table, self._transactions, self._unsigned]
         self._pools = pools
         self._window = DateWindow(floor)
-        self._same_day = same_day
 
     def merge(self, logs: DataFrame, transactions: DataFrame, delivery: int) -> None:
         """Insert the delivery's new swaps, and sign the stored ones whose transaction it brings.
@@ -49,29 +51,29 @@ class MergedSwaps:
         ``inserted_in`` and ``updated_in`` record the delivery. Merging it again changes nothing.
         """
         transactions = self._window.apply(transactions).select(TRANSACTION_COLUMNS)
-        self._transactions.insert_missing(transactions, ["transaction_hash"])
         with scratch_scope():
-            changed = materialize(self._changed(self._window.apply(logs), transactions, delivery))
-            hashes = broadcast_if_small(changed.select("transaction_hash"))
-            stored = self._search(self._transactions, changed)
-            signers = resolve_signers(stored.join(hashes, "transaction_hash", "left_semi"))
-            self.table.upsert(sign_swaps(changed, signers).select(MERGED_COLUMNS), ["swap_id"])
+            self._index.add(index_entries(transactions))
+            self._transactions.insert_missing(transactions, ["transaction_hash"])
+            if self.table.exists:
+                self._sign_waiting(transactions, delivery)
+            self._insert(swap_logs(self._window.apply(logs), self._pools), delivery)
+
+    def _sign_waiting(self, transactions: DataFrame, delivery: int) -> None:
+        days = days_of(self._unsigned.read().join(transactions, "transaction_hash", "left_semi"))
+        if not days:
+            return
+        waiting = self.table.read_partitions(days).where(F.isnull("initiator"))
+        signed = sign_swaps(waiting.drop("initiator", "tx_to"), resolve_signers(transactions))
+        updated = signed.where(F.isnotnull("initiator")).withColumn("updated_in", F.lit(delivery))
+        self.table.upsert(updated.select(MERGED_COLUMNS), ["swap_id"])
+        self._unsigned.replace_only(_waiting(self.table.read_partitions(days)), days)
 
-    def _changed(self, logs: DataFrame, transactions: DataFrame, delivery: int) -> DataFrame:
-        """The swaps to insert or update, without their signer's columns."""
-        new = parse_swaps(self.table.missing(swap_logs(logs, self._pools), LOG_KEY)).withColumns(
+    def _insert(self, logs: DataFrame, delivery: int) -> None:
+        new = materialize(parse_swaps(self.table.missing(logs, LOG_KEY)))
+        signers = search_signers(new, self._transactions.read_partitions, self._index.layers)
+        signed = sign_swaps(new, signers).withColumns(
             {"inserted_in": F.lit(delivery), "updated_in": F.lit(None).cast("int")}
         )
-        if not self.table.exists:
-            return new
-        delivered = transactions.select("transaction_hash").distinct()
-        now_signed = (
-            self._search(self.table, transactions)
-            .where(F.isnull("initiator"))
-            .join(delivered, "transaction_hash", "left_semi")
-            .withColumn("updated_in", F.lit(delivery))
-        )
-        return new.unionByName(now_signed.select(new.columns))
-
-    def _search(self, table: DayTable, partners: DataFrame) -> DataFrame:
-        return table.read_partitions_of(partners) if self._same_day else table.read()
+        # In this order, a crash between the two can't leave an unsigned swap unlisted.
+        self._unsigned.append(_waiting(signed))
+        self.table.append(signed.select(MERGED_COLUMNS))

@@ -1,6 +1,7 @@
 """Durable notes about a job's progress: watermarks, finished batches, live versions, schemas."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -25,21 +26,28 @@ class Journal:
     def _file(self, name: str) -> RemotePath:
         return RemotePath(self._spark, f"{self._path}/{name}")
 
-    def _names(self) -> list[str]:
-        names = RemotePath(self._spark, self._path).children()
-        return [name for name in names if name.endswith(".json")]
+    def _numbered(self, number: int) -> RemotePath:
+        return self._file(f"{number:010d}.json")
+
+    def _count(self) -> int:
+        """Records are numbered from 1 without gaps, so a search spares listing a long journal."""
+        limit = 1
+        while self._numbered(limit).exists():
+            limit *= 2
+        unknown = range(limit // 2 + 1, limit)
+        return limit // 2 + bisect_left(unknown, True, key=lambda n: not self._numbered(n).exists())
 
     def records(self) -> list[Record]:
         """All records, oldest first."""
-        return [json.loads(self._file(name).read_text()) for name in self._names()]
+        return [json.loads(self._numbered(n + 1).read_text()) for n in range(self._count())]
 
     def latest(self) -> Record | None:
         """The newest record, if there is one."""
-        names = self._names()
-        return json.loads(self._file(names[-1]).read_text()) if names else None
+        newest = self._count()
+        return json.loads(self._numbered(newest).read_text()) if newest else None
 
     def append(self, record: Record) -> None:
         """Add a record. Dates and instants in it are stored as ISO text."""
         draft = self._file(f"{uuid4().hex}.draft")
         draft.create_text(json.dumps(record, default=lambda moment: moment.isoformat()))
-        draft.rename(self._file(f"{len(self._names()) + 1:010d}.json"))
+        draft.rename(self._numbered(self._count() + 1))

@@ -5,7 +5,7 @@ and swapped in when the job commits, so a failed job leaves the stored rows as t
 that holds anything else is never taken over. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,11 +64,14 @@ class PartitionedTable:
         """All stored rows."""
         return self._read_folders([self.path])
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The stored rows of the partitions with these values."""
+        return self._read_folders(self._folders_of(values))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that ``rows`` fall into."""
         values = rows.select(self._partition_value).distinct().collect()
-        touched = {str(value) for (value,) in values}
-        return self._read_folders(self._folders(lambda value: value in touched))
+        return self.read_partitions(value for (value,) in values)
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the table's whole content and schema.
@@ -85,6 +88,11 @@ class PartitionedTable:
         self._require_schema(rows.schema)
         self._write(self._partitioned(rows), "overwrite")
 
+    def replace_only(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Make ``rows`` the whole content of the partitions with these values, emptying some."""
+        self._require_schema(rows.schema)
+        self._overwrite(self._partitioned(rows), self._folders_of(values), rebalance=True)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever is stored."""
         self._require_schema(rows.schema)
@@ -151,6 +159,10 @@ class PartitionedTable:
         values = filter(is_wanted, self._partition_values())
         return [f"{self.path}/{self._partition.name}={value}" for value in values]
 
+    def _folders_of(self, values: Iterable[object]) -> list[str]:
+        wanted = set(map(str, values))
+        return self._folders(lambda value: value in wanted)
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partition.name, self._partition_value)
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.functions.times import midnight
+from chainloom.functions.times import midnight, utc_date
 
 DAY_COLUMN = "block_date"
 
@@ -76,3 +77,16 @@ class DateWindow:
         if DAY_COLUMN in rows.columns:
             rows = rows.where(self.holds_day(F.col(DAY_COLUMN)))
         return rows
+
+
+def days_of(rows: DataFrame, time_column: str = "block_timestamp") -> set[date]:
+    """The UTC days on which there are rows."""
+    return {day for (day,) in rows.select(utc_date(time_column)).distinct().collect()}
+
+
+def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows of these days, by filters that prune partitions or else row groups."""
+    if not days:
+        return rows.limit(0)
+    day = F.col(DAY_COLUMN) if DAY_COLUMN in rows.columns else utc_date("block_timestamp")
+    return DateWindow(min(days), max(days) + timedelta(days=1)).apply(rows).where(day.isin(*days))

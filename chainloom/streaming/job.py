@@ -3,16 +3,23 @@
 Chain data can be days late and no row may be dropped, so no watermark could ever release state
 held in the stream. These jobs hold none. What they have seen is in day-partitioned tables, of
 which a batch opens only the days that it touches, and every batch can be applied twice without
-harm. With Spark's record of progress, that makes the results exactly-once.
+harm. With Spark's record of progress, that makes the results exactly-once. A batch appends small
+files, and every so often the newest days are compacted.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.sources.schemas import SOURCE_SCHEMAS
 from chainloom.sources.scratch import materialize, scratch_scope
+from chainloom.sources.tables import DayTable
+from chainloom.sources.window import DateWindow
+
+BATCHES_PER_COMPACTION = 360
+COMPACTED_DAYS = 2
 
 
 def read_feed(
@@ -28,9 +35,10 @@ def read_feed(
 class StreamJob(ABC):
     """A stream into stored tables. The tables and the stream's progress share ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, appended: Sequence[DayTable]) -> None:
         self.spark = spark
         self.folder = folder
+        self._appended = appended
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,12 +48,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def compact(self, n_days: int = COMPACTED_DAYS) -> None:
+        """Merge the small files that batches have left in the newest days."""
+        for table in self._appended:
+            if days := table.days()[-n_days:]:
+                table.compact(DateWindow(days[0]))
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Continue from saved progress: endlessly at intervals of ``every``, or until caught up."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.apply(materialize(batch, reader=self.spark), batch_id)
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                self.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

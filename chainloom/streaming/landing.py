@@ -14,8 +14,8 @@ class LogLanding(StreamJob):
     """Every log unchanged, removed and malformed ones too, with the ``origin`` that brought it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
         self._logs = DayTable(spark, f"{folder}/chain_logs.parquet", ["block_number", "log_index"])
+        super().__init__(spark, folder, [self._logs])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._land(batch, "feed")

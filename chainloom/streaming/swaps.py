@@ -1,18 +1,20 @@
 """Decoded swaps and minute bars from live feeds."""
 
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.dex import bars, swaps, trades
+from chainloom.dex.signer_search import INDEX_KEY, index_entries, search_signers
 from chainloom.functions.times import MINUTE, utc_date
 from chainloom.operators.placement import broadcast_if_small
 from chainloom.plans.swap_merge import TRANSACTION_COLUMNS, MergedSwaps
 from chainloom.settings import FLOOR
 from chainloom.sources.scratch import materialize
-from chainloom.sources.tables import DayTable
-from chainloom.sources.window import DateWindow
+from chainloom.sources.tables import DayTable, KeyedTable
+from chainloom.sources.window import DateWindow, on_days
 from chainloom.streaming.job import StreamJob
 
 
@@ -26,15 +28,10 @@ class SwapStream(StreamJob):
     """Swaps stored as soon as their log arrives, and signed when their transaction does."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        pools: DataFrame,
-        floor: date = FLOOR,
-        same_day: bool = False,
+        self, spark: SparkSession, folder: str, pools: DataFrame, floor: date = FLOOR
     ) -> None:
-        super().__init__(spark, folder)
-        self._swaps = MergedSwaps(spark, folder, pools, floor, same_day)
+        self._swaps = MergedSwaps(spark, folder, pools, floor)
+        super().__init__(spark, folder, self._swaps.appended_tables)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._swaps.merge(batch.where("is_log"), batch.where("NOT is_log"), batch_id)
@@ -48,7 +45,7 @@ class MinuteBarStream(StreamJob):
 
     Distinct traders can't be added up, so the price observations are kept, and each bar that a
     batch touches is built again from all of its own. That also puts a late swap in its right place.
-    With ``same_day``, a batch reads only the transactions of the days that its logs span.
+    A batch reads the transactions of its own days; the others are indexed once, if it needs them.
     """
 
     def __init__(
@@ -58,19 +55,18 @@ class MinuteBarStream(StreamJob):
         transactions: DataFrame,
         pools: DataFrame,
         floor: date = FLOOR,
-        same_day: bool = False,
     ) -> None:
-        super().__init__(spark, folder)
         self._window = DateWindow(floor)
-        self._same_day = same_day
-        self._transactions = transactions
+        self._transactions = self._window.apply(transactions)
         self._pools = pools
         self._prices = DayTable(spark, f"{folder}/prices", ["block_timestamp"])
         self._bars = DayTable(spark, f"{folder}/bars", ["pool_address"])
+        super().__init__(spark, folder, [self._prices])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logs = self._window.apply(batch)
-        decoded = swaps.decode_swaps(logs, self._transactions_of(logs), self._pools)
+        logs = swaps.swap_logs(self._window.apply(batch), self._pools)
+        signers = search_signers(logs, partial(on_days, self._transactions), lambda: self._index)
+        decoded = swaps.sign_swaps(swaps.parse_swaps(logs), signers)
         prices = materialize(trades.prices(trades.trades(decoded, self._pools)))
         self._prices.insert_missing(prices, ["swap_id"])
 
@@ -83,14 +79,12 @@ class MinuteBarStream(StreamJob):
         )
         self._bars.upsert(bars.minute_bars(of_touched_bars), ["bar_id"])
 
-    def _transactions_of(self, logs: DataFrame) -> DataFrame:
-        window = self._window
-        if self._same_day:
-            day = utc_date("block_timestamp")
-            start, end = logs.select(F.min(day), F.max(day) + 1).first()
-            window = DateWindow(start or window.start, end or window.start)
-        hashes = broadcast_if_small(logs.select("transaction_hash").distinct())
-        return window.apply(self._transactions).join(hashes, "transaction_hash", "left_semi")
+    @cached_property
+    def _index(self) -> DataFrame:
+        index = KeyedTable(self.spark, f"{self.folder}/index", [INDEX_KEY], shards=1)
+        entries = index_entries(self._transactions).repartitionByRange(INDEX_KEY)
+        index.replace(entries, rebalance=False)
+        return index.read()
 
     def read(self) -> DataFrame:
         return self._bars.read()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from chainloom.functions import exact
 from chainloom.functions.chain import LOG_KEY, sum_or_zero, whole_tokens
 from chainloom.holdings.transfers import HOLDING, listed_transfers, transfer_legs
-from chainloom.sources.scratch import materialize
-from chainloom.sources.tables import DayTable, KeyedTable, PartitionedTable
+from chainloom.sources.layers import LayeredTable
+from chainloom.sources.tables import DayTable
 from chainloom.streaming.job import StreamJob
 
 
@@ -18,23 +18,22 @@ class TotalsStream(StreamJob):
     """Totals per group to which every event is added exactly once.
 
     An event is landed with the id of the first batch that brings it, and a batch adds just the
-    events that carry its id, so repeats add nothing. A total remembers the last batch that added to
-    it, so a batch that is replayed after a crash skips the totals that it has already reached.
+    events that carry its id, so repeats add nothing. It writes only its own sums, as a layer of the
+    totals that is committed under that id, so a batch that is replayed after a crash counts once.
     """
 
     def __init__(
-        self,
-        folder: str,
-        events: DayTable,
-        event_key: Sequence[str],
-        totals: PartitionedTable,
-        group: Sequence[str],
+        self, folder: str, events: DayTable, event_key: Sequence[str], group: Sequence[str]
     ) -> None:
-        super().__init__(events.spark, folder)
+        super().__init__(events.spark, folder, [events])
         self._events = events
         self._event_key = event_key
-        self._totals = totals
-        self._group = list(group)
+        self._totals = LayeredTable(
+            self.spark,
+            f"{folder}/totals",
+            fold=lambda layers: layers.groupBy(*group).agg(*self._combine()),
+            cluster_by=group,
+        )
 
     @abstractmethod
     def _select(self, batch: DataFrame) -> DataFrame:
@@ -50,32 +49,17 @@ class TotalsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("long")
-        is_this_batch = F.col("batch_id") == this_batch
         events = self._select(batch).withColumn("batch_id", this_batch)
         self._events.insert_missing(events, self._event_key)
-        fresh = self._events.read_partitions_of(batch).where(is_this_batch)
-        totals = self._summarize(fresh).withColumn("batch_id", this_batch)
-        if self._totals.exists:
-            totals = materialize(totals)
-            stored = self._totals.read_partitions_of(totals)
-            pending = totals.join(stored.where(is_this_batch), self._group, "left_anti")
-            totals = (
-                stored.unionByName(pending)
-                .groupBy(self._group)
-                .agg(*self._combine(), F.max("batch_id").alias("batch_id"))
-            )
-        self._totals.replace_partitions(totals)
+        fresh = self._events.read_partitions_of(batch).where(F.col("batch_id") == this_batch)
+        self._totals.add(self._summarize(fresh), batch_id)
 
 
 class BalanceStream(TotalsStream):
     """The current balance of every address in every listed token, from a stream of transfers."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, tokens: DataFrame, shards: int = 16
-    ) -> None:
-        transfers = DayTable(spark, f"{folder}/transfers")
-        balances = KeyedTable(spark, f"{folder}/balances", ["address"], shards)
-        super().__init__(folder, transfers, LOG_KEY, balances, HOLDING)
+    def __init__(self, spark: SparkSession, folder: str, tokens: DataFrame) -> None:
+        super().__init__(folder, DayTable(spark, f"{folder}/transfers"), LOG_KEY, HOLDING)
         self._tokens = tokens
 
     def _select(self, batch: DataFrame) -> DataFrame:
@@ -110,7 +94,7 @@ class BalanceStream(TotalsStream):
 class BookFeatureStream(TotalsStream):
     """Each account's placing, cancelling and filling in sliding windows, from order-book events."""
 
-    _GROUP = ("address", "window_start")
+    _GROUP = ("window_start", "address")
     _COUNTS = {
         "n_placed": "kind = 'place'",
         "n_cancelled": "kind = 'cancel'",
@@ -122,8 +106,7 @@ class BookFeatureStream(TotalsStream):
         self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "15 minutes"
     ) -> None:
         events = DayTable(spark, f"{folder}/events", time_column="event_time")
-        windows = DayTable(spark, f"{folder}/windows", ["address"], time_column="window_start")
-        super().__init__(folder, events, ["event_id"], windows, self._GROUP)
+        super().__init__(folder, events, ["event_id"], self._GROUP)
         self._window = F.window("event_time", length, slide)
 
     def _select(self, batch: DataFrame) -> DataFrame:
@@ -149,7 +132,8 @@ class BookFeatureStream(TotalsStream):
 
     def read(self) -> DataFrame:
         return self._totals.read().selectExpr(
-            *self._GROUP,
+            "address",
+            "window_start",
             "n_placed",
             "n_cancelled",
             "n_fills",

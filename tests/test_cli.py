@@ -75,4 +75,4 @@ def test_a_stream_catches_up_and_stops(spark, source, tmp_path):
     (feed / "token_transfers").mkdir(parents=True)
     shutil.copy(f"{source}/token_transfers.parquet", feed / "token_transfers")
     assert run("stream", "balances", "--source", source, "--feed", feed, "--store", store) == 0
-    assert spark.read.parquet(str(store / "balances")).count() == 2
+    assert spark.read.parquet(str(store / "totals" / "layers")).count() == 2

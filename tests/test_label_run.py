@@ -121,14 +121,14 @@ def test_batches_are_skipped_once_finished_and_redone_if_cut_short(spark, tmp_pa
     assert restarted.finished() == batches and restarted.run(batches, fail_second) == []
 
 
-@pytest.mark.parametrize("same_day", [False, True])
-def test_a_late_transaction_signs_its_swap_and_touches_only_that_day(spark, tmp_path, same_day):
-    old, other, new = place(at(0), 1), place(at(1), 2), place(at(7), 3)
-    swaps = MergedSwaps(
-        spark, str(tmp_path), frame(spark, "pool_whitelist", POOLS), same_day=same_day
-    )
+@pytest.fixture
+def swaps(spark, tmp_path):
+    return MergedSwaps(spark, str(tmp_path), frame(spark, "pool_whitelist", POOLS))
 
-    def merge(number, logs, transactions):
+
+@pytest.fixture
+def merge(spark, swaps):
+    def deliver(number, logs, transactions):
         swaps.merge(
             frame(spark, "chain_logs", [swap_log(BTC_POOL, where, 1, -1, 1) for where in logs]),
             frame(spark, "chain_transactions", [transaction(where, BOB) for where in transactions]),
@@ -136,6 +136,11 @@ def test_a_late_transaction_signs_its_swap_and_touches_only_that_day(spark, tmp_
         )
         return data_files(swaps.table.path)
 
+    return deliver
+
+
+def test_a_late_transaction_signs_its_swap_and_touches_only_that_day(swaps, merge):
+    old, other, new = place(at(0), 1), place(at(1), 2), place(at(7), 3)
     after_first = merge(1, [old, other, other], [new])
     after_second = merge(2, [new, old], [old, old])
     assert [file.parent.name for file in after_first & after_second] == ["block_date=2026-09-24"]
@@ -146,3 +151,15 @@ def test_a_late_transaction_signs_its_swap_and_touches_only_that_day(spark, tmp_
         (2, None, 1, None),
         (3, BOB, 2, None),
     ]
+
+
+def test_a_delivery_finds_partners_on_other_days_and_opens_no_unrelated_one(swaps, merge, tmp_path):
+    unrelated, earlier = place(at(1), 1), place(at(5), 2)
+    before = merge(1, [unrelated, earlier, place(at(3), 3)], [unrelated, earlier, place(at(2), 4)])
+    # Made-up damage: opening the unrelated day would now fail.
+    for file in tmp_path.glob("*/block_date=2026-09-24/*.parquet"):
+        file.write_text("not Parquet")
+    after = merge(2, [place(at(5), 4)], [place(at(6), 3)])
+    assert {file.parent.name for file in before - after} == {"block_date=2026-09-26"}
+    stored = swaps.table.read_window(DateWindow(at(2).date()))
+    assert tuples(stored, "transaction_index", "initiator") == [(2, BOB), (3, BOB), (4, BOB)]

@@ -8,13 +8,25 @@ from pyspark.errors import StreamingQueryException
 
 from chainloom.plans.models import Models
 from chainloom.sources.extract import Extract
+from chainloom.sources.layers import LayeredTable
 from chainloom.sqlspec import statement
 from chainloom.streaming.job import read_feed
 from chainloom.streaming.landing import LogLanding
 from chainloom.streaming.swaps import MinuteBarStream, SwapStream, logs_and_transactions
 from chainloom.streaming.totals import BalanceStream, BookFeatureStream
-from tests.compare import assert_same_rows, records, run_sql, tuples
-from tests.made_up import ETH_POOL, arrow_table, at, place, swap_log
+from tests.compare import assert_same_rows, data_files, records, run_sql, tuples
+from tests.made_up import (
+    ALICE,
+    BOB,
+    COIN,
+    ETH_POOL,
+    at,
+    frame,
+    place,
+    swap_log,
+    transaction,
+    transfer,
+)
 
 
 @pytest.fixture
@@ -66,30 +78,33 @@ def test_swaps_get_their_signer_whichever_side_comes_first(
 
 def test_late_swaps_correct_their_bars(spark, models, feed, tmp_path, unruly_dir):
     transactions = models.extract.read("chain_transactions")
-    job = MinuteBarStream(spark, str(tmp_path / "job"), transactions, models.pools, same_day=True)
+    job = MinuteBarStream(spark, str(tmp_path / "job"), transactions, models.pools)
     stored = run_with_a_crash(job, feed("chain_logs"))
     assert_same_rows(stored, run_sql(unruly_dir, statement("bars_1min")))
 
 
 def test_balances_count_every_transfer_once(spark, models, feed, tmp_path, unruly_dir):
-    job = BalanceStream(spark, str(tmp_path / "job"), models.tokens, shards=3)
+    job = BalanceStream(spark, str(tmp_path / "job"), models.tokens)
     stored = run_with_a_crash(job, feed("token_transfers"))
     assert_same_rows(stored, run_sql(unruly_dir, statement("current_balances")))
 
 
-def test_sliding_windows_count_every_event_once(spark, feed, tmp_path, unruly_dir):
+def test_sliding_windows_count_every_event_once(spark, feed, tmp_path, unruly_dir, monkeypatch):
+    monkeypatch.setattr("chainloom.streaming.job.BATCHES_PER_COMPACTION", 2)
     stored = run_with_a_crash(BookFeatureStream(spark, str(tmp_path / "job")), feed("book_events"))
     assert_same_rows(stored, run_sql(unruly_dir, statement("book_window_features")))
+    events = data_files(tmp_path / "job" / "events")
+    assert len(events) == len({file.parent for file in events})
 
 
 def test_events_that_landed_before_a_crash_still_reach_the_totals(
     spark, models, tmp_path, unruly_dir
 ):
-    job = BalanceStream(spark, str(tmp_path), models.tokens, shards=3)
+    job = BalanceStream(spark, str(tmp_path), models.tokens)
     transfers = models.extract.read("token_transfers")
     job.apply(transfers.where("log_index < 5"), 0)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr("chainloom.sources.tables.KeyedTable.replace_partitions", lambda *_: 1 / 0)
+        patch.setattr("chainloom.sources.layers.LayeredTable.add", lambda *_: 1 / 0)
         job.apply(transfers, 1)
     job.apply(transfers, 1)
     assert_same_rows(job.read(), run_sql(unruly_dir, statement("current_balances")))
@@ -108,3 +123,37 @@ def test_the_archive_fills_an_outage_and_nothing_lands_twice(
     assert_same_rows(landed, expected)
     missed = sum(moment.day == 25 for moment in expected["loaded_at"].to_pylist())
     assert sum(day["n_from_archive"] for day in records(landing.daily_summary())) == missed > 0
+
+
+def test_a_small_batch_writes_only_its_own_totals(spark, models, tmp_path):
+    job = BalanceStream(spark, str(tmp_path), models.tokens)
+    job.apply(models.extract.read("token_transfers"), 0)
+    before = data_files(tmp_path)
+    job.apply(frame(spark, "token_transfers", [transfer(place(at(1), 1), COIN, BOB, ALICE, 7)]), 1)
+    assert before < data_files(tmp_path)
+    (added,) = data_files(tmp_path / "totals") - before
+    assert pq.read_metadata(added).num_rows == 2
+
+
+def test_layers_are_merged_as_they_pile_up_and_replays_add_nothing(spark, tmp_path, monkeypatch):
+    def total(rows):
+        return rows.groupBy("key").sum("n").toDF("key", "n")
+
+    monkeypatch.setattr("chainloom.sources.layers.LAYERS_PER_MERGE", 2)
+    table = LayeredTable(spark, str(tmp_path), total, ["key"])
+    for revision in [0, 1, 1, 2, 3, 4, 2, 5, 6, 7, 8]:
+        rows = [("a", 2**revision)] * (revision != 2)
+        table.add(frame(spark, "key STRING, n BIGINT", rows), revision)
+    assert tuples(table.read()) == [("a", 511 - 4)]
+    assert table.layers().count() == 2 and len(data_files(tmp_path)) <= 5
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 10])
+def test_bars_find_a_signer_on_another_day(spark, models, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr("chainloom.dex.signer_search.MAX_PUSHED_KEYS", pushed_keys)
+    logs = [swap_log(ETH_POOL, place(at(3), tx), 1, -1, 1) for tx in (1, 2)]
+    signed = [transaction(place(at(day), tx), BOB) for day, tx in ((3, 1), (0, 2))]
+    transactions = frame(spark, "chain_transactions", signed)
+    job = MinuteBarStream(spark, str(tmp_path), transactions, models.pools)
+    job.apply(frame(spark, "chain_logs", logs), 0)
+    assert tuples(job.read(), "n_swaps", "n_traders") == [(2, 1)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from chainloom.entities.history import TagHistory, tag_history
 from chainloom.plans.models import Models
 from chainloom.sqlspec import statement
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, data_files, run_sql, tuples
 from tests.made_up import ALICE, at, frame
 
 POLL = """provider STRING, address STRING, polled_at TIMESTAMP, record_id BIGINT, category STRING,
@@ -20,12 +20,14 @@ def polls(spark, categories_by_day):
 
 
 def test_a_merge_extends_closes_and_splits_versions(spark, tmp_path):
-    history = TagHistory(spark, str(tmp_path), shards=2)
+    history = TagHistory(spark, str(tmp_path))
     columns = "timestamp_from", "timestamp_to", "category", "n_polls"
     history.merge(polls(spark, {0: "fund", 2: "fund"}))
     history.merge(polls(spark, {3: "fund", 4: None, 5: "fund"}))
     assert tuples(history.read(), *columns) == [(at(0), at(4), "fund", 3), (at(5), None, "fund", 1)]
+    before = data_files(tmp_path)
     history.merge(polls(spark, {1: "bot"}))
+    assert before < data_files(tmp_path)
     assert tuples(history.read(), *columns) == [
         (at(0), at(1), "fund", 1),
         (at(1), at(2), "bot", 1),
@@ -34,12 +36,15 @@ def test_a_merge_extends_closes_and_splits_versions(spark, tmp_path):
     ]
 
 
-def test_merging_in_any_order_and_twice_equals_building_at_once(spark, unruly_dir, tmp_path):
+def test_merging_in_any_order_and_twice_equals_building_at_once(
+    spark, unruly_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("chainloom.sources.layers.LAYERS_PER_MERGE", 2)
     everything = Models.open(spark, unruly_dir).polls
     expected = run_sql(unruly_dir, statement("entity_label_history"))
     assert_same_rows(tag_history(everything), expected)
 
-    history = TagHistory(spark, str(tmp_path), shards=2)
+    history = TagHistory(spark, str(tmp_path))
     is_odd = F.col("record_id") % 2 == 1
     for delivery in (is_odd, ~is_odd, is_odd):
         history.merge(everything.where(delivery))
