@@ -6,64 +6,64 @@ from chainloom.book import margin, orders, patterns
 from chainloom.performance.portfolio import portfolio_returns
 from chainloom.performance.trailing import trader_metrics
 from chainloom.plans.models import ALL_HISTORY, Models
-from chainloom.sources.extract import Extract
+from chainloom.sources.extract import Extract, Source
 from chainloom.sources.scratch import materialize
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).read("book_events")
+def _events(spark: SparkSession, source: Source) -> DataFrame:
+    return Extract.open(spark, source).read("book_events")
 
 
-def book_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_open_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every resting order with its place in the queue."""
-    return orders.open_orders(orders.orders(_events(spark, data_dir)))
+    return orders.open_orders(orders.orders(_events(spark, source)))
 
 
-def book_cancel_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_cancel_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """How much and how fast each account cancels."""
-    return orders.cancel_ratios(orders.orders(_events(spark, data_dir)))
+    return orders.cancel_ratios(orders.orders(_events(spark, source)))
 
 
-def book_market_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_market_makers(spark: SparkSession, source: Source) -> DataFrame:
     """How long and how deep each account quotes both sides of each market."""
-    return patterns.market_makers(orders.resting_spans(_events(spark, data_dir)))
+    return patterns.market_makers(orders.resting_spans(_events(spark, source)))
 
 
-def book_quote_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_quote_hysteresis(spark: SparkSession, source: Source) -> DataFrame:
     """Who holds quotes through drift and resizes in tranches, to keep queue priority."""
-    events = _events(spark, data_dir)
+    events = _events(spark, source)
     return patterns.quote_hysteresis(orders.resting_spans(events), orders.executions(events))
 
 
-def book_spoof_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_spoof_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Large orders pulled within seconds while their owner traded the other side."""
-    events = _events(spark, data_dir)
+    events = _events(spark, source)
     return patterns.spoof_flags(orders.orders(events), events)
 
 
-def book_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Each margin account's daily equity and leverage, and whether liquidation is near."""
-    return margin.accounts_at_risk(_events(spark, data_dir))
+    return margin.accounts_at_risk(_events(spark, source))
 
 
-def book_account_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_account_styles(spark: SparkSession, source: Source) -> DataFrame:
     """Which margin accounts look like funds, which are hedged and which are short, day by day."""
-    return margin.account_styles(book_at_risk(spark, data_dir))
+    return margin.account_styles(book_at_risk(spark, source))
 
 
-def book_liquidation_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_liquidation_map(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each market would be liquidated by each further percent of price movement."""
-    return margin.liquidation_map(_events(spark, data_dir))
+    return margin.liquidation_map(_events(spark, source))
 
 
-def book_smart_traders(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_smart_traders(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly trader metrics of margin accounts, which unlike swappers can also be short."""
-    balances = margin.hourly_equity(_events(spark, data_dir))
-    token_prices = materialize(Models.open(spark, data_dir, ALL_HISTORY).token_prices)
+    balances = margin.hourly_equity(_events(spark, source))
+    token_prices = materialize(Models.open(spark, source, ALL_HISTORY).token_prices)
     metrics = trader_metrics(portfolio_returns(balances, token_prices), pairwise_beta=True)
     return metrics.drop("n_tokens").withColumnRenamed("block_timestamp", "hour_start")
 
 
-def liquidations_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def liquidations_by_price_level(spark: SparkSession, source: Source) -> DataFrame:
     """Liquidations by market, hour and price level."""
-    return margin.liquidation_levels(_events(spark, data_dir))
+    return margin.liquidation_levels(_events(spark, source))

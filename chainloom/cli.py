@@ -3,23 +3,25 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.catalog import all_queries
+from chainloom.labels.store import LabelStore
+from chainloom.performance.leaderboard import leaderboard
 from chainloom.plans.backfill import PriceBackfill
-from chainloom.plans.label_run import RunReport, RunRequest, run_labels
+from chainloom.plans.label_run import RunRequest, run_labels
 from chainloom.plans.models import SIGNER_OPTIONS, ModelOptions, Models
-from chainloom.plans.warehouse import STAGES, Warehouse
+from chainloom.plans.warehouse import MODEL_TABLES, STAGES, Warehouse
 from chainloom.quality import timeliness
 from chainloom.quality.queries import dq_freshness
 from chainloom.serving.export import WatermarkExport
 from chainloom.session import build_session
 from chainloom.settings import FLOOR, LOOKBACK_DAYS
-from chainloom.sources.extract import Extract
+from chainloom.sources.extract import Extract, Inputs
 from chainloom.sources.scratch import scratch_scope
 from chainloom.sources.window import DateWindow
 from chainloom.streaming.job import read_feed
@@ -36,17 +38,19 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
     """Build, test and publish the label tables: daily run, backfill, full refresh or restart."""
     warehouse = Warehouse(spark, args.store, args.floor)
     request = RunRequest(
-        args.stages, args.full_refresh, args.start, args.end, args.run_at, args.lookback_days
+        **{option.name: getattr(args, option.name) for option in fields(RunRequest)}
     )
-    options = replace(SIGNER_OPTIONS if args.signers else ModelOptions(), floor=args.floor)
+    options = SIGNER_OPTIONS if args.signers else ModelOptions()
+    report = run_labels(Extract(spark, args.source, seeds=args.seeds), warehouse, request, options)
+    if "smart_traders" not in report.windows:
+        return report.ok
 
-    def publish(report: RunReport) -> None:
-        if args.serving and "smart_traders" in report.windows:
-            export = WatermarkExport(warehouse.table("smart_traders"), args.serving)
-            export.sync(request.run_at, changed_from=report.windows["smart_traders"].start)
-
-    extract = Extract(spark, args.source, seeds=args.seeds)
-    return run_labels(extract, warehouse, request, options, publish).ok
+    start, serving = report.windows["smart_traders"].start, args.serving if report.ok else None
+    label_checks = LabelStore(warehouse).maintain(start, request.run_at, serving)
+    ok = report.ok and all(check.passed for check in label_checks)
+    if ok and serving:
+        WatermarkExport(warehouse.table("smart_traders"), serving).sync(request.run_at, start)
+    return ok
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
@@ -74,18 +78,29 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
-def _query(spark: SparkSession, args: Namespace) -> bool:
-    """Run one query, and write its result as Parquet or show its first rows."""
-    query = all_queries()[args.name]
-    keeps_tables = "store" in signature(query).parameters
-    result = query(spark, args.source, **({"store": args.store} if keeps_tables else {}))
-    if args.output:
-        result.write.parquet(args.output)
+def _deliver(result: DataFrame, output: str | None) -> bool:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(SHOWN_ROWS)
     return True
 
 
+def _query(spark: SparkSession, args: Namespace) -> bool:
+    """Run one query, and write its result as Parquet or show its first rows."""
+    tables = args.store if args.store and Warehouse(spark, args.store).is_built else None
+    inputs = Inputs(args.source, args.start, args.end, args.floor, args.seeds, tables)
+    query = all_queries()[args.name]
+    keeps = {"store": args.store} if "store" in signature(query).parameters else {}
+    return _deliver(query(spark, inputs, **keeps), args.output)
+
+
+def _leaderboard(spark: SparkSession, args: Namespace) -> bool:
+    """Rank traders by realised profit over a period, from the stored swaps."""
+    ranked = leaderboard(Warehouse(spark, args.store, args.floor), args.start, args.end)
+    return _deliver(ranked.orderBy("pnl_rank", "trader"), args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from Parquet files that appear under FEED/<raw table>."""
     models = Models(Extract(spark, args.source, seeds=args.seeds))
@@ -135,6 +150,7 @@ _SHARED_OPTIONS = {
     "--store": {"required": True, "help": "folder of the tables that the job keeps"},
     "--seeds": {"help": "folder with the whitelists as CSV, in place of those in the source"},
     "--floor": {"type": date.fromisoformat, "default": FLOOR, "help": "first day that counts"},
+    "--output": {"help": "new folder for the result"},
 }
 
 
@@ -155,6 +171,13 @@ def build_parser() -> ArgumentParser:
     now = datetime.now(UTC)
     add = command(_run, "--source", "--store", "--seeds", "--floor")
     add("--stages", nargs="+", choices=STAGES, default=STAGES)
+    add(
+        "--select",
+        nargs="+",
+        default=list(MODEL_TABLES),
+        metavar="MODEL",
+        help="rebuild only these; +MODEL adds its upstream, MODEL+ its downstream",
+    )
     add("--full-refresh", action="store_true", help="replace the tables as a whole")
     add("--start", type=_first_day, help="first day to rebuild, instead of the lookback")
     add("--end", type=_end_day, help="day after the last one to rebuild")
@@ -179,10 +202,16 @@ def build_parser() -> ArgumentParser:
     add("--max-batches", type=int, help="stop after this many batches")
     add("--name", default="prices", help="name under which progress is recorded")
 
-    add = command(_query, "--source")
+    add = command(_query, "--source", "--seeds", "--output")
     add("name", choices=all_queries(), metavar="NAME", help="see the command 'list'")
-    add("--store", help="folder for the tables and models that the query keeps")
-    add("--output", help="new folder for the result")
+    add("--store", help="folder for what the query keeps; models that runs built there are read")
+    add("--start", type=_first_day, help="first day to read")
+    add("--end", type=_end_day, help="day after the last one to read")
+    add("--floor", type=date.fromisoformat, help="first day of the models, if not the usual one")
+
+    add = command(_leaderboard, "--store", "--floor", "--output")
+    add("--start", type=_instant, required=True)
+    add("--end", type=_instant, required=True, help="ISO time that is no longer included")
 
     add = command(_stream, "--source", "--store", "--seeds", "--floor")
     add("job", choices=["logs", "swaps", "bars", "balances", "book-features"])

@@ -7,87 +7,92 @@ from chainloom.dex import trades as trading
 from chainloom.dex.registry import PoolRegistry
 from chainloom.plans.models import Models
 from chainloom.plans.warehouse import Warehouse
-from chainloom.sources.extract import Extract
+from chainloom.sources.extract import Extract, Source
 from chainloom.sources.window import DAY_COLUMN, EARLIEST_DAY, DateWindow
 
 
-def decode_event_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def decode_event_table(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Every field of every known event, by way of one stored, typed table per event."""
     layouts = list(events.LAYOUTS.values())
-    logs = Extract(spark, data_dir).read("chain_logs")
+    logs = Extract.open(spark, source).read("chain_logs")
     tables = events.write_event_tables(logs, layouts, Warehouse(spark, store).path("events"))
     return events.event_fields(tables, layouts)
 
 
-def resolve_signers(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_signers(spark: SparkSession, source: Source) -> DataFrame:
     """The signer and the called address of each transaction from the floor on."""
-    return Models.open(spark, data_dir).signers
+    return Models.open(spark, source).signers
 
 
-def decode_swaps(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def decode_swaps(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored swaps of the listed pools, with the signer who really traded."""
-    return Warehouse(spark, store).refresh("decode_swaps", Models.open(spark, data_dir).swaps)
+    models = Models.open(spark, source)
+    return models.refresh("decode_swaps", models.swaps, store)
 
 
-def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist(spark: SparkSession, source: Source) -> DataFrame:
     """The addresses whose balances are tracked: all senders and recipients of swaps."""
-    return Models.open(spark, data_dir).watchlist
+    return Models.open(spark, source).watchlist
 
 
-def trades(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def trades(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored trades: direction, whole-token amounts, pool price and USD size of each swap."""
-    return Warehouse(spark, store).refresh("trades", Models.open(spark, data_dir).trades)
+    models = Models.open(spark, source)
+    return models.refresh("trades", models.trades, store)
 
 
-def prices(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def prices(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored pool price after each swap."""
-    return Warehouse(spark, store).refresh("prices", Models.open(spark, data_dir).prices)
+    models = Models.open(spark, source)
+    return models.refresh("prices", models.prices, store)
 
 
-def bars_1min(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def bars_1min(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored minute bars of each pool."""
-    return Warehouse(spark, store).refresh("bars_1min", Models.open(spark, data_dir).minute_bars)
+    models = Models.open(spark, source)
+    return models.refresh("bars_1min", models.minute_bars, store)
 
 
-def bars_1h(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def bars_1h(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored hourly bars of each pool."""
-    return Warehouse(spark, store).refresh("bars_1h", Models.open(spark, data_dir).hourly_bars)
+    models = Models.open(spark, source)
+    return models.refresh("bars_1h", models.hourly_bars, store)
 
 
-def token_prices_1h(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def token_prices_1h(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored USD price of each token and hour."""
-    token_prices = Models.open(spark, data_dir).token_prices
-    return Warehouse(spark, store).refresh("token_prices_1h", token_prices)
+    models = Models.open(spark, source)
+    return models.refresh("token_prices_1h", models.token_prices, store)
 
 
-def execution_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+def execution_slippage(spark: SparkSession, source: Source) -> DataFrame:
     """What each trade paid beyond the pool price before it."""
-    return trading.execution_slippage(Models.open(spark, data_dir).trades)
+    return trading.execution_slippage(Models.open(spark, source).trades)
 
 
-def two_hop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_hop_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Each token's hourly price in its busiest pool, through WETH where need be."""
-    return pricing.two_hop_prices(Models.open(spark, data_dir).hourly_bars)
+    return pricing.two_hop_prices(Models.open(spark, source).hourly_bars)
 
 
-def v2_mid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def v2_mid_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The price of each constant-product pair after each update of its reserves."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     mids = pairs.mid_prices(models.since_floor("chain_logs"), models.pairs)
     return mids.select(pairs.MID_PRICE_COLUMNS)
 
 
-def robust_token_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_token_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Each token's hourly median price over all its pools and pairs."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     mids = pairs.mid_prices(models.since_floor("chain_logs"), models.pairs)
     in_pairs = pricing.usd_observations(mids, venue="pair_address")
     return pricing.robust_prices(models.observations.unionByName(in_pairs))
 
 
-def unified_trades(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def unified_trades(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored trades of pools and pairs together."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     in_pairs = pairs.pair_trades(
         models.since_floor("chain_logs"), models.since_floor("chain_transactions"), models.pairs
     )
@@ -95,62 +100,62 @@ def unified_trades(spark: SparkSession, data_dir: str, store: str | None = None)
     return Warehouse(spark, store).save_by_day("unified_trades", both, ["pool_address"])
 
 
-def pools_discovered(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def pools_discovered(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored table of every pool ever created, listed or not."""
-    extract = Extract(spark, data_dir)
+    extract = Extract.open(spark, source)
     registry = PoolRegistry(spark, Warehouse(spark, store).path("pool_registry"))
     registry.update(extract.read("chain_logs"), DateWindow(EARLIEST_DAY))
     return registry.pools(extract.read("pool_whitelist"))
 
 
-def decoded_events_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded_events_parity(spark: SparkSession, source: Source) -> DataFrame:
     """Where the decoded swaps and the vendor's decoding agree and disagree."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     return vendor_parity.compare_with_vendor(
-        models.swaps, models.since_floor("decoded_events"), models.extract.read("pool_whitelist")
+        models.swaps, models.since_floor("decoded_events"), models.pool_whitelist
     )
 
 
 def distinct_traders_approx(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, source: Source, store: str | None = None
 ) -> DataFrame:
     """Each pool's estimated distinct traders per day and to date, from stored daily sketches."""
-    sketches = reach.daily_trader_sketches(Models.open(spark, data_dir).trades)
+    sketches = reach.daily_trader_sketches(Models.open(spark, source).trades)
     stored = Warehouse(spark, store).save_by_day(
         "trader_sketches", sketches, ["pool_address"], date_column=DAY_COLUMN
     )
     return reach.trader_estimates(stored)
 
 
-def lp_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def lp_positions(spark: SparkSession, source: Source) -> DataFrame:
     """The liquidity positions in the listed pools."""
-    read = Extract(spark, data_dir).read
+    read = Extract.open(spark, source).read
     return liquidity.positions(
         read("chain_logs"), read("chain_transactions"), read("pool_whitelist")
     )
 
 
-def _pool_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = Models.open(spark, data_dir).with_closing_swaps()
+def _pool_states(spark: SparkSession, source: Source) -> DataFrame:
+    models = Models.open(spark, source).with_closing_swaps()
     return liquidity.pool_states(models.logged_swaps, models.pools, models.token_prices)
 
 
-def lp_position_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def lp_position_value(spark: SparkSession, source: Source) -> DataFrame:
     """The value, side and impermanent loss of each open liquidity position."""
-    return liquidity.position_values(lp_positions(spark, data_dir), _pool_states(spark, data_dir))
+    return liquidity.position_values(lp_positions(spark, source), _pool_states(spark, source))
 
 
-def lp_liquidity_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def lp_liquidity_depth(spark: SparkSession, source: Source) -> DataFrame:
     """How much liquidity stands in each price range of each pool, and in which token."""
-    return liquidity.liquidity_depth(lp_positions(spark, data_dir), _pool_states(spark, data_dir))
+    return liquidity.liquidity_depth(lp_positions(spark, source), _pool_states(spark, source))
 
 
-def lp_provider_stances(spark: SparkSession, data_dir: str) -> DataFrame:
+def lp_provider_stances(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each liquidity provider is positioned as a bull, as a bear or on both sides."""
-    return liquidity.provider_stances(lp_positions(spark, data_dir), _pool_states(spark, data_dir))
+    return liquidity.provider_stances(lp_positions(spark, source), _pool_states(spark, source))
 
 
-def lp_position_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def lp_position_owners(spark: SparkSession, source: Source) -> DataFrame:
     """The present owner of each position token, and the position that it stands for."""
-    read = Extract(spark, data_dir).read
+    read = Extract.open(spark, source).read
     return liquidity.position_owners(read("token_transfers"), read("chain_logs"))

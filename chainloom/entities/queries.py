@@ -6,60 +6,61 @@ from chainloom.entities import flows, history, network
 from chainloom.plans.models import Models
 from chainloom.plans.warehouse import Warehouse
 from chainloom.session import map_concurrently
+from chainloom.sources.extract import Source
 from chainloom.sources.scratch import materialize
 
 
 def entity_tags_normalize(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, source: Source, store: str | None = None
 ) -> DataFrame:
     """The stored tags of all providers in one spelling, one row per poll."""
-    polls = Models.open(spark, data_dir).polls
+    polls = Models.open(spark, source).polls
     return Warehouse(spark, store).save_by_day("entity_polls", polls, ["address"], "polled_at")
 
 
-def entity_labels_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_labels_current(spark: SparkSession, source: Source) -> DataFrame:
     """The category that most providers now give each address."""
-    return Models.open(spark, data_dir).labels
+    return Models.open(spark, source).labels
 
 
-def entity_token_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_token_flows(spark: SparkSession, source: Source) -> DataFrame:
     """What each category of tagged addresses moved on each day."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     return flows.category_flows(models.legs, history.tag_history(models.polls))
 
 
-def deposit_address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_address_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The untagged addresses that only forward to one exchange wallet."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     return flows.deposit_addresses(models.legs, materialize(models.labels))
 
 
-def holders_to_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+def holders_to_exchanges(spark: SparkSession, source: Source) -> DataFrame:
     """Daily transfers into exchanges, by how long their senders had held the token."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     legs = models.legs.drop("transaction_hash", "log_index", "block_number")
     legs, labels = map_concurrently(spark, materialize, [legs, models.labels])
     return flows.exchange_inflows_by_age(legs, labels)
 
 
-def _wallet_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _wallet_graph(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     """The moves between wallets, and the current labels."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     transactions = models.extract.read("chain_transactions")
     return network.wallet_moves(models.transfers, transactions, models.labels), models.labels
 
 
-def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Wallets grouped into likely entities by chains of transfers."""
-    moves, _ = _wallet_graph(spark, data_dir)
+    moves, _ = _wallet_graph(spark, source)
     return network.address_clusters(moves)
 
 
-def soft_label_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_label_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Soft categories for untagged wallets, spread from the tagged ones they deal with."""
-    return network.soft_labels(*_wallet_graph(spark, data_dir))
+    return network.soft_labels(*_wallet_graph(spark, source))
 
 
-def exploit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploit_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """The wallets that funds of known exploiters can have reached."""
-    return network.exploit_exposure(*_wallet_graph(spark, data_dir))
+    return network.exploit_exposure(*_wallet_graph(spark, source))

@@ -6,40 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.holdings import history, holders
 from chainloom.holdings.carry_forward import DailyBalances
+from chainloom.holdings.flow_classes import classify_transfers
 from chainloom.holdings.transfers import HOLDING, LEG_COLUMNS
 from chainloom.operators.placement import lookup
 from chainloom.plans.models import Models
 from chainloom.plans.warehouse import Warehouse
+from chainloom.sources.extract import Extract, Source
 from chainloom.sources.scratch import materialize
 from chainloom.sources.window import DateWindow
 
 
-def transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_legs(spark: SparkSession, source: Source) -> DataFrame:
     """Both signed legs of every transfer of a listed token."""
-    return Models.open(spark, data_dir).legs.select(LEG_COLUMNS)
+    return Models.open(spark, source).legs.select(LEG_COLUMNS)
 
 
-def balance_deltas(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def transfer_flow_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every token transfer as trading, liquidity, issuance or an outside flow, with its signer."""
+    read = Extract.open(spark, source).read
+    return classify_transfers(*map(read, ("token_transfers", "chain_logs", "chain_transactions")))
+
+
+def balance_deltas(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored daily change of each swapping address in each listed token."""
-    return Warehouse(spark, store).refresh("balance_deltas", Models.open(spark, data_dir).deltas)
+    models = Models.open(spark, source)
+    return models.refresh("balance_deltas", models.deltas, store)
 
 
-def balances(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def balances(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored hourly balances of the swapping addresses, rebuilt whole."""
-    warehouse = Warehouse(spark, store)
-    warehouse.write("balances", Models.open(spark, data_dir).balances, window=None)
-    return warehouse.read("balances")
+    models = Models.open(spark, source)
+    return models.refresh("balances", models.balances, store)
 
 
-def balance_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def balance_changes(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored history of every balance, one row per change."""
-    changes = history.balance_changes(Models.open(spark, data_dir).legs)
+    changes = history.balance_changes(Models.open(spark, source).legs)
     return Warehouse(spark, store).save_by_day("balance_changes", changes, HOLDING)
 
 
-def balance_snapshots(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def balance_snapshots(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored end-of-day holdings of every address."""
-    changes = materialize(history.daily_changes(Models.open(spark, data_dir).legs))
+    changes = materialize(history.daily_changes(Models.open(spark, source).legs))
     snapshots = history.daily_snapshots(changes).select(history.SNAPSHOT_COLUMNS)
     return Warehouse(spark, store).save_by_day(
         "balance_snapshots", snapshots, HOLDING, date_column="snapshot_date"
@@ -47,12 +55,12 @@ def balance_snapshots(spark: SparkSession, data_dir: str, store: str | None = No
 
 
 def balances_carry_forward(
-    spark: SparkSession, data_dir: str, store: str | None = None, first_run_days: int = 4
+    spark: SparkSession, source: Source, store: str | None = None, first_run_days: int = 4
 ) -> DataFrame:
     """Stored daily balances: seeded from history, run for some days, then continued to the end."""
-    models = Models.open(spark, data_dir)
-    warehouse = Warehouse(spark, store)
-    transfers = models.extract.read("token_transfers")
+    models = Models.open(spark, source)
+    warehouse = Warehouse(spark, store, models.window.start)
+    transfers = models.extract.with_history().read("token_transfers")
     folder, watchlist = warehouse.path("daily_balances"), lookup(models.watchlist)
     daily = DailyBalances(spark, folder, models.tokens, watchlist, warehouse.floor)
     handover = warehouse.floor + timedelta(days=first_run_days)
@@ -62,18 +70,18 @@ def balances_carry_forward(
     return daily.read()
 
 
-def token_whales(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_whales(spark: SparkSession, source: Source) -> DataFrame:
     """The top one percent of each token's holders."""
-    models = Models.open(spark, data_dir)
-    return holders.token_whales(models.legs, models.extract.read("pool_whitelist"))
+    models = Models.open(spark, source)
+    return holders.token_whales(models.legs, models.pool_whitelist)
 
 
-def holder_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def holder_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each day's new holders of a token keep holding it."""
-    changes = materialize(history.daily_changes(Models.open(spark, data_dir).legs))
+    changes = materialize(history.daily_changes(Models.open(spark, source).legs))
     return holders.holder_cohorts(changes)
 
 
-def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each address is new, active or inactive on each day."""
-    return holders.address_activity(Models.open(spark, data_dir).legs)
+    return holders.address_activity(Models.open(spark, source).legs)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.labels import conduct, quantiles, roles, verdict
+from chainloom.labels import backtest, conduct, quantiles, roles, verdict
 from chainloom.labels.verdict import SmartTraderRule
 from chainloom.plans.models import ALL_HISTORY, Models
+from chainloom.sources.extract import Source
 from chainloom.sources.scratch import materialize
 
 
@@ -15,52 +16,59 @@ def _metrics(models: Models, columns: list[str]) -> DataFrame:
 
 def quantile_labels(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     whale_rank: float = quantiles.WHALE_RANK,
     active_rank: float = quantiles.ACTIVE_RANK,
 ) -> DataFrame:
     """Each address's hourly ranks by size and activity, and whether they earn it a label."""
-    metrics = _metrics(Models.open(spark, data_dir), quantiles.RANK_INPUTS)
+    metrics = _metrics(Models.open(spark, source), quantiles.RANK_INPUTS)
     return quantiles.quantile_labels(metrics, whale_rank, active_rank)
 
 
-def label_cutoffs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_cutoffs_approx(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated portfolio sizes at which each hour's top half, tenth and hundredth begin."""
-    return quantiles.size_cutoffs(Models.open(spark, data_dir).returns)
+    return quantiles.size_cutoffs(Models.open(spark, source).returns)
 
 
 def smart_trader_verdict(
-    spark: SparkSession, data_dir: str, rule: SmartTraderRule = SmartTraderRule()
+    spark: SparkSession, source: Source, rule: SmartTraderRule = SmartTraderRule()
 ) -> DataFrame:
     """Whether each address is a smart trader in each hour, and if not, why."""
-    metrics = _metrics(Models.open(spark, data_dir), verdict.VERDICT_INPUTS)
+    metrics = _metrics(Models.open(spark, source), verdict.VERDICT_INPUTS)
     judged = verdict.with_verdict(quantiles.with_activity_rank(metrics), rule)
-    return judged.select("address", "block_timestamp", "is_smart", "failed_test")
+    return judged.select(verdict.VERDICT_COLUMNS)
 
 
-def label_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_validity_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """From when to when each address was a whale, active or smart."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     metrics = _metrics(models, verdict.VERDICT_INPUTS).where(quantiles.IS_RANKED)
-    ranked = quantiles.with_activity_rank(quantiles.with_size_rank(metrics))
-    return verdict.validity_intervals(verdict.with_verdict(ranked), models.last_hour)
+    return verdict.validity_intervals(verdict.with_labels(metrics), models.last_hour)
 
 
-def router_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_backtest(
+    spark: SparkSession, source: Source, rule: SmartTraderRule = SmartTraderRule()
+) -> DataFrame:
+    """How each hour's labelled addresses did over the next day, against all others."""
+    metrics = _metrics(Models.open(spark, source), backtest.BACKTEST_INPUTS)
+    return backtest.backtest(verdict.with_labels(metrics, rule))
+
+
+def router_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The callers of pools, and which of them are routers."""
-    return conduct.router_labels(Models.open(spark, data_dir).swaps)
+    return conduct.router_labels(Models.open(spark, source).swaps)
 
 
-def sandwich_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+def sandwich_bots(spark: SparkSession, source: Source) -> DataFrame:
     """The traders who trade just before and after others within a block."""
-    return conduct.sandwich_bots(Models.open(spark, data_dir).trades)
+    return conduct.sandwich_bots(Models.open(spark, source).trades)
 
 
-def wash_trade_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def wash_trade_flags(spark: SparkSession, source: Source) -> DataFrame:
     """The traders who reverse their own trades within minutes."""
-    return conduct.wash_trade_flags(Models.open(spark, data_dir).trades)
+    return conduct.wash_trade_flags(Models.open(spark, source).trades)
 
 
-def address_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_roles(spark: SparkSession, source: Source) -> DataFrame:
     """One table of who each address is and what it has done on chain, also before the floor."""
-    return roles.address_roles(Models.open(spark, data_dir, ALL_HISTORY))
+    return roles.address_roles(Models.open(spark, source, ALL_HISTORY))

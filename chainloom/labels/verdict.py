@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.times import HOUR
+from chainloom.labels.quantiles import with_activity_rank, with_size_rank
 from chainloom.operators.grid import run_number
 
 # The metrics that ranks and verdicts read.
@@ -14,6 +15,8 @@ VERDICT_INPUTS = """
     address block_timestamp n_obs value_usd turnover_ratio_24 alpha_24 beta_24 sharpe_24
 """.split()
 
+VERDICT_COLUMNS = ["address", "block_timestamp", "is_smart", "failed_test"]
+
 # Each label and the column that says whether an address holds it in an hour.
 LABEL_FLAGS = {"whale": "is_whale", "active": "is_active", "smart": "is_smart"}
 
@@ -50,6 +53,43 @@ def with_verdict(ranked_metrics: DataFrame, rule: SmartTraderRule = SmartTraderR
     return judged.withColumn("is_smart", F.isnull("failed_test"))
 
 
+def with_labels(metrics: DataFrame, rule: SmartTraderRule = SmartTraderRule()) -> DataFrame:
+    """Add both ranks and all ``LABEL_FLAGS`` to a stored table of hourly metrics."""
+    return with_verdict(with_activity_rank(with_size_rank(metrics)), rule)
+
+
+def label_runs(labelled: DataFrame, flags: Mapping[str, str] = LABEL_FLAGS) -> DataFrame:
+    """Each unbroken run of hours in which an address holds a label, by its first and final hour."""
+    labels = F.array(*(F.when(F.col(flag), label) for label, flag in flags.items()))
+    return (
+        labelled.select("address", "block_timestamp", F.explode(labels).alias("label"))
+        .where(F.isnotnull("label"))
+        .withColumn("run", run_number(["address", "label"], "block_timestamp", HOUR))
+        .transform(_spans, "block_timestamp", "block_timestamp")
+    )
+
+
+def joined_at(runs: DataFrame, edge: Column) -> DataFrame:
+    """Make one of each run that ends just before the hour ``edge`` and the one that begins there."""
+    reaches_edge = HOUR.shift("final_hour", 1) == edge
+    numbered = runs.withColumn("run", F.when(reaches_edge, edge).otherwise(runs["timestamp_from"]))
+    return _spans(numbered, "timestamp_from", "final_hour")
+
+
+def _spans(numbered: DataFrame, first: str, final: str) -> DataFrame:
+    spans = numbered.groupBy("address", "label", "run").agg(
+        F.min(first).alias("timestamp_from"), F.max(final).alias("final_hour")
+    )
+    return spans.drop("run")
+
+
+def as_intervals(runs: DataFrame, last_hour: Column) -> DataFrame:
+    """Add ``n_hours``, and ``timestamp_to``: the hour after the run, unless it is still open."""
+    timestamp_to = F.when(F.col("final_hour") < last_hour, HOUR.shift("final_hour", 1))
+    n_hours = HOUR.number("final_hour") - HOUR.number("timestamp_from") + 1
+    return runs.withColumns({"timestamp_to": timestamp_to, "n_hours": n_hours})
+
+
 def validity_intervals(
     labelled: DataFrame, last_hour: Column, flags: Mapping[str, str] = LABEL_FLAGS
 ) -> DataFrame:
@@ -57,23 +97,4 @@ def validity_intervals(
 
     ``timestamp_to`` is the hour after the run, or null if the label still holds in ``last_hour``.
     """
-    labels = F.array(*(F.when(F.col(flag), label) for label, flag in flags.items()))
-    held = ["address", "label"]
-    final_hour = F.col("final_hour")
-    return (
-        labelled.select("address", "block_timestamp", F.explode(labels).alias("label"))
-        .where(F.isnotnull("label"))
-        .withColumn("run", run_number(held, "block_timestamp", HOUR))
-        .groupBy(*held, "run")
-        .agg(
-            F.min("block_timestamp").alias("timestamp_from"),
-            F.max("block_timestamp").alias("final_hour"),
-            F.count("*").alias("n_hours"),
-        )
-        .select(
-            *held,
-            "timestamp_from",
-            F.when(final_hour < last_hour, HOUR.shift(final_hour, 1)).alias("timestamp_to"),
-            "n_hours",
-        )
-    )
+    return as_intervals(label_runs(labelled, flags), last_hour).drop("final_hour")

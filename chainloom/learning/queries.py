@@ -10,47 +10,48 @@ from chainloom.learning.clusters import TraderClusters
 from chainloom.learning.store import ModelStore
 from chainloom.plans.models import Models
 from chainloom.plans.warehouse import Warehouse
+from chainloom.sources.extract import Source
 from chainloom.sources.scratch import materialize
 from chainloom.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.trader_features(Models.open(spark, data_dir).trades)
+def _features(spark: SparkSession, source: Source) -> DataFrame:
+    return features.trader_features(Models.open(spark, source).trades)
 
 
 def _model_store(spark: SparkSession, store: str | None, name: str) -> ModelStore:
     return ModelStore(spark, Warehouse(spark, store).path(f"models/{name}"))
 
 
-def trader_features(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def trader_features(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored behavioural features of each trader."""
     table = KeyedTable(spark, Warehouse(spark, store).path("trader_features"), ["trader"], shards=1)
-    table.replace(_features(spark, data_dir), rebalance=False)
+    table.replace(_features(spark, source), rebalance=False)
     return table.read()
 
 
-def feature_quantiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def feature_quantiles(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Each trader's decile in each feature; the cut points are stored."""
-    traders = materialize(_features(spark, data_dir))
+    traders = materialize(_features(spark, source))
     cut_points = features.fit_deciles(traders)
     _model_store(spark, store, "deciles").save(cut_points)
     return features.assign_deciles(traders, cut_points)
 
 
-def trader_clusters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def trader_clusters(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Each trader's cluster of like-behaving traders; the model is stored."""
-    traders = materialize(_features(spark, data_dir))
+    traders = materialize(_features(spark, source))
     clusters = TraderClusters.fit(traders)
     clusters.save(_model_store(spark, store, "clusters"))
     return clusters.assign(traders)
 
 
-def entity_classifier(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def entity_classifier(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """A predicted category for each trader; the model is stored with its held-out accuracy."""
-    labels = Models.open(spark, data_dir).labels
-    traders = materialize(classifier.labelled_traders(_features(spark, data_dir), labels))
+    labels = Models.open(spark, source).labels
+    traders = materialize(classifier.labelled_traders(_features(spark, source), labels))
     model = classifier.CategoryClassifier.fit(traders)
     predictions = model.predict(traders)
     accuracy = classifier.accuracy_by_category(predictions)
@@ -62,10 +63,10 @@ def entity_classifier(spark: SparkSession, data_dir: str, store: str | None = No
 
 
 def trader_anomaly_scores(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, source: Source, store: str | None = None
 ) -> DataFrame:
     """How unusual each trader is; the model is stored."""
-    traders = materialize(_features(spark, data_dir))
+    traders = materialize(_features(spark, source))
     model = AnomalyModel.fit(traders)
     model.save(_model_store(spark, store, "anomalies"))
     return model.score(traders)

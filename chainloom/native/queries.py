@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.native import staking, traces, transactions, validation
-from chainloom.sources.extract import Extract
+from chainloom.sources.extract import Extract, Source
 
 
-def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Each signer's daily successes, failures, fees and coin sent."""
-    read = Extract(spark, data_dir).read
+    read = Extract.open(spark, source).read
     return transactions.daily_outcomes(read("chain_transactions"), read("chain_receipts"))
 
 
-def native_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """All coin that really moved, internal calls included."""
-    read = Extract(spark, data_dir).read
+    read = Extract.open(spark, source).read
     return traces.native_transfers(read("chain_traces"), read("chain_receipts"))
 
 
-def native_balance_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_balance_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each recorded coin balance follows from the one before it."""
-    read = Extract(spark, data_dir).read
+    read = Extract.open(spark, source).read
     movements = validation.coin_movements(
         read("chain_traces"),
         read("chain_receipts"),
@@ -30,14 +30,14 @@ def native_balance_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_balances(read("accounts_state"), movements)
 
 
-def staker_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+def staker_withdrawals(spark: SparkSession, source: Source) -> DataFrame:
     """The stakers, ranked by their payouts."""
-    return staking.stakers(Extract(spark, data_dir).read("chain_blocks"))
+    return staking.stakers(Extract.open(spark, source).read("chain_blocks"))
 
 
-def contract_deployers(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_deployers(spark: SparkSession, source: Source) -> DataFrame:
     """Who deploys contracts, and how much those are used."""
-    read = Extract(spark, data_dir).read
+    read = Extract.open(spark, source).read
     return traces.contract_deployers(
         read("chain_traces"), read("chain_receipts"), read("chain_logs")
     )

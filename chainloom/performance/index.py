@@ -1,11 +1,10 @@
 """A synthetic index that follows the best traders, chosen anew at every midnight."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions.chain import sum_or_zero
 from chainloom.functions.times import DAY, HOUR
-from chainloom.operators.ordered import OrderedRows, running_sum
 from chainloom.operators.placement import broadcast_if_small
 from chainloom.operators.ranks import top_rows
 
@@ -22,15 +21,25 @@ def _is_midnight() -> Column:
     return F.col("block_timestamp") == DAY.floor("block_timestamp")
 
 
-def index_members(metrics: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
-    """The ``size`` candidates with the best Sharpe ratio at each midnight, by what was known then.
+def candidates(metrics: DataFrame) -> DataFrame:
+    """Who may be chosen at each midnight, by what was known then.
 
-    The ratio is rounded so that rounding noise can't order equals; the smaller address wins ties.
+    The Sharpe ratio is rounded so that rounding noise can't order equals.
     """
-    candidates = metrics.where(_is_midnight() & F.expr(IS_CANDIDATE)).selectExpr(
-        "block_timestamp AS rebalanced_at", "address", "round(sharpe_24, 6) AS sharpe_24"
+    return metrics.where(_is_midnight() & F.expr(IS_CANDIDATE)).selectExpr(
+        "block_timestamp AS rebalanced_at", "address", "round(sharpe_24, 6) AS sharpe_24", "beta_24"
     )
-    members = top_rows(candidates, ["rebalanced_at"], [F.desc("sharpe_24")], "address", size)
+
+
+def holding_period() -> Column:
+    """For an hour, ``rebalanced_at``: the last midnight strictly before it."""
+    return DAY.floor(HOUR.shift("block_timestamp", -1)).alias("rebalanced_at")
+
+
+def index_members(metrics: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
+    """Each midnight's ``size`` candidates with the best Sharpe ratio; ties go by address."""
+    eligible = candidates(metrics).drop("beta_24")
+    members = top_rows(eligible, ["rebalanced_at"], [F.desc("sharpe_24")], "address", size)
     return members.withColumn("n_members", F.expr("count(*) OVER (PARTITION BY rebalanced_at)"))
 
 
@@ -39,20 +48,19 @@ def index_levels(returns: DataFrame, members: DataFrame, first_hour: Column) ->
     growth = F.expr("avg(IF(n_members IS NULL, NULL, exp(coalesce(logret, 0))))")
     hours = (
         returns.where(F.col("block_timestamp") > DAY.ceil(first_hour))
-        .withColumn("rebalanced_at", DAY.floor(HOUR.shift("block_timestamp", -1)))
+        .withColumn("rebalanced_at", holding_period())
         .join(broadcast_if_small(members.select(*MEMBER_KEY, "n_members")), MEMBER_KEY, "left")
         .groupBy("block_timestamp", "rebalanced_at")
         .agg(F.count("n_members").alias("n_members"), F.coalesce(growth, F.lit(1)).alias("growth"))
     )
-    chained = OrderedRows.of(hours, [], ["block_timestamp"]).measure(
-        log_level=running_sum(F.ln("growth"))
-    )
-    return chained.rows.selectExpr(
+    # There is one row per hour, so history bounds this window.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("block_timestamp")
+    return hours.withColumn("chained", F.product("growth").over(so_far)).selectExpr(
         "block_timestamp",
         "rebalanced_at",
         "n_members",
         "growth - 1 AS index_return",
-        f"{BASE_LEVEL} * exp(log_level) AS index_level",
+        f"{BASE_LEVEL} * chained AS index_level",
     )
 
 

@@ -1,78 +1,95 @@
 """Performance queries over an extract. Those that keep a table put it in the folder ``store``."""
 
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.dex import pricing, trades
 from chainloom.performance import basket, cost_basis, flows, index, intraday, portfolio, trailing
+from chainloom.performance import profiles as profiled
+from chainloom.performance.leaderboard import leaderboard
 from chainloom.performance.time_weighted import time_weighted_returns
+from chainloom.plans.label_run import RunRequest, build_tables
 from chainloom.plans.models import SIGNER_OPTIONS, ModelOptions, Models
 from chainloom.plans.warehouse import Warehouse
+from chainloom.session import map_concurrently
+from chainloom.sources.extract import Extract, Inputs, Source
 from chainloom.sources.scratch import materialize
 
+# The floor and the periods of the standing leaderboard report.
+LEADERBOARD_FLOOR = date(2026, 9, 22)
+LEADERBOARD_PERIODS = (
+    (datetime(2026, 9, 21, tzinfo=UTC), datetime(2026, 9, 25, 6, tzinfo=UTC)),
+    (datetime(2026, 9, 27, tzinfo=UTC), datetime(2026, 9, 30, tzinfo=UTC)),
+)
+
 
-def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's hourly value and log return, net of flows, beside the benchmark's."""
-    return Models.open(spark, data_dir).returns
+    return Models.open(spark, source).returns
 
 
-def smart_traders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def smart_traders(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The stored hourly labels: trailing return, alpha, beta, Sharpe, Sortino and turnover."""
-    return Warehouse(spark, store).refresh("smart_traders", Models.open(spark, data_dir).metrics)
+    models = Models.open(spark, source)
+    return models.refresh("smart_traders", models.metrics, store)
 
 
 def smart_signers_hourly(
-    spark: SparkSession, data_dir: str, options: ModelOptions = SIGNER_OPTIONS
+    spark: SparkSession, source: Source, options: ModelOptions = SIGNER_OPTIONS
 ) -> DataFrame:
     """The hourly labels for signers, with hourly flows, carried prices and a pairwise beta."""
-    return Models.open(spark, data_dir, options).metrics
+    return Models.open(spark, source, options).metrics
 
 
-def volatility_var(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_var(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's trailing volatility and value at risk."""
-    return trailing.volatility_and_var(Models.open(spark, data_dir).returns)
+    return trailing.volatility_and_var(Models.open(spark, source).returns)
 
 
-def diversification(spark: SparkSession, data_dir: str) -> DataFrame:
+def diversification(spark: SparkSession, source: Source) -> DataFrame:
     """How widely each address spreads its holdings in each hour."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     return portfolio.diversification(models.balances, models.tokens)
 
 
-def market_weighted_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_weighted_alpha(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's alpha and beta against a size-weighted basket of all tokens."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     market = basket.basket_returns(models.balances, models.tokens)
     return basket.market_alpha(models.returns, market)
 
 
-def _legs_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    models = Models.open(spark, data_dir)
+def _legs_and_marks(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    models = Models.open(spark, source)
     return models.watched_legs.drop("counterparty"), materialize(models.marks)
 
 
-def flows_valued_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def flows_valued_asof(spark: SparkSession, source: Source) -> DataFrame:
     """Every deposit and withdrawal of a swapping address at the price of its moment."""
-    return flows.valued_flows(*_legs_and_marks(spark, data_dir)).select(flows.FLOW_COLUMNS)
+    return flows.valued_flows(*_legs_and_marks(spark, source)).select(flows.FLOW_COLUMNS)
 
 
-def pnl_net_of_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_net_of_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's daily change in value less its deposits and withdrawals."""
-    return flows.daily_pnl(*_legs_and_marks(spark, data_dir)).select(flows.PNL_COLUMNS)
+    return flows.daily_pnl(*_legs_and_marks(spark, source)).select(flows.PNL_COLUMNS)
 
 
-def modified_dietz_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def modified_dietz_return(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's daily return with flows weighted by how long they were held."""
-    return flows.modified_dietz(flows.daily_pnl(*_legs_and_marks(spark, data_dir)))
+    return flows.modified_dietz(flows.daily_pnl(*_legs_and_marks(spark, source)))
 
 
-def true_time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def true_time_weighted_return(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's daily return, chained over the periods between its flows."""
-    return time_weighted_returns(*_legs_and_marks(spark, data_dir))
+    return time_weighted_returns(*_legs_and_marks(spark, source))
 
 
-def pnl_1min(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_1min(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's mark-to-market profit by the minute, with its running total."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     return intraday.minute_pnl(models.watched_legs, intraday.minute_moves(models.minute_bars))
 
 
@@ -80,22 +97,36 @@ def _fills(models: Models) -> DataFrame:
     return cost_basis.fills(trades.oriented_swaps(models.swaps, models.pools))
 
 
-def realized_pnl_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_pnl_fifo(spark: SparkSession, source: Source) -> DataFrame:
     """The profit of each sale against the trader's oldest purchases."""
-    return cost_basis.realized_fifo(_fills(Models.open(spark, data_dir)))
+    return cost_basis.realized_fifo(_fills(Models.open(spark, source)))
 
 
-def realized_pnl_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_pnl_average_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Each trader's realised profit in each token on a moving average cost."""
-    return cost_basis.realized_average_cost(_fills(Models.open(spark, data_dir)))
+    return cost_basis.realized_average_cost(_fills(Models.open(spark, source)))
 
 
-def unrealized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrealized_pnl(spark: SparkSession, source: Source) -> DataFrame:
     """Each trader's unsold purchases at the latest price."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, source)
     return cost_basis.unrealized_fifo(_fills(models), pricing.final_marks(models.observations))
 
 
+def trader_leaderboard(
+    spark: SparkSession,
+    source: Source,
+    store: str | None = None,
+    periods: Sequence[tuple[datetime, datetime]] = LEADERBOARD_PERIODS,
+) -> DataFrame:
+    """The traders of each period by realised profit. A store without trades gets them first."""
+    warehouse = Warehouse(spark, store, Inputs.of(source).floor or LEADERBOARD_FLOOR)
+    if not warehouse.has("trades"):
+        build_tables(Extract.open(spark, source), warehouse, RunRequest(select=["+trades"]))
+    boards = map_concurrently(spark, lambda period: leaderboard(warehouse, *period), periods)
+    return reduce(DataFrame.union, boards)
+
+
 def _stored_members(models: Models, store: str | None, size: int) -> DataFrame:
     return Warehouse(models.extract.spark, store).save_by_day(
         "index_members", index.index_members(models.metrics, size), ["rank"], "rebalanced_at"
@@ -103,23 +134,36 @@ def _stored_members(models: Models, store: str | None, size: int) -> DataFrame:
 
 
 def index_members(
-    spark: SparkSession, data_dir: str, store: str | None = None, size: int = index.INDEX_SIZE
+    spark: SparkSession, source: Source, store: str | None = None, size: int = index.INDEX_SIZE
 ) -> DataFrame:
     """The stored members of the trader index at each rebalance."""
-    return _stored_members(Models.open(spark, data_dir, SIGNER_OPTIONS), store, size)
+    return _stored_members(Models.open(spark, source, SIGNER_OPTIONS), store, size)
 
 
 def trader_index(
-    spark: SparkSession, data_dir: str, store: str | None = None, size: int = index.INDEX_SIZE
+    spark: SparkSession, source: Source, store: str | None = None, size: int = index.INDEX_SIZE
 ) -> DataFrame:
     """The hourly level of an index of the ``size`` best signers; its members are stored."""
-    models = Models.open(spark, data_dir, SIGNER_OPTIONS)
+    models = Models.open(spark, source, SIGNER_OPTIONS)
     members = _stored_members(models, store, size)
     return index.index_levels(models.returns, members, models.first_hour)
 
 
-def index_rebalance(spark: SparkSession, data_dir: str, size: int = index.INDEX_SIZE) -> DataFrame:
+def index_rebalance(spark: SparkSession, source: Source, size: int = index.INDEX_SIZE) -> DataFrame:
     """The token weights that follow the trader index, and their change at each rebalance."""
-    models = Models.open(spark, data_dir, SIGNER_OPTIONS)
+    models = Models.open(spark, source, SIGNER_OPTIONS)
     members = materialize(index.index_members(models.metrics, size))
     return index.rebalance_weights(models.balances, members, models.last_hour)
+
+
+def index_user_profiles(
+    spark: SparkSession, source: Source, store: str | None = None, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Every profile's own index of signers; the hourly metrics and the members are stored."""
+    if profiles is None:
+        profiles = spark.createDataFrame(profiled.STANDARD_PROFILES, profiled.PROFILE_SCHEMA)
+    profiles, save = materialize(profiles), Warehouse(spark, store).save_by_day
+    metrics = save("smart_signers_hourly", smart_signers_hourly(spark, source), ["address"])
+    chosen = profiled.profile_members(metrics, profiles)
+    members = save("profile_members", chosen, ["profile", "rank"], "rebalanced_at")
+    return profiled.profile_levels(metrics, members, profiles)

@@ -6,7 +6,7 @@ the stored tables before it and replaces whole days, so any run can be repeated.
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import cached_property
 
@@ -17,7 +17,7 @@ from chainloom.holdings import balances, transfers
 from chainloom.operators.placement import spread
 from chainloom.performance import portfolio, trailing
 from chainloom.plans.models import ModelOptions
-from chainloom.plans.warehouse import MODEL_TABLES, STAGES, Warehouse
+from chainloom.plans.warehouse import MODEL_TABLES, STAGES, Warehouse, selected_tables
 from chainloom.session import map_concurrently
 from chainloom.settings import LOOKBACK_DAYS
 from chainloom.sources.extract import Extract
@@ -54,11 +54,18 @@ class RunRequest:
     """With either bound given, the days in ``[start, end)`` are rebuilt and no lookback applies."""
     run_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     lookback_days: int = LOOKBACK_DAYS
+    select: Sequence[str] = tuple(MODEL_TABLES)
+    """The models to rebuild: ``name``, ``+name`` with its upstream, ``name+`` with its downstream."""
 
     def __post_init__(self) -> None:
         if unknown := set(self.stages) - set(STAGES):
             raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
 
+    def tables(self) -> set[str]:
+        """The selected models of the requested stages."""
+        selected = set().union(*map(selected_tables, self.select))
+        return {name for name in selected if MODEL_TABLES[name].stage in self.stages}
+
     def window(self, floor: date, is_first_build: bool = False) -> DateWindow:
         """The days to rebuild. A table's first build covers all days, like a full refresh."""
         if self.start or self.end or self.full_refresh or is_first_build:
@@ -143,28 +150,31 @@ def build_tables(
     request: RunRequest,
     options: ModelOptions = ModelOptions(),
 ) -> dict[str, DateWindow]:
-    """Rebuild the tables of the requested stages, in order; returns the window of each.
+    """Rebuild the requested tables, each after those that feed it; returns the window of each.
 
     Only the bronze stage reads the extract. An error stops the run with all earlier tables stored.
     """
     builder = TableBuilder(extract, warehouse, options)
 
     def build(name: str) -> tuple[str, DateWindow]:
-        # A running balance depends on every earlier day, so it is always rebuilt whole.
-        is_cumulative = name == "balances"
-        asked = request.window(warehouse.floor, is_first_build=not warehouse.table(name).exists)
-        window = DateWindow(warehouse.floor) if is_cumulative else asked
+        asked = request.window(warehouse.floor, is_first_build=not warehouse.has(name))
+        window = DateWindow(warehouse.floor) if MODEL_TABLES[name].is_cumulative else asked
         log.info("building %s for %s", name, window)
-        replaced = None if is_cumulative or request.full_refresh else window
+        replaced = None if request.full_refresh else window
         with scratch_scope():
             warehouse.write(name, builder.rows(name, window), replaced, request.run_at)
         return name, window
 
-    if "bronze" in request.stages:
+    tables = request.tables()
+    warehouse.require_settings(
+        replace(options, floor=warehouse.floor).as_record(),
+        replaces_all=request.full_refresh and tables == set(MODEL_TABLES),
+    )
+    if any(MODEL_TABLES[name].stage == "bronze" for name in tables):
         warehouse.load_whitelists(extract)
     windows: dict[str, DateWindow] = {}
     for step in BUILD_STEPS:
-        wanted = [name for name in step if MODEL_TABLES[name].stage in request.stages]
+        wanted = [name for name in step if name in tables]
         windows.update(map_concurrently(warehouse.spark, build, wanted))
     return windows
 
@@ -181,7 +191,7 @@ def run_labels(
     with scratch_scope():
         report = RunReport(windows, warehouse.check().collect())
     for check in report.failures:
-        log.error("%s.%s fails %s: %d failures", *check[:4])
+        log.error("%s.%s fails %s: %s failures", *check[:4])
     if report.ok and publish:
         publish(report)
     return report

@@ -1,10 +1,10 @@
-"""How the core models derive from the raw tables, for queries that start from an extract."""
+"""The core models for queries: derived from the raw tables, or read from a built store."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -16,11 +16,13 @@ from chainloom.entities import tags
 from chainloom.functions.times import DAY, HOUR, Grain
 from chainloom.holdings import balances, transfers
 from chainloom.operators.grid import table_max, table_min
-from chainloom.operators.placement import lookup
+from chainloom.operators.placement import lookup, spread
 from chainloom.performance import portfolio, trailing
+from chainloom.plans.warehouse import Warehouse
 from chainloom.session import map_concurrently
 from chainloom.settings import BENCHMARK_SYMBOL, FLOOR
-from chainloom.sources.extract import Extract
+from chainloom.sources.extract import Extract, Inputs, Source
+from chainloom.sources.journal import Record
 from chainloom.sources.scratch import materialize
 from chainloom.sources.window import EARLIEST_DAY, DateWindow
 
@@ -45,6 +47,11 @@ class ModelOptions:
         if self.delta_grain not in (HOUR, DAY):
             raise ValueError("balances are hourly, so flows must be summed by hour or by day")
 
+    def as_record(self) -> Record:
+        """These options as a store records them."""
+        spelled = {"floor": str(self.floor), "delta_grain": self.delta_grain.name}
+        return vars(self) | spelled | {"roles": sorted(self.roles)}
+
     def valuation_prices(self, token_prices: DataFrame, deltas: DataFrame) -> DataFrame:
         """The hourly prices at which the balances built from ``deltas`` are valued."""
         if not self.carry_prices:
@@ -72,14 +79,30 @@ class Models:
     def __init__(self, extract: Extract, options: ModelOptions = ModelOptions()) -> None:
         self.extract = extract
         self.options = options
-        self.window = DateWindow(options.floor)
-
-    @classmethod
-    def open(
-        cls, spark: SparkSession, data_dir: str, options: ModelOptions = ModelOptions()
-    ) -> Models:
-        """The models of the extract in ``data_dir``."""
-        return cls(Extract(spark, data_dir), options)
+        self.window = (extract.days or DateWindow(options.floor)).not_before(options.floor)
+
+    @staticmethod
+    def open(spark: SparkSession, source: Source, options: ModelOptions = ModelOptions()) -> Models:
+        """The models of ``source``, from its store as far as that was built for ``options``."""
+        inputs, extract = Inputs.of(source), Extract.open(spark, source)
+        if not inputs.tables:
+            return Models(extract, replace(options, floor=inputs.floor or options.floor))
+        warehouse = Warehouse(spark, inputs.tables)
+        if not warehouse.is_built:
+            raise FileNotFoundError(f"no run has built all tables in {inputs.tables}")
+        stored_floor = date.fromisoformat(warehouse.settings["floor"])
+        floor = inputs.floor or (options.floor if options == ALL_HISTORY else stored_floor)
+        options = replace(options, floor=floor)
+        if floor < stored_floor:
+            return Models(extract, options)
+        kind = StoredModels if options.as_record() == warehouse.settings else StoredSwapModels
+        return kind(extract, options, warehouse)
+
+    def refresh(self, name: str, rows: DataFrame, store: str | None) -> DataFrame:
+        """Replace these days of the model table ``name`` in ``store``, and return them as stored."""
+        warehouse = Warehouse(self.extract.spark, store, self.options.floor)
+        warehouse.write(name, rows, self.window)
+        return warehouse.read(name, self.window)
 
     def since_floor(self, table: str) -> DataFrame:
         """A raw table from the floor on."""
@@ -91,18 +114,19 @@ class Models:
         return listings.listed_tokens(self.extract.read("token_whitelist"))
 
     @cached_property
-    def _pool_whitelist(self) -> DataFrame:
+    def pool_whitelist(self) -> DataFrame:
+        """The listed pools as they were given."""
         return self.extract.read("pool_whitelist")
 
     @cached_property
     def pools(self) -> DataFrame:
         """The listed pools with both their tokens."""
-        return listings.listed_pools(self._pool_whitelist, self.tokens)
+        return listings.listed_pools(self.pool_whitelist, self.tokens)
 
     @cached_property
     def pairs(self) -> DataFrame:
         """The constant-product pairs of two listed tokens."""
-        return pairs.listed_pairs(self.extract.read("chain_logs"), self.tokens)
+        return pairs.listed_pairs(self.extract.with_history().read("chain_logs"), self.tokens)
 
     @cached_property
     def signers(self) -> DataFrame:
@@ -113,7 +137,7 @@ class Models:
     def swaps(self) -> DataFrame:
         """Each swap of a listed pool from the floor on, with its signer."""
         logs, transactions = self.since_floor("chain_logs"), self.since_floor("chain_transactions")
-        return swaps.decode_swaps(logs, transactions, self._pool_whitelist)
+        return swaps.decode_swaps(logs, transactions, self.pool_whitelist)
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -141,7 +165,7 @@ class Models:
 
         Enough for all that neither can change, such as last prices.
         """
-        logs = swaps.swap_logs(self.since_floor("chain_logs"), self._pool_whitelist)
+        logs = swaps.swap_logs(self.since_floor("chain_logs"), self.pool_whitelist)
         return swaps.unsigned_swaps(swaps.parse_swaps(logs))
 
     @cached_property
@@ -234,7 +258,7 @@ class Models:
     @cached_property
     def polls(self) -> DataFrame:
         """What each provider said about each address at each poll."""
-        return tags.normalize_tags(self.extract.read("entity_tags"))
+        return tags.normalize_tags(self.extract.with_history().read("entity_tags"))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -268,3 +292,57 @@ class Models:
             "balances": shared.balances,
             "smart_traders": shared.metrics,
         }
+
+
+def _stored(name: str) -> cached_property:
+    return cached_property(lambda models: models.warehouse.read(name, models.window))
+
+
+class StoredSwapModels(Models):
+    """Models whose swaps and prices, on which no option bears, come from a built store."""
+
+    def __init__(self, extract: Extract, options: ModelOptions, warehouse: Warehouse) -> None:
+        super().__init__(extract, options)
+        self.warehouse = warehouse
+
+    tokens = cached_property(lambda models: models.warehouse.tokens())
+    pool_whitelist = cached_property(lambda models: models.warehouse.seed("pool_whitelist").read())
+    swaps = _stored("decode_swaps")
+    logged_swaps = _stored("decode_swaps")
+    trades = _stored("trades")
+    prices = _stored("prices")
+    _logged_prices = _stored("prices")
+    minute_bars = _stored("bars_1min")
+    hourly_bars = _stored("bars_1h")
+    token_prices = _stored("token_prices_1h")
+
+    def refresh(self, name: str, rows: DataFrame, store: str | None) -> DataFrame:
+        """As for any models, but the store that is being read is left to its runs."""
+        return rows if store == self.warehouse.folder else super().refresh(name, rows, store)
+
+
+class StoredModels(StoredSwapModels):
+    """Models that all come from a store, which was built with the same options."""
+
+    deltas = _stored("balance_deltas")
+    metrics = _stored("smart_traders")
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        """The stored holdings, partitioned by address like freshly built ones."""
+        return spread(self.warehouse.read("balances", self.window), "address")
+
+    @property
+    def first_hour(self) -> Column:
+        """The first stored hour of the window."""
+        return table_min(self.metrics, "block_timestamp")
+
+    @property
+    def last_hour(self) -> Column:
+        """The last stored hour of the window."""
+        return table_max(self.metrics, "block_timestamp")
+
+    @cached_property
+    def _grid_inputs(self) -> tuple[DataFrame, DataFrame]:
+        all_prices = self.warehouse.read("token_prices_1h")
+        return self.deltas, self.options.valuation_prices(all_prices, self.metrics)

@@ -6,34 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.plans.backfill import PriceBackfill
-from chainloom.plans.label_run import RunRequest, run_labels
+from chainloom.plans.documentation import describe_models
+from chainloom.plans.label_run import RunRequest, build_tables, run_labels
 from chainloom.plans.warehouse import Warehouse
 from chainloom.settings import FLOOR
-from chainloom.sources.extract import Extract
+from chainloom.sources.extract import Extract, Inputs, Source
+from chainloom.sources.tables import KeyedTable
 from chainloom.sources.window import DateWindow
 
 # The days that the first load of the price tables covers.
 INITIAL_LOAD = DateWindow(FLOOR, date(2026, 10, 1))
 
 
+def _extract_and_store(
+    spark: SparkSession, source: Source, store: str | None
+) -> tuple[Extract, Warehouse]:
+    return Extract.open(spark, source), Warehouse(spark, store, Inputs.of(source).floor or FLOOR)
+
+
 def label_run_full_refresh(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, source: Source, store: str | None = None
 ) -> DataFrame:
     """Rebuild and test all nine tables; returns the hourly labels and whether all tests passed."""
-    warehouse = Warehouse(spark, store)
-    report = run_labels(Extract(spark, data_dir), warehouse, RunRequest(full_refresh=True))
+    extract, warehouse = _extract_and_store(spark, source, store)
+    report = run_labels(extract, warehouse, RunRequest(full_refresh=True))
     return warehouse.read("smart_traders").withColumn("run_ok", F.lit(report.ok))
 
 
+def model_catalog(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
+    """The stored catalogue of the nine tables' columns. A store without them is built first."""
+    extract, warehouse = _extract_and_store(spark, source, store)
+    if not warehouse.is_built:
+        build_tables(extract, warehouse, RunRequest(full_refresh=True))
+    catalog = KeyedTable(spark, warehouse.path("catalog"), ["table_name", "column_name"], shards=1)
+    catalog.replace(describe_models(warehouse))
+    return catalog.read()
+
+
 def backfill_batched(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     store: str | None = None,
     window: DateWindow = INITIAL_LOAD,
     days_per_batch: int = 3,
 ) -> DataFrame:
     """Backfill the price tables: one trial batch, then a new start that does all the others."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse(spark, store)
+    extract, warehouse = _extract_and_store(spark, source, store)
     PriceBackfill(extract, warehouse).run(window, days_per_batch, max_batches=1)
     resumed = PriceBackfill(extract, warehouse)
     resumed.run(window, days_per_batch)

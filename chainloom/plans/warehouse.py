@@ -1,9 +1,11 @@
-"""The nine stored model tables: their stages, their layout and their data tests."""
+"""The nine stored model tables: their stages, inputs, layout, descriptions and data tests."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from chainloom.quality.checks import TableChecks, run_checks
 from chainloom.session import map_concurrently
 from chainloom.settings import FLOOR
 from chainloom.sources.extract import Extract
+from chainloom.sources.journal import Journal, Record
 from chainloom.sources.scratch import scratch_path
 from chainloom.sources.seeds import SEED_KEYS
 from chainloom.sources.tables import DayTable, KeyedTable
@@ -24,6 +27,8 @@ AUDIT_COLUMN = "inserted_at"
 
 STAGES = ("bronze", "silver", "gold")
 
+_DESCRIPTIONS = json.loads(resources.files(__package__).joinpath("descriptions.json").read_text())
+
 
 @dataclass(frozen=True)
 class ModelTable:
@@ -32,6 +37,10 @@ class ModelTable:
     stage: str
     cluster_by: list[str]
     checks: TableChecks
+    inputs: Sequence[str] = ()
+    """The model tables that it is built from."""
+    is_cumulative: bool = False
+    """Whether each day depends on all earlier ones, so that it is always rebuilt whole."""
 
 
 def _checks(not_null: str, unique: str = "", **accepted_values: list[str]) -> TableChecks:
@@ -46,11 +55,13 @@ MODEL_TABLES = {
     ),
     "balance_deltas": ModelTable(
         stage="bronze",
+        inputs=["decode_swaps"],
         cluster_by=["address", "token_address"],
         checks=_checks(not_null="address token_address n_transfers"),
     ),
     "trades": ModelTable(
         stage="silver",
+        inputs=["decode_swaps"],
         cluster_by=["pool_address"],
         checks=_checks(
             not_null="swap_id dex pool_address fee_tier trader amount_in amount_out",
@@ -60,31 +71,38 @@ MODEL_TABLES = {
     ),
     "prices": ModelTable(
         stage="silver",
+        inputs=["trades"],
         cluster_by=["pool_address"],
         checks=_checks(not_null="swap_id pool_address token1_per_token0", unique="swap_id"),
     ),
     "bars_1min": ModelTable(
         stage="silver",
+        inputs=["prices"],
         cluster_by=["pool_address"],
         checks=_checks(not_null="bar_id pool_address n_swaps", unique="bar_id"),
     ),
     "bars_1h": ModelTable(
         stage="silver",
+        inputs=["prices"],
         cluster_by=["pool_address"],
         checks=_checks(not_null="bar_id pool_address", unique="bar_id"),
     ),
     "token_prices_1h": ModelTable(
         stage="silver",
+        inputs=["bars_1h"],
         cluster_by=["token_address"],
         checks=_checks(not_null="token_address price_usd"),
     ),
     "balances": ModelTable(
         stage="silver",
+        inputs=["balance_deltas", "token_prices_1h"],
+        is_cumulative=True,
         cluster_by=["address"],
         checks=_checks(not_null="balance_id address token_address", unique="balance_id"),
     ),
     "smart_traders": ModelTable(
         stage="gold",
+        inputs=["balances", "token_prices_1h"],
         cluster_by=["address"],
         checks=_checks(not_null="trader_hour_id address n_obs", unique="trader_hour_id"),
     ),
@@ -93,6 +111,19 @@ MODEL_TABLES = {
 MODEL_CHECKS = {name: model.checks for name, model in MODEL_TABLES.items()}
 
 
+def selected_tables(selector: str) -> set[str]:
+    """The table ``name``; ``+name`` adds all that feed it, and ``name+`` all that it feeds."""
+    name = selector.strip("+")
+    if name not in MODEL_TABLES:
+        raise ValueError(f"unknown model: {name}")
+    related = []
+    if selector.startswith("+"):
+        related += [f"+{other}" for other in MODEL_TABLES[name].inputs]
+    if selector.endswith("+"):
+        related += [f"{other}+" for other, model in MODEL_TABLES.items() if name in model.inputs]
+    return {name}.union(*map(selected_tables, related))
+
+
 class Warehouse:
     """A folder with the model tables and both whitelists; a new scratch folder if none is given."""
 
@@ -100,6 +131,25 @@ class Warehouse:
         self.spark = spark
         self.folder = folder or scratch_path(spark, "warehouse")
         self.floor = floor
+        self._settings = Journal(spark, self.path("_settings"))
+
+    @property
+    def settings(self) -> Record | None:
+        """The options under which runs have built these tables."""
+        return self._settings.latest()
+
+    @property
+    def is_built(self) -> bool:
+        """Whether runs have written all model tables."""
+        return bool(self.settings) and all(map(self.has, MODEL_TABLES))
+
+    def require_settings(self, settings: Record, replaces_all: bool) -> None:
+        """Record a run's options. Only a run that replaces all tables may change them."""
+        stored = self.settings
+        if stored and stored != settings and not replaces_all:
+            raise ValueError(f"{self.folder} was built with {stored}; {settings} need a full refresh")
+        if stored != settings:
+            self._settings.append(settings)
 
     def path(self, name: str) -> str:
         """Where the table or state called ``name`` is kept."""
@@ -111,6 +161,11 @@ class Warehouse:
             self.spark, self.path(name), MODEL_TABLES[name].cluster_by, floor=self.floor
         )
 
+    def has(self, name: str) -> bool:
+        """Whether a write of this model has ever finished, with rows or without."""
+        table = self.table(name)
+        return bool(table.description or table.days())
+
     def read(self, name: str, window: DateWindow | None = None) -> DataFrame:
         """A model's stored rows, without the audit column."""
         table = self.table(name)
@@ -119,17 +174,17 @@ class Warehouse:
     def write(
         self, name: str, rows: DataFrame, window: DateWindow | None, run_at: datetime | None = None
     ) -> None:
-        """Replace the window's days, or without one the whole table, stamped with ``run_at``."""
+        """Replace the window's days, stamped with ``run_at``.
+
+        Without a window, and for a cumulative model, the whole table is replaced.
+        """
         stamped = rows.withColumn(AUDIT_COLUMN, F.lit(run_at or datetime.now(UTC)))
-        if window:
-            self.table(name).replace_window(stamped, window)
+        table, texts = self.table(name), _DESCRIPTIONS["tables"][name]
+        if window and not MODEL_TABLES[name].is_cumulative:
+            table.replace_window(stamped, window)
         else:
-            self.table(name).replace(stamped)
-
-    def refresh(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace all of a model's days from the floor on, and return what is stored."""
-        self.write(name, rows, DateWindow(self.floor))
-        return self.read(name)
+            table.replace(stamped)
+        table.describe(texts["description"], _DESCRIPTIONS["columns"] | texts.get("columns", {}))
 
     def save_by_day(
         self,
@@ -164,6 +219,13 @@ class Warehouse:
         """The stored pool whitelist as a lookup table."""
         return listed_pools(self.seed("pool_whitelist").read(), self.tokens())
 
+    def sizes(self) -> DataFrame:
+        """One row per stored model table, with ``n_rows`` and its ``last_timestamp``."""
+        measures = "count(*) AS n_rows", "max(block_timestamp) AS last_timestamp"
+        tables = self._stored_models().items()
+        sizes = (rows.selectExpr(f"'{name}' AS table_name", *measures) for name, rows in tables)
+        return reduce(DataFrame.union, sizes)
+
     def inventory(self) -> DataFrame:
         """One row per stored model table and day, with how many rows it has and their time span."""
         tables = (
@@ -185,12 +247,11 @@ class Warehouse:
         )
 
     def check(self) -> DataFrame:
-        """The results of the data tests of all model tables that are stored."""
-        stored = self._stored_models()
-        return run_checks(stored, {name: MODEL_CHECKS[name] for name in stored})
+        """The results of all data tests. Those of a table that was never built don't pass."""
+        return run_checks(self._stored_models(), MODEL_CHECKS)
 
     def _stored_models(self) -> dict[str, DataFrame]:
-        stored = {name: self.read(name) for name in MODEL_TABLES if self.table(name).exists}
+        stored = {name: self.read(name) for name in MODEL_TABLES if self.has(name)}
         if not stored:
             raise FileNotFoundError(f"no model table has been written in {self.folder}")
         return stored

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from chainloom.session import map_concurrently
 from chainloom.sources.scratch import materialize
 
+_FAILURES = "column_name STRING, check_name STRING, n_failures BIGINT"
+
 
 @dataclass(frozen=True)
 class TableChecks:
@@ -26,6 +28,10 @@ class TableChecks:
     accepted_values: Mapping[str, Sequence[object]] = field(default_factory=dict)
     relationships: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
+    def listed(self) -> list[tuple[str, str]]:
+        """The column and the name of every check."""
+        return [(column, check) for check, columns in vars(self).items() for column in columns]
+
 
 def _count(offenders: DataFrame, column: str, check: str) -> DataFrame:
     return offenders.select(
@@ -58,13 +64,20 @@ def _failures(
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, TableChecks]) -> DataFrame:
-    """Test all tables side by side: one row per check, with ``n_failures`` and ``passed``."""
+    """Test all tables side by side: one row per check, with ``n_failures`` and ``passed``.
+
+    The checks of a table that isn't given have no count and don't pass.
+    """
+    spark = next(iter(tables.values())).sparkSession
 
     def check_table(name: str) -> DataFrame:
-        results = reduce(DataFrame.unionByName, _failures(tables[name], checks[name], tables))
+        if name in tables:
+            results = reduce(DataFrame.unionByName, _failures(tables[name], checks[name], tables))
+        else:
+            unknown = [(*check, None) for check in checks[name].listed()]
+            results = spark.createDataFrame(unknown, _FAILURES)
         return materialize(results.withColumn("table_name", F.lit(name)))
 
-    spark = next(iter(tables.values())).sparkSession
     return reduce(DataFrame.unionByName, map_concurrently(spark, check_table, checks)).selectExpr(
-        "table_name", "column_name", "check_name", "n_failures", "n_failures = 0 AS passed"
+        "table_name", "column_name", "check_name", "n_failures", "n_failures <=> 0 AS passed"
     )

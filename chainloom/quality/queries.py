@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainloom.plans.models import Models
 from chainloom.plans.warehouse import MODEL_CHECKS
 from chainloom.quality import checks, source_audit, timeliness
-from chainloom.sources.extract import Extract
+from chainloom.sources.extract import Extract, Source
 
 # The sources that record when each row arrived.
 LOADED_SOURCES = ("chain_logs", "chain_transactions", "token_transfers")
@@ -17,30 +17,30 @@ LOADED_SOURCES = ("chain_logs", "chain_transactions", "token_transfers")
 CHECK_TIMES = tuple(datetime(2026, 10, day, 6, tzinfo=UTC) for day in (1, 2, 3))
 
 
-def dq_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_model_checks(spark: SparkSession, source: Source) -> DataFrame:
     """The data tests of the nine models, run on what they would hold, without storing them."""
-    return checks.run_checks(Models.open(spark, data_dir).tables(), MODEL_CHECKS)
+    return checks.run_checks(Models.open(spark, source).tables(), MODEL_CHECKS)
 
 
-def dq_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_source_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Repeats, broken links and unreadable values in the raw sources."""
-    return source_audit.audit_sources(Extract(spark, data_dir))
+    return source_audit.audit_sources(Extract.open(spark, source))
 
 
 def dq_freshness(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     checked_at: Sequence[datetime] = CHECK_TIMES,
     warn_after: timedelta = timeliness.WARN_AFTER,
     error_after: timedelta = timeliness.ERROR_AFTER,
 ) -> DataFrame:
     """Whether each chain source has a recent enough block at each check time."""
-    extract = Extract(spark, data_dir)
+    extract = Extract.open(spark, source)
     sources = {name: extract.read(name) for name in ("chain_blocks", *LOADED_SOURCES)}
     return timeliness.freshness(sources, checked_at, warn_after, error_after)
 
 
-def load_lag_sli(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lag_sli(spark: SparkSession, source: Source) -> DataFrame:
     """How late each source's rows arrive, and how many miss the daily run's lookback."""
-    extract = Extract(spark, data_dir)
+    extract = Extract.open(spark, source)
     return timeliness.load_lags({name: extract.read(name) for name in LOADED_SOURCES})

@@ -32,7 +32,7 @@ class WatermarkExport:
     ) -> None:
         self._source = source
         self._columns = columns
-        self._served = DayTable(source.spark, f"{folder}/table", sort_by)
+        self._served = DayTable(source.spark, f"{folder}/table", sort_by, source.time_column)
         self._syncs = Journal(source.spark, f"{folder}/syncs")
 
     def sync(self, run_at: datetime, changed_from: date = date.max) -> Record:
@@ -49,7 +49,7 @@ class WatermarkExport:
         self._served.replace_window(rows.withColumn("sync_number", F.lit(number)), window)
 
         sent = self._served.read_window(window)
-        (newest,) = sent.select(utc_date(F.max("block_timestamp"))).first()
+        (newest,) = sent.select(utc_date(F.max(self._source.time_column))).first()
         watermark = newest or watermark
         self._syncs.append(
             {

@@ -70,6 +70,11 @@ class Releases:
     def _progress(self, number: int) -> BatchProgress:
         return BatchProgress(self._spark, f"{self._folder}/fills/v{number}")
 
+    def _unpublished(self, number: int) -> DayTable:
+        if number in self._lineage():
+            raise ValueError(f"version {number} has been published and must not change")
+        return self.version(number)
+
     def fill(
         self,
         number: int,
@@ -79,9 +84,7 @@ class Releases:
         max_batches: int | None = None,
     ) -> None:
         """Copy ``columns`` of the window's days that the version doesn't have yet."""
-        if number in self._lineage():
-            raise ValueError(f"version {number} has been published and must not change")
-        table = self.version(number)
+        table = self._unpublished(number)
 
         def copy(batch: DateWindow) -> None:
             table.replace_window(self._source.read_window(batch).select(*columns), batch)
@@ -89,6 +92,11 @@ class Releases:
         batches = window.not_before(self._floor).split(days_per_batch)
         self._progress(number).run(batches, copy, max_batches)
 
+    def refill(self, number: int, days: Sequence[date]) -> None:
+        """Copy these days again, such as those that a :class:`ParityError` names."""
+        table = self._unpublished(number)
+        table.replace_only(self._source.read_partitions(days).select(table.schema.names), days)
+
     def verify(self, number: int, window: DateWindow) -> None:
         """Compare row counts, checksums and keys with the source; raise unless all are equal."""
         copied = self.version(number).read_window(window)

@@ -1,14 +1,46 @@
 """The raw tables of one chain extract."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.sources.schemas import SOURCE_SCHEMAS
 from chainloom.sources.seeds import SEED_KEYS, read_seed_csv
-from chainloom.sources.window import DateWindow
+from chainloom.sources.window import EARLIEST_DAY, DateWindow
+
+_TIME_COLUMNS = {"entity_tags": "polled_at", "book_events": "event_time"}
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """What a query reads. A query that is given just a folder reads all of it, as it is."""
+
+    folder: str
+    start: date | None = None
+    end: date | None = None
+    """Only the days from ``start`` up to, not including, ``end`` are read."""
+    floor: date | None = None
+    """Another first day for the models."""
+    seeds: str | None = None
+    tables: str | None = None
+    """A store that runs have built, whose models are read instead of being derived again."""
+
+    @classmethod
+    def of(cls, source: Source) -> Inputs:
+        """The inputs that ``source`` stands for."""
+        return source if isinstance(source, Inputs) else cls(source)
+
+    @property
+    def days(self) -> DateWindow | None:
+        """The days to read, if they are limited."""
+        return DateWindow(self.start or EARLIEST_DAY, self.end) if self.start or self.end else None
+
+
+Source = str | Inputs
 
 
 @dataclass(frozen=True)
@@ -17,13 +49,24 @@ class Extract:
 
     With ``loaded_before``, rows that arrived at or after that instant are invisible, so a run
     gives the same result however much has arrived since. With ``seeds``, the two whitelists come
-    from the files ``<table>.csv`` in that folder instead.
+    from the files ``<table>.csv`` in that folder instead. With ``days``, no other day is visible.
     """
 
     spark: SparkSession
     root: str
     loaded_before: datetime | None = None
     seeds: str | None = None
+    days: DateWindow | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, source: Source) -> Extract:
+        """The raw tables of ``source``."""
+        inputs = Inputs.of(source)
+        return cls(spark, inputs.folder, seeds=inputs.seeds, days=inputs.days)
+
+    def with_history(self) -> Extract:
+        """This extract with all earlier days too, for facts that stay true once they are known."""
+        return replace(self, days=self.days and DateWindow(EARLIEST_DAY, self.days.end))
 
     def read(self, table: str, window: DateWindow | None = None) -> DataFrame:
         """A raw table under its declared schema, limited to the days of ``window`` if given."""
@@ -32,4 +75,6 @@ class Extract:
         rows = self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
         if self.loaded_before and "loaded_at" in rows.columns:
             rows = rows.where(F.col("loaded_at") < self.loaded_before)
+        if self.days and table not in SEED_KEYS:
+            rows = self.days.apply(rows, _TIME_COLUMNS.get(table, "block_timestamp"))
         return window.apply(rows) if window else rows

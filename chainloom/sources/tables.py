@@ -5,7 +5,7 @@ and swapped in when the job commits, so a failed job leaves the stored rows as t
 that holds anything else is never taken over. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,9 +56,23 @@ class PartitionedTable:
 
     def set_schema(self, schema: StructType) -> None:
         """Record the schema under which all files are read from now on."""
-        nullable = schema.toNullable()
-        if nullable != self.schema:
-            self._schemas.append(nullable.jsonValue())
+        stored = self.schema
+        if stored is None or stored.simpleString() != schema.simpleString():
+            self._schemas.append(schema.toNullable().jsonValue())
+
+    @property
+    def description(self) -> str | None:
+        """What the table holds, if that has been recorded."""
+        return (self._schemas.latest() or {}).get("comment")
+
+    def describe(self, description: str, columns: Mapping[str, str]) -> None:
+        """Record with the schema what the table holds and, as their comments, what columns mean."""
+        record = self._schemas.latest()
+        fields = [
+            field | {"metadata": {"comment": columns[field["name"]]}} for field in record["fields"]
+        ]
+        if (described := record | {"fields": fields, "comment": description}) != record:
+            self._schemas.append(described)
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -208,6 +222,7 @@ class DayTable(PartitionedTable):
         partition = StructField(date_column or DAY_COLUMN, DateType())
         day = F.col(date_column) if date_column else utc_date(time_column)
         super().__init__(spark, path, partition, day, cluster_by)
+        self.time_column = time_column
         self._floor = floor
 
     def read_window(self, window: DateWindow) -> DataFrame:

@@ -7,17 +7,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from chainloom.catalog import all_queries
 from chainloom.functions.times import utc_date
 from chainloom.plans.backfill import BatchProgress
 from chainloom.plans.label_run import RunRequest, TableBuilder, build_tables, run_labels
 from chainloom.plans.models import SIGNER_OPTIONS
+from chainloom.plans.queries import model_catalog
 from chainloom.plans.swap_merge import MergedSwaps
 from chainloom.plans.warehouse import MODEL_TABLES, Warehouse
 from chainloom.settings import FLOOR
-from chainloom.sources.extract import Extract
-from chainloom.sources.window import DateWindow
+from chainloom.sources.extract import Extract, Inputs
+from chainloom.sources.window import DateWindow, days_of
 from chainloom.sqlspec import statement
-from tests.compare import assert_same_rows, data_files, plan_of, run_sql, tuples
+from tests.compare import assert_same_rows, data_files, plan_of, records, run_sql, tuples
 from tests.made_up import BOB, BTC_POOL, POOLS, at, frame, place, swap_log, transaction
 
 FIRST_RUN_AT = at(6, hours=6).replace(tzinfo=UTC)
@@ -93,6 +95,85 @@ def test_a_run_can_store_the_metrics_of_signers(spark, unruly_dir, warehouse):
     assert_same_rows(warehouse.read("smart_traders"), expected)
 
 
+def test_a_daily_run_keeps_to_its_lookback_even_if_a_table_has_no_rows(spark, unruly_dir, tmp_path):
+    warehouse, bronze = Warehouse(spark, str(tmp_path)), RunRequest(["bronze"], run_at=DAILY_RUN_AT)
+    nothing = Extract(spark, unruly_dir, loaded_before=at(-9).replace(tzinfo=UTC))
+    published = []
+    report = run_labels(nothing, warehouse, bronze, publish=published.append)
+    assert len(report.checks) == 47 and len(report.failures) == 37 and not published
+
+    build_tables(Extract(spark, unruly_dir), warehouse, bronze)
+    assert warehouse.table("balance_deltas").days()[0] == date(2026, 9, 28)
+
+
+def test_other_options_than_the_stores_are_refused(spark, unruly_dir, warehouse):
+    before = data_files(warehouse.folder)
+    for request in (RunRequest(), RunRequest(["gold"], full_refresh=True)):
+        with pytest.raises(ValueError, match="full refresh"):
+            build_tables(Extract(spark, unruly_dir), warehouse, request, SIGNER_OPTIONS)
+    assert data_files(warehouse.folder) == before
+
+
+@pytest.mark.parametrize(
+    ("selector", "expected"),
+    [
+        ("balance_deltas", "balance_deltas"),
+        ("+bars_1h", "decode_swaps trades prices bars_1h"),
+        ("token_prices_1h+", "token_prices_1h balances smart_traders"),
+        ("+balance_deltas+", "decode_swaps balance_deltas balances smart_traders"),
+    ],
+)
+def test_selectors_follow_what_feeds_what(selector, expected):
+    assert RunRequest(select=[selector]).tables() == set(expected.split())
+
+
+def test_a_selective_rebuild_touches_no_other_table_and_keeps_descriptions(spark, warehouse):
+    before = data_files(warehouse.folder)
+    request = RunRequest(select=["bars_1min", "smart_traders"], full_refresh=True)
+    build_tables(Extract(spark, "/nowhere"), warehouse, request)
+    changed = {file.parts[-3] for file in before ^ data_files(warehouse.folder)}
+    assert changed == {"bars_1min", "smart_traders"}
+
+    catalog = records(model_catalog(spark, "/nowhere", warehouse.folder))
+    for name in MODEL_TABLES:
+        stored = warehouse.read(name).toArrow()
+        own = {row["column_name"]: row for row in catalog if row["table_name"] == name}
+        assert warehouse.table(name).description
+        assert len({row["description"] for row in own.values()} - {None}) == stored.num_columns
+        assert {column: (row["n_rows"], row["n_nulls"]) for column, row in own.items()} == {
+            column: (stored.num_rows, stored[column].null_count) for column in stored.column_names
+        }
+    assert sum(len(row["checks"]) for row in catalog) == 47
+    assert own["trader_hour_id"]["checks"] == ["not_null", "unique"]
+    assert (own["address"]["layout"], own["n_obs"]["data_type"]) == ("cluster", "bigint")
+
+
+def test_the_gold_stage_shuffles_the_stored_grid_once(cluster_like, first_run):
+    builder = TableBuilder(None, Warehouse(cluster_like, first_run))
+    assert plan_of(builder.rows("smart_traders", DateWindow(FLOOR))).count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["wash_trade_flags", "volatility_var", "label_validity_intervals"])
+def test_queries_on_a_built_store_need_no_raw_table(spark, unruly_dir, first_run, name):
+    arrived = {
+        table: f"FROM ({statement(table)}) WHERE loaded_at < '2026-09-29 06:00'"
+        for table in ("unique_logs", "unique_transactions", "unique_transfers")
+    }
+    found = all_queries()[name](spark, Inputs("/nowhere", tables=first_run))
+    assert_same_rows(found, run_sql(unruly_dir, statement(name, arrived)))
+
+
+def test_queries_take_a_window_and_a_floor(spark, unruly_dir, first_run):
+    def days(name, **inputs):
+        rows = all_queries()[name](spark, Inputs(unruly_dir, end=date(2026, 9, 25), **inputs))
+        return sorted(day.day for day in days_of(rows))
+
+    assert days("trades", start=date(2026, 9, 1)) == [23, 24]
+    assert days("trades", floor=date(2026, 9, 22)) == [22, 23, 24]
+    assert days("trades", start=date(2026, 9, 24), tables=first_run) == [24]
+    assert days("transfer_flow_classes", start=date(2026, 9, 22)) == [22, 23, 24]
+
+
 def test_a_source_partitioned_by_day_is_read_only_within_the_window(spark, unruly_dir, tmp_path):
     logs = Extract(spark, unruly_dir).read("chain_logs")
     dated = logs.withColumn("block_date", utc_date("block_timestamp"))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the core jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -26,7 +27,7 @@ def shuffles(plan):
 
 def test_the_floor_reaches_all_scans_and_large_unused_columns_are_not_read(models):
     plan = plan_of(models.swaps)
-    assert plan.count("GreaterThanOrEqual(block_timestamp") == plan.count("ReadSchema")
+    assert plan.count("GreaterThanOrEqual(block_timestamp") == plan.count("/chain_") == 3
     assert not any("input:" in schema for schema in re.findall("ReadSchema: .*", plan))
 
 
@@ -49,7 +50,8 @@ def test_one_shuffle_of_the_sparse_changes_leads_all_the_way_to_the_metrics(mode
 
 def test_swap_logs_are_shuffled_once_and_transactions_only_after_they_are_thinned(models):
     plan = plan_of(models.swaps)
-    assert sorted(shuffles(plan)) == ["filter_word", "transaction_hash", "transaction_hash"]
+    of_logs, _, of_transactions = shuffles(plan)
+    assert of_logs == of_transactions == "transaction_hash"
     after_scan = plan[plan.index("chain_transactions") :]
     assert after_scan.index("LeftSemi") < after_scan.index("SortAggregate")
 
@@ -66,11 +68,12 @@ def test_valuing_liquidity_scans_the_logs_twice(cluster_like, tiny_dir, monkeypa
     assert "".join(plans).count("chain_logs.parquet") == 2
 
 
-@pytest.mark.parametrize("max_rows", [160, 12], ids=["periods", "days too large to broadcast"])
-def test_minute_profits_are_the_same_in_any_periods(cluster_like, unruly_dir, max_rows):
+@pytest.mark.parametrize("room", [0, -1], ids=["periods", "a day too large to broadcast"])
+def test_minute_profits_are_the_same_in_any_periods(cluster_like, unruly_dir, room):
     built = Models.open(cluster_like, unruly_dir)
     moves = intraday.minute_moves(built.minute_bars)
-    profits = intraday.minute_pnl(built.watched_legs, moves, max_rows)
+    busiest = max(Counter(moment.date() for (moment,) in tuples(moves, "block_timestamp")).values())
+    profits = intraday.minute_pnl(built.watched_legs, moves, max_rows=busiest + room)
     plan = plan_of(profits)
-    assert "Union" in plan and ("token_address, hour" in shuffles(plan)) == (max_rows == 12)
+    assert "Union" in plan and ("token_address, hour" in shuffles(plan)) == (room < 0)
     assert_same_rows(profits, run_sql(unruly_dir, statement("pnl_1min")))

@@ -55,5 +55,5 @@ def test_query_equals_its_sql(extract, empty_dir, name):
     assert expected.num_rows or data_dir == empty_dir, "nothing was compared"
 
 
-def test_only_estimated_and_learned_queries_lack_sql():
-    assert set(all_queries()) - set(QUERIES) == ESTIMATED_OR_LEARNED
+def test_only_estimated_learned_and_freely_worded_queries_lack_sql():
+    assert set(all_queries()) - set(QUERIES) == ESTIMATED_OR_LEARNED | {"model_catalog"}

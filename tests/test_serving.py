@@ -102,9 +102,13 @@ def test_a_release_catches_up_swaps_and_can_be_rolled_back(spark, source, releas
         releases.roll_back()
 
 
-def test_a_version_that_differs_from_its_source_never_goes_live(spark, source, releases):
+def test_a_version_that_differs_goes_live_only_once_refilled(spark, source, releases):
     releases.fill(1, COLUMNS, DateWindow(FLOOR, date(2026, 9, 25)), days_per_batch=2)
     source.append(rows(spark, 10))
     with pytest.raises(ParityError) as refusal:
         releases.publish(1)
     assert refusal.value.days == [FLOOR] and releases.live_version is None
+
+    releases.refill(1, refusal.value.days)
+    releases.publish(1)
+    assert tuples(releases.read(), "id") == [(0,), (1,), (10,)]
