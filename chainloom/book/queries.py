@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.book import margin, orders, patterns
+from chainloom.book import margin, markouts, orders, patterns
 from chainloom.performance.portfolio import portfolio_returns
 from chainloom.performance.trailing import trader_metrics
 from chainloom.plans.models import ALL_HISTORY, Models
@@ -41,6 +41,12 @@ def book_spoof_flags(spark: SparkSession, source: Source) -> DataFrame:
     return patterns.spoof_flags(orders.orders(events), events)
 
 
+def book_fill_markouts(spark: SparkSession, source: Source) -> DataFrame:
+    """Who earns or pays the spread, and whose trades the market tends to follow."""
+    mids = markouts.mid_prices(Extract.open(spark, source).read("book_quotes"))
+    return markouts.fill_markouts(orders.executions(_events(spark, source)), mids)
+
+
 def book_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Each margin account's daily equity and leverage, and whether liquidation is near."""
     return margin.accounts_at_risk(_events(spark, source))

@@ -12,7 +12,11 @@ from chainloom.sources.schemas import SOURCE_SCHEMAS
 from chainloom.sources.seeds import SEED_KEYS, read_seed_csv
 from chainloom.sources.window import EARLIEST_DAY, DateWindow
 
-_TIME_COLUMNS = {"entity_tags": "polled_at", "book_events": "event_time"}
+_TIME_COLUMNS = {
+    "entity_tags": "polled_at",
+    "book_events": "event_time",
+    "book_quotes": "quoted_at",
+}
 
 
 @dataclass(frozen=True)

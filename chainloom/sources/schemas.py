@@ -53,6 +53,10 @@ SOURCE_SCHEMAS = {
         order_id BIGINT, side STRING, price DECIMAL(18, 6), size DECIMAL(18, 6),
         amount_usd DECIMAL(18, 6)
     """,
+    "book_quotes": """
+        quote_id BIGINT, quoted_at TIMESTAMP, market STRING, best_bid DECIMAL(18, 6),
+        best_ask DECIMAL(18, 6)
+    """,
     "token_whitelist": "token_address STRING, symbol STRING, decimals INT, is_stable BOOLEAN",
     "pool_whitelist": """
         pool_address STRING, pool_name STRING, fee_tier INT, token_a_address STRING,
@@ -71,4 +75,5 @@ SOURCE_KEYS = {
     "accounts_state": ["block_number", "address"],
     "entity_tags": ["record_id"],
     "book_events": ["event_id"],
+    "book_quotes": ["quote_id"],
 }

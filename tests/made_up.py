@@ -268,6 +268,16 @@ class _UnrulyChain:
         }
         self.add("book_events", event)
 
+    def book_quote(self, burst: int) -> None:
+        quote = {
+            "quote_id": next(self.ids),
+            "quoted_at": at(burst / 2, seconds=self.pick([-301, -300, 0, 2, 300, 302])),
+            "market": self.rarely("BTC", "ETH"),
+            "best_bid": self.rarely(self.pick([7, 8, 9]), None, 0),
+            "best_ask": self.rarely(self.pick([9, 10]), None),
+        }
+        self.add("book_quotes", quote)
+
 
 def write_unruly_extract(folder: Path, seed: int = 1) -> str:
     """An extract with every kind of dirt, and with many rows right on the edges of time buckets."""
@@ -284,4 +294,6 @@ def write_unruly_extract(folder: Path, seed: int = 1) -> str:
             chain.tag(wallet, chain.pick(spellings))
     for number in range(900):
         chain.book_event(burst=number % 15)
+    for number in range(45):
+        chain.book_quote(burst=number % 15)
     return write_extract(folder, **chain.tables)
