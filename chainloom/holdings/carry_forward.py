@@ -97,7 +97,7 @@ class DailyBalances:
         return daily_changes(legs.dropna(subset="delta_raw")).select(*HOLDING, "day", "delta")
 
     def _newcomers(self, carried: DataFrame, start: date) -> DataFrame:
-        """As ``delta``, what the watched addresses that aren't ``carried`` held before ``start``."""
+        """As ``delta``, what watched addresses that aren't ``carried`` held before ``start``."""
         opening = self._opening.read().select(*HOLDING, F.col("closing").alias("delta"))
         earlier = self._ledger.read_window(DateWindow(self._floor, start)).drop("day")
         newcomers = lookup(self._watchlist.join(carried, "address", "left_anti"))

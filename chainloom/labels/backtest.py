@@ -19,7 +19,7 @@ _GROUP = ["block_timestamp", "label", "is_held"]
 
 
 def _outcomes(labelled: DataFrame) -> DataFrame:
-    """Per ranked address, hour and label: if it ``is_held``, ``is_kept``, and the next day's gain."""
+    """Per ranked address, hour and label: if it ``is_held``, ``is_kept``, and the day's gain."""
     hours = Window.partitionBy("address").orderBy(HOUR.number("block_timestamp"))
     state = F.struct("geometric_return_24", *LABEL_FLAGS.values())
     later = F.first(state).over(hours.rangeBetween(TRAILING_HOURS, TRAILING_HOURS))

@@ -115,15 +115,10 @@ class LabelStore:
         runs = verdict.joined_at(earlier.union(verdict.label_runs(hours)), edge)
         last_hour = table_max(self._warehouse.read("smart_traders", reach), "block_timestamp")
 
-        def write(name: str, rows: DataFrame, days: DateWindow) -> None:
-            self.table(name).replace_window(rows, days)
-
-        updates = [
-            (QUANTILES, hours.where(quantiles.IS_RANKED).select(quantiles.QUANTILE_COLUMNS), window),
-            (VERDICTS, hours.select(verdict.VERDICT_COLUMNS), window),
-        ]
-        map_concurrently(self._warehouse.spark, lambda update: write(*update), updates)
-        write(INTERVALS, verdict.as_intervals(runs, last_hour), reach)
+        ranked = hours.where(quantiles.IS_RANKED).select(quantiles.QUANTILE_COLUMNS)
+        self.table(QUANTILES).replace_window(ranked, window)
+        self.table(VERDICTS).replace_window(hours.select(verdict.VERDICT_COLUMNS), window)
+        self.table(INTERVALS).replace_window(verdict.as_intervals(runs, last_hour), reach)
 
 
 def interval_changes(before: DataFrame, after: DataFrame) -> DataFrame:

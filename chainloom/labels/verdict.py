@@ -70,7 +70,7 @@ def label_runs(labelled: DataFrame, flags: Mapping[str, str] = LABEL_FLAGS) -> D
 
 
 def joined_at(runs: DataFrame, edge: Column) -> DataFrame:
-    """Make one of each run that ends just before the hour ``edge`` and the one that begins there."""
+    """Join each run that ends just before the hour ``edge`` with the one that begins there."""
     reaches_edge = HOUR.shift("final_hour", 1) == edge
     numbered = runs.withColumn("run", F.when(reaches_edge, edge).otherwise(runs["timestamp_from"]))
     return _spans(numbered, "timestamp_from", "final_hour")

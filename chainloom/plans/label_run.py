@@ -55,7 +55,7 @@ class RunRequest:
     run_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     lookback_days: int = LOOKBACK_DAYS
     select: Sequence[str] = tuple(MODEL_TABLES)
-    """The models to rebuild: ``name``, ``+name`` with its upstream, ``name+`` with its downstream."""
+    """The models to rebuild: ``name``, ``+name`` with upstream, ``name+`` with downstream."""
 
     def __post_init__(self) -> None:
         if unknown := set(self.stages) - set(STAGES):

@@ -99,7 +99,7 @@ class Models:
         return kind(extract, options, warehouse)
 
     def refresh(self, name: str, rows: DataFrame, store: str | None) -> DataFrame:
-        """Replace these days of the model table ``name`` in ``store``, and return them as stored."""
+        """Replace these days of the model ``name`` in ``store``, and return them as stored."""
         warehouse = Warehouse(self.extract.spark, store, self.options.floor)
         warehouse.write(name, rows, self.window)
         return warehouse.read(name, self.window)

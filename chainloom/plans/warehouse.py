@@ -147,7 +147,7 @@ class Warehouse:
         """Record a run's options. Only a run that replaces all tables may change them."""
         stored = self.settings
         if stored and stored != settings and not replaces_all:
-            raise ValueError(f"{self.folder} was built with {stored}; {settings} need a full refresh")
+            raise ValueError(f"{self.folder} has the options {stored}; others need a full refresh")
         if stored != settings:
             self._settings.append(settings)
 

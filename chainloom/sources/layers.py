@@ -17,9 +17,9 @@ class LayeredTable:
     """A merge-on-read table: each batch adds a layer, and ``fold`` makes one state of many layers.
 
     A batch's keys are scattered over all of a hashed table, so merging on write would rewrite
-    nearly everything each time. Here, whenever ``LAYERS_PER_MERGE`` layers have been through equally
-    many merges, they are folded into one. Each row is thus rewritten, and each read opens layers,
-    only logarithmically in the number of batches. A layer counts once a journal record lists it.
+    nearly everything each time. Here, whenever ``LAYERS_PER_MERGE`` layers have been through
+    equally many merges, they are folded into one. The rewrites of a row and the layers of a read
+    thus grow only logarithmically. A layer counts once a journal record lists it.
     """
 
     def __init__(

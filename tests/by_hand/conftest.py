@@ -22,7 +22,7 @@ def nothing_is_small():
 
 @pytest.fixture(scope="module")
 def check(request, cluster_like, nothing_is_small, tmp_path_factory):
-    """Compares a query on the module's ``TABLES`` with its ``EXPECTED`` columns, filter and rows."""
+    """Compares a query on the module's ``TABLES`` with its ``EXPECTED`` columns and rows."""
     source = write_extract(tmp_path_factory.mktemp("by-hand"), **request.module.TABLES)
     cases = request.module.EXPECTED
 

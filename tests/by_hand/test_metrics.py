@@ -42,7 +42,7 @@ USUAL = {
 def hourly(spark, rows):
     """Rows of an address, an hour, and the values that differ from the usual ones."""
     schema = "address STRING, block_timestamp TIMESTAMP, " + " DOUBLE, ".join(USUAL) + " DOUBLE"
-    full = [USUAL | {"address": who, "block_timestamp": at(0, hour)} | own for who, hour, own in rows]
+    full = [USUAL | {"address": who, "block_timestamp": at(0, n)} | own for who, n, own in rows]
     return frame(spark, schema, full)
 
 
@@ -56,7 +56,8 @@ def test_the_default_beta_sums_each_series_over_its_own_hours(cluster_like):
     assert (last["n_obs"], last["beta_24"]) == (3, approx(beta))
     assert last["alpha_24"] == approx(exp(0.2) - 1 - beta * (exp(-0.1) - 1))
 
-    risks = tuples(trailing.volatility_and_var(returns), "block_timestamp", "sigma_24", "var_95_usd")
+    risks = trailing.volatility_and_var(returns)
+    risks = tuples(risks, "block_timestamp", "sigma_24", "var_95_usd")
     assert risks[1][1:] == (None, None)
     assert risks[3][1:] == approx((stdev([0.1, 0.3, -0.2]) * sqrt(24), 10 * (1 - exp(-0.17))))
 

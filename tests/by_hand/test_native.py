@@ -7,7 +7,7 @@ NO_TRANSACTION = UNKNOWN | {"transaction_hash": None}
 
 
 def trace(where, index, path, sender, receiver, value, kind="call", call_type=None, error=None):
-    action = {"from_address": sender, "to_address": receiver, "call_type": call_type, "value": value}
+    action = dict(from_address=sender, to_address=receiver, call_type=call_type, value=value)
     facts = {"trace_index": index, "trace_type": kind, "trace_address": path, "error": error}
     return where | facts | {"action": action}
 

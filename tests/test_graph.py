@@ -103,5 +103,6 @@ def test_relays_with_several_moves_pass_on_only_what_came_in_time(spark, monkeyp
         if source in expected and when > (expected[source] or 0):
             expected.setdefault(target, when)
     table = materialize(frame(spark, "source INT, target INT, at INT", moves))
-    assert dict(tuples(graph.earliest_arrivals(table, frame(spark, "node INT", [(1,)])))) == expected
+    reached = graph.earliest_arrivals(table, frame(spark, "node INT", [(1,)]))
+    assert dict(tuples(reached)) == expected
     assert 50 < len(expected) < 199
