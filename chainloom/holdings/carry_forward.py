@@ -64,7 +64,8 @@ class DailyBalances:
             self._ledger.read_window(window).join(self._watchlist, "address", "left_semi")
         )
         brought_forward = (
-            carried.select(*HOLDING, F.col("closing").alias("delta"))
+            carried.join(self._watchlist, "address", "left_semi")
+            .select(*HOLDING, F.col("closing").alias("delta"))
             .unionByName(self._newcomers(carried, window.start))
             .withColumn("day", F.lit(midnight(carried_day)))
         )

@@ -44,7 +44,7 @@ def test_a_clean_run_is_published_and_passes_its_checks(spark, source, tmp_path,
     assert spark.read.parquet(str(serving / "smart_trader_verdict" / "table")).count() == 49
 
     stored = "--source", "/nowhere", "--store", store, "--output", tmp_path / "out"
-    assert run("query", "diversification", *stored, "--start", "2026-09-24") == 0
+    assert run("query", "portfolio_returns", *stored, "--start", "2026-09-24") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 25
     assert run("leaderboard", "--store", store, "--start", "2026-09-01", "--end", "2026-10-01") == 0
 

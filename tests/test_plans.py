@@ -11,7 +11,7 @@ from chainloom.labels import conduct
 from chainloom.performance import intraday
 from chainloom.plans.models import Models
 from chainloom.sqlspec import statement
-from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql, tuples
 
 
 @pytest.fixture(scope="module")

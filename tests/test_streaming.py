@@ -93,8 +93,8 @@ def test_sliding_windows_count_every_event_once(spark, feed, tmp_path, unruly_di
     monkeypatch.setattr("chainloom.streaming.job.BATCHES_PER_COMPACTION", 2)
     stored = run_with_a_crash(BookFeatureStream(spark, str(tmp_path / "job")), feed("book_events"))
     assert_same_rows(stored, run_sql(unruly_dir, statement("book_window_features")))
-    events = data_files(tmp_path / "job" / "events")
-    assert len(events) == len({file.parent for file in events})
+    days = sorted((tmp_path / "job" / "events").glob("block_date=*"))
+    assert [len(data_files(day)) for day in days[-3:]] == [2, 1, 1]
 
 
 def test_events_that_landed_before_a_crash_still_reach_the_totals(
