@@ -28,6 +28,9 @@ FURNITURE_WORDS = frozenset(
     " comments reply replies".split()
 )
 
+# Names such as "has-sidebar", "tag-social" or "post-header" have such a word and mean no furniture.
+_MISLEADING_NAME = re.compile(r"\b(has|with|no|tag|category)[-_]|^(article|entry|post)[-_]+header")
+
 # Deeper elements are hung in at this depth, as browsers do; their text is all kept.
 MAX_DEPTH = 64
 
@@ -65,8 +68,7 @@ class Markup(NamedTuple):
 def _markup(tag: str, attributes: str) -> Markup:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
-    # Names such as "has-sidebar" or "tag-social" tell of something else than the element itself.
-    own = (name for name in names if not re.match("(has|with|no|tag|category)[-_]", name))
+    own = (name for name in names if not _MISLEADING_NAME.search(name))
     is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(
         re.findall("[a-z]+", " ".join(own))
     )
@@ -174,16 +176,22 @@ class Page:
             self._n_open[self._open.pop().tag] -= 1
 
     def _spare_wrappers(self) -> None:
-        """An article's own header is no furniture, nor what holds its title and most text."""
-        titles = [block.node for block in self.blocks if block.node.tag == "h1"]
-        suspects = {node for title in titles for node in title.lineage() if node.is_furniture}
-        sizes = Counter()
-        for block in self.blocks if suspects else ():
-            sizes.update(dict.fromkeys(block.node.lineage(), block.n_plain))
-        for node in suspects:
-            inside = any(up.markup.is_article or up.tag == "main" for up in node.parent.lineage())
-            heads_article = inside and "header" in node.tag + node.markup.name
-            node.is_furniture = not heads_article and 2 * sizes[node] <= sizes[self.root]
+        """Clear what only looks like furniture: an article's header, or a wrapper of the article."""
+
+        def around(*tags: str) -> set[Node]:
+            found = (up for node in texted for up in node.lineage() if up.tag in tags)
+            return {up for node in set(found) for up in node.lineage()}
+
+        texted = {block.node for block in self.blocks}
+        titles = (node for node in texted if node.tag == "h1")
+        for node in {up for title in titles for up in title.lineage() if up.is_furniture}:
+            if re.search("header|masthead|banner", node.tag + node.markup.name):
+                owners = (up.markup.is_article or up.tag == "main" for up in node.parent.lineage())
+                node.is_furniture = not any(owners)
+            elif node.tag in GROUP_TAGS or node.tag == "form":
+                node.is_furniture = node.markup.is_hidden or node not in around("p")
+        for node in around("main") if "main" in self._n_open else ():
+            node.is_furniture = False
 
     def _shape(self, node: Node) -> Shape:
         if node.is_furniture:

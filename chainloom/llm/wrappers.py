@@ -149,17 +149,48 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     return wrappers
 
 
-def _content_root(page: Page, blocks: list[Block], in_slot: set[int]) -> Node:
-    """The element that holds the article: around the host's content slot, or the page's best."""
+def _without_template(blocks: list[Block], slots: list[int], wrapper: dict) -> list[Block]:
+    """Drop the host's constants, but not from a marked article if its pages tell just one story."""
+    constants = set(map(tuple, wrapper["constants"]))
+    constant = {
+        block for block in blocks if (slots[block.node.place], _text_hash(block)) in constants
+    }
+    story = {block for block in blocks if _article(block.node)}
+    same_title = any(block.node.tag == "h1" for block in story & constant)
+    if same_title or story <= constant or wrapper["n_pages"] < ARTICLE_EVIDENCE_PAGES:
+        constant -= story
+    return [block for block in blocks if block not in constant]
+
+
+def _is_part(node: Node) -> bool:
+    """Whether an element is one of several that an article is divided into."""
+    siblings = node.parent.children if node.parent else []
+    kind = slice(2 if node.markup.name else 3)
+    return node.tag == "section" or sum(own.shape[kind] == node.shape[kind] for own in siblings) > 1
+
+
+def _content(page: Page, blocks: list[Block], in_slot: set[int]) -> list[Block]:
+    """The article's blocks: those around the host's content slot, or around the page's own best."""
     votes = Counter()
     for block in blocks:
         votes[_holder(block.node)] += _weight(page, block)
-    best = max(votes, key=lambda node: (node.place in in_slot, votes[node]))
-    if article := _article(best):
-        return article
-    has_title = any(block.node.tag == "h1" and best in block.node.lineage() for block in blocks)
-    is_part = best.tag == "section" or len(page.places[best.place]) > 1
-    return _holder(best.parent) if is_part and not has_title else best
+    root = max(votes, key=lambda node: (node.place in in_slot, votes[node]))
+    titles = [at for at, block in enumerate(blocks) if block.node.tag == "h1"]
+    if article := _article(root):
+        root = article
+    elif _is_part(root) and not any(root in blocks[at].node.lineage() for at in titles):
+        root = _holder(root.parent)
+
+    # An article within the article is a comment or a teaser.
+    inside = [
+        at
+        for at, block in enumerate(blocks)
+        if root in block.node.lineage() and _article(block.node) is article
+    ]
+    if set(titles).isdisjoint(inside) and (above := [at for at in titles if at < inside[0]]):
+        heading, lead = _holder(blocks[above[-1]].node), range(above[-1], inside[0])
+        inside[:0] = [at for at in lead if _holder(blocks[at].node) is heading]
+    return _without_link_lists([blocks[at] for at in inside], root)
 
 
 def _without_link_lists(blocks: list[Block], root: Node) -> list[Block]:
@@ -181,23 +212,17 @@ def _main_text(row: dict) -> str:
     blocks, in_slot = page.blocks, set()
     if row["template"]:
         template = _parse_shape(row["template"])
-        slots, constants = align(page.root.shape, template), set(map(tuple, row["constants"] or ()))
-        blocks = [
-            block
-            for block in blocks
-            if not (constants and (slots[block.node.place], _text_hash(block)) in constants)
-            or (row["n_pages"] < ARTICLE_EVIDENCE_PAGES and _article(block.node))
-        ]
+        slots = align(page.root.shape, template)
+        if row["constants"]:
+            blocks = _without_template(blocks, slots, row)
         if sum(slot >= 0 for slot in slots) >= MIN_ALIGNED_SHARE * size_of(template):
             in_slot = {place for place, slot in enumerate(slots) if slot == row["content_slot"]}
-    if not blocks:
-        return ""
-    root = _content_root(page, blocks, in_slot)
-    inside = [at for at, block in enumerate(blocks) if root in block.node.lineage()]
-    content = _without_link_lists([blocks[at] for at in inside], root)
-    if all(block.node.tag != "h1" for block in content):
-        content[:0] = [block for block in blocks[: inside[0]] if block.node.tag == "h1"][-1:]
-    return "\n".join(block.text for block in content)
+        # A page with nothing but the template's slots has no article if that slot is empty.
+        holders = {node for at in in_slot for node in page.places[at] if not node.is_furniture}
+        if holders and -1 not in slots:
+            if all(holders.isdisjoint(block.node.lineage()) for block in blocks):
+                return ""
+    return "\n".join(block.text for block in _content(page, blocks, in_slot)) if blocks else ""
 
 
 def _extract(batches: Batches) -> Iterator[list]:

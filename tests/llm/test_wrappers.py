@@ -25,6 +25,11 @@ LAYOUTS = {
         <tr><td colspan=2>{notice}</table>""",
     "wrapped": """<form><div class="page has-sidebar"><h1>{title}</h1><div class=body>{first}{rest}
         </div><div class=sidebar>{talk}</div><div class=cookie-bar>{noise}</div></div></form>""",
+    "parted": """<div class=a>{noise}</div><div class="post comments-open"><div class=post-header>
+        <h1>{title}</h1></div><div class=b>{first}</div><div class=promo>{noise}</div>
+        <div class=b>{rest}</div></div><div class=c>{notice}</div>""",
+    "led": """<div class=sidebar-layout><main><h1>{title}</h1>{first}<div class=a>{noise}</div>
+        <article>{rest}<article><p>{noise}</article></article></main><div class=b>{talk}</div>""",
 }
 
 
@@ -49,11 +54,12 @@ def test_templates_are_learned_for_each_host(cluster_like, monkeypatch):
                 first=f"<p>{blocks[1]}</p>",
                 rest="".join(f"<p>{block}</p>" for block in blocks[2:]),
                 noise=prose(random, 5),
-                talk=prose(random, 5 if host == "wrapped" else 60),
+                talk=prose(random, 60),
                 notice=NOTICE,
             )
-            if n or host != "wrapped":
-                cases.append((n, f"https://{host}.example:80/{n}", html, "\n".join(blocks)))
+            cases.append((n, f"https://{host}.example:80/{n}", html, "\n".join(blocks)))
+    parts = dict(title="", first="", rest="", noise="buy this", talk="first!", notice=NOTICE)
+    cases.append((99, "//user@NAMELESS.example", LAYOUTS["nameless"].format(**parts), ""))
     assert_extracted(cluster_like, cases)
 
 
