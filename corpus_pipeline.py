@@ -3,8 +3,12 @@
 Each stage takes the documents that the one before it kept, and the folder of input tables. Between
 stages the documents are written as Parquet, so no stage is computed twice. All stages keep whatever
 columns the documents have; the operators' docstrings say what becomes of nulls and repeated rows.
+
+As a script, it takes the input folder and a new folder for the shards.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.llm.decontamination import drop_contaminated
@@ -14,7 +18,8 @@ from chainloom.llm.mixing import mix_documents
 from chainloom.llm.near_duplicates import drop_near_duplicates
 from chainloom.llm.queries import N_SHARDS, read_table, standard_recipe
 from chainloom.llm.sharding import place_rows
-from chainloom.sources.scratch import release
+from chainloom.session import build_session
+from chainloom.sources.scratch import release, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, store(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run all stages, and write one folder per shard with its documents in the order of slots."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    with scratch_scope():
+        ranges = run(spark, args.source).repartitionByRange("shard", "slot")
+        ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
