@@ -11,11 +11,11 @@ from tests.made_up import frame
 QUESTION = "which of these twelve invented rivers flows past the old mill into the sea"
 
 
-def run(spark, folder, rows):
+def write_corpus(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     items = frame(spark, "item_id BIGINT, text STRING", [(0, QUESTION)])
     items.write.parquet(f"{folder}/benchmark.parquet")
-    return corpus_pipeline.run(spark, str(folder))
+    return str(folder)
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -24,7 +24,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     planted = [story, story, f"{story} more", "too short", "spam " * 50, f"{story[:90]} {QUESTION}"]
     rows = [(n, text, "A") for n, text in enumerate(planted)]
     rows += [(n, prose(random, 50), "A") for n in range(10, 20)] + odd_rows()
-    result = run(spark, tmp_path, rows).collect()
+    corpus_pipeline.main([write_corpus(spark, tmp_path, rows), f"{tmp_path}/shards"])
+    result = spark.read.parquet(f"{tmp_path}/shards").collect()
 
     # The planted source is small and heavy, so the mix takes all that is left of it twice.
     taken = Counter(row.doc_id for row in result if row.source == "A")
@@ -38,4 +39,4 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
-    assert run(spark, tmp_path, []).collect() == []
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
