@@ -1,12 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import atexit
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from functools import cache
-from tempfile import TemporaryDirectory
-from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -17,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainloom.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "CHAINLOOM_LOCAL_SCRATCH"
 
 # The file system and path of each table that this process has materialized.
 _Tables = list[tuple[JavaObject, JavaObject]]
@@ -24,14 +23,13 @@ _Tables = list[tuple[JavaObject, JavaObject]]
 _made_outside_scopes: _Tables = []
 _made: ContextVar[_Tables] = ContextVar("made", default=_made_outside_scopes)
 _locations: WeakKeyDictionary[DataFrame, tuple[JavaObject, JavaObject]] = WeakKeyDictionary()
-_temporary_folder_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session, whose executors share this machine's disk, may go without the setting.
-    It gets a temporary folder that lasts as long as this process.
+    It then uses the folder in ``$CHAINLOOM_LOCAL_SCRATCH``, or else its warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -39,13 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    with _temporary_folder_lock:
-        return f"file:{_temporary_folder().name}"
-
-
-@cache
-def _temporary_folder() -> TemporaryDirectory:
-    return TemporaryDirectory(prefix="chainloom-", ignore_cleanup_errors=True)
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

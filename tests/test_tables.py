@@ -136,12 +136,15 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert all(map(Path.exists, outside)) and not any(map(Path.exists, inside))
 
 
-def test_only_a_local_session_may_go_without_a_shared_folder():
+def test_only_a_local_session_may_go_without_a_shared_folder(monkeypatch):
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={}, sparkContext=context)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "warehouse"}, sparkContext=context)
 
-    assert Path(urlparse(shared_folder(session("local[2]"))).path).is_dir()
+    monkeypatch.delenv("CHAINLOOM_LOCAL_SCRATCH", raising=False)
+    assert shared_folder(session("local[2]")) == "warehouse"
+    monkeypatch.setenv("CHAINLOOM_LOCAL_SCRATCH", "elsewhere")
+    assert shared_folder(session("local[2]")) == "elsewhere"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
 
