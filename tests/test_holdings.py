@@ -122,6 +122,8 @@ def test_an_address_that_joins_the_watchlist_opens_with_all_its_history(spark, m
         (BOB, FLOOR, -10, -30),
         (BOB, at(1).date(), -30, -30),
         (BOB, handover, -30, -35),
+        # The first run ended with its last leg, so the second also writes the day after that.
+        (ALICE, at(1).date(), 30, 30),
         (ALICE, handover, 30, 35),
     ]
 
