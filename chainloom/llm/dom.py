@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 # Elements that hold a piece of running text, that group such pieces, and that surround an article.
@@ -50,6 +50,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No character has such a number, and Python refuses to parse the longest ones.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 # A tag, a class and the shapes of the children.
 Shape = tuple[str, str, tuple]
@@ -90,8 +92,10 @@ class Node:
     children: list[Node] = field(default_factory=list)
     is_furniture: bool = False
     shape: Shape = ()
+    kinds: Sequence[list[Node]] = ()
+    """The children behind each child of its shape."""
     place: int = 0
-    """Its number in the page's shape, which a run of like siblings shares."""
+    """Its number in the page's shape, which like siblings share."""
 
     def lineage(self) -> Iterator[Node]:
         """This node and its ancestors."""
@@ -117,6 +121,7 @@ class Page:
         self.root = Node("body", _markup("body", ""), None)
         self.blocks: list[Block] = []
         self._open, self._n_open = [self.root], Counter()
+        self._by_tag: dict[str, list[Node]] = defaultdict(list)
         self._pieces: list[str] = []
         self._n_linked = 0
         self._read(html)
@@ -129,7 +134,7 @@ class Page:
         self.blocks = [block for block in self.blocks if block.node in shown]
 
     def _read(self, html: str) -> None:
-        parts = ["", "", "", "", *_MARKUP.split(html)]
+        parts = ["", "", "", "", *_MARKUP.split(_ENDLESS_REFERENCE.sub("&#0", html))]
         in_link, hidden_by = False, ""
         for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(1, 5))):
             tag = tag.lower() if tag else ""
@@ -167,6 +172,7 @@ class Page:
         parent = self._open[min(len(self._open), MAX_DEPTH) - 1]
         node = Node(tag, markup, parent, is_furniture=markup.is_furniture or markup.is_hidden)
         parent.children.append(node)
+        self._by_tag[tag].append(node)
         self._open.append(node)
         self._n_open[tag] += 1
 
@@ -175,40 +181,44 @@ class Page:
         while self._n_open[tag] > remaining >= 0:
             self._n_open[self._open.pop().tag] -= 1
 
-    def _spare_wrappers(self) -> None:
-        """Clear what only looks like furniture: an article's header, or a wrapper of the article."""
-
-        def around(*tags: str) -> set[Node]:
-            found = (up for node in texted for up in node.lineage() if up.tag in tags)
-            return {up for node in set(found) for up in node.lineage()}
+    def _around(self, tag: str) -> set[Node]:
+        """The elements with this tag, and their ancestors."""
+        return {up for node in self._by_tag[tag] for up in node.lineage()}
 
-        texted = {block.node for block in self.blocks}
-        titles = (node for node in texted if node.tag == "h1")
-        for node in {up for title in titles for up in title.lineage() if up.is_furniture}:
+    def _spare_wrappers(self) -> None:
+        """Clear what only looks like furniture: an article's header, or a wrapper around it."""
+        suspects = [node for node in self._around("h1") if node.is_furniture]
+        with_prose = self._around("p") if suspects else set()
+        for node in suspects:
             if re.search("header|masthead|banner", node.tag + node.markup.name):
-                owners = (up.markup.is_article or up.tag == "main" for up in node.parent.lineage())
+                owners = (up.markup.is_article or up.tag == "main" for up in node.lineage())
                 node.is_furniture = not any(owners)
             elif node.tag in GROUP_TAGS or node.tag == "form":
-                node.is_furniture = node.markup.is_hidden or node not in around("p")
-        for node in around("main") if "main" in self._n_open else ():
-            node.is_furniture = False
+                node.is_furniture = node.markup.is_hidden or node not in with_prose
+        for node in self._around("main"):
+            node.is_furniture = node.markup.is_hidden
 
     def _shape(self, node: Node) -> Shape:
+        """Like siblings in a row share a place, and so do like runs that follow like runs.
+
+        Any number of alternating headings and paragraphs thus gives the same small shape.
+        """
         if node.is_furniture:
             node.children = []
-        runs = groupby(map(self._shape, node.children))
-        node.shape = node.tag, node.markup.name, tuple(shape for shape, _ in runs)
+        kinds, before = defaultdict(list), None
+        for shape, run in groupby(node.children, self._shape):
+            kinds[before, shape] += run
+            before = shape
+        node.kinds = list(kinds.values())
+        node.shape = node.tag, node.markup.name, tuple(shape for _, shape in kinds)
         return node.shape
 
     def _number(self, alike: list[Node]) -> None:
-        below = [[] for _ in alike[0].shape[2]]
         for node in alike:
             node.place = len(self.places)
-            for nodes, (_, run) in zip(below, groupby(node.children, lambda child: child.shape)):
-                nodes += run
         self.places.append(alike)
-        for nodes in below:
-            self._number(nodes)
+        for kind in zip(*(node.kinds for node in alike)):
+            self._number([*chain(*kind)])
 
 
 def size_of(shape: Shape) -> int:
@@ -220,6 +230,8 @@ def _match(left: Shape, right: Shape) -> tuple[int, list[tuple[int, int]]]:
     """The weight and the pairs of places of the best alignment; equal classes count double."""
     if left[0] != right[0]:
         return 0, []
+    if left == right:
+        return 2 * size_of(left), [(place, place) for place in range(size_of(left))]
     # Each cell holds its weight and a linked list of the children that it pairs.
     above, left_at = [(0, None)] * (len(right[2]) + 1), 1
     right_sizes = list(map(size_of, right[2]))

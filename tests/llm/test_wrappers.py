@@ -72,6 +72,7 @@ def test_odd_pages(spark):
         "<title>t</title><script>'</p><p>'</script><!-- <p>c --><P a='>'>x<STYLE>y</STYLE>z": "xz",
         "<p>a<span hidden>b</span>c<p style='display: none'>d<p>&nbsp;<p>e</div><a href=": "ac\ne",
         "<article><p>see<p><a href=/>a link</a><ul><li>one<li>two</ul>": "see\na link\none\ntwo",
+        "&#" + "9" * 5000 + ";": "\ufffd",
         "<div>" * 5000 + "deep": "deep",
         "<p>same" * 30_000: "\n".join(["same"] * 30_000),
     }
@@ -79,6 +80,9 @@ def test_odd_pages(spark):
     cases += [(None, None, "<p>no address", "no address"), (1, "not a url", "<p>text", "text")] * 2
     copied = "<div class=ad>{}</div><article><h1>Title</h1><p>One story."
     cases += [(n, "http://copy.example/", copied.format(n), "Title\nOne story.") for n in range(4)]
+    for n, end in enumerate(["<ul><li>", "<pre>"]):
+        html = f"<article>{f'<h2>part {n}</h2><p>text {n}</p>' * 20_000}{end}end"
+        cases.append((n, "http://long.example/", html, f"part {n}\ntext {n}\n" * 20_000 + "end"))
     assert_extracted(spark, cases)
 
 
