@@ -20,8 +20,8 @@ def id_of(docs: DataFrame) -> Column:
 
 
 def text_of(docs: DataFrame, column: str = "text") -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(docs[column].cast("string"), F.lit("")).alias(column)
+    """A text column with the empty text for null, and U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(docs[column].cast("string")), F.lit("")).alias(column)
 
 
 def row_key(docs: DataFrame) -> Column:

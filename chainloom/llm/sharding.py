@@ -114,7 +114,7 @@ def place_rows(
     n_rows = rows.count()
     limits, loads, placed = capacities(n_rows, n_shards, slack), [0] * n_shards, []
     nodes, limit = ring_nodes(spark, n_shards, virtual_nodes), _of_shard(limits)
-    while True:
+    for _ in range(n_shards):
         routed = _route(pending, nodes.where(_of_shard(loads) < limit), cell_bits)
         end = _of_shard(loads) + F.sum("count").over(Window.partitionBy("shard").orderBy("piece"))
         pieces = store(
@@ -130,3 +130,4 @@ def place_rows(
             return reduce(DataFrame.union, placed)
         refused = _queue(routed, pieces.where(F.col("end") > limit)).where(F.col("slot") >= limit)
         pending = store(refused.select(pending.columns))
+    raise ValueError("the rows changed while they were being placed")

@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chainloom.llm.batches import slices, whole_groups
+from chainloom.llm.frames import text_of
 from chainloom.llm.words import Words, ngrams
 
 quickly = settings(deadline=None, database=None)
@@ -31,3 +33,9 @@ def test_slices_are_bounded_and_regrouped_without_loss():
     groups = [piece["key"].to_pylist() for piece in whole_groups(iter(pieces), ["key"])]
     assert sum(groups, []) == keys.tolist()
     assert sum(len(set(group)) for group in groups) == 4
+
+
+def test_bytes_that_are_no_utf8_never_reach_the_operators(spark):
+    # A made-up text that is corrupted on purpose.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert docs.select(F.hex(text_of(docs))).first()[0] == "61EFBFBD62"
