@@ -20,9 +20,10 @@ def leaderboard(warehouse: Warehouse, start: datetime, end: datetime) -> DataFra
     ``start`` is raised to the warehouse's floor. Costs are first in, first out from that floor on,
     and no day after ``end`` is opened. Equal profits share a rank.
     """
-    start = max(start, midnight(warehouse.floor))
+    floor = max(warehouse.floor, warehouse.stored_floor)
+    start = max(start, midnight(floor))
     end_day = (end.astimezone(UTC) - timedelta.resolution).date() + timedelta(days=1)
-    days = DateWindow(EARLIEST_DAY, end_day).not_before(warehouse.floor)
+    days = DateWindow(EARLIEST_DAY, end_day).not_before(floor)
     swaps = warehouse.read("decode_swaps", days).where(F.col("block_timestamp") < end)
     sales = cost_basis.realized_fifo(cost_basis.fills(oriented_swaps(swaps, warehouse.pools())))
     traders = materialize(

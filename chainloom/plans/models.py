@@ -90,7 +90,7 @@ class Models:
         warehouse = Warehouse(spark, inputs.tables)
         if not warehouse.is_built:
             raise FileNotFoundError(f"no run has built all tables in {inputs.tables}")
-        stored_floor = date.fromisoformat(warehouse.settings["floor"])
+        stored_floor = warehouse.stored_floor
         floor = inputs.floor or (options.floor if options == ALL_HISTORY else stored_floor)
         options = replace(options, floor=floor)
         if floor < stored_floor:
@@ -316,6 +316,10 @@ class StoredSwapModels(Models):
     hourly_bars = _stored("bars_1h")
     token_prices = _stored("token_prices_1h")
 
+    def with_stored_swaps(self) -> Models:
+        """These models, whose swaps are stored already."""
+        return self
+
     def refresh(self, name: str, rows: DataFrame, store: str | None) -> DataFrame:
         """As for any models, but the store that is being read is left to its runs."""
         return rows if store == self.warehouse.folder else super().refresh(name, rows, store)

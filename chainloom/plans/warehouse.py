@@ -138,6 +138,12 @@ class Warehouse:
         """The options under which runs have built these tables."""
         return self._settings.latest()
 
+    @property
+    def stored_floor(self) -> date:
+        """The floor under which runs have built these tables."""
+        settings = self.settings
+        return date.fromisoformat(settings["floor"]) if settings else self.floor
+
     @property
     def is_built(self) -> bool:
         """Whether runs have written all model tables."""
