@@ -10,15 +10,14 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.catalog import all_queries
-from chainloom.labels.store import LabelStore
 from chainloom.performance.leaderboard import leaderboard
 from chainloom.plans.backfill import PriceBackfill
-from chainloom.plans.label_run import RunRequest, run_labels
+from chainloom.plans.daily import run_and_publish
+from chainloom.plans.label_run import RunRequest
 from chainloom.plans.models import SIGNER_OPTIONS, ModelOptions, Models
 from chainloom.plans.warehouse import MODEL_TABLES, STAGES, Warehouse
 from chainloom.quality import timeliness
 from chainloom.quality.queries import dq_freshness
-from chainloom.serving.export import WatermarkExport
 from chainloom.session import build_session
 from chainloom.settings import FLOOR, LOOKBACK_DAYS
 from chainloom.sources.extract import Extract, Inputs
@@ -41,16 +40,8 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
         **{option.name: getattr(args, option.name) for option in fields(RunRequest)}
     )
     options = SIGNER_OPTIONS if args.signers else ModelOptions()
-    report = run_labels(Extract(spark, args.source, seeds=args.seeds), warehouse, request, options)
-    if "smart_traders" not in report.windows:
-        return report.ok
-
-    start, serving = report.windows["smart_traders"].start, args.serving if report.ok else None
-    label_checks = LabelStore(warehouse).maintain(start, request.run_at, serving)
-    ok = report.ok and all(check.passed for check in label_checks)
-    if ok and serving:
-        WatermarkExport(warehouse.table("smart_traders"), serving).sync(request.run_at, start)
-    return ok
+    extract = Extract(spark, args.source, seeds=args.seeds)
+    return run_and_publish(extract, warehouse, request, options, args.serving).ok
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
