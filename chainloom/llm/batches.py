@@ -103,6 +103,12 @@ def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of :func:`flatten`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), values)

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a file of the tokenizers library."""
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -8,19 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from chainloom.llm.batches import flatten
+from chainloom.llm.batches import binaries, flatten
+from chainloom.llm.words import span_hashes
 
-REMEMBERED_PIECES = 1 << 18
-LONGEST_REMEMBERED_PIECE = 64
+REMEMBERED_BYTES = 40 << 20
 PIECES_PER_CALL = 64
 
+_SLOT_BITS = 22
+
 # The bytes with which a Unicode white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
-
-def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
@@ -46,7 +45,8 @@ class PieceEncoder(Encoder):
     """Gives the same ids for byte-level BPE, but asks the tokenizer only about words it hasn't met.
 
     The byte-level split pattern always starts a new token at a space or line feed that comes
-    right before a visible character. Texts are cut there, and the pieces' ids are remembered.
+    right before a visible character, and at a full stop or comma that follows a letter. Texts are
+    cut there, and the pieces' ids are remembered, up to ``REMEMBERED_BYTES``.
     """
 
     def __init__(self, definition: str) -> None:
@@ -54,8 +54,12 @@ class PieceEncoder(Encoder):
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         for token, token_id in self.tokenizer.get_vocab().items():
             self._token_bytes[token_id] = len(token)
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with just the empty piece, at which every slot of the hash table points."""
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())
+        self._entry_in = np.zeros(1 << _SLOT_BITS, np.int32)
 
     @staticmethod
     def suits(spec: dict) -> bool:
@@ -80,46 +84,47 @@ class PieceEncoder(Encoder):
         """The ids of all texts, and the ``len(texts) + 1`` bounds among them."""
         # An added token ends the white space before it, as the end of a text would.
         for token in self.tokenizer.get_added_tokens_decoder().values():
-            if pc.any(pc.match_substring(texts, token.content)).as_py():
+            if pc.any(pc.match_substring_regex(texts, re.escape(token.content))).as_py():
                 return super().encode(texts)
         data, text_bounds = flatten(texts)
         gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[gaps] = ~_MAY_BEGIN_SPACE[data[gaps + 1]]
         is_cut[text_bounds - 1] = False
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[marks] = _IS_LETTER[data[marks - 1]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = _binaries(data, cuts).dictionary_encode()
-        known = pa.array(self._look_up(pieces.dictionary), pa.large_binary())
-        ids, piece_bounds = flatten(known.take(pieces.indices))
+        pieces = binaries(data, cuts).dictionary_encode()
+        ids, piece_bounds = flatten(self._look_up(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._recent) > REMEMBERED_PIECES:
-            self._older, self._recent = self._recent, {}
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._recent.get, pieces))
-        missed = {at: pieces[at] for at, ids in enumerate(found) if ids is None}
-        unknown = [piece for piece in missed.values() if piece not in self._older]
-        fresh = self._encode_pieces(unknown)
-        for at, piece in missed.items():
-            found[at] = fresh.get(piece) or self._older[piece]
-            if len(piece) <= LONGEST_REMEMBERED_PIECE:
-                self._recent[piece] = found[at]
-        return found
-
-    def _encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        if self._pieces.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        data, bounds = flatten(pieces)
+        slots = span_hashes(data, bounds[:-1], bounds[1:]) >> 64 - _SLOT_BITS
+        entries = self._entry_in[slots]
+        missed = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        fresh, entries[missed] = pieces.take(missed), len(self._ids) + np.arange(len(missed))
+        self._pieces, self._ids = (
+            pa.concat_arrays(parts, pa.system_memory_pool())
+            for parts in ([self._pieces, fresh], [self._ids, self._encode_pieces(fresh)])
+        )
+        self._entry_in[slots[missed]] = entries[missed]
+        return self._ids.take(entries)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Encode many pieces per call, and part the ids again by the tokens' lengths."""
-        data, bounds = flatten(pa.array(pieces, pa.large_binary()))
+        data, bounds = flatten(pieces)
         starts = bounds[:-1]
         second = data[np.minimum(starts + 1, bounds[1:] - 1)]
         may_follow = np.isin(data[starts], [0x20, 0x0A]) & ~_MAY_BEGIN_SPACE[second]
         may_follow[::PIECES_PER_CALL] = False
-        calls = _binaries(data, bounds[np.r_[~may_follow, True]]).cast(pa.large_string())
+        calls = binaries(data, bounds[np.r_[~may_follow, True]]).cast(pa.large_string())
         ids, _ = self._call(calls.to_pylist())
         id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
-        parted = _binaries(ids, 4 * id_bounds).to_numpy(zero_copy_only=False)
-        return dict(zip(pieces, parted.tolist()))
+        return binaries(ids, 4 * id_bounds)
 
 
 @lru_cache(maxsize=1)

@@ -5,15 +5,11 @@ The folder has ``documents`` (doc_id, text, source), ``pages`` (page_id, url, ht
 """
 
 import os
-from collections.abc import Iterator
-from zlib import crc32
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm import classifier
-from chainloom.llm.batches import Batches, map_batches
 from chainloom.llm.decontamination import flag_contaminated
 from chainloom.llm.frames import id_of, store, text_of
 from chainloom.llm.host_rules import judge_documents
@@ -80,14 +76,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _id_checksums(batches: Batches) -> Iterator[list]:
-    for batch in batches:
-        lengths = batch["ids"].value_lengths().to_numpy()
-        ids = batch["ids"].flatten().to_numpy().astype("<u4")
-        checksums = list(map(crc32, np.split(ids, np.cumsum(lengths)[:-1])))
-        yield [batch["doc_id"], batch["start"], lengths, checksums]
-
-
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a new token store, and read back each one's place and checksum.
 
@@ -96,8 +84,9 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = scratch_path(spark, "tokens")
     write_token_store(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
-    schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
-    return map_batches(read_token_store(spark, folder), _id_checksums, schema)
+    return read_token_store(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainloom.llm.batches import Batches, chunks, lists, map_batches, slices
+from chainloom.llm.batches import Batches, binaries, chunks, lists, map_batches, slices
 from chainloom.llm.elias_fano import EliasFano
 from chainloom.llm.encoding import encoder_for
 from chainloom.llm.frames import id_of, text_of
@@ -167,19 +167,27 @@ def write_token_store(
     parts.drop("task", "number").write.parquet(f"{folder}/manifest")
 
 
-def _read_parts(batches: Batches, uri: str) -> Iterator[list]:
+def _read_parts(batches: Batches, uri: str, packed: bool) -> Iterator[list]:
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         part = Part(f"{uri}/{listed['name']}")
         lengths = np.diff(part.index.bounds.select(0, len(part) + 1))
         for chunk in chunks(lengths, READ_TOKENS):
             ids, bounds = part.documents(chunk.start, chunk.stop)
             doc_ids = part.index.doc_ids(chunk.start, chunk.stop)
-            yield [doc_ids, listed["start"] + bounds[:-1], lists(ids, np.diff(bounds))]
+            if packed:
+                documents = binaries(ids.astype("<u4"), 4 * (bounds - bounds[0]))
+            else:
+                documents = lists(ids, np.diff(bounds))
+            yield [doc_ids, listed["start"] + bounds[:-1], documents]
 
 
-def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, its ``ids``, and their ``start`` in the whole corpus."""
+def read_token_store(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each stored document's ``doc_id``, its ``ids``, and their ``start`` in the whole corpus.
+
+    The ids are an array or, if ``packed``, the bytes of little-endian 32-bit integers.
+    """
     manifest = spark.read.parquet(f"{folder}/manifest").select("name", "start")
     parts = manifest.repartition(max(manifest.count(), 1))
-    read = partial(_read_parts, uri=_uri(spark, folder))
-    return map_batches(parts, read, "doc_id BIGINT, start BIGINT, ids ARRAY<INT>")
+    read = partial(_read_parts, uri=_uri(spark, folder), packed=packed)
+    kind = "BINARY" if packed else "ARRAY<INT>"
+    return map_batches(parts, read, f"doc_id BIGINT, start BIGINT, ids {kind}")

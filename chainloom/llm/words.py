@@ -23,6 +23,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty ``data[starts[i]:ends[i]]``, read eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    owners, places = expand((lengths + 7) >> 3)
+    left = lengths[owners] - 8 * places
+    beyond_span = (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    pieces = eights[ends[owners] - left] << beyond_span
+    return np.add.reduceat(mix(mix(pieces) + left.view(np.uint64)), np.flatnonzero(places == 0))
+
+
 @dataclass(frozen=True)
 class Words:
     """Word i is ``data[starts[i]:ends[i]]``; text t has the words ``bounds[t]:bounds[t + 1]``."""
@@ -46,15 +58,8 @@ class Words:
         return cls(data, starts, cuts[opening + 1], np.searchsorted(starts, text_bounds))
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        owners, places = expand((lengths + 7) >> 3)
-        left = lengths[owners] - 8 * places
-        beyond_word = (8 * np.maximum(8 - left, 0)).view(np.uint64)
-        pieces = eights[self.ends[owners] - left] << beyond_word
-        return np.add.reduceat(mix(mix(pieces) + left.view(np.uint64)), np.flatnonzero(places == 0))
+        """A hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
 
 def rolling_hashes(values: np.ndarray, width: int, base: int = GOLDEN_RATIO) -> np.ndarray:

@@ -48,11 +48,12 @@ def test_boundaries_take_near_minimal_space():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_the_encoder_agrees_with_the_library(tokenizer_file, monkeypatch, name):
-    monkeypatch.setattr("chainloom.llm.encoding.REMEMBERED_PIECES", 300)
+    monkeypatch.setattr("chainloom.llm.encoding.REMEMBERED_BYTES", 100_000)
+    monkeypatch.setattr("chainloom.llm.encoding._SLOT_BITS", 10)
     file, random = Path(tokenizer_file).with_name(name), Random(3)
     encoder = encoder_for(file.read_text("utf-8"))
     assert isinstance(encoder, PieceEncoder) == (name == TOKENIZER_FILE)
-    parts = [*"    \n\n\r\t\x1c \u0085 　“'é日🙂.<1", "the", "'s", "ll", "42"]
+    parts = [*"    \n\n\r\t\x1c \u0085 　“'é日🙂.,<1", "the", "'s", "ll", "42"]
     for special in [[]] * 9 + [["<|endoftext|>"]]:
         texts = ["".join(random.choices(parts + special, k=n % 25)) for n in range(500)]
         ids, bounds = encoder.encode(pa.array(texts))
