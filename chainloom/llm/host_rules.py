@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.llm.frames import row_key, store, text_of, without
-from chainloom.llm.words import WORD_PATTERN
+from chainloom.llm.frames import WORD_PATTERN, row_key, store, text_of, without
 from chainloom.operators.placement import broadcast_if_small
 
 SYMBOL_PATTERN = r"[#*$%&|<>]"

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm.batches import Batches, map_batches
-from chainloom.llm.frames import id_of, store, text_of
-from chainloom.llm.words import WORD_PATTERN
+from chainloom.llm.frames import WORD_PATTERN, id_of, store, text_of
 from chainloom.operators.placement import broadcast_if_small
 
 # Fractions of a word are counted in these units, so that trading them loses nothing.

@@ -7,8 +7,7 @@ import pyarrow as pa
 
 from chainloom.llm.batches import expand, flatten
 
-# A word is a run of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# The bytes of a word: anything but ASCII white space.
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 # The increment and the two multipliers of the SplitMix64 generator.
