@@ -112,6 +112,10 @@ EXPECTED = {
         "address n_swaps n_routed n_signers n_pools is_router",
         (ROUTER, 6, 2, 2, 3, True),
     ],
+    "trader_features": [
+        f"n_trades n_pools volume_usd median_trade_usd buy_share WHERE trader = '{ROUTER}'",
+        (4, 3, 3.0, 1.5, 0.5),
+    ],
     "lp_positions": [
         "provider liquidity deposited0 withdrawn1 collected1 n_events",
         (ROUTER, ONE, 0, 0, 0, 1),
