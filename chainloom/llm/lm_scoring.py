@@ -27,7 +27,7 @@ from chainloom.sources.scratch import release
 BROADCAST_ENTRIES = 1 << 19
 
 # A task passes its counts on when it holds so many.
-_HELD_ENTRIES = 1 << 21
+_HELD_ENTRIES = 1 << 20
 
 # No UTF-8 text has this byte. It stands before a text as context, and after it as its end.
 _EDGE = b"\xff"
@@ -47,33 +47,35 @@ def _keys(texts: pa.Array, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(tokens, np.diff(words.bounds) + 1), (grams.view(np.int64), n_grams)]
 
 
-def _summed(tables: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(tables).group_by("key", use_threads=False)
-    return grouped.aggregate([("count", "sum"), ("uses", "sum")]).rename_columns(
-        {"count_sum": "count", "uses_sum": "uses"}
-    )
+def _tally(batch: pa.RecordBatch, depth: int) -> np.ndarray:
+    """Three rows: the sorted distinct keys, their counts in training texts, and in all texts."""
+    is_training = batch["is_training"].to_numpy(zero_copy_only=False)
+    keys, counts = map(np.concatenate, zip(*_keys(batch["text"], depth)))
+    distinct, uses = np.unique(keys, return_counts=True)
+    is_other = np.tile(~is_training, 2).repeat(counts)
+    others, other_uses = np.unique(keys[is_other], return_counts=True)
+    tally = np.array([distinct, uses, uses])
+    tally[1, distinct.searchsorted(others)] -= other_uses
+    return tally
 
 
-def _tallies(batches: Batches, depth: int) -> Iterator[pa.Table]:
-    for batch in slices(batches, limit=1 << 22):
-        for is_training in (True, False):
-            texts = batch["text"].filter(pc.equal(batch["is_training"], is_training))
-            for keys, _ in _keys(texts, depth):
-                distinct, uses = np.unique(keys, return_counts=True)
-                yield pa.table({"key": distinct, "count": uses * is_training, "uses": uses})
+def _add(held: np.ndarray, tally: np.ndarray) -> np.ndarray:
+    places = held[0].searchsorted(tally[0])
+    is_held = held[0].take(places, mode="clip") == tally[0]
+    held[1:, places[is_held]] += tally[1:, is_held]
+    gaps, fresh = places[~is_held], tally[:, ~is_held]
+    return np.array([np.insert(old, gaps, new) for old, new in zip(held, fresh)])
 
 
-def _count(batches: Batches, depth: int) -> Iterator[list]:
+def _count(batches: Batches, depth: int) -> Iterator[np.ndarray]:
     """Partial sums of each key's ``count`` in training texts and its ``uses`` in all."""
-    held = []
-    for tally in _tallies(batches, depth):
-        held.append(tally)
-        if sum(map(len, held)) > _HELD_ENTRIES:
-            held = [_summed(held)]
-            if len(held[0]) > _HELD_ENTRIES // 2:
-                yield from (batch.columns for batch in held.pop().to_batches(1 << 16))
-    if held:
-        yield from (batch.columns for batch in _summed(held).to_batches(1 << 16))
+    tallies = (_tally(batch, depth) for batch in slices(batches, limit=1 << 21))
+    for held in tallies:
+        for tally in tallies:
+            held = _add(held, tally)
+            if held.shape[1] > _HELD_ENTRIES:
+                break
+        yield from np.array_split(held, -(-held.shape[1] >> 16), axis=1)
 
 
 def _score(batches: Batches, depth: int, frequent: Broadcast) -> Iterator[list]:

@@ -4,10 +4,13 @@ from collections import Counter, defaultdict
 from math import log, log10
 from random import Random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
-from numpy import logaddexp
 from pyspark.sql import functions as F
 
+from chainloom.llm import lm_scoring
 from chainloom.llm.lm_scoring import score_documents
 from tests.llm.corpus import documents, numbered, odd_rows, prose, words_of
 
@@ -30,7 +33,7 @@ class SequentialTree:
                     zeros, ones, own, split, before = self.nodes[key]
                     own += log(((ones if bit else zeros) + 0.5) / (zeros + ones + 1))
                     split += change
-                    weighted = own if depth == self.depth else logaddexp(own, split) - log(2)
+                    weighted = own if depth == self.depth else np.logaddexp(own, split) - log(2)
                     change = weighted - before
                     if learn:
                         self.nodes[key] = zeros + 1 - bit, ones + bit, own, split, weighted
@@ -77,3 +80,17 @@ def test_without_training_every_byte_of_a_long_text_costs_eight_bits(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert score_documents(documents(spark, []), F.lit(True), depth=1).collect() == []
+
+
+def test_partial_counts_add_up_however_often_a_task_passes_them_on(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_HELD_ENTRIES", 400)
+    random = Random(13)
+    texts = [prose(random, 20, vocabulary=200) for _ in range(30)]
+    batch = pa.record_batch({"text": texts, "is_training": [True, True, False] * 10})
+
+    def totals(batches):
+        parts = list(lm_scoring._count(iter(batches), depth=3))
+        return len(parts), pd.DataFrame(np.hstack(parts).T).groupby(0).sum()
+
+    (one, whole), (several, in_parts) = totals([batch]), totals(batch[n : n + 1] for n in range(30))
+    assert one == 1 < several < 30 and in_parts.equals(whole)
