@@ -187,12 +187,12 @@ class Page:
 
     def _spare_wrappers(self) -> None:
         """Clear what only looks like furniture: an article's header, or a wrapper around it."""
-        suspects = [node for node in self._around("h1") if node.is_furniture]
-        with_prose = self._around("p") if suspects else set()
-        for node in suspects:
+        titled = [node for node in self._around("h1") if node.is_furniture]
+        with_prose = self._around("p") if titled else set()
+        for node in [*titled, *self._by_tag["header"]]:
             if re.search("header|masthead|banner", node.tag + node.markup.name):
                 owners = (up.markup.is_article or up.tag == "main" for up in node.lineage())
-                node.is_furniture = not any(owners)
+                node.is_furniture = node.markup.is_hidden or not any(owners)
             elif node.tag in GROUP_TAGS or node.tag == "form":
                 node.is_furniture = node.markup.is_hidden or node not in with_prose
         for node in self._around("main"):

@@ -194,7 +194,7 @@ def _content(page: Page, blocks: list[Block], in_slot: set[int]) -> list[Block]:
 
 
 def _without_link_lists(blocks: list[Block], root: Node) -> list[Block]:
-    """Drop the lists and boxes inside ``root`` that are nearly all links."""
+    """Drop the lists and boxes inside ``root`` that are nearly all links. A title may be one."""
 
     def box(block: Block) -> Node:
         return block.node.parent if block.node.tag == "li" else _holder(block.node)
@@ -204,10 +204,17 @@ def _without_link_lists(blocks: list[Block], root: Node) -> list[Block]:
         plain[box(block)] += block.n_plain
         total[box(block)] += len(block.text)
     menus = {node for node in total if node.tag != "td" and 5 * plain[node] < total[node]} - {root}
-    return [block for block in blocks if box(block) not in menus] if menus else blocks
+    return [block for block in blocks if box(block) not in menus or block.node.tag == "h1"]
+
+
+def _is_vacant(page: Page, places: set[int], blocks: list[Block]) -> bool:
+    """Whether the page has elements at these places, and no text in them."""
+    nodes = {node for place in places for node in page.places[place] if not node.is_furniture}
+    return bool(nodes) and all(nodes.isdisjoint(block.node.lineage()) for block in blocks)
 
 
 def _main_text(row: dict) -> str:
+    """A page's article; none if it fits its template wholly and the content slot is vacant."""
     page = Page(row["html"])
     blocks, in_slot = page.blocks, set()
     if row["template"]:
@@ -217,11 +224,8 @@ def _main_text(row: dict) -> str:
             blocks = _without_template(blocks, slots, row)
         if sum(slot >= 0 for slot in slots) >= MIN_ALIGNED_SHARE * size_of(template):
             in_slot = {place for place, slot in enumerate(slots) if slot == row["content_slot"]}
-        # A page with nothing but the template's slots has no article if that slot is empty.
-        holders = {node for at in in_slot for node in page.places[at] if not node.is_furniture}
-        if holders and -1 not in slots:
-            if all(holders.isdisjoint(block.node.lineage()) for block in blocks):
-                return ""
+        if -1 not in slots and _is_vacant(page, in_slot, blocks):
+            return ""
     return "\n".join(block.text for block in _content(page, blocks, in_slot)) if blocks else ""
 
 

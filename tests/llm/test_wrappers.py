@@ -72,6 +72,7 @@ def test_odd_pages(spark):
         "<title>t</title><script>'</p><p>'</script><!-- <p>c --><P a='>'>x<STYLE>y</STYLE>z": "xz",
         "<p>a<span hidden>b</span>c<p style='display: none'>d<p>&nbsp;<p>e</div><a href=": "ac\ne",
         "<article><p>see<p><a href=/>a link</a><ul><li>one<li>two</ul>": "see\na link\none\ntwo",
+        "<div><h1><a href=/>T</a></h1></div><article><header><h2>a</h2></header>b": "T\na\nb",
         "&#" + "9" * 5000 + ";": "\ufffd",
         "<div>" * 5000 + "deep": "deep",
         "<p>same" * 30_000: "\n".join(["same"] * 30_000),
