@@ -92,6 +92,8 @@ def test_clusters_are_tight_repeatable_and_can_be_stored(traders, store):
     assert_tight_clusters(assigned, TRADERS)
     reordered = traders.orderBy(F.desc("trader")).repartition(3)
     assert_same_rows(TraderClusters.fit(reordered).assign(reordered), assigned)
+    assert TraderClusters.load(store).converged
+    assert not TraderClusters.fit(traders, max_iterations=1).converged
 
 
 def test_the_classifier_is_accurate_on_held_out_traders_and_never_sees_them(traders, store):
