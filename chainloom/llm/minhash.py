@@ -33,6 +33,11 @@ class Similarity:
         if not (0.3 <= self.threshold < 1 and 0 < self.tolerance < 1 and self.shingle_words > 0):
             raise ValueError("need a threshold in [0.3, 1), a tolerance in (0, 1) and a shingle")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that was meant, so that a pair right on it is linked."""
+        return Fraction(self.threshold).limit_denominator(1 << 20)
+
     @cached_property
     def n_values(self) -> int:
         """The signature length at which a linked pair shares a band, but for the tolerance."""
@@ -46,7 +51,7 @@ class Similarity:
         Under a uniform prior, m matches among n values give the similarity a Beta(m + 1, n - m + 1)
         posterior, whose mass above t is the chance of at most m successes in n + 1 trials at t.
         """
-        t, least = Fraction(str(self.threshold)), []
+        t, least = self.exact_threshold, []
         for n in range(VALUES_PER_LOOK + 1, self.n_values + 2, VALUES_PER_LOOK):
             posteriors = accumulate(comb(n, m) * t**m * (1 - t) ** (n - m) for m in range(n + 1))
             least.append(next(m for m, mass in enumerate(posteriors) if mass >= self.tolerance))
@@ -93,7 +98,7 @@ class Similarity:
         """Whether each pair of sets does reach the threshold."""
         sizes = np.array(list(map(len, sets)))
         common = _overlaps(sets, sizes, left, right)
-        t = Fraction(str(self.threshold)).limit_denominator(1 << 20)
+        t = self.exact_threshold
         return common * t.denominator >= (sizes[left] + sizes[right] - common) * t.numerator
 
 

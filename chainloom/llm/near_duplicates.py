@@ -6,10 +6,10 @@
 3. Only then are texts fetched, once per clustered node. Within a cluster, every pair that survives
    the pruning is verified exactly.
 
-Pairs exist only inside tasks, a slab at a time; a task returns a spanning forest and counts. A
-bucket or cluster that is too large for one task is cut into blocks, and each tile of two blocks is
-a task's unit of work. Counting the links among n different near copies does take n^2 / 2 cheap
-comparisons, but they are spread over the cluster and never shuffled.
+Pairs exist only inside tasks, a slab at a time; a task returns a spanning forest and counts. The
+nodes of crowded buckets are first searched for cliques, whose own pairs need no comparing. A bucket
+or cluster that is too large for one task is cut into blocks, and each tile of two blocks that are
+not both of its clique is a task's unit of work.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,9 +32,11 @@ from chainloom.llm.batches import (
     slices,
     whole_groups,
 )
+from chainloom.llm.cliques import find_cliques
 from chainloom.llm.frames import ROW_KEY, row_key, store, text_of
 from chainloom.llm.minhash import VALUES_PER_BAND, Similarity
 from chainloom.operators.graph import connected_components
+from chainloom.operators.placement import broadcast_if_small, lookup
 from chainloom.sources.scratch import release
 
 # The average size of a block, when signatures are compared and when texts are.
@@ -42,6 +44,7 @@ BUCKET_BLOCK_NODES = 4096
 CLUSTER_BLOCK_NODES = 1024
 CLUSTER_BLOCK_SHINGLES = 1 << 19
 
+CROWDED_BUCKET_NODES = 512
 SLAB_PAIRS = 1 << 16
 
 _TILE = ["group", "low", "high"]
@@ -54,20 +57,53 @@ def _sketch(batches: Batches, similarity: Similarity) -> Iterator[list]:
         yield [batch["key"], list(map(xxh3_128_digest, sets)), list(map(len, sets)), signatures]
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Send each ``node`` of a ``group`` of ``n_blocks`` to all tiles of its block, sorted."""
+def _blocks(members: DataFrame, load: Column) -> DataFrame:
+    """Add each ``node``'s ``block`` in its ``group``, and how many first blocks that must meet.
+
+    ``load`` is the share of a block that a node takes. A group's largest ``clique`` has the last
+    blocks to itself, and these meet only the loose ones before them.
+    """
+    parts = members.groupBy("group", "clique").agg(F.sum(load).alias("load"))
+    largest = F.expr("max(IF(clique IS NULL, NULL, struct(load, clique))) AS largest")
+    layouts = store(
+        parts.groupBy("group")
+        .agg(F.sum("load").alias("load"), largest)
+        .selectExpr(
+            "group",
+            "largest.clique AS main_clique",
+            "ceil(load - coalesce(largest.load, 0)) AS n_loose",
+            "ceil(coalesce(largest.load, 0)) AS n_tight",
+        )
+    )
+    placed = members.join(layouts, "group").selectExpr(
+        *members.columns,
+        """IF(
+            clique = main_clique,
+            pmod(xxhash64(node), n_tight) + n_loose,
+            pmod(xxhash64(node), n_loose)
+        ) AS block""",
+        "IF(clique = main_clique, n_loose, n_loose + n_tight) AS n_met",
+    )
+    return placed.where("n_met > 0")
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Send each node to all tiles of its block, sorted."""
     return (
-        members.withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
+        blocks.withColumn("other", F.expr("explode(sequence(0, n_met - 1, 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "n_blocks")
+        .withColumn("clique", F.coalesce("clique", "node"))
+        .drop("other", "n_met", "key")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "block")
     )
 
 
 def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In slabs, the row numbers of the pairs across each tile's two blocks, or within its one."""
+    """In slabs, the row numbers of the pairs across each tile's two blocks, or within its one.
+
+    Pairs within a clique are left out, as their links are known.
+    """
 
     def run_ends(keys: list[str]) -> np.ndarray:
         bounds = np.r_[group_starts(tiles, keys), len(tiles)]
@@ -76,9 +112,12 @@ def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     within = tiles["low"].to_numpy() == tiles["high"].to_numpy()
     first_partner = np.where(within, np.arange(len(tiles)) + 1, run_ends([*_TILE, "block"]))
     n_partners = run_ends(_TILE) - first_partner
+    cliques = tiles["clique"].to_numpy()
     for slab in chunks(n_partners, SLAB_PAIRS):
         rows, places = expand(n_partners[slab])
-        yield slab.start + rows, first_partner[slab][rows] + places
+        left, right = slab.start + rows, first_partner[slab][rows] + places
+        unknown = cliques[left] != cliques[right]
+        yield left[unknown], right[unknown]
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -132,36 +171,71 @@ def _components(forest: DataFrame) -> DataFrame:
     return store(connected_components(edges))
 
 
-def _clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _in_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node once per band of its signature, with that band's bucket as ``group``."""
     band_bytes = 2 * VALUES_PER_BAND
     bands = [
         f"xxhash64({start}, substring(signature, {start + 1}, {band_bytes}))"
         for start in range(0, 2 * similarity.n_values, band_bytes)
     ]
-    entries = nodes.selectExpr("node", f"explode(array({', '.join(bands)})) AS group")
-    buckets = store(
-        entries.groupBy("group")
-        .count()
-        .where("count > 1")
-        .select("group", F.ceil(F.col("count") / BUCKET_BLOCK_NODES).alias("n_blocks"))
+    return nodes.withColumn("group", F.expr(f"explode(array({', '.join(bands)}))"))
+
+
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(wanted, "key").dropDuplicates(["key"])
+
+
+def _cliques(
+    texts: DataFrame, nodes: DataFrame, buckets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The cliques in crowded buckets. Nodes with the same least neighbour there are a crowd."""
+    crowded = buckets.where(F.col("n_nodes") > CROWDED_BUCKET_NODES)
+    if crowded.isEmpty():
+        return nodes.selectExpr("node", "node AS clique", "0L AS n_links").limit(0)
+    wanted = store(
+        _in_buckets(nodes, similarity)
+        .join(lookup(crowded), "group")
+        .groupBy("node", "key", "copies")
+        .agg(F.min("least").alias("crowd"))
+    )
+    return find_cliques(store(_with_texts(broadcast_if_small(wanted), texts)), similarity)
+
+
+def _candidates(
+    nodes: DataFrame, buckets: DataFrame, clique_of: DataFrame, similarity: Similarity
+) -> DataFrame:
+    marked = nodes.join(clique_of, "node", "left")
+    entries = _in_buckets(marked, similarity).select("group", "node", "clique")
+    members = store(entries.join(buckets.hint("shuffle_hash"), "group", "left_semi"))
+    blocks = _blocks(members, F.lit(1 / BUCKET_BLOCK_NODES))
+    return map_batches(
+        _tiles(blocks.join(nodes.select("node", "signature"), "node")),
+        partial(_connect_candidates, similarity=similarity),
+        "node BIGINT, root BIGINT",
     )
-    members = entries.join(buckets.hint("shuffle_hash"), "group")
-    tiles = _tiles(members.join(nodes.select("node", "signature"), "node"))
-    connect = partial(_connect_candidates, similarity=similarity)
-    return _components(map_batches(tiles, connect, "node BIGINT, root BIGINT"))
 
 
 def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    clusters = _clusters(nodes, similarity).toDF("node", "group")
-    members = store(nodes.drop("signature", "digest").join(clusters, "node"))
-    load = F.greatest(
-        F.count("*") / CLUSTER_BLOCK_NODES, F.sum("n_shingles") / CLUSTER_BLOCK_SHINGLES
+    """A forest of ``node`` and ``root`` that spans all links; ``n_links`` adds up per node."""
+    buckets = store(
+        _in_buckets(nodes, similarity)
+        .groupBy("group")
+        .agg(F.count("*").alias("n_nodes"), F.min("node").alias("least"))
+        .where("n_nodes > 1")
+    )
+    cliques = _cliques(texts, nodes, buckets, similarity)
+    clique_of = broadcast_if_small(cliques.select("node", "clique"))
+    clusters = _components(_candidates(nodes, buckets, clique_of, similarity).union(clique_of))
+
+    clustered = clusters.toDF("node", "group").join(clique_of, "node", "left")
+    members = store(nodes.drop("signature", "digest").join(clustered, "node"))
+    load = F.greatest(F.lit(1 / CLUSTER_BLOCK_NODES), F.col("n_shingles") / CLUSTER_BLOCK_SHINGLES)
+    verified = map_batches(
+        _tiles(_with_texts(_blocks(members, load).hint("shuffle_hash"), texts)),
+        partial(_verify_clusters, similarity=similarity),
+        "node BIGINT, root BIGINT, n_links BIGINT",
     )
-    blocks = store(members.groupBy("group").agg(F.ceil(load).alias("n_blocks")))
-    wanted = members.join(blocks, "group").hint("shuffle_hash")
-    tiles = _tiles(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
-    verify = partial(_verify_clusters, similarity=similarity)
-    return store(map_batches(tiles, verify, "node BIGINT, root BIGINT, n_links BIGINT"))
+    return store(verified.union(cliques))
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -180,7 +254,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     nodes = store(
         sketches.groupBy("digest", "n_shingles", "signature")
         .agg(F.count("*").alias("copies"), least_key.alias("key"))
-        .withColumn("node", F.xxhash64("digest"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     links = _links(texts, nodes, similarity)
 

@@ -60,6 +60,7 @@ def rows():
 
 
 def test_classes_and_link_counts_are_exact_when_groups_span_tiles(cluster_like, monkeypatch, rows):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET_NODES", 4)
     monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK_NODES", 8)
     monkeypatch.setattr(near_duplicates, "CLUSTER_BLOCK_NODES", 3)
     classes = similarity_classes(documents(cluster_like, rows))
@@ -74,6 +75,22 @@ def test_one_row_of_each_class_stays(spark, rows):
     assert set(bag(kept, "doc_id", "text", "source")) <= set(rows)
 
 
+def test_a_large_group_of_near_copies_is_counted_without_forming_its_pairs(spark, monkeypatch):
+    tiled, tiles = [], near_duplicates._tiles
+
+    def counting_tiles(blocks):
+        tiled.append(blocks.count())
+        return tiles(blocks)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
+    random = Random(14)
+    story = prose(random, 250)
+    texts = [edited(random, story, 2) for _ in range(5000)]
+    classes = similarity_classes(documents(spark, numbered(texts)))
+    assert bag(classes, "class_id", "n_links") == {(0, 4999): 5000}
+    assert tiled == [0, 0]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
