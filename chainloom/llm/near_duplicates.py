@@ -166,8 +166,8 @@ def _verify_clusters(batches: Batches, similarity: Similarity) -> Iterator[list]
 
 def _components(forest: DataFrame) -> DataFrame:
     """Each ``node`` of the ``node`` and ``root`` pairs with its ``component``."""
-    both_ways = "stack(2, node, root, root, node) AS (node, neighbour)"
-    edges = store(forest.where("node <> root").selectExpr(both_ways).distinct())
+    links = forest.where("node <> root").selectExpr("least(node, root) a", "greatest(node, root) b")
+    edges = store(links.distinct().selectExpr("stack(2, a, b, b, a) AS (node, neighbour)"))
     return store(connected_components(edges))
 
 
