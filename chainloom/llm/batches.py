@@ -21,6 +21,9 @@ from chainloom.sources.scratch import scratch_path
 # Arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+# Spark's own default would have each task hold several copies of 64 MB outside the JVM's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied_applications: set[str] = set()
@@ -30,8 +33,14 @@ _supply_lock = Lock()
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each partition. It yields lists of columns, in the schema's order."""
-    _supply_library(rows.sparkSession)
+    """Apply ``function`` to each partition. It yields lists of columns, in the schema's order.
+
+    A session that hasn't chosen a size for Arrow batches gets a small one.
+    """
+    spark = rows.sparkSession
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
