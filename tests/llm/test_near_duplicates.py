@@ -11,30 +11,8 @@ import pytest
 from chainloom.llm import minhash, near_duplicates
 from chainloom.llm.minhash import Similarity
 from chainloom.llm.near_duplicates import drop_near_duplicates, similarity_classes
-from tests.llm.corpus import bag, documents, numbered, odd_rows, prose, words_of
-
-
-def shingles(text):
-    words = words_of((text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
-
-
-def are_linked(first, second):
-    return 5 * len(first & second) >= 4 * (len(first) + len(second) - len(first & second))
-
-
-def brute_force(rows):
-    """Each row's id, class and number of links."""
-    sets, links = [shingles(text) for _, text, _ in rows], Counter()
-    classes = [{at} for at in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        if are_linked(sets[a], sets[b]):
-            links.update((a, b))
-            merged = classes[a] | classes[b]
-            for member in merged:
-                classes[member] = merged
-    names = [min({rows[at][0] for at in members} - {None}, default=None) for members in classes]
-    return [(row[0], names[at], links[at]) for at, row in enumerate(rows)], classes
+from tests.llm.brute_force import are_linked, classes_by_all_pairs, shingles
+from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
 
 
 def edited(random, text, n_edits):
@@ -64,11 +42,11 @@ def test_classes_and_link_counts_are_exact_when_groups_span_tiles(cluster_like,
     monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK_NODES", 8)
     monkeypatch.setattr(near_duplicates, "CLUSTER_BLOCK_NODES", 3)
     classes = similarity_classes(documents(cluster_like, rows))
-    assert bag(classes, "doc_id", "class_id", "n_links") == Counter(brute_force(rows)[0])
+    assert bag(classes, "doc_id", "class_id", "n_links") == Counter(classes_by_all_pairs(rows)[0])
 
 
 def test_one_row_of_each_class_stays(spark, rows):
-    docs, (expected, classes) = documents(spark, rows), brute_force(rows)
+    docs, (expected, classes) = documents(spark, rows), classes_by_all_pairs(rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id") == Counter((expected[at][1],) for at in set(map(min, classes)))

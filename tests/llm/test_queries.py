@@ -7,7 +7,7 @@ from zlib import crc32
 import pytest
 
 from chainloom.llm import queries
-from tests.llm import test_near_duplicates, test_repeats
+from tests.llm.brute_force import classes_by_all_pairs, repeats_by_all_windows
 from tests.llm.corpus import bag, documents, odd_rows, words_of
 
 
@@ -58,12 +58,12 @@ def test_shards_carry_each_texts_size_and_checksum(spark, folder, rows):
 def test_repeated_spans_equal_a_count_of_all_windows(spark, folder, rows):
     assert bag(queries.repeated_spans(spark, folder)) == Counter(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in test_repeats.brute_force(rows, 400)
+        for doc_id, size, spans, kept in repeats_by_all_windows(rows, 400)
     )
 
 
 def test_classes_equal_a_comparison_of_all_pairs(spark, folder, rows):
-    expected, _ = test_near_duplicates.brute_force(rows)
+    expected, _ = classes_by_all_pairs(rows)
     assert bag(queries.near_duplicate_classes(spark, folder)) == Counter(expected)
 
 

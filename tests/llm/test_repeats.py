@@ -1,7 +1,6 @@
 """Repeated strings against a count of all windows."""
 
 from collections import Counter
-from itertools import groupby
 from os.path import commonprefix
 from random import Random
 
@@ -12,6 +11,7 @@ from hypothesis import strategies as st
 from chainloom.llm import bwt, repeats
 from chainloom.llm.batches import flatten
 from chainloom.llm.repeats import remove_repeats
+from tests.llm.brute_force import repeats_by_all_windows
 from tests.llm.corpus import documents, numbered, odd_rows, prose
 
 
@@ -26,26 +26,11 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(texts, lim
     assert bwt.bounded_lcp(symbols, order, limit).tolist() == [0, *expected, 0]
 
 
-def brute_force(rows, length):
-    texts = [(text or "").encode() for _, text, _ in rows]
-    counts = Counter(
-        text[at : at + length] for text in texts for at in range(len(text) - length + 1)
-    )
-    for (doc_id, *_), text in zip(rows, texts):
-        gone = bytearray(len(text))
-        for at in range(len(text) - length + 1):
-            if counts[text[at : at + length]] > 1:
-                gone[at : at + length] = b"\1" * length
-        runs = (list(run) for flag, run in groupby(range(len(text)), gone.__getitem__) if flag)
-        kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
-        yield doc_id, len(text), tuple((run[0], run[-1] + 1) for run in runs), kept
-
-
 def assert_like_brute_force(spark, rows, length):
     found = remove_repeats(documents(spark, rows), length).collect()
     assert Counter(
         (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found
-    ) == Counter(brute_force(rows, length))
+    ) == Counter(repeats_by_all_windows(rows, length))
 
 
 def test_passages_copies_and_periods_at_the_production_length(spark):
