@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,32 +27,46 @@ def _centres(batches: Batches, similarity: Similarity) -> Iterator[list]:
         for sample in batch["texts"]:
             sets = similarity.shingle_sets(sample.values)
             shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-            centres.append(shingles[2 * holders > len(sets)].tobytes())
-        yield [batch["crowd"], centres]
+            centres.append(shingles[2 * holders > len(sets)].view(np.int64))
+        yield [batch["crowd"], batch["n_nodes"], centres]
+
+
+def find_centres(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``crowd`` with its ``n_nodes`` and the shingles of its ``centre``.
+
+    ``crowds`` is a stored table of ``crowd``, ``node``, ``text`` and the text's ``copies``.
+    """
+    gathered = (
+        crowds.groupBy("crowd", F.pmod(F.xxhash64("text"), F.lit(CENTRE_SAMPLE)))
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"), F.count("*").alias("n_nodes"))
+        .groupBy("crowd")
+        .agg(F.collect_list("text").alias("texts"), F.sum("n_nodes").alias("n_nodes"))
+    )
+    schema = "crowd BIGINT, n_nodes BIGINT, centre ARRAY<BIGINT>"
+    return store(map_batches(gathered, partial(_centres, similarity=similarity), schema))
+
+
+def sets_and_centres(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple]:
+    """Per row, the sorted shingles of its ``text`` and of its ``centre``."""
+    centres = (centre.values.to_numpy().view(np.uint64) for centre in batch["centre"])
+    return zip(similarity.shingle_sets(batch["text"]), centres)
 
 
 def _near_centre(batches: Batches, similarity: Similarity) -> Iterator[list]:
     least = (1 + similarity.exact_threshold) / 2
     for batch in slices(batches):
         is_near = []
-        for own, content in zip(similarity.shingle_sets(batch["text"]), batch["centre"]):
-            centre = np.frombuffer(content.as_py(), np.uint64)
+        for own, centre in sets_and_centres(batch, similarity):
             common = len(np.intersect1d(own, centre, assume_unique=True))
             is_near.append(common >= least * (len(own) + len(centre) - common))
         yield batch.select(["node", "crowd", "copies"]).filter(is_near).columns
 
 
-def find_cliques(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+def find_cliques(crowds: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` near its crowd's centre, with its ``clique`` and its ``n_links`` within that.
 
-    ``crowds`` is a stored table of ``crowd``, ``node``, ``text`` and the text's ``copies``. A
-    clique is named after one of its nodes.
+    A clique is named after one of its nodes.
     """
-    lot = F.pmod(F.xxhash64("text"), F.lit(CENTRE_SAMPLE))
-    samples = crowds.groupBy("crowd", lot).agg(F.min_by("text", F.xxhash64("text")).alias("text"))
-    gathered = samples.groupBy("crowd").agg(F.collect_list("text").alias("texts"))
-    find_centres = partial(_centres, similarity=similarity)
-    centres = store(map_batches(gathered, find_centres, "crowd BIGINT, centre BINARY"))
     members = store(
         map_batches(
             crowds.join(broadcast_if_small(centres), "crowd"),

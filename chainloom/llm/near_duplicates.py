@@ -7,9 +7,10 @@
    the pruning is verified exactly.
 
 Pairs exist only inside tasks, a slab at a time; a task returns a spanning forest and counts. The
-nodes of crowded buckets are first searched for cliques, whose own pairs need no comparing. A bucket
-or cluster that is too large for one task is cut into blocks, and each tile of two blocks that are
-not both of its clique is a task's unit of work.
+nodes of crowded buckets are first searched for cliques, whose own pairs need no comparing. Those
+that only have a passage in common move to the buckets of their rare shingles. A bucket or cluster
+that is still too large for one task is cut into blocks, and each tile of two blocks that are not
+both of its clique is a task's unit of work.
 """
 
 from collections.abc import Iterator
@@ -32,9 +33,10 @@ from chainloom.llm.batches import (
     slices,
     whole_groups,
 )
-from chainloom.llm.cliques import find_cliques
+from chainloom.llm.cliques import find_centres, find_cliques
 from chainloom.llm.frames import ROW_KEY, row_key, store, text_of
 from chainloom.llm.minhash import VALUES_PER_BAND, Similarity
+from chainloom.llm.prefixes import PREFIXES, find_prefixes, prefix_buckets
 from chainloom.operators.graph import connected_components
 from chainloom.operators.placement import broadcast_if_small, lookup
 from chainloom.sources.scratch import release
@@ -185,28 +187,42 @@ def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, "key").dropDuplicates(["key"])
 
 
-def _cliques(
+def _cliques_and_prefixes(
     texts: DataFrame, nodes: DataFrame, buckets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The cliques in crowded buckets. Nodes with the same least neighbour there are a crowd."""
-    crowded = buckets.where(F.col("n_nodes") > CROWDED_BUCKET_NODES)
+) -> tuple[DataFrame, DataFrame]:
+    """What spares crowded buckets their pairs. Nodes with one least neighbour there are a crowd."""
+    crowded = buckets.where("is_crowded")
     if crowded.isEmpty():
-        return nodes.selectExpr("node", "node AS clique", "0L AS n_links").limit(0)
+        no_cliques = nodes.selectExpr("node", "node AS clique", "0L AS n_links").limit(0)
+        return no_cliques, nodes.sparkSession.createDataFrame([], PREFIXES).limit(0)
     wanted = store(
         _in_buckets(nodes, similarity)
         .join(lookup(crowded), "group")
         .groupBy("node", "key", "copies")
         .agg(F.min("least").alias("crowd"))
     )
-    return find_cliques(store(_with_texts(broadcast_if_small(wanted), texts)), similarity)
+    crowds = store(_with_texts(broadcast_if_small(wanted), texts))
+    centres = find_centres(crowds, similarity)
+    found = find_cliques(crowds, centres, similarity), find_prefixes(crowds, centres, similarity)
+    release(wanted, crowds, centres)
+    return found
 
 
 def _candidates(
-    nodes: DataFrame, buckets: DataFrame, clique_of: DataFrame, similarity: Similarity
+    nodes: DataFrame,
+    buckets: DataFrame,
+    clique_of: DataFrame,
+    prefixes: DataFrame,
+    similarity: Similarity,
 ) -> DataFrame:
-    marked = nodes.join(clique_of, "node", "left")
-    entries = _in_buckets(marked, similarity).select("group", "node", "clique")
-    members = store(entries.join(buckets.hint("shuffle_hash"), "group", "left_semi"))
+    leavers = broadcast_if_small(prefixes.where("stands_out").drop("prefix"))
+    marked = nodes.join(clique_of, "node", "left").join(leavers, "node", "left")
+    banded = (
+        _in_buckets(marked, similarity)
+        .join(buckets.hint("shuffle_hash"), "group")
+        .where("stands_out IS NULL OR NOT is_crowded")
+    )
+    members = store(banded.select("group", "node", "clique").union(prefix_buckets(prefixes)))
     blocks = _blocks(members, F.lit(1 / BUCKET_BLOCK_NODES))
     return map_batches(
         _tiles(blocks.join(nodes.select("node", "signature"), "node")),
@@ -222,10 +238,12 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
         .groupBy("group")
         .agg(F.count("*").alias("n_nodes"), F.min("node").alias("least"))
         .where("n_nodes > 1")
+        .select("group", "least", (F.col("n_nodes") > CROWDED_BUCKET_NODES).alias("is_crowded"))
     )
-    cliques = _cliques(texts, nodes, buckets, similarity)
+    cliques, prefixes = _cliques_and_prefixes(texts, nodes, buckets, similarity)
     clique_of = broadcast_if_small(cliques.select("node", "clique"))
-    clusters = _components(_candidates(nodes, buckets, clique_of, similarity).union(clique_of))
+    candidates = _candidates(nodes, buckets, clique_of, prefixes, similarity)
+    clusters = _components(candidates.union(clique_of))
 
     clustered = clusters.toDF("node", "group").join(clique_of, "node", "left")
     members = store(nodes.drop("signature", "digest").join(clustered, "node"))

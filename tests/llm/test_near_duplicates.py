@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chainloom.llm import minhash, near_duplicates
+from chainloom.llm import minhash, near_duplicates, prefixes
 from chainloom.llm.minhash import Similarity
 from chainloom.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm.brute_force import are_linked, classes_by_all_pairs, shingles
@@ -53,14 +53,20 @@ def test_one_row_of_each_class_stays(spark, rows):
     assert set(bag(kept, "doc_id", "text", "source")) <= set(rows)
 
 
-def test_a_large_group_of_near_copies_is_counted_without_forming_its_pairs(spark, monkeypatch):
-    tiled, tiles = [], near_duplicates._tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many entries of buckets, and then of clusters, were sent to be paired."""
+    counts, tiles = [], near_duplicates._tiles
 
     def counting_tiles(blocks):
-        tiled.append(blocks.count())
+        counts.append(blocks.count())
         return tiles(blocks)
 
     monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_counted_without_forming_its_pairs(spark, tiled):
     random = Random(14)
     story = prose(random, 250)
     texts = [edited(random, story, 2) for _ in range(5000)]
@@ -69,6 +75,28 @@ def test_a_large_group_of_near_copies_is_counted_without_forming_its_pairs(spark
     assert tiled == [0, 0]
 
 
+def test_texts_that_only_have_a_passage_in_common_are_not_paired(spark, tiled):
+    random = Random(15)
+    passage = prose(random, 80)
+    texts = [f"{passage} own{number} {prose(random, 30)}" for number in range(5000)]
+    classes = similarity_classes(documents(spark, numbered([*texts, f"{texts[7]} too"])))
+    linked = classes.where("n_links > 0")
+    assert bag(linked, "doc_id", "class_id", "n_links") == {(7, 7, 1): 1, (5000, 7, 1): 1}
+    assert tiled[0] < len(texts)
+
+
+@pytest.mark.parametrize("n_common", [prefixes.COMMON_SHINGLES, 20])
+def test_links_around_a_common_passage_survive_the_move_to_prefixes(spark, monkeypatch, n_common):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET_NODES", 1)
+    monkeypatch.setattr(prefixes, "COMMON_SHINGLES", n_common)
+    random = Random(16)
+    passage, tails = prose(random, 84), [prose(random, 60).split() for _ in range(12)]
+    lengths = 0, 2, 5, 19, 20, 21, 22, 26, 45, 60
+    rows = numbered([" ".join([passage, *tail[:n]]) for tail in tails for n in lengths])
+    classes = similarity_classes(documents(spark, rows))
+    assert bag(classes, "doc_id", "class_id", "n_links") == Counter(classes_by_all_pairs(rows)[0])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
