@@ -11,18 +11,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.llm.batches import Batches, map_batches
 from chainloom.llm.frames import WORD_PATTERN, id_of, store, text_of
+from chainloom.operators.ordered import OrderedRows, group_max, group_sum, running_sum
 from chainloom.operators.placement import broadcast_if_small
 
 # Fractions of a word are counted in these units, so that trading them loses nothing.
 UNITS_PER_WORD = 1 << 20
 
 _UNIT = "STRUCT<doc_id: BIGINT, source: STRING>"
-_SHARES = f"unit {_UNIT}, tree INT, node BIGINT, whole BIGINT, mass BIGINT"
+_SHARES = f"unit {_UNIT}, tree BIGINT, node BIGINT, whole BIGINT, mass BIGINT"
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,10 @@ class Recipe:
     """What a mix should hold. Sizes are numbers of words."""
 
     weight: Column
-    """Each source's weight, from a table of ``source`` and ``source_size``. Null counts as 0."""
+    """Each source's weight, from ``source``, ``source_size`` and ``source_rank``; null counts as 0.
+
+    Ranks count from 1 in the order of the names' code points, with the null source last.
+    """
     total_ratio: float = 1.0
     """The size of the mix, as a multiple of all sources' sizes."""
     max_copies: int = 2
@@ -39,6 +43,12 @@ class Recipe:
     """About how many documents or residuals meet in one node of the reduction tree."""
 
 
+def _ranked(sources: DataFrame) -> DataFrame:
+    marked = sources.withColumn("is_unnamed", F.isnull("source"))
+    by_name = OrderedRows.of(marked, [], ["is_unnamed", "source"])
+    return by_name.measure(source_rank=running_sum(F.lit(1))).rows.drop("is_unnamed")
+
+
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each source's ``target``: its weighted share, with all excess over the caps reshared.
 
@@ -47,14 +57,17 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     weighed = sources.withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
     cap = F.when(F.col("weight") > 0, F.col("source_size") * recipe.max_copies).otherwise(0)
-    everything = Window.partitionBy(F.lit(0))
-    filling = everything.orderBy(F.try_divide(cap, "weight"), "source")
-    budget = recipe.total_ratio * F.sum("source_size").over(everything)
-    spent = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    weight_so_far = F.sum("weight").over(filling.rowsBetween(Window.unboundedPreceding, 0))
-    weight_left = F.sum("weight").over(everything) - weight_so_far + F.col("weight")
-    levelled = weighed.withColumn("level", F.try_divide(budget - spent, weight_left))
-    target = F.least(cap.cast("double"), F.max("level").over(everything) * F.col("weight"))
+    capped = weighed.withColumn("cap_per_weight", F.try_divide(cap, "weight"))
+    filling = OrderedRows.of(capped, [], ["cap_per_weight", "source_rank"]).measure(
+        all_sizes=group_sum("source_size"),
+        all_weights=group_sum("weight"),
+        caps_so_far=running_sum(cap),
+        weights_so_far=running_sum("weight"),
+    )
+    words_left = recipe.total_ratio * F.col("all_sizes") - (F.col("caps_so_far") - cap)
+    supposed = F.try_divide(words_left, F.expr("all_weights - weights_so_far + weight"))
+    levelled = filling.measure(level=group_max(supposed)).rows
+    target = F.least(cap.cast("double"), F.col("level") * F.col("weight"))
     return levelled.select(*sources.columns, target.alias("target"))
 
 
@@ -126,15 +139,14 @@ def _copies(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     sources = units.groupBy("unit.source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / recipe.fan_in).alias("n_leaves")
     )
-    tree = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("source"))
-    targets = store(source_targets(sources, recipe).withColumn("tree", tree))
+    targets = store(source_targets(_ranked(sources), recipe))
 
     rated = units.join(broadcast_if_small(targets), F.expr("unit.source <=> source")).withColumn(
         "rate", F.expr("IF(size > 0, target / source_size, 0)")
     )
     shares = rated.where("rate > floor(rate)").select(
         "unit",
-        "tree",
+        F.col("source_rank").alias("tree"),
         F.pmod(F.xxhash64("unit"), "n_leaves").alias("node"),
         (F.col("size") * UNITS_PER_WORD).alias("whole"),
         F.expr(f"bigint(rint((rate - floor(rate)) * size * {UNITS_PER_WORD})) AS mass"),

@@ -6,7 +6,7 @@ The folder has ``documents`` (doc_id, text, source), ``pages`` (page_id, url, ht
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.llm import classifier
@@ -36,8 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def standard_recipe() -> Recipe:
     """One and a half corpora, in which the sources, by name and null last, weigh 3, 1, 2, 3, ..."""
-    by_name = Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source"))
-    turn = (F.row_number().over(by_name) - 1) % len(SOURCE_WEIGHTS)
+    turn = (F.col("source_rank") - 1) % len(SOURCE_WEIGHTS)
     return Recipe(F.lit(SOURCE_WEIGHTS)[turn], total_ratio=1.5, max_copies=2)
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -20,6 +21,22 @@ def test_excess_over_a_cap_is_reshared_until_none_is_left(spark):
     assert targets == pytest.approx({"B": 20, "a": 250 / 3, "c": 500 / 3, None: 180})
 
 
+def test_targets_of_many_sources_in_slices_equal_those_of_repeated_resharing(cluster_like):
+    random = Random(3)
+    names = [*sorted(f"{random.choice('aZé🙂')}{number}" for number in range(400)), None]
+    sizes = {name: random.randrange(60) for name in names}
+    weights, expected = dict(zip(names, cycle([3, 1, 2]))), {}
+    while weights:
+        level = (1.5 * sum(sizes.values()) - sum(expected.values())) / sum(weights.values())
+        shares = {name: level * weight for name, weight in weights.items()}
+        capped = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
+        expected |= capped or shares
+        weights = {name: weight for name, weight in weights.items() if name not in expected}
+    docs = documents(cluster_like, [(1, "w " * size, name) for name, size in sizes.items()])
+    targets = dict(plan_mix(docs, standard_recipe()).select("source", "target").collect())
+    assert targets == pytest.approx(expected)
+
+
 def test_a_deep_tree_meets_targets_with_fair_chances_under_any_partitioning(spark, cluster_like):
     random = Random(2)
     rows = [(n, "w " * random.choice([3, 40]), random.choice("aab")) for n in range(6000)]
