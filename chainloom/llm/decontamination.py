@@ -43,6 +43,8 @@ class Overlap:
     """The share of the item's tokens that tiles must cover."""
     min_tokens: int = 10
     """Tiles must also cover so many tokens, or all of a shorter item."""
+    passage_tokens: int = 50
+    """One tile of so many tokens is enough, however small a share of a long item it is."""
 
     def needed(self, lengths: np.ndarray) -> np.ndarray:
         """The number of covered tokens from which items of these lengths are found."""
@@ -61,7 +63,7 @@ class _SeedIndex:
     """One block of benchmark items, and for each seed where they have it."""
 
     def __init__(self, items: pa.Table, overlap: Overlap) -> None:
-        self.width = overlap.min_match
+        self.width, self.passage = overlap.min_match, overlap.passage_tokens
         self.item_ids = items["item_id"].to_pylist()
         self.tokens, self.bounds = _tokens(items["text"].combine_chunks())
         self.needed = overlap.needed(np.diff(self.bounds))
@@ -77,7 +79,8 @@ class _SeedIndex:
         owners, places = expand(self.posting_bounds[seeds + 1] - self.posting_bounds[seeds])
         posted = self.posted_items[self.posting_bounds[seeds][owners] + places]
         items, n_seeds = np.unique(posted, return_counts=True)
-        return items[n_seeds * self.width >= self.needed[items]]
+        may_have_passage = n_seeds + self.width > self.passage
+        return items[may_have_passage | (n_seeds * self.width >= self.needed[items])]
 
     def found_in(self, tokens: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
         """The id, coverage and number of tiles of each item that a document contains."""
@@ -87,7 +90,7 @@ class _SeedIndex:
             pattern = self.tokens[self.bounds[item] : self.bounds[item + 1]]
             tiles = greedy_tiles(pattern, tokens[seeded], self.width)
             covered = sum(tile.length for tile in tiles)
-            if covered >= self.needed[item]:
+            if covered >= self.needed[item] or any(tile.length >= self.passage for tile in tiles):
                 yield self.item_ids[item], covered / len(pattern), len(tiles)
 
 

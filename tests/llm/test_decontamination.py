@@ -93,6 +93,13 @@ def test_whole_and_reordered_items_are_caught_and_scraps_are_not(spark, benchmar
     )
 
 
+def test_one_long_passage_of_a_much_longer_item_is_caught(spark):
+    items = frame(spark, "item_id BIGINT, text STRING", [(1, span(0, 1000))])
+    texts = [span(300, 350), span(300, 349), f"{span(0, 40)} and {span(500, 540)}"]
+    flagged = flag_contaminated(documents(spark, numbered(texts)), items)
+    assert bag(flagged.where("contaminated"), "doc_id", "coverage") == {(0, 0.05): 1}
+
+
 def test_a_benchmark_in_several_blocks_finds_the_same(spark, benchmark, planted):
     docs = documents(spark, numbered(list(planted)))
     in_blocks = benchmark_overlaps(docs, benchmark, block_bytes=400)
