@@ -12,20 +12,33 @@ from chainloom.operators.ordered import up_to_row
 from chainloom.operators.placement import broadcast_if_small, spread
 
 
-def hourly_balances(deltas: DataFrame, tokens: DataFrame, token_prices: DataFrame) -> DataFrame:
+def of_addresses(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The rows whose ``address`` is in the stored table ``addresses``."""
+    return rows.join(broadcast_if_small(addresses.select("address")), "address", "left_semi")
+
+
+def hourly_balances(
+    deltas: DataFrame,
+    tokens: DataFrame,
+    token_prices: DataFrame,
+    addresses: DataFrame | None = None,
+) -> DataFrame:
     """One row per holding and hour, from the first to the last hour of ``deltas``.
 
     Balances count from zero at the first hour, so an address that spends older holdings goes
-    negative. A holding is valued only in hours in which its token has a price.
+    negative. A holding is valued only in hours in which its token has a price. With ``addresses``,
+    only their holdings are expanded, over the same hours.
 
     The running sum and all exact arithmetic happen on the sparse changes, which are then repeated
     over their hours in place. As long as the prices can be broadcast, the grid is never shuffled
     and stays partitioned by address. ``deltas`` and ``token_prices`` should be stored tables.
     """
+    first_hour = table_min(deltas, "block_timestamp")
+    last_hour = table_max(deltas, "block_timestamp")
+    if addresses is not None:
+        deltas = of_addresses(deltas, addresses)
     # A change of zero in the first hour starts every holding's grid there.
-    origins = deltas.select(HOLDING).withColumn(
-        "block_timestamp", table_min(deltas, "block_timestamp")
-    )
+    origins = deltas.select(HOLDING).withColumn("block_timestamp", first_hour)
     changes = (
         spread(deltas.unionByName(origins, allowMissingColumns=True), "address")
         .groupBy(*HOLDING, "block_timestamp")
@@ -42,7 +55,6 @@ def hourly_balances(deltas: DataFrame, tokens: DataFrame, token_prices: DataFram
         .join(broadcast_if_small(tokens), "token_address", "left")
         .withColumns({"balance": whole_tokens("balance_raw"), "flow": whole_tokens("delta_raw")})
     )
-    last_hour = table_max(deltas, "block_timestamp")
     grid = fill_forward(states, HOLDING, "block_timestamp", HOUR, last_hour)
 
     token_hour = ["token_address", "block_timestamp"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions.chain import sum_or_zero
 from chainloom.functions.times import DAY, HOUR
+from chainloom.operators.grid import fill_forward
 from chainloom.operators.placement import broadcast_if_small
 from chainloom.operators.ranks import top_rows
 
@@ -43,15 +44,24 @@ def index_members(metrics: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
     return members.withColumn("n_members", F.expr("count(*) OVER (PARTITION BY rebalanced_at)"))
 
 
-def index_levels(returns: DataFrame, members: DataFrame, first_hour: Column) -> DataFrame:
+def index_levels(
+    returns: DataFrame, members: DataFrame, first_hour: Column, last_hour: Column
+) -> DataFrame:
     """The index's return and level in each hour; members hold equal weights for 24 hours."""
-    growth = F.expr("avg(IF(n_members IS NULL, NULL, exp(coalesce(logret, 0))))")
+    gains = (
+        returns.withColumn("rebalanced_at", holding_period())
+        .join(broadcast_if_small(members.select(MEMBER_KEY)), MEMBER_KEY)
+        .groupBy("block_timestamp")
+        .agg(F.count("*").alias("n_members"), F.expr("avg(exp(coalesce(logret, 0))) AS growth"))
+    )
+    opening = returns.sparkSession.range(1).withColumn(
+        "block_timestamp", HOUR.shift(DAY.ceil(first_hour), 1)
+    )
     hours = (
-        returns.where(F.col("block_timestamp") > DAY.ceil(first_hour))
+        fill_forward(opening, ["id"], "block_timestamp", HOUR, last_hour)
+        .join(gains, "block_timestamp", "left")
+        .fillna({"n_members": 0, "growth": 1.0})
         .withColumn("rebalanced_at", holding_period())
-        .join(broadcast_if_small(members.select(*MEMBER_KEY, "n_members")), MEMBER_KEY, "left")
-        .groupBy("block_timestamp", "rebalanced_at")
-        .agg(F.count("n_members").alias("n_members"), F.coalesce(growth, F.lit(1)).alias("growth"))
     )
     # There is one row per hour, so history bounds this window.
     so_far = Window.partitionBy(F.lit(0)).orderBy("block_timestamp")

@@ -146,14 +146,15 @@ def trader_index(
     """The hourly level of an index of the ``size`` best signers; its members are stored."""
     models = Models.open(spark, source, SIGNER_OPTIONS)
     members = _stored_members(models, store, size)
-    return index.index_levels(models.returns, members, models.first_hour)
+    returns = models.returns_of(members)
+    return index.index_levels(returns, members, models.first_hour, models.last_hour)
 
 
 def index_rebalance(spark: SparkSession, source: Source, size: int = index.INDEX_SIZE) -> DataFrame:
     """The token weights that follow the trader index, and their change at each rebalance."""
     models = Models.open(spark, source, SIGNER_OPTIONS)
     members = materialize(index.index_members(models.metrics, size))
-    return index.rebalance_weights(models.balances, members, models.last_hour)
+    return index.rebalance_weights(models.balances_of(members), members, models.last_hour)
 
 
 def index_user_profiles(

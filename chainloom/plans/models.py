@@ -250,6 +250,16 @@ class Models:
         _, prices = self._grid_inputs
         return portfolio.portfolio_returns(self.balances, prices, self.options.benchmark)
 
+    def balances_of(self, addresses: DataFrame) -> DataFrame:
+        """The hourly holdings of a stored table of addresses. No grid is built for any other."""
+        deltas, prices = self._grid_inputs
+        return balances.hourly_balances(deltas, self.tokens, prices, addresses)
+
+    def returns_of(self, addresses: DataFrame) -> DataFrame:
+        """The hourly values and returns of :meth:`balances_of` these addresses."""
+        held, (_, prices) = self.balances_of(addresses), self._grid_inputs
+        return portfolio.portfolio_returns(held, prices, self.options.benchmark)
+
     @cached_property
     def metrics(self) -> DataFrame:
         """The trailing metrics of each watched address in every hour."""
@@ -336,6 +346,11 @@ class StoredModels(StoredSwapModels):
         """The stored holdings, partitioned by address like freshly built ones."""
         return spread(self.warehouse.read("balances", self.window), "address")
 
+    def balances_of(self, addresses: DataFrame) -> DataFrame:
+        """The stored holdings of these addresses. Those of the others are never shuffled."""
+        stored = self.warehouse.read("balances", self.window)
+        return spread(balances.of_addresses(stored, addresses), "address")
+
     @property
     def first_hour(self) -> Column:
         """The first stored hour of the window."""

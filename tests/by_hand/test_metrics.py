@@ -111,7 +111,8 @@ def test_indexes_hold_midnights_best_for_a_day(cluster_like):
     )
     members = index.index_members(metrics, size=2)
     assert tuples(members, "rank", "address") == [(1, "c"), (2, "a")]
-    levels = index.index_levels(metrics, members, table_min(metrics, "block_timestamp"))
+    span = table_min(metrics, "block_timestamp"), table_max(metrics, "block_timestamp")
+    levels = index.index_levels(metrics, members, *span)
     assert tuples(levels) == [(at(0, 1), at(0), 2, approx(0.1), approx(110))]
 
     held = [("a", "x", 1), ("a", "y", 3), ("c", "x", 7), ("c", "z", -5), ("b", "z", 9)]

@@ -10,6 +10,7 @@ from chainloom.dex.queries import lp_position_value
 from chainloom.labels import conduct
 from chainloom.performance import intraday
 from chainloom.plans.models import Models
+from chainloom.sources.scratch import materialize
 from chainloom.sqlspec import statement
 from tests.compare import assert_same_rows, plan_of, run_sql, tuples
 
@@ -48,6 +49,13 @@ def test_one_shuffle_of_the_sparse_changes_leads_all_the_way_to_the_metrics(mode
     assert shuffles(plan_of(models.metrics)) == ["address"]
 
 
+def test_following_an_index_builds_the_hourly_grid_of_its_members_alone(models):
+    members = materialize(models.watchlist.limit(3))
+    for rows in (models.balances_of(members), models.returns_of(members)):
+        plan = plan_of(rows)
+        assert plan.index("Generate") < plan.index("LeftSemi")
+
+
 def test_swap_logs_are_shuffled_once_and_transactions_only_after_they_are_thinned(models):
     plan = plan_of(models.swaps)
     of_logs, _, of_transactions = shuffles(plan)
