@@ -1,9 +1,11 @@
 """Labels by rank among all addresses of the same hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainloom.operators.ranks import with_rank_counts
+from chainloom.functions.times import DAY
+from chainloom.operators.bands import band_counts, value_bands
+from chainloom.operators.placement import lookup, spread
 
 RANK_INPUTS = "address block_timestamp value_usd turnover_ratio_24".split()
 QUANTILE_COLUMNS = "address block_timestamp size_rank activity_rank is_whale is_active".split()
@@ -17,35 +19,73 @@ ACTIVE_RANK = 0.9
 # Approximate quantiles are off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 10_000
 
+_MEASURES = {
+    "size_rank": "round(value_usd, 2)",
+    "activity_rank": "round(coalesce(turnover_ratio_24, 0), 6)",
+}
 
-def _with_hourly_rank(metrics: DataFrame, measure: Column, name: str) -> DataFrame:
-    """Add the share of the hour's other ranked rows whose measure is smaller; null if unranked."""
-    measured = metrics.withColumns({"is_ranked": F.expr(IS_RANKED), "measure": measure})
-    counted = with_rank_counts(measured, ["block_timestamp", "is_ranked"], "measure", "address")
-    rank = F.expr("IF(is_ranked, n_below / greatest(n_ranked - 1, 1), NULL)")
-    return counted.select(*metrics.columns, rank.alias(name))
+
+def _as_rank(banded: DataFrame, measure: str, counts: DataFrame, n_rows: int) -> DataFrame:
+    """Replace ``measure`` by its rank: the rows of lower bands, and those below it in its own."""
+    # Rows that all tie need not meet, however many they are.
+    part = F.when(F.col("_band") % 2 == 1, F.hash("address"))
+    place = {"_day": DAY.number("block_timestamp"), "_part": part}
+    # An address's hours mostly share a band, and compress well if they travel side by side.
+    by_address = banded.withColumns(place).sortWithinPartitions("address", "block_timestamp")
+    peers = Window.partitionBy("block_timestamp", "_band", *place).orderBy(measure)
+    return (
+        spread(by_address, "_band", *place, n_rows=n_rows)
+        .withColumn("_below", F.rank().over(peers) - 1)
+        .join(counts, ["block_timestamp", "_band"], "left")
+        .withColumn(measure, F.expr("(below_band + _below) / greatest(in_group - 1, 1)"))
+    )
+
+
+def _with_hourly_ranks(metrics: DataFrame, *names: str) -> DataFrame:
+    """Add the share of the hour's other ranked rows whose measure is smaller; null if unranked.
+
+    Each rank takes one shuffle, of the ranked rows alone. ``metrics`` should be a stored table.
+    """
+    is_ranked = F.expr(IS_RANKED).eqNullSafe(True)
+    measures = {name: F.expr(_MEASURES[name]) for name in names}
+    ranked = measured = metrics.where(is_ranked).withColumns(measures)
+    n_rows = measured.count()
+    for name, band in zip(names, value_bands(measured, names)):
+        counts = band_counts(measured.withColumn("_band", band), ["block_timestamp"], "_band")
+        banded = ranked.withColumn("_band", band)
+        ranked = _as_rank(banded, name, lookup(counts), n_rows).select(measured.columns)
+    return ranked.unionByName(metrics.where(~is_ranked), allowMissingColumns=True)
 
 
 def with_size_rank(metrics: DataFrame, whale_rank: float = WHALE_RANK) -> DataFrame:
     """Add the exact ``size_rank`` by value in whole cents, and ``is_whale``."""
-    ranked = _with_hourly_rank(metrics, F.round("value_usd", 2), "size_rank")
+    ranked = _with_hourly_ranks(metrics, "size_rank")
     return ranked.withColumn("is_whale", F.col("size_rank") >= whale_rank)
 
 
 def with_activity_rank(metrics: DataFrame, active_rank: float = ACTIVE_RANK) -> DataFrame:
     """Add the exact ``activity_rank`` by trailing turnover ratio, and ``is_active``."""
-    turnover = F.expr("round(coalesce(turnover_ratio_24, 0), 6)")
-    ranked = _with_hourly_rank(metrics, turnover, "activity_rank")
+    ranked = _with_hourly_ranks(metrics, "activity_rank")
     return ranked.withColumn("is_active", F.col("activity_rank") >= active_rank)
 
 
+def with_both_ranks(
+    metrics: DataFrame, whale_rank: float = WHALE_RANK, active_rank: float = ACTIVE_RANK
+) -> DataFrame:
+    """Add what :func:`with_size_rank` and :func:`with_activity_rank` add."""
+    flags = {
+        "is_whale": F.col("size_rank") >= whale_rank,
+        "is_active": F.col("activity_rank") >= active_rank,
+    }
+    return _with_hourly_ranks(metrics, *_MEASURES).withColumns(flags)
+
+
 def quantile_labels(
     metrics: DataFrame, whale_rank: float = WHALE_RANK, active_rank: float = ACTIVE_RANK
 ) -> DataFrame:
     """Both ranks and their labels for every ranked address and hour."""
     ranked = metrics.where(IS_RANKED).select(RANK_INPUTS)
-    labelled = with_activity_rank(with_size_rank(ranked, whale_rank), active_rank)
-    return labelled.select(QUANTILE_COLUMNS)
+    return with_both_ranks(ranked, whale_rank, active_rank).select(QUANTILE_COLUMNS)
 
 
 def size_cutoffs(returns: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ class WatermarkExport:
         watermark = last["watermark"] and date.fromisoformat(last["watermark"])
         window = DateWindow(min(watermark or EARLIEST_DAY, changed_from))
         rows = self._source.read_window(window).select(*self._columns)
-        self._served.replace_window(rows.withColumn("sync_number", F.lit(number)), window)
+        numbered = rows.withColumn("sync_number", F.lit(number))
+        self._served.replace_window(numbered, window, rebalance=False)
 
         sent = self._served.read_window(window)
         (newest,) = sent.select(utc_date(F.max(self._source.time_column))).first()

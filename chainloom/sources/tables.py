@@ -233,10 +233,11 @@ class DayTable(PartitionedTable):
         """The days that have a partition, in order. A replaced day may hold no rows."""
         return [date.fromisoformat(value) for value in self._partition_values()]
 
-    def replace_window(self, rows: DataFrame, window: DateWindow) -> None:
+    def replace_window(self, rows: DataFrame, window: DateWindow, rebalance: bool = True) -> None:
         """Make ``rows`` the content of the window's days, also of those that get no rows.
 
         Other days keep their files. A row outside the window fails the write before it commits.
+        Rows that come in even tasks of few days each can skip the shuffle of ``rebalance``.
         """
         if window.start < self._floor:
             raise ValueError(f"{self.path}: window {window} starts before the floor {self._floor}")
@@ -245,7 +246,7 @@ class DayTable(PartitionedTable):
         complaint = F.raise_error(f"row outside the window {window}")
         checked_day = F.when(window.holds_day(day), day).otherwise(complaint)
         partitioned = rows.withColumn(self._partition.name, checked_day)
-        self._overwrite(partitioned, self._folders_in(window), rebalance=True)
+        self._overwrite(partitioned, self._folders_in(window), rebalance)
 
     def compact(self, window: DateWindow) -> None:
         """Rewrite the window's days into few, sorted files, after many small appends."""
