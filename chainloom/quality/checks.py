@@ -5,9 +5,12 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
+from chainloom.functions.times import HOUR
+from chainloom.operators.placement import broadcast_if_small
 from chainloom.session import map_concurrently
 from chainloom.sources.scratch import materialize
 
@@ -41,6 +44,41 @@ def _count(offenders: DataFrame, column: str, check: str) -> DataFrame:
     )
 
 
+def _word_and_bit(column: str, kind: DataType) -> tuple[Column, Column]:
+    """A value's place in a sparse bitmap of 64-bit words. Equal values have the same place.
+
+    Keys that differ only in their last two digits, or in their hour, mostly share a word.
+    """
+    value = F.col(column)
+    if kind == StringType():
+        stem = F.substring(value.cast("binary"), 1, F.octet_length(value) - 2)
+        ending = F.substring(value, -2, 2)
+        tens, ones = F.ascii(ending), F.ascii(F.substring(ending, 2, 1))
+        word = F.xxhash64(stem, F.shiftright(tens, 2), F.shiftright(ones, 4))
+        return word, tens % 4 * 16 + ones % 16
+    if isinstance(kind, StructType) and kind.fields and kind[-1].dataType == TimestampType():
+        *others, moment = (value[name] for name in kind.names)
+        hour = F.coalesce(HOUR.number(moment), F.lit(0))
+        return F.xxhash64(*others, F.shiftright(hour, 6)), hour.bitwiseAND(63).cast("int")
+    return F.xxhash64(value), F.lit(0)
+
+
+def _possibly_repeated(rows: DataFrame, column: str) -> DataFrame:
+    """All copies of each repeated value, and few other values.
+
+    A word with as many bits set as it has rows holds no value twice. Only the words are shuffled
+    to find that out, and the column is read again only if some word falls short.
+    """
+    word, bit = _word_and_bit(column, rows.select(column).schema[0].dataType)
+    placed = rows.where(F.isnotnull(column)).select(column, word.alias("_word"), bit.alias("_bit"))
+    falls_short = F.expr("bit_count(bit_or(shiftleft(1L, _bit))) < count(*) AS _falls_short")
+    words = placed.groupBy("_word").agg(falls_short)
+    suspects = materialize(words.where("_falls_short").select("_word"))
+    if suspects.isEmpty():
+        return placed.limit(0)
+    return placed.join(broadcast_if_small(suspects), "_word", "left_semi")
+
+
 def _failures(
     rows: DataFrame, checks: TableChecks, tables: Mapping[str, DataFrame]
 ) -> Iterator[DataFrame]:
@@ -52,8 +90,8 @@ def _failures(
         per_column = nulls.unpivot([], None, "column_name", "n_failures")
         yield per_column.withColumn("check_name", F.lit("not_null"))
     for column in checks.unique:
-        repeated = rows.groupBy(column).agg(F.count("*").alias("_copies")).where("_copies > 1")
-        yield _count(repeated, column, "unique")
+        copies = _possibly_repeated(rows, column).groupBy(column).agg(F.count("*").alias("_copies"))
+        yield _count(copies.where("_copies > 1"), column, "unique")
     for column, accepted in checks.accepted_values.items():
         others = rows.select(column).where(~F.col(column).isin(*accepted)).distinct()
         yield _count(others, column, "accepted_values")

@@ -3,11 +3,12 @@
 from datetime import UTC, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chainloom.quality.checks import TableChecks, run_checks
 from chainloom.quality.parity import compare_tables
 from chainloom.quality.timeliness import freshness
-from tests.compare import records, tuples
+from tests.compare import plan_of, records, tuples
 from tests.made_up import at, frame
 
 VERSION = "id INT, block_timestamp TIMESTAMP, a STRING, b STRING, c ARRAY<STRING>, inserted_at INT"
@@ -36,6 +37,31 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
     ]
 
 
+def test_repeats_are_counted_exactly_among_keys_that_are_nearly_alike(cluster_like):
+    ids = ["", "a", "é", "aé", "日本", "日末", None, *(f"key-{number}" for number in range(200))]
+    rows = [(name, "a", at(seconds=1800 * place)) for place, name in enumerate(ids)]
+    rows += [*rows[:8], rows[0], ("x", None, None), ("y", None, None), ("z", "a", None)]
+    keyed = frame(cluster_like, "id STRING, who STRING, moment TIMESTAMP", rows).selectExpr(
+        "id", "struct(who, moment) AS key"
+    )
+    results = run_checks({"keyed": keyed}, {"keyed": TableChecks(unique=["id", "key"])})
+    assert tuples(results, "column_name", "n_failures") == [("id", 7), ("key", 9)]
+
+
+def test_keys_that_are_unique_are_never_shuffled(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    keyed = spark.range(1000).selectExpr("concat('key-', id) AS long_key")
+    results = run_checks({"keyed": keyed}, {"keyed": TableChecks(unique=["long_key"])})
+    assert tuples(results, "n_failures", "passed") == [(0, True)]
+    assert plans and "hashpartitioning(long_key" not in "".join(plans)
+
+
 def test_freshness_turns_only_beyond_its_limits_and_an_empty_source_is_an_error(spark):
     schema = "block_timestamp TIMESTAMP"
     sources = {
