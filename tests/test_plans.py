@@ -85,3 +85,13 @@ def test_minute_profits_are_the_same_in_any_periods(cluster_like, unruly_dir, ro
     plan = plan_of(profits)
     assert "Union" in plan and ("token_address, hour" in shuffles(plan)) == (room < 0)
     assert_same_rows(profits, run_sql(unruly_dir, statement("pnl_1min")))
+
+
+def test_minute_profits_are_summed_across_batches_and_never_sorted(spark, unruly_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    built = Models.open(session, unruly_dir)
+    profits = intraday.minute_pnl(built.watched_legs, intraday.minute_moves(built.minute_bars))
+    plan = plan_of(profits)
+    assert shuffles(plan) == ["address"] and not re.search("Window|HashAggregate", plan)
+    assert_same_rows(profits, run_sql(unruly_dir, statement("pnl_1min")))
