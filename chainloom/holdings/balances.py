@@ -9,7 +9,7 @@ from chainloom.functions.times import HOUR, hour_label
 from chainloom.holdings.transfers import HOLDING
 from chainloom.operators.grid import fill_forward, if_fresh, table_max, table_min
 from chainloom.operators.ordered import up_to_row
-from chainloom.operators.placement import broadcast_if_small, spread
+from chainloom.operators.placement import broadcast_if_small, spread, task_count
 
 
 def of_addresses(rows: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -17,11 +17,19 @@ def of_addresses(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(addresses.select("address")), "address", "left_semi")
 
 
+def _grid_size(deltas: DataFrame) -> int:
+    """About how many rows the hourly grid of ``deltas`` has."""
+    hour = HOUR.number("block_timestamp")
+    n_holdings = F.approx_count_distinct(F.xxhash64(*HOLDING))
+    return deltas.select(n_holdings * (F.max(hour) - F.min(hour) + 1)).first()[0] or 0
+
+
 def hourly_balances(
     deltas: DataFrame,
     tokens: DataFrame,
     token_prices: DataFrame,
     addresses: DataFrame | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """One row per holding and hour, from the first to the last hour of ``deltas``.
 
@@ -31,7 +39,8 @@ def hourly_balances(
 
     The running sum and all exact arithmetic happen on the sparse changes, which are then repeated
     over their hours in place. As long as the prices can be broadcast, the grid is never shuffled
-    and stays partitioned by address. ``deltas`` and ``token_prices`` should be stored tables.
+    and stays partitioned by address or, with ``by_day``, by day and address as it is stored.
+    ``deltas`` and ``token_prices`` should be stored tables.
     """
     first_hour = table_min(deltas, "block_timestamp")
     last_hour = table_max(deltas, "block_timestamp")
@@ -55,7 +64,8 @@ def hourly_balances(
         .join(broadcast_if_small(tokens), "token_address", "left")
         .withColumns({"balance": whole_tokens("balance_raw"), "flow": whole_tokens("delta_raw")})
     )
-    grid = fill_forward(states, HOLDING, "block_timestamp", HOUR, last_hour)
+    day_tasks = task_count(deltas, _grid_size(deltas)) if by_day else None
+    grid = fill_forward(states, HOLDING, "block_timestamp", HOUR, last_hour, day_tasks=day_tasks)
 
     token_hour = ["token_address", "block_timestamp"]
     prices = broadcast_if_small(token_prices.select(*token_hour, "price_usd"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainloom.functions.times import Grain
+from chainloom.functions.times import DAY, Grain
 
 
 def table_min(rows: DataFrame, value: Column | str) -> Column:
@@ -29,23 +29,43 @@ def fill_forward(
     grain: Grain,
     through: Column,
     max_age: int | None = None,
+    day_tasks: int | None = None,
 ) -> DataFrame:
     """Repeat each row in every bucket up to its key's next row, but not past ``through``.
 
     ``at`` becomes the bucket's start, and ``age`` counts the buckets since the original row, which
-    is 0 for that row itself. With ``max_age``, a row goes stale after that many buckets.
+    is 0 for that row itself. With ``max_age``, a row goes stale after that many buckets. With
+    ``day_tasks``, the result comes in so many partitions, in the order of day and keys; the rows
+    are put in that order before they are repeated.
     """
     bucket = grain.number(at)
     next_bucket = F.lead(bucket).over(Window.partitionBy(*keys).orderBy(at))
     limits = [next_bucket - bucket - 1, grain.number(through) - bucket]
     if max_age is not None:
         limits.append(F.lit(max_age))
-    oldest = F.col("_oldest")
+    ages = {"_youngest": F.lit(0), "_oldest": F.least(*limits).cast("int")}
+    spans = rows.withColumns(ages)
+    if day_tasks:
+        order = ["_day", *keys, at]
+        days = _cut_at_midnight(spans, at, grain).repartitionByRange(day_tasks, *order)
+        spans = days.sortWithinPartitions(*order).drop("_day")
     return (
-        rows.withColumn("_oldest", F.least(*limits).cast("int"))
-        .withColumn("age", F.explode(F.when(oldest >= 0, F.sequence(F.lit(0), oldest))))
+        spans.withColumn("age", F.explode(F.when(F.col("_oldest") >= 0, F.sequence(*ages))))
         .withColumn(at, grain.shift(at, F.col("age")))
-        .drop("_oldest")
+        .drop(*ages)
+    )
+
+
+def _cut_at_midnight(spans: DataFrame, at: str, grain: Grain) -> DataFrame:
+    """One row per span and ``_day`` that it touches, with the ages that it has on that day."""
+    days = F.sequence(DAY.number(at), DAY.number(grain.shift(at, F.col("_oldest"))))
+    per_day = DAY.value // grain.value
+    at_midnight = (F.col("_day") * per_day - grain.number(at)).cast("int")
+    return spans.withColumn("_day", F.explode(F.when(F.col("_oldest") >= 0, days))).withColumns(
+        {
+            "_youngest": F.greatest("_youngest", at_midnight),
+            "_oldest": F.least("_oldest", at_midnight + per_day - 1),
+        }
     )
 
 

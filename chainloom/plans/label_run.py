@@ -126,8 +126,8 @@ class TableBuilder:
             case "token_prices_1h":
                 return pricing.hourly_token_prices(read("bars_1h", window), self._tokens)
             case "balances":
-                deltas = read("balance_deltas")
-                return balances.hourly_balances(deltas, self._tokens, self._valuation_prices())
+                deltas, prices = read("balance_deltas"), self._valuation_prices()
+                return balances.hourly_balances(deltas, self._tokens, prices, by_day=True)
             case "smart_traders":
                 held = spread(read("balances", window.with_lead_in(LEAD_IN_DAYS)), "address")
                 prices = self._valuation_prices()
@@ -135,6 +135,10 @@ class TableBuilder:
                 return window.apply(trailing.trader_metrics(returns, self._options.pairwise_beta))
         raise KeyError(name)
 
+    def needs_rebalance(self, name: str) -> bool:
+        """Whether :meth:`rows` must be gathered by day, so as not to make many small files."""
+        return name != "balances"
+
     @cached_property
     def _tokens(self) -> DataFrame:
         return self._warehouse.tokens()
@@ -162,7 +166,8 @@ def build_tables(
         log.info("building %s for %s", name, window)
         replaced = None if request.full_refresh else window
         with scratch_scope():
-            warehouse.write(name, builder.rows(name, window), replaced, request.run_at)
+            rows, rebalance = builder.rows(name, window), builder.needs_rebalance(name)
+            warehouse.write(name, rows, replaced, request.run_at, rebalance)
         return name, window
 
     tables = request.tables()

@@ -178,18 +178,24 @@ class Warehouse:
         return (table.read_window(window) if window else table.read()).drop(AUDIT_COLUMN)
 
     def write(
-        self, name: str, rows: DataFrame, window: DateWindow | None, run_at: datetime | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        window: DateWindow | None,
+        run_at: datetime | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace the window's days, stamped with ``run_at``.
 
-        Without a window, and for a cumulative model, the whole table is replaced.
+        Without a window, and for a cumulative model, the whole table is replaced. Rows that come
+        in even tasks of few days each can skip the shuffle of ``rebalance``.
         """
         stamped = rows.withColumn(AUDIT_COLUMN, F.lit(run_at or datetime.now(UTC)))
         table, texts = self.table(name), _DESCRIPTIONS["tables"][name]
         if window and not MODEL_TABLES[name].is_cumulative:
-            table.replace_window(stamped, window)
+            table.replace_window(stamped, window, rebalance)
         else:
-            table.replace(stamped)
+            table.replace(stamped, rebalance)
         table.describe(texts["description"], _DESCRIPTIONS["columns"] | texts.get("columns", {}))
 
     def save_by_day(

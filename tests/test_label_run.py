@@ -5,6 +5,7 @@ from datetime import UTC, date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chainloom.catalog import all_queries
@@ -153,6 +154,29 @@ def test_the_gold_stage_shuffles_the_stored_grid_once(cluster_like, first_run):
     assert plan_of(builder.rows("smart_traders", DateWindow(FLOOR))).count("hashpartitioning") == 1
 
 
+def plan_of_rebuilding(name, warehouse):
+    """The plan that writes the table, whose first lines list its steps from last to first."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        build_tables(None, warehouse, RunRequest(select=[name], full_refresh=True))
+    return plans[warehouse.path(name)]
+
+
+def test_balances_are_stored_in_bounded_tasks_without_shuffling_the_grid(warehouse, monkeypatch):
+    before = warehouse.read("balances").toArrow()
+    monkeypatch.setattr("chainloom.operators.placement.ROWS_PER_TASK", before.num_rows // 30)
+    plan = plan_of_rebuilding("balances", warehouse)
+    assert plan.index("Generate") < plan.index(" Exchange")
+    assert 25 <= len(data_files(warehouse.path("balances"))) <= 45
+    assert_same_rows(warehouse.read("balances"), before)
+
+
 @pytest.mark.parametrize("name", ["wash_trade_flags", "volatility_var", "label_validity_intervals"])
 def test_queries_on_a_built_store_need_no_raw_table(spark, unruly_dir, first_run, name):
     arrived = {
