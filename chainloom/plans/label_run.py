@@ -38,6 +38,9 @@ BUILD_STEPS = [
     ["smart_traders"],
 ]
 
+# The tables that are computed in the order of their days, or row by row from stored days.
+BUILT_BY_DAY = {"trades", "prices", "balances"}
+
 # The 23 earlier hours of a trailing window, and the hour before those, lie within one day.
 LEAD_IN_DAYS = 1
 
@@ -137,7 +140,7 @@ class TableBuilder:
 
     def needs_rebalance(self, name: str) -> bool:
         """Whether :meth:`rows` must be gathered by day, so as not to make many small files."""
-        return name != "balances"
+        return name not in BUILT_BY_DAY
 
     @cached_property
     def _tokens(self) -> DataFrame:

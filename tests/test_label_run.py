@@ -177,6 +177,13 @@ def test_balances_are_stored_in_bounded_tasks_without_shuffling_the_grid(warehou
     assert_same_rows(warehouse.read("balances"), before)
 
 
+@pytest.mark.parametrize("name", ["trades", "prices"])
+def test_tables_made_row_by_row_from_stored_days_are_rebuilt_without_a_shuffle(warehouse, name):
+    before = warehouse.read(name).toArrow()
+    assert "hashpartitioning" not in plan_of_rebuilding(name, warehouse)
+    assert_same_rows(warehouse.read(name), before)
+
+
 @pytest.mark.parametrize("name", ["wash_trade_flags", "volatility_var", "label_validity_intervals"])
 def test_queries_on_a_built_store_need_no_raw_table(spark, unruly_dir, first_run, name):
     arrived = {
