@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from chainloom.dex import bars, pricing, swaps, trades
 from chainloom.holdings import balances, transfers
@@ -44,6 +45,9 @@ BUILT_BY_DAY = {"trades", "prices", "balances"}
 # The 23 earlier hours of a trailing window, and the hour before those, lie within one day.
 LEAD_IN_DAYS = 1
 
+# A task that holds all days of its addresses writes a file for each, if they are at most so many.
+MAX_FILES_PER_TASK = 31
+
 
 @dataclass(frozen=True)
 class RunRequest:
@@ -132,16 +136,27 @@ class TableBuilder:
                 deltas, prices = read("balance_deltas"), self._valuation_prices()
                 return balances.hourly_balances(deltas, self._tokens, prices, by_day=True)
             case "smart_traders":
-                held = spread(read("balances", window.with_lead_in(LEAD_IN_DAYS)), "address")
+                stored = read("balances", window.with_lead_in(LEAD_IN_DAYS))
+                held = spread(stored, "address", n_rows=self._address_hours(stored))
                 prices = self._valuation_prices()
                 returns = portfolio.portfolio_returns(held, prices, self._options.benchmark)
                 return window.apply(trailing.trader_metrics(returns, self._options.pairwise_beta))
         raise KeyError(name)
 
-    def needs_rebalance(self, name: str) -> bool:
+    def needs_rebalance(self, name: str, window: DateWindow) -> bool:
         """Whether :meth:`rows` must be gathered by day, so as not to make many small files."""
+        if name == "smart_traders":
+            days = self._warehouse.table("balances").days()
+            return sum(day in window for day in days) > MAX_FILES_PER_TASK
         return name not in BUILT_BY_DAY
 
+    def _address_hours(self, held: DataFrame) -> int:
+        """About how many rows the stored balances ``held`` have once summed over tokens."""
+        deltas = self._warehouse.read("balance_deltas")
+        keys = "address", F.xxhash64(*transfers.HOLDING)
+        n_addresses, n_holdings = deltas.select(*map(F.approx_count_distinct, keys)).first()
+        return held.count() * n_addresses // max(n_holdings, 1)
+
     @cached_property
     def _tokens(self) -> DataFrame:
         return self._warehouse.tokens()
@@ -169,7 +184,7 @@ def build_tables(
         log.info("building %s for %s", name, window)
         replaced = None if request.full_refresh else window
         with scratch_scope():
-            rows, rebalance = builder.rows(name, window), builder.needs_rebalance(name)
+            rows, rebalance = builder.rows(name, window), builder.needs_rebalance(name, window)
             warehouse.write(name, rows, replaced, request.run_at, rebalance)
         return name, window
 

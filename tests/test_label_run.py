@@ -1,5 +1,6 @@
 """Daily runs, backfills, restarts and merges against building everything at once."""
 
+import re
 import shutil
 from datetime import UTC, date
 from pathlib import Path
@@ -184,6 +185,19 @@ def test_tables_made_row_by_row_from_stored_days_are_rebuilt_without_a_shuffle(w
     assert_same_rows(warehouse.read(name), before)
 
 
+def test_metrics_are_gathered_by_day_only_if_there_are_many_days(warehouse, monkeypatch):
+    before = warehouse.read("smart_traders").toArrow()
+    monkeypatch.setattr("chainloom.operators.placement.ROWS_PER_TASK", before.num_rows // 20)
+    plan = plan_of_rebuilding("smart_traders", warehouse)
+    (n_tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)
+    assert 16 <= int(n_tasks) <= 25
+    assert_same_rows(warehouse.read("smart_traders"), before)
+
+    monkeypatch.setattr("chainloom.plans.label_run.MAX_FILES_PER_TASK", 2)
+    assert "hashpartitioning(block_date" in plan_of_rebuilding("smart_traders", warehouse)
+    assert_same_rows(warehouse.read("smart_traders"), before)
+
+
 @pytest.mark.parametrize("name", ["wash_trade_flags", "volatility_var", "label_validity_intervals"])
 def test_queries_on_a_built_store_need_no_raw_table(spark, unruly_dir, first_run, name):
     arrived = {
