@@ -20,6 +20,9 @@ from chainloom.sources.window import DAY_COLUMN, DateWindow
 
 _SCHEMA_FOLDER = "_schema"
 
+# Version 2 stores only how each sorted id differs from the last, and zstd halves hexadecimal text.
+_FILE_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class PartitionedTable:
     """A Parquet folder with one partition column, rows sorted by ``cluster_by`` in each file.
@@ -196,7 +199,8 @@ class PartitionedTable:
             # Unlike a repartition, this splits a large partition over as many tasks as it needs.
             partitioned = partitioned.hint("rebalance", name)
         writer = partitioned.sortWithinPartitions(name, *self._cluster_by).write.partitionBy(name)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = writer.options(partitionOverwriteMode="dynamic", **_FILE_FORMAT)
+        writer.mode(mode).parquet(self.path)
 
 
 def _column_types(schema: StructType) -> dict[str, DataType]:

@@ -47,6 +47,17 @@ def test_replacing_a_window_also_empties_its_days_and_keeps_all_other_files(spar
     assert {file.parent.name[-2:] for file in before & data_files(table.path)} == {"23", "26"}
 
 
+def test_long_ids_that_differ_only_at_the_end_take_few_bytes_each(spark, tmp_path):
+    hourly = spark.range(48_000).selectExpr(
+        "concat(sha2(string(id DIV 24), 256), lpad(string(id % 24), 2, '0')) AS v",
+        "TIMESTAMP '2026-09-23 00:00:00Z' AS block_timestamp",
+    )
+    stored = DayTable(spark, str(tmp_path), ["v"])
+    stored.replace(hourly)
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 3 * 48_000
+    assert tuples(stored.read()) == tuples(hourly)
+
+
 def test_a_row_outside_the_window_fails_the_write_and_changes_nothing(spark, table):
     before = data_files(table.path)
     with pytest.raises(PySparkException, match="outside the window"):
