@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainloom.operators.bands import band_counts, value_bands
 from chainloom.operators.ordered import OrderedRows, group_sum, running_sum
+from chainloom.operators.placement import lookup
+from chainloom.sources.scratch import materialize
 
 TOP_ROWS_SALTS = 256
 
@@ -42,6 +45,27 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
+def large_group_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The :func:`exact_medians` of a stored table's large groups, without those of null keys.
+
+    Counting tells which bands of values hold a group's middle, and only their rows are shuffled.
+    """
+    known = rows.where(F.isnotnull(value))
+    banded = known.withColumn("_band", *value_bands(known, [value]))
+    middle_bands = (
+        band_counts(banded, keys, "_band")
+        .where("2 * (below_band + in_band) >= in_group AND 2 * below_band <= in_group")
+        .withColumn("skipped", F.min("below_band").over(Window.partitionBy(*keys)))
+    )
+    near = banded.join(lookup(middle_bands), [*keys, "_band"])
+    counts = near.groupBy(*keys, value, "skipped", "in_group").agg(F.count("*").alias("copies"))
+    ordered = OrderedRows.of(materialize(counts), keys, [value])
+    middle = ordered.measure(through=running_sum("copies")).rows.where(
+        "2 * (skipped + through) >= in_group AND 2 * (skipped + through - copies) <= in_group"
+    )
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], unique: str, size: int
 ) -> DataFrame:

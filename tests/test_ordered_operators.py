@@ -11,7 +11,7 @@ from chainloom.functions import exact
 from chainloom.operators import ordered
 from chainloom.operators.asof import asof_join
 from chainloom.operators.ordered import OrderedRows
-from chainloom.operators.ranks import exact_medians, top_rows, with_rank_counts
+from chainloom.operators.ranks import exact_medians, large_group_medians, top_rows, with_rank_counts
 from tests.compare import tuples
 from tests.made_up import frame
 
@@ -115,6 +115,28 @@ def test_medians_are_exact_for_odd_and_even_counts(rows):
     assert dict(tuples(exact_medians(spread_out, ["k"], "v", "median"))) == expected
 
 
+def test_medians_of_large_groups_are_exact_and_sort_few_rows(cluster_like, monkeypatch):
+    groups = {
+        "odd": [n * 0.37 for n in range(3001)],
+        "even": [n**1.5 / 100 for n in range(3000)],
+        "far apart": [-5.0] * 200 + [9e9] * 200,
+        "tied": [0.0] * 500 + [1.0, -1.0, 2.0],
+        "alone": [4.0],
+    }
+    values = [(key, v) for key, group in groups.items() for v in [*group, None]]
+    sorted_rows, of = [], OrderedRows.of
+
+    def record(counts, keys, order):
+        sorted_rows.append(counts.count())
+        return of(counts, keys, order)
+
+    monkeypatch.setattr(OrderedRows, "of", record)
+    table = frame(cluster_like, "k STRING, v DOUBLE", [*values, ("void", None)])
+    found = large_group_medians(table, ["k"], "v", "median")
+    assert dict(tuples(found)) == {key: median(group) for key, group in groups.items()}
+    assert 0 < sum(sorted_rows) < len(values) / 20
+
+
 @pytest.mark.parametrize("strict", [False, True])
 def test_asof_join_takes_the_last_row_not_after(rows, strict):
     offers = [("hot", 3, "x"), ("hot", 10, None), ("hot", 55, "y"), ("a", 20, "z"), ("b", 0, "w")]
