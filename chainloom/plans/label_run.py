@@ -23,7 +23,7 @@ from chainloom.session import map_concurrently
 from chainloom.settings import LOOKBACK_DAYS
 from chainloom.sources.extract import Extract
 from chainloom.sources.scratch import scratch_scope
-from chainloom.sources.window import DateWindow
+from chainloom.sources.window import DateWindow, days_of
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ BUILT_BY_DAY = {"trades", "prices", "balances"}
 # The 23 earlier hours of a trailing window, and the hour before those, lie within one day.
 LEAD_IN_DAYS = 1
 
-# A task that holds all days of its addresses writes a file for each, if they are at most so many.
+# A task that holds rows of all days writes a file for each, if they are at most so many.
 MAX_FILES_PER_TASK = 31
 
 
@@ -145,6 +145,8 @@ class TableBuilder:
 
     def needs_rebalance(self, name: str, window: DateWindow) -> bool:
         """Whether :meth:`rows` must be gathered by day, so as not to make many small files."""
+        if name == "decode_swaps":
+            return len(days_of(self._extract.read("chain_logs", window))) > MAX_FILES_PER_TASK
         if name == "smart_traders":
             days = self._warehouse.table("balances").days()
             return sum(day in window for day in days) > MAX_FILES_PER_TASK

@@ -155,7 +155,7 @@ def test_the_gold_stage_shuffles_the_stored_grid_once(cluster_like, first_run):
     assert plan_of(builder.rows("smart_traders", DateWindow(FLOOR))).count("hashpartitioning") == 1
 
 
-def plan_of_rebuilding(name, warehouse):
+def plan_of_rebuilding(name, warehouse, extract=None):
     """The plan that writes the table, whose first lines list its steps from last to first."""
     plans, write = {}, DataFrameWriter.parquet
 
@@ -165,7 +165,7 @@ def plan_of_rebuilding(name, warehouse):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", record)
-        build_tables(None, warehouse, RunRequest(select=[name], full_refresh=True))
+        build_tables(extract, warehouse, RunRequest(select=[name], full_refresh=True))
     return plans[warehouse.path(name)]
 
 
@@ -198,6 +198,15 @@ def test_metrics_are_gathered_by_day_only_if_there_are_many_days(warehouse, monk
     assert_same_rows(warehouse.read("smart_traders"), before)
 
 
+def test_swaps_are_shuffled_again_only_for_many_days(spark, unruly_dir, warehouse, monkeypatch):
+    extract, by_day = Extract(spark, unruly_dir), "hashpartitioning(block_date"
+    assert by_day not in plan_of_rebuilding("decode_swaps", warehouse, extract)
+    assert_same_rows(warehouse.read("decode_swaps"), run_sql(unruly_dir, statement("decode_swaps")))
+
+    monkeypatch.setattr("chainloom.plans.label_run.MAX_FILES_PER_TASK", 2)
+    assert by_day in plan_of_rebuilding("decode_swaps", warehouse, extract)
+
+
 @pytest.mark.parametrize("name", ["wash_trade_flags", "volatility_var", "label_validity_intervals"])
 def test_queries_on_a_built_store_need_no_raw_table(spark, unruly_dir, first_run, name):
     arrived = {
